@@ -1,0 +1,243 @@
+"""What is wrong with a log: rows that fail to parse, missing values, repeats, gaps and delays."""
+
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from logloom.functions.columns import named
+from logloom.functions.fields import PATTERNS, extract_host, extract_status, extract_timestamp
+from logloom.functions.requests import not_found_count, request_count, sums
+from logloom.functions.times import HOUR, period_number, seconds_between, utc_clock
+from logloom.operators.cleaning import clean_access_log
+from logloom.operators.parsing import parse_access_log
+from logloom.operators.percentiles import exact_percentiles
+from logloom.sources.scratch import materialize
+
+
+def null_lines(lines: DataFrame) -> DataFrame:
+    """Rows without any text. Text files have none, but tables of lines can."""
+    return lines.where(F.col("value").isNull())
+
+
+def lines_missing_status(lines: DataFrame) -> DataFrame:
+    """The non-null lines that cleaning drops."""
+    return lines.where(~F.col("value").rlike(PATTERNS["status"]))
+
+
+def lines_missing_size(lines: DataFrame) -> DataFrame:
+    """The non-null lines whose size is '-' or cut off."""
+    return lines.where(~F.col("value").rlike(PATTERNS["content_size"]))
+
+
+def inspect_rejects(lines: DataFrame) -> DataFrame:
+    """The lines without a status, each with the text fields that can still be read from it."""
+    readable = ["host", "timestamp", "method", "endpoint", "protocol"]
+    return parse_access_log(lines_missing_status(lines), readable, keep=lines.columns)
+
+
+def rows_with_nulls(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows with a null in any of ``cols``, all columns by default. '' is not null."""
+    return df.where(reduce(or_, [named(name).isNull() for name in _chosen(df, cols)], F.lit(False)))
+
+
+def table_shape(df: DataFrame) -> DataFrame:
+    """One row: ``n_rows``, ``n_columns`` and the comma-joined ``column_names``."""
+    return df.agg(
+        F.count("*").alias("n_rows"),
+        F.lit(len(df.columns)).alias("n_columns"),
+        F.lit(",".join(df.columns)).alias("column_names"),
+    )
+
+
+def log_shapes(lines: DataFrame) -> DataFrame:
+    """Per log: its lines, its empty lines, its characters and the length of its longest line."""
+    length = F.col("length")
+    return (
+        lines.select("log_name", F.length("value").alias("length"))
+        .groupBy("log_name")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(length == 0).alias("n_empty"),
+            F.sum(length).alias("n_chars"),
+            F.max(length).alias("max_chars"),
+        )
+    )
+
+
+def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row with each column's number of nulls under that column's name."""
+    return df.agg(*[_null_count(name).alias(name) for name in _chosen(df, cols)])
+
+
+def blank_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Like ``null_counts`` for '', which is what a text field becomes when its pattern misses."""
+    cols = [name for name in df.columns if _is_text(df, name)] if cols is None else cols
+    return df.agg(*[_blank_count(df, name).alias(name) for name in cols])
+
+
+def null_and_blank_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Both audits in one pass, with one row per column."""
+    rows = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            _null_count(name).alias("n_null"),
+            _blank_count(df, name).alias("n_blank"),
+        )
+        for name in _chosen(df, cols)
+    ]
+    return _aggregate_into_rows(df, rows)
+
+
+def pattern_coverage(lines: DataFrame, patterns: Mapping[str, str] | None = None) -> DataFrame:
+    """How many non-null lines each named pattern matches and misses; by default the field patterns."""
+    patterns = PATTERNS if patterns is None else patterns
+    hits = [F.count_if(F.col("value").rlike(pattern)) for pattern in patterns.values()]
+    rows = [
+        F.struct(F.lit(name).alias("pattern"), hit.alias("matched"), (F.count("value") - hit).alias("unmatched"))
+        for name, hit in zip(patterns, hits, strict=True)
+    ]
+    return _aggregate_into_rows(lines, rows)
+
+
+def missing_value_audit(parsed: DataFrame) -> DataFrame:
+    """Rows and nulls per column as parsed, once rows without a status are dropped, and once sizes are filled.
+
+    All three stages are counted in the same pass.
+    """
+    as_parsed = {name: named(name) for name in parsed.columns}
+    filled = as_parsed | {"content_size": F.coalesce("content_size", F.lit(0))}
+    has_status = F.col("status").isNotNull()
+    stages = [("parsed", F.lit(True), as_parsed), ("dropped", has_status, as_parsed), ("filled", has_status, filled)]
+    rows = [
+        F.struct(
+            F.lit(stage).alias("stage"),
+            F.count_if(remains).alias("n_rows"),
+            *[F.count_if(remains & value.isNull()).alias(name) for name, value in values.items()],
+        )
+        for stage, remains, values in stages
+    ]
+    return _aggregate_into_rows(parsed, rows)
+
+
+def stage_counts(lines: DataFrame, by: str | None = None) -> DataFrame:
+    """Where the rows go between raw and clean: in total and, with ``by``, per value of that column.
+
+    The total row has a null in ``by``. ``raw_rows`` always equals ``clean_rows`` plus ``missing_status``.
+    """
+    parsed = parse_access_log(lines, ["status", "content_size"], keep=lines.columns)
+    counts = [
+        F.count("*").alias("raw_rows"),
+        _null_count("value").alias("null_lines"),
+        _null_count("status").alias("missing_status"),
+        _null_count("content_size").alias("missing_size"),
+        F.count("status").alias("clean_rows"),
+    ]
+    if by is None:
+        return parsed.agg(*counts)
+    groups = parsed.groupBy(by).agg(*counts)
+    total = groups.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in groups.columns[1:]])
+    return groups.unionByName(total, allowMissingColumns=True)
+
+
+def blank_host_breakdown(lines: DataFrame) -> DataFrame:
+    """Who is behind the blank host: its requests and 404s by the line's first word, dotted or not."""
+    nameless = lines.where(extract_host("value") == "")
+    requests = clean_access_log(nameless, host_rule="any")
+    return requests.groupBy(F.col("host").alias("client")).agg(request_count(), not_found_count())
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """The texts that occur more than once, which every report counts as separate requests."""
+    per_log = lines.where(F.col("value").isNotNull()).groupBy("value", "log_name").count()
+    per_text = per_log.groupBy("value").agg(
+        F.sum("count").alias("copies"), F.count("*").alias("n_logs"), F.min("log_name").alias("first_log")
+    )
+    return per_text.where(F.col("copies") > 1)
+
+
+def logging_gaps(lines: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
+    """Stretches in which a log has no request, in UTC so that a change to summer time is no gap.
+
+    No such gap fits inside one period of ``longer_than``, so only each period's first and last time
+    are compared. What is sorted per log grows with its time span, not with its traffic.
+    """
+    periods = (
+        clean_access_log(lines, zone="utc", keep=["log_name"])
+        .groupBy("log_name", period_number("time", longer_than))
+        .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+    )
+    in_order = Window.partitionBy("log_name").orderBy("first_time")
+    return (
+        periods.select(
+            "log_name", F.lag("last_time").over(in_order).alias("gap_start"), F.col("first_time").alias("gap_end")
+        )
+        .where(F.col("gap_end") - F.col("gap_start") > longer_than)
+        .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
+    )
+
+
+def feed_lateness(feed: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
+    """Per server, how often lines are resent and how many seconds after their own time they are shipped."""
+    delay = seconds_between(utc_clock(extract_timestamp("value")), "shipped_at").alias("delay")
+    per_line = feed.select("line_id", "server", delay).groupBy("line_id", "server", "delay").count()
+    delays = materialize(
+        per_line.groupBy("server", "delay").agg(F.sum("count").alias("deliveries"), F.count("*").alias("n_lines")),
+        "delays",
+    )
+
+    def lines_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_lines")).otherwise(0))
+
+    totals = delays.groupBy("server").agg(
+        *sums("deliveries", "n_lines"),
+        lines_where(F.col("delay").isNull()).alias("untimed"),
+        lines_where(F.col("delay") > late_after.total_seconds()).alias("late"),
+    )
+    spread = exact_percentiles(delays, "server", "delay", "n_lines", {"median_delay": 50, "max_delay": 100})
+    return totals.join(spread.drop("n_lines"), "server", "left")
+
+
+def sample_lines_by_status(lines: DataFrame, per_status: int = 15, seed: int | None = None) -> DataFrame:
+    """A uniform sample without replacement of each status's lines, rejects forming the null status.
+
+    Every line draws a random ticket and the lowest win. Spark applies the limit within each input
+    split before it shuffles, so a status with most of the lines is no bottleneck.
+    """
+    labelled = lines.where(F.col("value").isNotNull()).select(extract_status("value"), "value")
+    by_ticket = Window.partitionBy("status").orderBy("ticket")
+    drawn = (
+        labelled.withColumn("ticket", F.rand(seed))
+        .withColumn("sample_no", F.row_number().over(by_ticket))
+        .where(F.col("sample_no") <= per_status)
+    )
+    sizes = labelled.groupBy(F.col("status").alias("group")).agg(F.count("*").alias("group_lines"))
+    return drawn.join(sizes, F.col("status").eqNullSafe(F.col("group"))).select(
+        "status", "sample_no", "group_lines", "value"
+    )
+
+
+def _chosen(df: DataFrame, cols: Sequence[str] | None) -> Sequence[str]:
+    return df.columns if cols is None else cols
+
+
+def _is_text(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, StringType)
+
+
+def _null_count(name: str) -> Column:
+    return F.count_if(named(name).isNull())
+
+
+def _blank_count(df: DataFrame, name: str) -> Column:
+    return F.count_if(named(name) == "") if _is_text(df, name) else F.lit(0).cast("long")
+
+
+def _aggregate_into_rows(df: DataFrame, rows: list[Column]) -> DataFrame:
+    """Turn structs of aggregates into one output row each, reading ``df`` once."""
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

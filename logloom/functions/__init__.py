@@ -8,10 +8,11 @@ from logloom.functions.fields import (
     extract_status,
     extract_timestamp,
 )
-from logloom.functions.times import offset_minutes, utc_clock, wall_clock
+from logloom.functions.times import checked_stamp, offset_minutes, utc_clock, wall_clock
 
 __all__ = [
     "PATTERNS",
+    "checked_stamp",
     "extract_content_size",
     "extract_host",
     "extract_request",

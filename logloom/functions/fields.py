@@ -2,17 +2,14 @@
 
     host ident user [dd/Mon/yyyy:HH:mm:ss +zzzz] "METHOD URI PROTOCOL" status bytes
 
-Each field is the first match of its own pattern, so damage to one leaves the others readable and a
-report pays only for the fields it uses. A miss gives '' for text and null for numbers; a null line
-gives null. Nothing is trimmed, decoded or case-folded.
+Each field is the first match of its own pattern, so damage to one leaves the others readable. A miss
+gives '' for text and null for numbers; a null line gives null. Nothing is trimmed, decoded or case-folded.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import ColumnOrName, as_column
+from logloom.functions.columns import ColumnOrName
 
 # The field patterns, in Java syntax. The host's atomic group keeps matching linear on a long dotted
 # line without white space, and \z is the very end, whereas $ would also match before a line break.
@@ -36,14 +33,13 @@ def extract_host(line: ColumnOrName, rule: str = "dotted") -> Column:
 
 def extract_timestamp(line: ColumnOrName) -> Column:
     """The bracketed time text with its offset. Only its form is checked here."""
-    return F.regexp_extract(_from_first("[", line), PATTERNS["timestamp"], 1).alias("timestamp")
+    return F.regexp_extract(line, PATTERNS["timestamp"], 1).alias("timestamp")
 
 
 def extract_request(line: ColumnOrName) -> list[Column]:
     """Method, endpoint and protocol. Two words leave the protocol ''; one word, or four, leave all three ''."""
-    rest = _from_first("]", line)
     return [
-        F.regexp_extract(rest, PATTERNS["request"], group).alias(name)
+        F.regexp_extract(line, PATTERNS["request"], group).alias(name)
         for group, name in enumerate(("method", "endpoint", "protocol"), start=1)
     ]
 
@@ -60,20 +56,4 @@ def extract_content_size(line: ColumnOrName) -> Column:
 
 def _number(line: ColumnOrName, pattern: str, dtype: str) -> Column:
     # A failing cast throws and catches inside the JVM, so a miss is made null before the cast.
-    digits = F.regexp_extract(_from_closing_quote(line), pattern, 1)
-    return F.nullif(digits, F.lit("")).try_cast(dtype)
-
-
-# A pattern is tried at every position of its input, which is several times dearer than looking for
-# one character. The helpers below skip leading text in which a match cannot start.
-
-
-def _from_first(mark: str, line: ColumnOrName) -> Column:
-    after = F.get(F.split(line, re.escape(mark), 2), 1)
-    return F.coalesce(F.concat(F.lit(mark), after), line)
-
-
-def _from_closing_quote(line: ColumnOrName) -> Column:
-    pieces = F.split(line, '"', 3)
-    opens_with_a_word = F.get(pieces, 1) >= "!"
-    return F.coalesce(F.when(opens_with_a_word, F.concat(F.lit('"'), F.get(pieces, 2))), as_column(line))
+    return F.nullif(F.regexp_extract(line, pattern, 1), F.lit("")).try_cast(dtype)

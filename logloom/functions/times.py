@@ -19,16 +19,25 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 
-_FORM = r"^\d\d/[A-Za-z]{3}/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
+_FORM = r"^\d\d/[A-Za-z]{3}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
 _MAX_OFFSET_MINUTES = 18 * 60
 
 
+def checked_stamp(text: ColumnOrName) -> Column:
+    """The text if all of it has the form ``dd/Mon/yyyy:HH:mm:ss +zzzz``, else null.
+
+    The clock functions expect that form, '' or null. What ``extract_timestamp`` gives needs no check.
+    """
+    return F.when(as_column(text).rlike(_FORM), as_column(text))
+
+
 def wall_clock(stamp: ColumnOrName) -> Column:
-    """The clock reading in ``dd/Mon/yyyy:HH:mm:ss +zzzz``; null for other text or an impossible time."""
+    """The clock reading of a checked stamp, offset ignored; null for an unknown month or an impossible time."""
     stamp = as_column(stamp)
+    year = stamp.substr(8, 4)
     month = F.array_position(F.lit(list(MONTHS)), stamp.substr(4, 3)).cast("string")
-    date = F.concat_ws("-", stamp.substr(8, 4), month, stamp.substr(1, 2))
-    return F.when(stamp.rlike(_FORM), F.concat_ws(" ", date, stamp.substr(13, 8)).try_cast("timestamp_ntz"))
+    iso = F.concat(year, F.lit("-"), month, F.lit("-"), stamp.substr(1, 2), F.lit(" "), stamp.substr(13, 8))
+    return F.when(year > "0000", iso.try_cast("timestamp_ntz"))
 
 
 def offset_minutes(stamp: ColumnOrName) -> Column:
@@ -41,6 +50,14 @@ def utc_clock(stamp: ColumnOrName) -> Column:
     return wall_clock(stamp) - F.lit(MINUTE) * _stated_offset(as_column(stamp))
 
 
+def clock(stamp: ColumnOrName, zone: str) -> Column:
+    """The ``'local'`` wall clock or the ``'utc'`` time of a checked stamp."""
+    clocks = {"local": wall_clock, "utc": utc_clock}
+    if zone not in clocks:
+        raise ValueError(f"zone must be one of {sorted(clocks)}, not {zone!r}")
+    return clocks[zone](stamp)
+
+
 def period_number(time: ColumnOrName, length: timedelta) -> Column:
     """How many whole periods lie between a fixed Monday midnight and ``time``."""
     return quotient(as_column(time) - _origin(), length)

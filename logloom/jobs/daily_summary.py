@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.columns import evaluated_once
 from logloom.functions.requests import (
     byte_total,
     has_time,
@@ -12,7 +13,6 @@ from logloom.functions.requests import (
     sums,
     unique_host_count,
 )
-from logloom.functions.columns import evaluated_once
 from logloom.schemas import schema_of
 from logloom.sources.ledger import Ledger, table_path
 
@@ -53,7 +53,8 @@ class DailySummary:
 
     def _summary_with(self, folder: str) -> DataFrame:
         touched = self.ledger.read("host_dates", _HOST_DATES, [folder]).select("log_date").distinct()
-        first, last = touched.agg(F.min("log_date"), F.max("log_date")).first()
+        extent = touched.agg(F.unix_date(F.min("log_date")), F.unix_date(F.max("log_date"))).first()
+        first, last = (F.date_from_unix_date(F.lit(day)) for day in extent)
         recounted = (
             self.ledger.read("host_dates", _HOST_DATES, [*self.ledger.live_folders(), folder])
             .where(F.col("log_date").between(first, last))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import evaluated_once
 from logloom.functions.requests import has_host, sums
 from logloom.schemas import schema_of
 from logloom.sources.ledger import Ledger, table_path
@@ -38,8 +37,7 @@ class HostRegistry:
         """
         if self.ledger.has(delivery):
             return False
-        arrivals = log.withColumn("host", evaluated_once("host")).where(has_host())
-        arrivals = arrivals.select(
+        arrivals = log.where(has_host()).select(
             "host",
             F.lit(1).cast("long").alias("requests"),
             F.col("content_size").alias("bytes"),

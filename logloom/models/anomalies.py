@@ -59,10 +59,12 @@ class _Norm:
         return F.greatest(*gaps)["name"]
 
 
-def unusual_host_days(log: DataFrame, flagged_share: float = 0.01, normal_share: float = 0.9) -> DataFrame:
+def unusual_host_days(
+    log: DataFrame, flagged_share: float = 0.02, normal_share: float = 0.75, refits: int = 2
+) -> DataFrame:
     """Score every date of every known host by its distance from normal behaviour.
 
-    Normal is fitted twice: to all host days, and then to the ``normal_share`` of them closest to that
+    Normal is fitted to all host days and then refitted to the ``normal_share`` of them closest to the last
     fit, so that attackers don't widen the norm that they are measured by. ``reason`` names the feature
     farthest from normal, and ``is_unusual`` marks about the ``flagged_share`` with the highest scores.
     """
@@ -71,15 +73,18 @@ def unusual_host_days(log: DataFrame, flagged_share: float = 0.01, normal_share:
         "volume": magnitude(requests),
         "breadth": magnitude(F.col("endpoints")),
         "pace": pace(),
-        "size": magnitude(F.col("mean_size")),
+        # On this scale a video or two stays near zero, and only bulk copying stands out.
+        "gigabytes": magnitude(F.col("mean_size") * requests / 1e9),
         **{f"{name}_share": F.col(name) / (requests + _PRIOR_REQUESTS) for name in _SUSPECT_TRAITS},
     }
     shown = ["host", "log_date", "requests", "endpoints", "not_found"]
     days = behaviour_counts(log.where(has_time()), "host", log_date()).withColumns(features)
     days = materialize(days.select(*shown, *features), "host-days")
 
-    rough = _Norm.fit(days, list(features)).distance()
-    norm = _Norm.fit(days.where(rough <= _quantile(days, rough, normal_share)), list(features))
+    norm = _Norm.fit(days, list(features))
+    for _ in range(refits):
+        distance = norm.distance()
+        norm = _Norm.fit(days.where(distance <= _quantile(days, distance, normal_share)), norm.names)
     score = norm.distance()
     return days.select(
         *shown,
@@ -90,4 +95,5 @@ def unusual_host_days(log: DataFrame, flagged_share: float = 0.01, normal_share:
 
 
 def _quantile(rows: DataFrame, value: Column, fraction: float) -> float:
-    return rows.agg(F.percentile_approx(value, fraction)).first()[0] or 0.0
+    found = rows.select(value.alias("value")).approxQuantile("value", [fraction], 0.001)
+    return found[0] if found else 0.0

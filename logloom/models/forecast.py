@@ -30,33 +30,21 @@ def forecast_hourly_traffic(log: DataFrame, test_days: int = 7) -> Backtest:
     the same weight in both, so an outage or a rush does not bend the rhythm. Dates without requests
     count as zero, and a weekday that history lacks gets the mean daily volume.
     """
-    spark = log.sparkSession
     hourly = log.where(has_time()).groupBy(period_number("time", HOUR).alias("id")).agg(F.count("*").alias("actual"))
     hourly = materialize(_with_calendar(hourly), "hourly")
     first_day, last_day = hourly.agg(F.min("day"), F.max("day")).first()
-    if first_day is None:
-        first_day = test_start = test_end = 0
-    else:
-        test_start, test_end = last_day + 1 - test_days, last_day + 1
+    test = range(0) if last_day is None else range(last_day + 1 - test_days, last_day + 1)
+    past = range(first_day or 0, test.start)
 
-    history = hourly.where(F.col("day") < test_start)
-    history_days = max(test_start - first_day, 0)
+    history = hourly.where(F.col("day") < test.start)
+    total, active_days = history.agg(F.zeroifnull(F.sum("actual")), F.count_distinct("day")).first()
+    mean_volume = total / max(len(past), 1)
     daily = history.groupBy("day").agg(F.sum("actual").alias("volume"))
-    mean_volume = (history.agg(F.sum("actual")).first()[0] or 0) / max(history_days, 1)
-    volumes = (
-        spark.range(first_day, first_day + history_days)
-        .toDF("day")
-        .join(daily, "day", "left")
-        .groupBy((F.col("day") % 7).alias("weekday"))
-        .agg(F.median(F.zeroifnull("volume")).alias("volume"))
-    )
-    shares = history.join(daily, "day").groupBy("hour").agg(F.avg(F.col("actual") / F.col("volume")).alias("share"))
-
     hours = (
-        _with_calendar(spark.range(test_start * 24, test_end * 24, numPartitions=1))
+        _with_calendar(log.sparkSession.range(test.start * 24, test.stop * 24, numPartitions=1))
         .join(hourly.select("id", "actual"), "id", "left")
-        .join(volumes, "weekday", "left")
-        .join(shares, "hour", "left")
+        .join(_weekday_volumes(daily, past), "weekday", "left")
+        .join(_hour_shares(history.join(daily, "day"), active_days), "hour", "left")
         .select(
             period_start("id", HOUR).alias("hour_start"),
             F.zeroifnull("actual").alias("actual"),
@@ -71,6 +59,16 @@ def forecast_hourly_traffic(log: DataFrame, test_days: int = 7) -> Backtest:
     return Backtest(hours, error, constant_error)
 
 
+def _weekday_volumes(daily: DataFrame, days: range) -> DataFrame:
+    every_day = daily.sparkSession.range(days.start, days.start + len(days)).toDF("day").join(daily, "day", "left")
+    return every_day.groupBy((F.col("day") % 7).alias("weekday")).agg(F.median(F.zeroifnull("volume")).alias("volume"))
+
+
+def _hour_shares(history: DataFrame, active_days: int) -> DataFrame:
+    share = F.sum(F.col("actual") / F.col("volume")) / max(active_days, 1)
+    return history.groupBy("hour").agg(share.alias("share"))
+
+
 def _with_calendar(hours: DataFrame) -> DataFrame:
     day = quotient(F.col("id"), 24)
     return hours.withColumns({"day": day, "weekday": day % 7, "hour": F.col("id") % 24})

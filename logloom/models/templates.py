@@ -1,15 +1,16 @@
 """URI templates such as ``/news/{name}/{id}.html?from={value}``, learned from the traffic itself.
 
-A path segment with a digit is an ``{id}``. Any other word is judged among those that fill the same
-slot: the same depth of the same section, as a folder or as a file. If requests spread over many
-words there, the slot is a variable ``{name}``. Otherwise its common words are part of the site's
-structure and stay, while rare ones, mostly typos, are folded. File endings and the names of query
-parameters stay.
+A path segment of digits is a ``{number}``, and one with some digits an ``{id}``. Any other word is judged
+among those that fill the same slot: the same depth of the same section, as a folder or as a file. If
+requests spread over many words there, the slot is a variable ``{name}``. Otherwise its common words are
+part of the site's structure and stay, while rare ones, mostly typos, are folded. Common file endings
+and the names of query parameters stay.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.columns import evaluated_once
 from logloom.functions.requests import (
     byte_total,
     is_failure,
@@ -23,7 +24,10 @@ from logloom.operators.skew import join_lookup
 from logloom.sources.scratch import materialize
 
 _FILE_ENDING = r"\.[A-Za-z][A-Za-z0-9]{0,4}\z"
+
+# A word or ending is common if it has this share of the requests that it competes for, and this many.
 _COMMON_SHARE = 0.0005
+_COMMON_REQUESTS = 5
 
 
 def endpoint_templates(log: DataFrame, max_sections: float = 50, max_choices: float = 3) -> DataFrame:
@@ -54,10 +58,11 @@ def with_template(endpoints: DataFrame, max_sections: float = 50, max_choices: f
     words, or ``max_sections`` at the top of the site. Unlike a count of words, that measure doesn't
     creep upwards as a longer log gathers more typos.
     """
+    endings = _common_endings(endpoints)
     segments = F.split(F.regexp_replace(path(), "^/", ""), "/")
     top = endpoints.withColumns({"segment": segments[0], "rooted": F.col("endpoint").startswith("/")})
-    sections = _fold(top, ["rooted"], max_sections).select(*endpoints.columns, "rooted", F.col("folded").alias("section"))
-    sections = materialize(sections, "sections")
+    sections = _fold(top, ["rooted"], max_sections, endings).withColumnRenamed("folded", "section")
+    sections = materialize(sections.select(*endpoints.columns, "rooted", "section"), "sections")
 
     below = sections.select("*", F.posexplode(segments).alias("depth", "segment"), F.size(segments).alias("depths"))
     below = below.withColumn("is_file", F.col("depth") == F.col("depths") - 1)
@@ -65,29 +70,44 @@ def with_template(endpoints: DataFrame, max_sections: float = 50, max_choices: f
     pieces = F.sort_array(F.collect_list(F.struct("depth", piece)))["piece"]
     root = F.when(F.col("rooted"), "/").otherwise("")
     return (
-        _fold(below, ["section", "depth", "is_file"], max_choices)
+        _fold(below, ["section", "depth", "is_file"], max_choices, endings)
         .groupBy(*endpoints.columns, "rooted")
         .agg(F.concat(root, F.array_join(pieces, "/"), _query_template()).alias("template"))
         .drop("rooted")
     )
 
 
-def _fold(segments: DataFrame, slot: list[str], max_choices: float) -> DataFrame:
+def _is_common(total: Column) -> Column:
+    return F.col("requests") >= F.greatest(_COMMON_SHARE * total, F.lit(_COMMON_REQUESTS))
+
+
+def _common_endings(endpoints: DataFrame) -> list[str]:
+    counts = endpoints.groupBy(F.regexp_extract(path(), _FILE_ENDING, 0).alias("ending")).agg(*sums("requests"))
+    common = counts.where(_is_common(endpoints.agg(F.sum("requests")).scalar()))
+    # No more than this many can each have the common share.
+    return [row.ending for row in common.take(int(1 / _COMMON_SHARE))]
+
+
+def _fold(segments: DataFrame, slot: list[str], max_choices: float, endings: list[str]) -> DataFrame:
     """Add ``folded``: the ``segment`` itself if it is structure, else a placeholder with its file ending."""
     word, requests = F.col("word"), F.col("requests")
-    words = segments.withColumn("word", F.regexp_replace("segment", _FILE_ENDING, ""))
-    is_id = word.rlike(r"\d")
+    words = (
+        segments.withColumn("ending", F.regexp_extract("segment", _FILE_ENDING, 0))
+        .withColumn("ending", F.when(F.col("ending").isin(endings), F.col("ending")).otherwise(""))
+        .withColumn("word", evaluated_once(F.left("segment", F.length("segment") - F.length("ending"))))
+    )
+    has_digit = word.rlike(r"\d")
 
-    counts = words.where(~is_id & (word != "")).groupBy(*slot, "word").agg(*sums("requests"))
+    counts = words.where(~has_digit & (word != "")).groupBy(*slot, "word").agg(*sums("requests"))
     entropy = F.ln(F.sum(requests)) - F.sum(requests * F.ln(requests)) / F.sum(requests)
     slots = counts.groupBy(*slot).agg(F.sum(requests).alias("total"), F.exp(entropy).alias("choices"))
     structure = (
         join_lookup(counts, slots.where(F.col("choices") <= max_choices + 1e-9), *slot)
-        .where(requests >= _COMMON_SHARE * F.col("total"))
+        .where(_is_common(F.col("total")))
         .select(*slot, "word", F.lit(True).alias("stays"))
     )
-    placeholder = F.concat(F.when(is_id, "{id}").otherwise("{name}"), F.regexp_extract("segment", _FILE_ENDING, 0))
-    folded = F.when((word == "") | F.col("stays"), F.col("segment")).otherwise(placeholder)
+    placeholder = F.when(word.rlike(r"^\d++\z"), "{number}").when(has_digit, "{id}").otherwise("{name}")
+    folded = F.when((word == "") | F.col("stays"), F.col("segment")).otherwise(F.concat(placeholder, "ending"))
     return join_lookup(words, structure, *slot, "word", how="left").withColumn("folded", folded)
 
 

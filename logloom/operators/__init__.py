@@ -40,6 +40,7 @@ from logloom.operators.integrity import IntegrityError, fingerprint, verify_clea
 from logloom.operators.navigation import (
     not_found_sources,
     page_click_depth,
+    page_graph,
     page_importance,
     page_moves,
     page_transitions,
@@ -157,6 +158,7 @@ __all__ = [
     "null_counts",
     "null_lines",
     "page_click_depth",
+    "page_graph",
     "page_importance",
     "page_moves",
     "page_transitions",

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import evaluated_once
-from logloom.operators.parsing import line_fields, parse_log_time
+from logloom.functions.times import clock
+from logloom.operators.parsing import parse_access_log
 
 
 def drop_missing_status(parsed: DataFrame) -> DataFrame:
@@ -24,13 +24,10 @@ def repair_lines(
 ) -> DataFrame:
     """Every line in the clean schema, after the input columns in ``keep``. Rejects have a null status.
 
-    For jobs that send requests one way and rejects another in a single pass. The status is read first
-    and once, so a filter on it spares the other patterns for the lines it removes.
+    For jobs that send requests one way and rejects another in a single pass.
     """
-    fields = line_fields(host_rule)
-    with_status = lines.withColumn("status", evaluated_once(fields.pop("status")))
-    parsed = with_status.select(*keep, "status", *fields.values())
-    return parsed.transform(fill_missing_size).transform(parse_log_time, zone)
+    filled = fill_missing_size(parse_access_log(lines, host_rule=host_rule, keep=keep))
+    return filled.withColumn("time", clock("timestamp", zone)).drop("timestamp")
 
 
 def clean_access_log(

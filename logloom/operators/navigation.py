@@ -63,23 +63,33 @@ def not_found_sources(log: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame
     )
 
 
+def page_graph(log: DataFrame, idle: timedelta = IDLE_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """The viewed pages (``node``, ``views``) and the moves between them (``source``, ``target``, ``weight``).
+
+    Both are read from one scratch table, which counts the views of each page by where they came from.
+    """
+    views = page_views(log).groupBy("host", "time", "page").agg(F.count("*").alias("views"))
+    arrivals = (
+        _with_previous_page(views, idle)
+        .groupBy(F.col("previous_page").alias("source"), F.col("page").alias("target"))
+        .agg(F.count("*").alias("weight"), *sums("views"))
+    )
+    arrivals = materialize(arrivals, "page-graph")
+    pages = arrivals.groupBy(F.col("target").alias("node")).agg(*sums("views"))
+    return pages, arrivals.where(F.col("source") != F.col("target")).drop("views")
+
+
 def page_importance(log: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Every viewed page with its views and its PageRank in the graph of moves. The scores add up to 1."""
-    pages = materialize(page_views(log).groupBy("page").agg(F.count("*").alias("views")), "pages")
-    scores = pagerank(pages.select(F.col("page").alias("node")), _move_graph(log), damping, tolerance)
-    return pages.join(scores.withColumnRenamed("node", "page"), "page")
+    pages, moves = page_graph(log)
+    return pages.join(pagerank(pages, moves, damping, tolerance), "node").withColumnRenamed("node", "page")
 
 
 def page_click_depth(log: DataFrame, home: str = "/") -> DataFrame:
     """Every viewed page with the fewest moves that lead to it from ``home``, and the page they last pass."""
-    pages = materialize(page_views(log).select("page").distinct(), "pages")
-    depths = shortest_paths(pages.where(F.col("page") == home).toDF("node"), _move_graph(log))
-    return pages.join(depths.withColumnRenamed("node", "page"), "page", "left")
-
-
-def _move_graph(log: DataFrame) -> DataFrame:
-    moves = page_moves(log).groupBy("from_page", "to_page").count()
-    return materialize(moves.toDF("source", "target", "weight"), "moves")
+    pages, moves = page_graph(log)
+    depths = shortest_paths(pages.where(F.col("node") == home), moves)
+    return pages.select("node").join(depths, "node", "left").withColumnRenamed("node", "page")
 
 
 def _with_previous_page(views: DataFrame, idle: timedelta, others: DataFrame | None = None) -> DataFrame:

@@ -2,63 +2,52 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from logloom.functions.columns import named
-from logloom.functions.fields import (
-    extract_content_size,
-    extract_host,
-    extract_request,
-    extract_status,
-    extract_timestamp,
-)
-from logloom.functions.times import offset_minutes, utc_clock, wall_clock
-from logloom.schemas import PARSED_LOG
-
-_CLOCKS = {"local": wall_clock, "utc": utc_clock}
-
-
-def line_fields(host_rule: str = "dotted") -> dict[str, Column]:
-    """The seven fields of the line in ``value``, by name and in the parsed log's order."""
-    columns = [
-        extract_status("value"),
-        extract_content_size("value"),
-        extract_host("value", host_rule),
-        extract_timestamp("value"),
-        *extract_request("value"),
-    ]
-    return dict(zip(PARSED_LOG.names, columns, strict=True))
+from logloom.functions.columns import evaluated_once, named
+from logloom.functions.fields import extract_content_size, extract_host, extract_status, extract_timestamp
+from logloom.functions.quoted_pieces import quoted_pieces, request_words, response_text
+from logloom.functions.times import checked_stamp, clock, offset_minutes, utc_clock, wall_clock
 
 
 def parse_access_log(
     lines: DataFrame, fields: Sequence[str] | None = None, host_rule: str = "dotted", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per line: the input columns in ``keep``, then ``fields`` (all seven by default)."""
-    available = line_fields(host_rule)
+    """One row per line: the input columns in ``keep``, then ``fields`` (all seven by default).
+
+    No text makes it fail. Fields that nothing downstream uses are not computed.
+    """
+    response = response_text("value", "_pieces")
+    method, endpoint, protocol = request_words("value", "_pieces")
+    available = {
+        # Nearly every job filters on the status.
+        "status": evaluated_once(extract_status(response)),
+        "content_size": extract_content_size(response),
+        "host": extract_host("value", host_rule),
+        "timestamp": extract_timestamp("value"),
+        "method": method,
+        "endpoint": endpoint,
+        "protocol": protocol,
+    }
     fields = list(available) if fields is None else fields
     if unknown := [name for name in fields if name not in available]:
         raise ValueError(f"unknown fields {unknown}; a line has {list(available)}")
-    return lines.select(*keep, *[available[name] for name in fields])
+    split = lines.withColumn("_pieces", evaluated_once(quoted_pieces("value")))
+    return split.select(*keep, *[available[name].alias(name) for name in fields])
 
 
 def parse_log_time(parsed: DataFrame, zone: str = "local") -> DataFrame:
     """Replace the ``timestamp`` text by ``time``: the server's wall clock (``'local'``) or ``'utc'``."""
-    if zone not in _CLOCKS:
-        raise ValueError(f"zone must be one of {sorted(_CLOCKS)}, not {zone!r}")
-    return parsed.withColumn("time", _CLOCKS[zone]("timestamp")).drop("timestamp")
+    checked = parsed.withColumn("timestamp", checked_stamp("timestamp"))
+    return checked.withColumn("time", clock("timestamp", zone)).drop("timestamp")
 
 
 def with_both_clocks(parsed: DataFrame) -> DataFrame:
     """Add ``time``, ``offset_minutes`` and ``time_utc`` beside the ``timestamp`` text."""
-    return parsed.withColumns(
-        {
-            "time": wall_clock("timestamp"),
-            "offset_minutes": offset_minutes("timestamp"),
-            "time_utc": utc_clock("timestamp"),
-        }
-    )
+    clocks = {"time": wall_clock("_stamp"), "offset_minutes": offset_minutes("_stamp"), "time_utc": utc_clock("_stamp")}
+    return parsed.withColumn("_stamp", checked_stamp("timestamp")).withColumns(clocks).drop("_stamp")
 
 
 def derive_column(

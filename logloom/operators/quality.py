@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from logloom.functions.columns import named
-from logloom.functions.fields import PATTERNS, extract_host, extract_status, extract_timestamp
+from logloom.functions.columns import evaluated_once, named
+from logloom.functions.fields import PATTERNS, extract_host
+from logloom.functions.quoted_pieces import quoted_pieces, response_text
 from logloom.functions.requests import not_found_count, request_count, sums
 from logloom.functions.times import HOUR, period_number, seconds_between, utc_clock
 from logloom.operators.cleaning import clean_access_log
 from logloom.operators.parsing import parse_access_log
 from logloom.operators.percentiles import exact_percentiles
+from logloom.operators.skew import join_lookup
 from logloom.sources.scratch import materialize
 
 
@@ -26,12 +28,12 @@ def null_lines(lines: DataFrame) -> DataFrame:
 
 def lines_missing_status(lines: DataFrame) -> DataFrame:
     """The non-null lines that cleaning drops."""
-    return lines.where(~F.col("value").rlike(PATTERNS["status"]))
+    return _lines_without(lines, "status")
 
 
 def lines_missing_size(lines: DataFrame) -> DataFrame:
     """The non-null lines whose size is '-' or cut off."""
-    return lines.where(~F.col("value").rlike(PATTERNS["content_size"]))
+    return _lines_without(lines, "content_size")
 
 
 def inspect_rejects(lines: DataFrame) -> DataFrame:
@@ -184,8 +186,11 @@ def logging_gaps(lines: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
 
 def feed_lateness(feed: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
     """Per server, how often lines are resent and how many seconds after their own time they are shipped."""
-    delay = seconds_between(utc_clock(extract_timestamp("value")), "shipped_at").alias("delay")
-    per_line = feed.select("line_id", "server", delay).groupBy("line_id", "server", "delay").count()
+    per_line = (
+        parse_access_log(feed, ["timestamp"], keep=["line_id", "server", "shipped_at"])
+        .groupBy("line_id", "server", seconds_between(utc_clock("timestamp"), "shipped_at").alias("delay"))
+        .count()
+    )
     delays = materialize(
         per_line.groupBy("server", "delay").agg(F.sum("count").alias("deliveries"), F.count("*").alias("n_lines")),
         "delays",
@@ -206,20 +211,24 @@ def feed_lateness(feed: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
 def sample_lines_by_status(lines: DataFrame, per_status: int = 15, seed: int | None = None) -> DataFrame:
     """A uniform sample without replacement of each status's lines, rejects forming the null status.
 
-    Every line draws a random ticket and the lowest win. Spark applies the limit within each input
-    split before it shuffles, so a status with most of the lines is no bottleneck.
+    Every line draws a random ticket and the lowest win. Knowing a status's size, tickets that cannot win
+    are discarded unsorted: some hundreds are left, and the odds of too few are below one in 10^80.
     """
-    labelled = lines.where(F.col("value").isNotNull()).select(extract_status("value"), "value")
-    by_ticket = Window.partitionBy("status").orderBy("ticket")
-    drawn = (
-        labelled.withColumn("ticket", F.rand(seed))
-        .withColumn("sample_no", F.row_number().over(by_ticket))
+    labelled = parse_access_log(lines.where(F.col("value").isNotNull()), ["status"], keep=["value"])
+    # The broadcast holds one row per status, and a status has three digits.
+    sizes = F.broadcast(labelled.groupBy("status").agg(F.count("*").alias("group_lines")))
+    return (
+        join_lookup(labelled.withColumn("ticket", F.rand(seed)), sizes, "status")
+        .where(F.col("ticket") * F.col("group_lines") < 10 * per_status + 200)
+        .withColumn("sample_no", F.row_number().over(Window.partitionBy("status").orderBy("ticket")))
         .where(F.col("sample_no") <= per_status)
+        .select("status", "sample_no", "group_lines", "value")
     )
-    sizes = labelled.groupBy(F.col("status").alias("group")).agg(F.count("*").alias("group_lines"))
-    return drawn.join(sizes, F.col("status").eqNullSafe(F.col("group"))).select(
-        "status", "sample_no", "group_lines", "value"
-    )
+
+
+def _lines_without(lines: DataFrame, response_field: str) -> DataFrame:
+    split = lines.withColumn("_pieces", evaluated_once(quoted_pieces("value")))
+    return split.where(~response_text("value", "_pieces").rlike(PATTERNS[response_field])).drop("_pieces")
 
 
 def _chosen(df: DataFrame, cols: Sequence[str] | None) -> Sequence[str]:

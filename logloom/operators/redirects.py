@@ -1,24 +1,23 @@
 """Redirects for mistyped paths: the closest working path within two edits, found without comparing pairs.
 
-Two texts are one edit apart if they become equal when each leaves out at most one character at the same
-place, and two edits apart if that takes two places. A text with such gaps is called a stencil here.
-Working paths are reduced to the best one per stencil, and missing paths look their stencils up. The
-result is exact, and many look-alike paths cost no more than as many unrelated ones.
-
-A path of length n has about 2n^2 stencils, but few can matter. The first edit between two paths lies
-where their common beginning ends, and the last where their common ending begins. So gaps are only
-opened at forks: places where a beginning or ending that both kinds of path share goes different ways.
+Two texts within two edits leave the same remainder when up to two characters are deleted from each. Every
+deletion costs one edit, except that two at the same place of the remainder are one replacement (Bocek,
+Hunt and Stiller, "Fast similarity search in large dictionaries", 2007). So working paths are reduced to
+the best one per remainder and replaced places, and missing paths look theirs up. The result is exact,
+and a crowd of look-alike paths does not multiply the work.
+
+A path of length n has about n^2 / 2 remainders, but few can matter. The first edit between two paths lies
+where their common beginning ends, and the last where their common ending begins. So characters are only
+deleted at forks: places where a beginning or ending that both kinds of path share goes different ways.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.requests import NOT_FOUND, OK, not_found_count, path
-from logloom.operators.skew import join_lookup
+from logloom.operators.skew import join_lookup, spread
 from logloom.sources.scratch import materialize
 
-_STENCIL = ("head", "middle", "tail")
-
 
 def not_found_suggestions(log: DataFrame) -> DataFrame:
     """Every path with 404s and no 200, its ``suggestion`` and their ``distance``; null if nothing is close.
@@ -32,18 +31,26 @@ def not_found_suggestions(log: DataFrame) -> DataFrame:
         .withColumns({"works": F.col("successes") > 0, "path_hash": F.xxhash64("path")})
     )
     paths = materialize(paths, "paths")
-    stencils = _stencils(paths.join(_forks(paths), "path_hash"))
+    forked = materialize(paths.join(_forks(spread(paths, "path_hash")), "path_hash"), "forks")
+    working = _remainders(spread(forked.where(F.col("works")), "path_hash"))
+    missing = _remainders(spread(forked.where(~F.col("works")), "path_hash"))
 
+    wanted = join_lookup(working, missing.select("remainder").distinct(), "remainder", how="semi")
     choice = F.struct((-F.col("successes")).alias("rarity"), F.col("path").alias("suggestion"))
-    offers = stencils.where("works").groupBy(*_STENCIL).agg(F.min(choice).alias("choice"))
-    distance = F.when(F.col("middle").isNull(), 1).otherwise(2).alias("distance")
+    offers = (
+        _with_replacements(wanted)
+        .groupBy("remainder", "replaced", (F.size("gaps") - F.size("replaced")).alias("insertions"))
+        .agg(F.min(choice).alias("choice"))
+    )
     best = (
-        join_lookup(stencils.where(~F.col("works")), offers, *_STENCIL)
+        join_lookup(_with_replacements(missing), offers, "remainder", "replaced")
+        .withColumn("distance", F.size("gaps") + F.col("insertions"))
+        .where(F.col("distance") <= 2)
         .groupBy("path")
-        .agg(F.min(F.struct(distance, "choice")).alias("best"))
+        .agg(F.min(F.struct("distance", "choice")).alias("best"))
     )
-    missing = paths.where(~F.col("works"))
-    return missing.join(best, "path", "left").select("path", "not_found", "best.choice.suggestion", "best.distance")
+    answered = paths.where(~F.col("works")).join(best, "path", "left")
+    return answered.select("path", "not_found", "best.choice.suggestion", "best.distance")
 
 
 def _forks(paths: DataFrame) -> DataFrame:
@@ -75,28 +82,36 @@ def _forks(paths: DataFrame) -> DataFrame:
     )
 
 
-def _stencils(paths: DataFrame) -> DataFrame:
-    """The text before, between and after the gaps. A stencil with a single gap has a null ``middle``."""
-    start, end = F.col("start"), F.col("end")
+def _remainders(paths: DataFrame) -> DataFrame:
+    """One row per way to delete at most one character after a start fork and one before an end fork.
 
-    def gaps(fit: Column, middle: Column) -> Column:
-        return F.struct(fit.alias("fit"), middle.alias("middle"))
-
-    one_gap = gaps(end - start <= 1, F.lit(None).cast("string"))
-    two_gaps = [
-        gaps(start + first <= end - second, _cut(start + first, end - second)) for first in (0, 1) for second in (0, 1)
-    ]
-    # Edits next to each other may end short of a fork, because the common beginning and ending overlap.
-    nearby = F.sequence(start, start + 2)
+    ``gaps`` holds the places in ``remainder`` where characters were taken out. The second may also
+    directly follow the first, since two inserted characters need not end at a fork: 'abab', 'ababab'.
+    """
+    first, second, length = F.col("first"), F.col("second"), F.length("path")
+    # Deleting just before or just after the path deletes nothing.
+    has_first, has_second = first >= 0, second < length
+    gaps = (
+        F.when(has_first & has_second, F.array(first, second - 1))
+        .when(has_first, F.array(first))
+        .when(has_second, F.array(second))
+        .otherwise(F.array())
+    )
+    remainder = F.concat(_cut(F.lit(0), first), _cut(first + 1, second), _cut(second + 1, length))
     return (
-        paths.withColumn("start", F.explode("starts"))
-        .withColumn("end", F.explode(F.array_union("ends", nearby)))
-        .where(end.between(start, F.length("path")))
-        .select("*", F.inline(F.array(one_gap, *two_gaps)))
-        .where("fit")
-        .withColumns({"head": _cut(F.lit(0), start), "tail": _cut(end, F.length("path"))})
+        paths.withColumn("first", F.explode(F.array_append("starts", -1)))
+        .withColumn("end", F.explode(F.array_union("ends", F.array(first + 2, length + 1))))
+        .withColumn("second", F.col("end") - 1)
+        .where((first < second) & (second <= length))
+        .select("path", "successes", remainder.alias("remainder"), gaps.alias("gaps"))
     )
 
 
+def _with_replacements(remainders: DataFrame) -> DataFrame:
+    """One row for each subset of ``gaps`` that might be ``replaced`` characters."""
+    subsets = F.array(*[F.slice("gaps", start, size) for start, size in ((1, 0), (1, 1), (2, 1), (1, 2))])
+    return remainders.withColumn("replaced", F.explode(F.array_distinct(subsets)))
+
+
 def _cut(start: Column, end: Column) -> Column:
     return F.col("path").substr(start + 1, end - start)

@@ -68,13 +68,12 @@ def approx_heavy_hitters(
         request_count(),
         *[F.call_function("approx_top_k_accumulate", F.col(kind), F.lit(tracked)).alias(kind) for kind in kinds],
     )
-    merged = partial.agg(
-        F.sum("requests").alias("total_requests"),
-        *[F.call_function("approx_top_k_combine", F.col(kind), F.lit(tracked)).alias(kind) for kind in kinds],
-    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(min(most, tracked)))
     return (
-        merged.unpivot("total_requests", list(kinds), "kind", "sketch")
+        partial.unpivot("requests", list(kinds), "kind", "sketch")
+        .groupBy("kind")
+        .agg(F.sum("requests").alias("total_requests"), merged.alias("sketch"))
         .select("kind", F.inline(leaders).alias("item", "approx_requests"), "total_requests")
         .where(F.col("approx_requests") >= (share - error / 2) * F.col("total_requests"))
     )

@@ -9,7 +9,7 @@ from logloom.functions.columns import quotient
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Add to ``rows`` the other columns of ``lookup``, which has one row per key. Null is a key like any other.
+    """Add to ``rows`` the other columns of ``lookup``, which has few rows per key. Null is a key like any other.
 
     Adaptive execution broadcasts the lookup if it measures small, and otherwise splits a hot key over
     many tasks. It declines to split, though, when an aggregate before or after the join shares the
@@ -21,6 +21,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions before a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give such a step far too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_trailing_sums(
     rows: DataFrame, keys: Sequence[str], position: str, width: int, totals: Mapping[str, Column]
 ) -> DataFrame:

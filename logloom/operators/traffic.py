@@ -118,15 +118,10 @@ def monthly_endpoint_change(log: DataFrame) -> DataFrame:
     counts = log.where(has_time()).groupBy(F.trunc(log_date(), "month").alias("month_start"), "endpoint").count()
 
     # A count serves its own month, and the following one as its past.
-    months_ago = F.col("months_ago")
-    served = counts.withColumn("months_ago", F.explode(F.lit([0, 1]))).withColumn(
-        "month_start", F.add_months(month, months_ago)
-    )
-    paired = served.groupBy("month_start", "endpoint").agg(
-        F.sum(F.col("count") * (1 - months_ago)).alias("requests"),
-        F.sum(F.col("count") * months_ago).alias("previous_requests"),
-    )
-    comparable = paired.groupBy("month_start").agg(*sums("requests", "previous_requests")).where(F.least(now, before) > 0)
+    age = F.col("age")
+    served = counts.withColumn("age", F.explode(F.lit([0, 1]))).withColumn("month_start", F.add_months(month, age))
+    both = [F.sum(F.col("count") * (1 - age)).alias("requests"), F.sum(F.col("count") * age).alias("previous_requests")]
+    comparable = served.groupBy("month_start").agg(*both).where((now > 0) & (before > 0))
     trend = (
         F.when(before == 0, "new")
         .when(now == 0, "gone")
@@ -134,7 +129,10 @@ def monthly_endpoint_change(log: DataFrame) -> DataFrame:
         .when(now < before, "down")
         .otherwise("same")
     )
-    # The broadcast holds at most one row per calendar month.
-    return paired.join(F.broadcast(comparable), "month_start", "semi").withColumns(
-        {"delta": now - before, "trend": trend}
+    return (
+        # The broadcast holds at most one row per calendar month.
+        served.join(F.broadcast(comparable), "month_start", "semi")
+        .groupBy("month_start", "endpoint")
+        .agg(*both)
+        .withColumns({"delta": now - before, "trend": trend})
     )

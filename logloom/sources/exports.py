@@ -11,9 +11,10 @@ from logloom.functions.columns import named
 from logloom.sources.files import Files
 
 _NULL_MARK = r"\N"
+_ENCODED_MARK = r"\N:"
 
-# Spark's default time formats stop at milliseconds.
-_TIME_OPTIONS = {
+# By default Spark writes times to the millisecond only. Its default reader takes any precision.
+_TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXXXX",
 }
@@ -30,7 +31,7 @@ _CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
-_OPTIONS = {"json": _TIME_OPTIONS, "csv": {**_TIME_OPTIONS, **_CSV_OPTIONS}}
+_OPTIONS = {"json": {}, "csv": _CSV_OPTIONS}
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -39,7 +40,10 @@ def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    r"""Write a folder of quoted CSV files with headers, ``\N`` marking null. See ``write_export`` for the modes."""
+    r"""Write a folder of quoted CSV files with headers, ``\N`` marking null. See ``write_export`` for the modes.
+
+    The rare text that begins with ``\N`` or holds a NUL character is written as ``\N:`` and its URL encoding.
+    """
     write_export(df, path, "csv", mode)
 
 
@@ -49,8 +53,8 @@ def write_export(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists"
     The modes are Spark's, and by default an existing folder is refused. ``'overwrite'`` destroys
     nothing: the new export is finished first, and the old one stays as ``<path>.replaced-<id>``.
     """
-    rows = _map_text(df, _escape_null_mark) if fmt == "csv" else df
-    writer = rows.write.format(fmt).options(**_options(fmt))
+    rows = _map_text(df, _encode_unsafe) if fmt == "csv" else df
+    writer = rows.write.format(fmt).options(**_options(fmt), **_TIME_FORMATS)
     if mode.lower() != "overwrite":
         writer.mode(mode).save(path)
         return
@@ -71,7 +75,7 @@ def read_back(spark: SparkSession, path: str, fmt: str = "text", schema: StructT
     if schema is None:
         raise ValueError(f"reading {fmt} needs a schema; inferring one would cost a pass and lose the types")
     rows = spark.read.format(fmt).schema(schema).options(mode="FAILFAST", **options).load(path)
-    return _map_text(rows, _unescape_null_mark) if fmt == "csv" else rows
+    return _map_text(rows, _decode_unsafe) if fmt == "csv" else rows
 
 
 def _options(fmt: str) -> dict:
@@ -84,17 +88,12 @@ def _map_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     return df.withColumns({f.name: change(named(f.name)) for f in df.schema if isinstance(f.dataType, StringType)})
 
 
-# Spark reads the null mark as null even inside quotes. Text that consists of backslashes and an N
-# is therefore written with one more backslash, which reading takes off again.
-
-
-def _resembles_null_mark(text: Column) -> Column:
-    return text.endswith(_NULL_MARK) & text.rlike(r"^\\++N\z")
-
-
-def _escape_null_mark(text: Column) -> Column:
-    return F.when(_resembles_null_mark(text), F.concat(F.lit("\\"), text)).otherwise(text)
+def _encode_unsafe(text: Column) -> Column:
+    # Spark's CSV reader takes the null mark for null even inside quotes, and loses NUL characters near quotes.
+    is_unsafe = text.startswith(_NULL_MARK) | text.contains("\0")
+    return F.when(is_unsafe, F.concat(F.lit(_ENCODED_MARK), F.url_encode(text))).otherwise(text)
 
 
-def _unescape_null_mark(text: Column) -> Column:
-    return F.when(_resembles_null_mark(text), F.substr(text, F.lit(2))).otherwise(text)
+def _decode_unsafe(text: Column) -> Column:
+    encoded = F.substr(text, F.lit(len(_ENCODED_MARK) + 1))
+    return F.when(text.startswith(_ENCODED_MARK), F.url_decode(encoded)).otherwise(text)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from logloom.session import build_session
+from tests.awkward import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +12,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with summer time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
@@ -23,3 +25,32 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
+def any_data(request):
+    return request.getfixturevalue(request.param)

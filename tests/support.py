@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import sys
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -96,3 +97,11 @@ def settings(spark, changes):
                 spark.conf.set(key, before[key])
             else:
                 spark.conf.unset(key)
+
+
+def plan_of(df):
+    """Run ``df`` and return the physical plan that adaptive execution settled on."""
+    df.collect()
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]

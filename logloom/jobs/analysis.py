@@ -12,7 +12,7 @@ from logloom.functions.times import wall_clock
 from logloom.jobs.export import export_verified
 from logloom.operators.integrity import require_equal
 from logloom.schemas import CLEAN_LOG, PARSED_LOG, RAW_LINES
-from logloom.sources import materialize, read_back, read_log_lines, write_json
+from logloom.sources import read_back, read_log_lines, write_json
 from logloom.sources.files import Files
 
 logger = logging.getLogger(__name__)
@@ -21,9 +21,10 @@ logger = logging.getLogger(__name__)
 def run_log_analysis(spark: SparkSession, source: DataFrame | str | Sequence[str], output: str) -> DataFrame:
     """Analyse a table of lines, or the text files at some paths or globs, into the new folder ``output``.
 
-    The folder gets four tables of JSON lines: ``audit`` (nulls before and after cleaning), ``rejects``
+    The lines are parsed once, into the Parquet table ``parsed``, and every report reads that one result.
+    The folder also gets four tables of JSON lines: ``audit`` (nulls before and after cleaning), ``rejects``
     (the lines dropped for lack of a status), ``reports`` and ``raw_lines`` (a verified copy of the input).
-    The lines are parsed once, and every report reads that one result. Returns the reports.
+    Returns the reports.
     """
     if Files(spark).exists(output):
         raise FileExistsError(output)
@@ -34,7 +35,8 @@ def run_log_analysis(spark: SparkSession, source: DataFrame | str | Sequence[str
     parsed = ops.parse_access_log(lines, keep=origin).withColumns(
         {"time": wall_clock("timestamp"), "value": F.when(is_reject, F.col("value"))}
     )
-    parsed = materialize(parsed, "parsed")
+    parsed.write.parquet(f"{output}/parsed")
+    parsed = spark.read.schema(parsed.schema).parquet(f"{output}/parsed")
 
     audit = _deliver(ops.missing_value_audit(parsed.select(*PARSED_LOG.names)), f"{output}/audit")
     stages = {row.stage: row for row in audit.take(3)}

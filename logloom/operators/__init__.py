@@ -21,6 +21,7 @@ from logloom.operators.errors import (
     not_found_requests,
     not_found_spikes,
     not_found_total,
+    server_error_incidents,
     top_error_endpoints,
     top_not_found_endpoints,
     top_not_found_hosts,
@@ -32,9 +33,11 @@ from logloom.operators.hosts import (
     host_at_rank,
     host_peak_rate,
     host_profiles,
+    network_traffic,
     new_and_returning_hosts,
     rolling_unique_hosts,
     top_hosts,
+    weekly_host_retention,
 )
 from logloom.operators.integrity import IntegrityError, fingerprint, verify_cleaning
 from logloom.operators.navigation import (
@@ -53,6 +56,7 @@ from logloom.operators.quality import (
     blank_host_breakdown,
     feed_lateness,
     inspect_rejects,
+    line_defects,
     lines_missing_size,
     lines_missing_status,
     log_shapes,
@@ -71,7 +75,7 @@ from logloom.operators.quality import (
 from logloom.operators.ranking import count_by, first_rows, most_frequent, preview, stack_reports
 from logloom.operators.redirects import not_found_suggestions
 from logloom.operators.scans import not_found_host_groups
-from logloom.operators.sessions import host_sessions
+from logloom.operators.sessions import host_sessions, landing_endpoints, peak_concurrent_sessions
 from logloom.operators.sizes import (
     content_size_percentiles,
     content_size_stats,
@@ -135,6 +139,8 @@ __all__ = [
     "host_profiles",
     "host_sessions",
     "inspect_rejects",
+    "landing_endpoints",
+    "line_defects",
     "lines_missing_size",
     "lines_missing_status",
     "lines_that_mention",
@@ -144,6 +150,7 @@ __all__ = [
     "missing_value_audit",
     "monthly_endpoint_change",
     "most_frequent",
+    "network_traffic",
     "new_and_returning_hosts",
     "non_200_requests",
     "not_found_by_day",
@@ -167,12 +174,14 @@ __all__ = [
     "parse_access_log",
     "parse_log_time",
     "pattern_coverage",
+    "peak_concurrent_sessions",
     "preview",
     "repair_lines",
     "repeated_lines",
     "rolling_unique_hosts",
     "rows_with_nulls",
     "sample_lines_by_status",
+    "server_error_incidents",
     "shortest_paths",
     "stack_reports",
     "stage_counts",
@@ -186,6 +195,7 @@ __all__ = [
     "top_not_found_hosts",
     "verify_cleaning",
     "weekday_hour_status",
+    "weekly_host_retention",
     "with_both_clocks",
     "with_day",
     "with_hour",

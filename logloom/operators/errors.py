@@ -1,6 +1,8 @@
 """Requests that did not succeed, above all 404s."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.requests import (
@@ -99,12 +101,13 @@ def not_found_spikes(log: DataFrame, baseline_hours: int = 168, deviations: floa
     so they need no rows.
     """
     n, count = baseline_hours, F.col("not_found")
-    hours = log.where(has_time()).groupBy(period_number("time", HOUR).alias("hour")).agg(not_found_count())
+    misses = not_found_requests(log).where(has_time())
+    hours = misses.groupBy(period_number("time", HOUR).alias("hour")).agg(F.count("*").alias("not_found"))
     first_hour = log.agg(period_number(F.min("time"), HOUR)).scalar()
 
     # Decimals keep the variance exact, so a flat baseline has a deviation of exactly zero.
     exact = count.cast("decimal(15, 0)")
-    spans = with_trailing_sums(hours.where(count > 0), [], "hour", n + 1, {"total": exact, "squares": exact * exact})
+    spans = with_trailing_sums(hours, [], "hour", n + 1, {"total": exact, "squares": exact * exact})
     total, squares = F.col("total") - exact, F.col("squares") - exact * exact
     mean = total.cast("double") / n
     deviation = F.sqrt((n * squares - total * total).cast("double") / (n * (n - 1)))
@@ -115,3 +118,30 @@ def not_found_spikes(log: DataFrame, baseline_hours: int = 168, deviations: floa
         deviation.alias("baseline_std"),
         (count > mean + deviations * deviation).alias("is_spike"),
     )
+
+
+def server_error_incidents(
+    log: DataFrame, period: timedelta = HOUR, min_share: float = 0.05, min_errors: int = 3
+) -> DataFrame:
+    """Outages as visitors saw them: unbroken runs of periods in which many requests got a 5xx.
+
+    ``end_time`` is the end of the run's last period. Only the failing periods are put in order.
+    """
+    errors, requests = F.col("server_errors"), F.col("requests")
+    failing = (
+        log.where(has_time())
+        .groupBy(period_number("time", period).alias("period"))
+        .agg(request_count(), F.count_if(is_server_error()).alias("server_errors"))
+        .where((errors >= min_errors) & (errors / requests >= min_share))
+    )
+    return (
+        failing.withColumn("run", F.col("period") - F.row_number().over(Window.orderBy("period")))
+        .groupBy("run")
+        .agg(
+            period_start(F.min("period"), period).alias("start_time"),
+            period_start(F.max("period") + 1, period).alias("end_time"),
+            *sums("requests", "server_errors"),
+            F.max(errors / requests).alias("worst_share"),
+        )
+        .drop("run")
+    )

@@ -43,9 +43,8 @@ def pagerank(
         for _ in range(steps_per_job - 1):
             mass = flows(mass).groupBy("node").agg(F.sum("mass").alias("mass"))
         both = flows(mass).unionByName(mass.select("node", F.col("mass").alias("before")), allowMissingColumns=True)
-        mass = materialize(
-            both.groupBy("node").agg(F.sum("mass").alias("mass"), F.zeroifnull(F.sum("before")).alias("before")), "ranks"
-        )
+        both = both.groupBy("node").agg(F.sum("mass").alias("mass"), F.zeroifnull(F.sum("before")).alias("before"))
+        mass = materialize(both, "ranks")
         total, change, restarting = mass.agg(
             F.sum(F.when(is_real, F.col("mass"))),
             F.max(F.when(is_real, F.abs(F.col("mass") - F.col("before")))),
@@ -75,22 +74,24 @@ def _surfer_links(nodes: DataFrame, edges: DataFrame, damping: float, n: int) ->
 def shortest_paths(starts: DataFrame, edges: DataFrame, steps_per_job: int = 4) -> DataFrame:
     """Every ``node`` reachable from ``starts``, its ``depth``, and ``via``, its smallest predecessor one step closer.
 
-    A breadth-first search. Each job stores only the nodes that it found.
+    A breadth-first search. Each job stores the nodes that it found and the edges that still lead anywhere
+    new, so a long tail such as a pagination chain is followed on what little is left of the graph.
     """
-    spark, folder = starts.sparkSession, scratch_folder(starts.sparkSession, "depths")
-    found = starts.select("node", F.lit(0).alias("depth"), F.lit(None).cast(starts.schema["node"].dataType).alias("via"))
-    reader, parts, open_edges = spark.read.schema(found.schema), [], edges
-    for last_depth in count(steps_per_job, steps_per_job):
-        for depth in range(last_depth - steps_per_job, last_depth):
-            found = _step_outwards(found, open_edges, depth)
-        new = found.where(F.col("depth") > last_depth - steps_per_job) if parts else found
-        parts.append(f"{folder}/until-{last_depth}")
-        new.write.parquet(parts[-1])
-        reached = reader.parquet(*parts)
-        found = reader.parquet(parts[-1]).where(F.col("depth") == last_depth)
-        if found.isEmpty():
-            return reached
-        open_edges = join_lookup(edges, reached.select(F.col("node").alias("target")), "target", how="anti")
+    no_node = F.lit(None).cast(starts.schema["node"].dataType)
+    rim = starts.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
+    folder = scratch_folder(starts.sparkSession, "depths")
+    reader = starts.sparkSession.read.schema(rim.schema).option("recursiveFileLookup", True)
+    for depth in count(0, steps_per_job):
+        found, part = rim, f"{folder}/beyond-{depth}"
+        for step in range(steps_per_job):
+            found = _step_outwards(found, edges, depth + step)
+        found.where((F.col("depth") > depth) | (F.col("depth") == 0)).write.parquet(part)
+
+        rim = reader.parquet(part).where(F.col("depth") == depth + steps_per_job)
+        if rim.isEmpty():
+            return reader.parquet(folder)
+        reached = reader.parquet(part).select(F.col("node").alias("target"))
+        edges = materialize(join_lookup(edges.select("source", "target"), reached, "target", how="anti"), "edges")
 
 
 def _step_outwards(found: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
@@ -116,7 +117,8 @@ def connected_components(edges: DataFrame, steps_per_job: int = 3) -> DataFrame:
     contraction of Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
     """
     is_link = F.col("source") != F.col("target")
-    both_ways = F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
+    backwards = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    both_ways = F.array(F.struct("source", "target"), backwards)
     links = materialize(edges.where(is_link).select(F.inline(both_ways)).distinct(), "links")
     levels = []
     while not levels or not links.isEmpty():

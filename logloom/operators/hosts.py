@@ -10,7 +10,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.requests import byte_total, has_host, has_time, log_date, non_200_count, request_count, sums
+from logloom.functions.requests import (
+    byte_total,
+    has_host,
+    has_time,
+    log_date,
+    non_200_count,
+    not_found_count,
+    request_count,
+    sums,
+)
 from logloom.functions.times import MICROSECOND, MINUTE, period_number, period_start
 from logloom.operators.calendar import with_day
 from logloom.operators.ranking import count_by, most_frequent
@@ -106,6 +115,35 @@ def rolling_unique_hosts(log: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> D
     )
 
 
+def weekly_host_retention(log: DataFrame) -> DataFrame:
+    """Of the hosts first seen in a week (from Monday), the number and share that come in each later week."""
+    weeks = log.where(has_host() & has_time()).select("host", F.trunc(log_date(), "week").alias("week")).distinct()
+    return (
+        weeks.withColumn("first_week", F.min("week").over(Window.partitionBy("host")))
+        .groupBy("first_week", (F.datediff("week", "first_week") / 7).cast("int").alias("weeks_later"))
+        .agg(F.count("*").alias("hosts"))
+        .withColumn("share", F.col("hosts") / F.max("hosts").over(Window.partitionBy("first_week")))
+    )
+
+
+def network_traffic(log: DataFrame) -> DataFrame:
+    """Known hosts rolled up into networks, which shows a visitor that hides by rotating its addresses.
+
+    An IPv4 address belongs to its /24, and a name to what follows its first label, in lower case. A name
+    of only two labels is its own network.
+    """
+    host = F.col("host")
+    network = F.when(
+        host.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}\z"), F.concat(F.substring_index(host, ".", 3), F.lit(".0/24"))
+    ).otherwise(F.lower(F.regexp_replace(host, r"^[^.]*+\.(?=[^.]*+\.)", "")))
+    per_host = log.where(has_host()).groupBy("host").agg(request_count(), byte_total(), not_found_count())
+    return per_host.groupBy(network.alias("network")).agg(
+        F.count("*").alias("hosts"),
+        *sums("requests", "bytes", "not_found"),
+        (F.max("requests") / F.sum("requests")).alias("top_host_share"),
+    )
+
+
 def host_peak_rate(log: DataFrame, span: timedelta = MINUTE) -> DataFrame:
     """Each host's highest number of requests in any sliding ``span``, and when it first got there."""
     instants = (

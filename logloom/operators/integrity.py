@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.columns import named
 from logloom.functions.fields import PATTERNS
+from logloom.functions.quoted_pieces import quoted_pieces, response_text
 
 
 class IntegrityError(RuntimeError):
@@ -37,7 +38,7 @@ def require_equal(what: str, expected: object, found: object) -> None:
 
 def verify_cleaning(lines: DataFrame, log: DataFrame) -> None:
     """Check that ``log`` has no null status or size, and one row for each of ``lines`` that isn't a reject."""
-    rejected = F.col("value").isNull() | ~F.col("value").rlike(PATTERNS["status"])
+    rejected = F.col("value").isNull() | ~response_text("value", quoted_pieces("value")).rlike(PATTERNS["status"])
     incomplete = F.col("status").isNull() | F.col("content_size").isNull()
     raw = lines.agg(F.count("*").alias("raw"), F.count_if(rejected).alias("dropped"))
     clean = log.agg(F.count("*").alias("clean"), F.count_if(incomplete).alias("incomplete"))

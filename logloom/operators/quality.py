@@ -15,7 +15,7 @@ from logloom.functions.quoted_pieces import quoted_pieces, response_text
 from logloom.functions.requests import not_found_count, request_count, sums
 from logloom.functions.times import HOUR, period_number, seconds_between, utc_clock
 from logloom.operators.cleaning import clean_access_log
-from logloom.operators.parsing import parse_access_log
+from logloom.operators.parsing import parse_access_log, with_both_clocks
 from logloom.operators.percentiles import exact_percentiles
 from logloom.operators.skew import join_lookup
 from logloom.sources.scratch import materialize
@@ -147,6 +147,35 @@ def stage_counts(lines: DataFrame, by: str | None = None) -> DataFrame:
     return groups.unionByName(total, allowMissingColumns=True)
 
 
+def line_defects(lines: DataFrame) -> DataFrame:
+    """What kinds of damage the lines have: how many lines and logs each affects, and an ``example``.
+
+    A reject has the one defect that got it dropped. A request can have several, and stays in the clean
+    log with all of them, so this is where silently blank or misread fields come to light.
+    """
+    value, stamp, kept = F.col("value"), F.col("timestamp"), F.col("status").isNotNull()
+    is_empty = value.rlike(r"^\s*+\z")
+    tests = {
+        "null line": value.isNull(),
+        "empty line": ~kept & is_empty,
+        "no status": ~kept & ~is_empty,
+        "lines run together": kept & (F.regexp_count(value, F.lit(r" \[\d\d/[A-Za-z]{3}/")) > 1),
+        "no host": kept & (F.col("host") == ""),
+        "no time": kept & (stamp == ""),
+        "impossible time": kept & (stamp != "") & F.col("time").isNull(),
+        "impossible offset": kept & F.col("time").isNotNull() & F.col("offset_minutes").isNull(),
+        "no request": kept & (F.col("method") == ""),
+        "no size": kept & F.col("content_size").isNull(),
+    }
+    return (
+        with_both_clocks(parse_access_log(lines, keep=["log_name", "value"]))
+        .withColumn("defect", F.explode(F.array(*[F.when(test, name) for name, test in tests.items()])))
+        .where(F.col("defect").isNotNull())
+        .groupBy("defect", (~kept).alias("is_dropped"))
+        .agg(F.count("*").alias("n_lines"), F.count_distinct("log_name").alias("n_logs"), F.min(value).alias("example"))
+    )
+
+
 def blank_host_breakdown(lines: DataFrame) -> DataFrame:
     """Who is behind the blank host: its requests and 404s by the line's first word, dotted or not."""
     nameless = lines.where(extract_host("value") == "")

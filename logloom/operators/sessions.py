@@ -10,8 +10,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.columns import quotient
 from logloom.functions.requests import byte_total, has_host, has_time, not_found_count, request_count, sums
-from logloom.functions.times import period_number
+from logloom.functions.times import MINUTE, period_number, period_start, seconds_between
 
 IDLE_LIMIT = timedelta(minutes=30)
 
@@ -61,3 +62,37 @@ def join_slices(slices: DataFrame, idle: timedelta = IDLE_LIMIT, *aggregates: Co
             *aggregates,
         )
     )
+
+
+def landing_endpoints(sessions: DataFrame) -> DataFrame:
+    """How the visits that begin at each endpoint go on. A bounce is a visit of a single request."""
+    return sessions.groupBy("entry_endpoint").agg(
+        F.count("*").alias("sessions"),
+        (F.count_if(F.col("requests") == 1) / F.count("*")).alias("bounce_share"),
+        F.avg("requests").alias("mean_requests"),
+        F.avg(seconds_between("start_time", "end_time")).alias("mean_seconds"),
+    )
+
+
+def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
+    """Per date, the most visits that were open during one minute, and the first such minute.
+
+    A visit is cut at midnights, and each piece adds one at its first minute and takes one off after its
+    last. A date's running balance then needs no other date, and has 1441 steps at most.
+    """
+    minutes_a_day = timedelta(days=1) // MINUTE
+    first, last = period_number("start_time", MINUTE), period_number("end_time", MINUTE)
+    midnight = F.col("day") * minutes_a_day
+    opens = F.struct(F.greatest(first, midnight).alias("minute"), F.lit(1).alias("change"))
+    closes = F.struct(F.least(last + 1, midnight + minutes_a_day).alias("minute"), F.lit(-1).alias("change"))
+    peak_minute = period_start(F.max_by("minute", F.struct("open", -F.col("minute"))), MINUTE)
+    return (
+        sessions.withColumn("day", F.explode(F.sequence(quotient(first, minutes_a_day), quotient(last, minutes_a_day))))
+        .select("day", F.inline(F.array(opens, closes)))
+        .groupBy("day", "minute")
+        .agg(*sums("change"))
+        .withColumn("open", F.sum("change").over(Window.partitionBy("day").orderBy("minute")))
+        .groupBy("day")
+        .agg(F.max("open").alias("peak_sessions"), peak_minute.alias("peak_minute"))
+        .select(F.col("peak_minute").cast("date").alias("log_date"), "peak_sessions", "peak_minute")
+    )

@@ -61,6 +61,30 @@ FROM parsed WHERE status IS NULL AND value IS NOT NULL
 """
 
 
+def line_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kind of damage in the raw lines, with its extent and an example."""
+    return ops.line_defects(raw_lines(spark, data_dir))
+
+
+LINE_DEFECTS_SQL = rf"""{PARSED_LINES_SQL},
+found AS (
+    SELECT *, unnest(CASE
+        WHEN value IS NULL THEN ['null line']
+        WHEN regexp_full_match(value, '[[:space:]]*') THEN ['empty line']
+        WHEN status IS NULL THEN ['no status']
+        ELSE [if(len(regexp_extract_all(value, ' \[\d\d/[A-Za-z]{{3}}/')) > 1, 'lines run together', NULL),
+              if(host = '', 'no host', NULL), if(method = '', 'no request', NULL),
+              if(content_size IS NULL, 'no size', NULL),
+              CASE WHEN timestamp = '' THEN 'no time' WHEN time IS NULL THEN 'impossible time'
+                   WHEN time_utc IS NULL THEN 'impossible offset' END] END) AS defect
+    FROM parsed
+)
+SELECT defect, status IS NULL AS is_dropped, count(*) AS n_lines, count(DISTINCT log_name) AS n_logs,
+       min(value) AS example
+FROM found WHERE defect IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each field pattern matches and misses."""
     return ops.pattern_coverage(raw_lines(spark, data_dir))
@@ -112,7 +136,9 @@ def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rows_with_nulls(parsed_requests(spark, data_dir))
 
 
-ROWS_WITH_NULLS_SQL = "SELECT * FROM parsed_requests EXCEPT ALL SELECT * FROM parsed_requests WHERE COLUMNS(*) IS NOT NULL"
+ROWS_WITH_NULLS_SQL = """
+SELECT * FROM parsed_requests EXCEPT ALL SELECT * FROM parsed_requests WHERE COLUMNS(*) IS NOT NULL
+"""
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,6 +144,26 @@ QUALIFY not_found > 0 AND count(*) OVER week = 168
 """
 
 
+def server_error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of hours in which at least three requests, and one in twenty, got a server error."""
+    return ops.server_error_incidents(archive(spark, data_dir))
+
+
+SERVER_ERROR_INCIDENTS_SQL = """
+WITH failing AS (
+    SELECT date_trunc('hour', time) AS hour, count(*) AS n, count(*) FILTER (status // 100 = 5) AS errors
+    FROM request_archive WHERE time IS NOT NULL GROUP BY 1 HAVING errors >= 3 AND errors * 20 >= n
+), runs AS (
+    SELECT *, max(hour) FILTER (hour - INTERVAL 1 HOUR NOT IN (SELECT hour FROM failing))
+              OVER (ORDER BY hour) AS start_time
+    FROM failing
+)
+SELECT start_time, max(hour) + INTERVAL 1 HOUR AS end_time, sum(n)::BIGINT AS requests,
+       sum(errors)::BIGINT AS server_errors, max(errors / n) AS worst_share
+FROM runs GROUP BY start_time
+"""
+
+
 def not_found_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A redirect for each mistyped path."""
     return ops.not_found_suggestions(archive(spark, data_dir))
@@ -168,7 +188,8 @@ WITH paths AS (
 ), closest AS (
     SELECT path, suggestion,
            (CASE WHEN wide IS NULL THEN levenshtein(path, suggestion)
-                 ELSE levenshtein(translate(path, wide, narrow), translate(suggestion, wide, narrow)) END)::INT AS distance
+                 ELSE levenshtein(translate(path, wide, narrow), translate(suggestion, wide, narrow))
+            END)::INT AS distance
     FROM spelt WHERE distance <= 2
     QUALIFY row_number() OVER (PARTITION BY path ORDER BY distance, successes DESC, suggestion) = 1
 )

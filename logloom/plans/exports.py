@@ -41,7 +41,9 @@ def export_parsed_csv(spark: SparkSession, data_dir: str, output: str | None = N
 EXPORT_PARSED_CSV_SQL = EXPORT_PARSED_JSON_SQL
 
 
-def export_clean_log(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+def export_clean_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """The archive, exported both as JSON lines and as CSV."""
     log, output = archive(spark, data_dir), output or sources.scratch_folder(spark, "export")
     as_json, as_csv = (
@@ -56,11 +58,16 @@ def export_clean_log(spark: SparkSession, data_dir: str, output: str | None = No
 EXPORT_CLEAN_LOG_SQL = "SELECT unnest(['json', 'csv']) AS file_format, * FROM request_archive"
 
 
-def exported_csv_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The distinct text lines of a CSV export of the raw lines: what another tool would be given to read."""
+def exported_json_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A JSON export of the raw lines' texts, read back as plain text: what another tool would be given."""
     output = output or sources.scratch_folder(spark, "export")
-    sources.write_csv(raw_lines(spark, data_dir).select("value"), output)
-    return sources.read_back(spark, output).distinct()
+    sources.write_json(raw_lines(spark, data_dir).select("value"), output)
+    return sources.read_back(spark, output)
+
+
+EXPORTED_JSON_TEXT_SQL = """
+SELECT CASE WHEN value IS NULL THEN '{}' ELSE json_object('value', value)::VARCHAR END AS value FROM access_lines
+"""
 
 
 def _exported(df: DataFrame, columns: list[str], fmt: str, output: str | None) -> DataFrame:
@@ -74,15 +81,17 @@ typed AS (
     SELECT export_file, value, host, method, endpoint, protocol, untimed,
            TRY_CAST(regexp_extract(status, '^[+-]?\d+$') AS INT) AS status,
            TRY_CAST(regexp_extract(content_size, '^[+-]?\d+$') AS BIGINT) AS content_size,
-           TRY_CAST(regexp_extract(time, '^\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{3})?$') AS TIMESTAMP) AS time
+           TRY_CAST(regexp_extract(time, '^\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}(\.\d{3})?$')
+                    AS TIMESTAMP) AS time
     FROM texts
 ), judged AS (
     SELECT export_file, value, struct_pack(status, content_size, host, method, endpoint, protocol, time) AS fields,
-           coalesce(status + content_size * 0 IS NOT NULL AND host || method || endpoint || protocol IS NOT NULL
-                    AND (untimed OR year(time) > 0), false) AS is_valid
+           status IS NOT NULL AND content_size IS NOT NULL AND host || method || endpoint || protocol IS NOT NULL
+               AND (untimed OR year(time) > 0) IS TRUE AS is_valid
     FROM typed
 )
-SELECT export_file, is_valid, unnest(CASE WHEN is_valid THEN fields END), CASE WHEN NOT is_valid THEN value END AS bad_line
+SELECT export_file, is_valid, unnest(CASE WHEN is_valid THEN fields END),
+       CASE WHEN NOT is_valid THEN value END AS bad_line
 FROM judged
 """
 

@@ -86,6 +86,35 @@ FROM remembered GROUP BY 1 HAVING hosts_1d > 0
 """
 
 
+def weekly_host_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new hosts come back in the weeks after."""
+    return ops.weekly_host_retention(archive(spark, data_dir))
+
+
+WEEKLY_HOST_RETENTION_SQL = f"""{KNOWN_VISITORS_SQL},
+firsts AS (SELECT host, date_trunc('week', min(time))::DATE AS first_week FROM known GROUP BY host),
+cohorts AS (SELECT first_week, count(*) AS size FROM firsts GROUP BY first_week)
+SELECT first_week, ((log_date - first_week) // 7)::INT AS weeks_later, count(DISTINCT host) AS hosts,
+       hosts / size AS share
+FROM known JOIN firsts USING (host) JOIN cohorts USING (first_week) GROUP BY first_week, weeks_later, size
+"""
+
+
+def network_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per address block or parent domain."""
+    return ops.network_traffic(archive(spark, data_dir))
+
+
+NETWORK_TRAFFIC_SQL = r"""
+SELECT CASE WHEN regexp_full_match(host, '(\d{1,3}\.){3}\d{1,3}') THEN array_to_string(labels[:3], '.') || '.0/24'
+            ELSE lower(if(len(labels) > 2, array_to_string(labels[2:], '.'), host)) END AS network,
+       count(DISTINCT host) AS hosts, count(*) AS requests, sum(content_size)::BIGINT AS bytes,
+       count(*) FILTER (status = 404) AS not_found, max(own) / count(*) AS top_host_share
+FROM (SELECT *, string_split(host, '.') AS labels, count(*) OVER (PARTITION BY host) AS own FROM request_archive)
+WHERE host <> '' GROUP BY network
+"""
+
+
 def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every host's visits, cut at pauses of over thirty minutes."""
     return ops.host_sessions(archive(spark, data_dir))
@@ -106,6 +135,31 @@ FROM numbered GROUP BY host, session_no
 """
 
 
+def landing_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounces, length and duration of the visits that begin at each endpoint."""
+    return ops.landing_endpoints(host_sessions(spark, data_dir))
+
+
+LANDING_ENDPOINTS_SQL = f"""
+SELECT entry_endpoint, count(*) AS sessions, avg((requests = 1)::INT) AS bounce_share, avg(requests) AS mean_requests,
+       avg(date_diff('second', start_time, end_time)) AS mean_seconds
+FROM ({HOST_SESSIONS_SQL}) GROUP BY entry_endpoint
+"""
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's highest number of visits open at once."""
+    return ops.peak_concurrent_sessions(host_sessions(spark, data_dir))
+
+
+PEAK_CONCURRENT_SESSIONS_SQL = f"""
+SELECT minute::DATE AS log_date, count(*) AS peak_sessions, minute AS peak_minute FROM (
+    SELECT unnest(generate_series(date_trunc('minute', start_time), end_time, INTERVAL 1 MINUTE)) AS minute
+    FROM ({HOST_SESSIONS_SQL})
+) GROUP BY minute QUALIFY row_number() OVER (PARTITION BY log_date ORDER BY count(*) DESC, minute) = 1
+"""
+
+
 def host_peak_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every host's busiest sixty seconds."""
     return ops.host_peak_rate(archive(spark, data_dir))

@@ -7,32 +7,33 @@ from pyspark.sql import functions as F
 
 from logloom import schemas
 
-_FILE_ENDINGS = r"(\.(log|txt))?(\.(gz|bz2|deflate|lz4|snappy|zst))?\z"
+_FILE_ENDINGS = r"(?:\.(?:log|txt|gz|bz2|deflate|lz4|snappy|zst))+\z"
 
 
 def read_log_lines(spark: SparkSession, paths: str | Sequence[str], name_from: str | None = None) -> DataFrame:
     """One ``value`` per line of the given files, folders or globs. Compressed files are unpacked.
 
     ``name_from`` adds ``log_name``, the log that each line came from: ``'file'`` if a log is one file
-    (``web01-2024-03.log.gz``), ``'folder'`` if it is a folder of parts (``web01-2024-03/`` or
-    ``log_name=web01-2024-03/``). Percent-escapes in a name are decoded and the usual endings dropped.
+    (``web01-2024-03.log.gz``, the usual endings being dropped), ``'folder'`` if it is a folder of parts
+    (``web01-2024-03/``, or ``log_name=web01-2024-03/`` as Spark writes it).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     lines = spark.read.schema(schemas.RAW_LINES).text(paths, recursiveFileLookup=True)
     if name_from is None:
         return lines
-    return lines.select(_log_name(name_from).alias("log_name"), "value")
 
-
-def _log_name(name_from: str) -> Column:
-    steps_up = {"file": 1, "folder": 2}
-    if name_from not in steps_up:
-        raise ValueError(f"name_from must be one of {sorted(steps_up)}, not {name_from!r}")
-    in_uri = F.substring_index(F.substring_index("_metadata.file_path", "/", -steps_up[name_from]), "/", 1)
-    stem = F.regexp_replace(in_uri, rf"^log_name=|{_FILE_ENDINGS}", "")
-    on_disk = _unescaped(stem)
-    return F.coalesce(_unescaped(on_disk), on_disk)
+    name = F.col("log_name")
+    if name_from == "file":
+        in_uri = F.col("_metadata.file_name")
+        tidied = F.regexp_replace(name, _FILE_ENDINGS, "")
+    elif name_from == "folder":
+        in_uri = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        tidied = F.when(name.startswith("log_name="), _unescaped(F.substring_index(name, "=", -1))).otherwise(name)
+    else:
+        raise ValueError(f"name_from must be 'file' or 'folder', not {name_from!r}")
+    return lines.withColumn("log_name", _unescaped(in_uri)).select(tidied.alias("log_name"), "value")
 
 
 def _unescaped(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    # URL decoding would also turn '+' into a space, and few names need it at all.
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

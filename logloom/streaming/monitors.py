@@ -86,7 +86,8 @@ class TopNotFoundEndpoints(RunningTotals):
         return once_each(delivered_requests(feed, status=NOT_FOUND), "endpoint").groupBy("endpoint").count()
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        contenders = changes.unionByName(self.read().drop("rank")).groupBy("endpoint").agg(F.max("count").alias("count"))
+        counts = changes.unionByName(self.read().drop("rank"))
+        contenders = counts.groupBy("endpoint").agg(F.max("count").alias("count"))
         self.table.replace(top_counts(contenders, "endpoint", self.places), f"batch {batch_id}")
 
 

@@ -121,7 +121,8 @@ def awkward_lines(rng):
         seconds = rng.choice([0, 3600, 7201, DAY + 7200, 30 * DAY]) + rng.choice([0, 299, 300, 600, 2400, 2401])
         size = rng.choice(["-", 0, 17, 2**63, "12x", '5 "-" "a b"'])
         offset = rng.choice(["+0000", "+0000", "+0000", "-0500", "+2500"])
-        values.append(line(rng.choice(HOSTS[:8]), seconds, rng.choice(ENDPOINTS), rng.choice([200, 404, 0]), size, offset))
+        status = rng.choice([200, 404, 0])
+        values.append(line(rng.choice(HOSTS[:8]), seconds, rng.choice(ENDPOINTS), status, size, offset))
     return values + values[:80]
 
 
@@ -144,7 +145,7 @@ def write_awkward_tables(folder):
         line_feed=feed + feed[::7] + feed[::49],
         json_export_lines=[("part-0", value) for value in (GOOD_JSON + BAD_JSON) * 2],
         csv_export_lines=[("part-0", value) for value in [CSV_HEADER, *GOOD_CSV, *BAD_CSV] * 2],
-        host_labels=[(host, rng.choice([True, False, None]), rng.random() < 0.3) for host in [*HOSTS, "absent.example"]],
+        host_labels=[(host, rng.choice([True, False, None]), rng.random() < 0.3) for host in [*HOSTS, "absent"]],
     )
 
 

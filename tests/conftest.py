@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         # A zone with summer time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -44,9 +44,9 @@ def test_exports_read_as_text_are_plain_json_and_csv(spark, tmp_path):
     df = texts(spark, ['say "hi"', "", None]).coalesce(1)
     write_json(df, str(tmp_path / "json"))
     write_csv(df, str(tmp_path / "csv"))
-    as_json, as_csv = ([row.value for row in read_back(spark, str(tmp_path / fmt)).collect()] for fmt in ("json", "csv"))
-    assert [json.loads(text) for text in as_json] == [{"value": 'say "hi"'}, {"value": ""}, {}]
-    assert as_csv == ['"value"', '"say ""hi"""', '""', r'"\N"']
+    as_json, as_csv = (read_back(spark, str(tmp_path / fmt)).collect() for fmt in ("json", "csv"))
+    assert [json.loads(row.value) for row in as_json] == [{"value": 'say "hi"'}, {"value": ""}, {}]
+    assert [row.value for row in as_csv] == ['"value"', '"say ""hi"""', '""', r'"\N"']
 
 
 @formats

@@ -54,7 +54,8 @@ def test_shortest_paths_follow_a_chain_to_its_end(spark, length):
     chain = [(f"p{n}", f"p{n + 1}") for n in range(length)]
     edges = edges_of(spark, [*chain, *[(target, source) for source, target in chain], ("apart", "p0")])
     found = ops.shortest_paths(table(spark, [("p0",)], NODES), edges)
-    assert rows(found) == sorted([("p0", 0, None), *[(target, n + 1, source) for n, (source, target) in enumerate(chain)]])
+    expected = [(target, depth, source) for depth, (source, target) in enumerate([(None, "p0"), *chain])]
+    assert rows(found) == sorted(expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):

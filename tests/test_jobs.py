@@ -3,8 +3,9 @@ from datetime import date
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 
-from logloom.jobs import CleanTable, DailySummary, HostRegistry, clean_table, run_log_analysis
+from logloom.jobs import CleanTable, DailySummary, HostRegistry, clean_table, export_verified, run_log_analysis
 from logloom.operators import IntegrityError, clean_access_log, repair_lines
 from logloom.plans import stores
 from logloom.sources.ledger import Ledger
@@ -54,6 +55,20 @@ def test_publishing_divides_by_date_quarantines_the_rest_and_replaces_older_cont
     assert any("/log_date=1995-08-01/" in path for path in stored.requests().inputFiles())
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    steady = lines_of(spark, EDGE_LINES * 50)
+    shaky = steady.coalesce(2).mapInArrow(die_on_first_attempt, steady.schema)
+    stored = CleanTable(spark, f"{tmp_path}/table")
+    stored.publish(shaky)
+    assert rows(stored.requests().drop("log_name", "log_date")) == rows(clean_access_log(steady))
+    assert rows(export_verified(shaky, f"{tmp_path}/export", "csv")) == rows(steady)
+
+
 def test_a_write_that_loses_rows_is_not_published(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(clean_table, "repair_lines", lambda lines, keep: repair_lines(lines, keep=keep).distinct())
     stored = CleanTable(spark, str(tmp_path))

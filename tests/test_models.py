@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom import models
-from logloom.schemas import schema_of
+from logloom.schemas import HOST_LABELS, schema_of
 from logloom.sources import read_table
 from tests.awkward import DAY
 from tests.support import at, duck, log_of, request, rows, table
@@ -44,14 +44,16 @@ def test_robots_are_recognised_among_held_out_hosts(archive, labels):
 def test_held_out_labels_do_not_move_the_scores(spark, sample_data):
     log, labels = (read_table(spark, sample_data, name) for name in ("request_archive", "host_labels"))
     flipped = labels.withColumn("is_robot", F.col("is_robot") != F.col("held_out"))
-    plain, tampered = (dict(models.classify_robots(log, given).scores["host", "robot_score"].collect()) for given in (labels, flipped))
+    plain, tampered = (
+        dict(models.classify_robots(log, given).scores["host", "robot_score"].collect()) for given in (labels, flipped)
+    )
     assert tampered == pytest.approx(plain, abs=1e-9)
 
 
 def test_one_class_of_labels_gives_equal_scores(spark):
     log = log_of(spark, [request("a"), request("b", None, "/robots.txt"), request("c")])
     given = [("a", True, False), ("b", False, True), ("c", None, False), ("absent", False, False)]
-    result = models.classify_robots(log, table(spark, given, schema_of(host="string", is_robot="boolean", held_out="boolean")))
+    result = models.classify_robots(log, table(spark, given, HOST_LABELS))
     assert result.model is None
     assert rows(result.scores) == [(host, 1, 1.0, True) for host in "abc"]
 
@@ -152,7 +154,7 @@ def test_templates_fold_what_varies_and_keep_the_structure(spark):
 
 def test_templates_compress_the_site_and_account_for_every_request(archive):
     templates = models.endpoint_templates(archive).toPandas()
-    totals = archive.agg(F.count_distinct("endpoint"), F.count("*"), F.sum("content_size"), F.count_if(F.expr("status = 404")))
+    totals = archive.selectExpr("count(DISTINCT endpoint)", "count(*)", "sum(content_size)", "count_if(status = 404)")
     assert [tuple(templates[["endpoints", "requests", "bytes", "not_found"]].sum())] == rows(totals)
     assert templates.template.is_unique
     assert 20 < len(templates) < templates.endpoints.sum() / 20

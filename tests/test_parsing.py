@@ -119,7 +119,8 @@ def test_long_lines_take_linear_time(spark):
 
 def test_caller_chooses_fields_and_host_rule(spark):
     lines = lines_of(spark, [line(host="gateway")])
-    assert rows(ops.parse_access_log(lines, ["endpoint", "host"], "any", keep=["log_name"])) == [("web", "/", "gateway")]
+    parsed = ops.parse_access_log(lines, ["endpoint", "host"], "any", keep=["log_name"])
+    assert rows(parsed) == [("web", "/", "gateway")]
     with pytest.raises(ValueError, match="agent"):
         ops.parse_access_log(lines, ["agent"])
     with pytest.raises(ValueError, match="strict"):

@@ -112,6 +112,15 @@ def test_a_flat_baseline_is_no_spike_until_it_is_exceeded(spark):
     assert rows(spikes) == [(at(168 * 3600), 1, 1.0, 0.0, False), (at(169 * 3600), 2, 1.0, 0.0, True)]
 
 
+def test_neighbouring_failing_hours_make_one_incident(spark):
+    failing = [request(seconds=3600 * hour, status=503) for hour in (1, 2, 4)] * 3
+    log = log_of(spark, [*failing, *[request(seconds=3600)] * 57, request(seconds=3 * 3600, status=500)])
+    assert rows(ops.server_error_incidents(log)) == [
+        (at(3600), at(3 * 3600), 63, 6, 1.0),
+        (at(4 * 3600), at(5 * 3600), 3, 3, 1.0),
+    ]
+
+
 def test_an_endpoint_that_many_hosts_miss_links_none_of_them(spark):
     misses = [(f"a{n}", "/rare") for n in range(10)] + [(f"b{n}", "/common") for n in range(11)]
     groups = ops.not_found_host_groups(log_of(spark, [request(host, 0, path, 404) for host, path in misses * 2]))
@@ -121,7 +130,8 @@ def test_an_endpoint_that_many_hosts_miss_links_none_of_them(spark):
 def test_sample_draws_without_replacement_from_every_group(spark):
     values = [line(size=n) for n in range(2000)] + [line(status=404)] * 3 + ["", "junk", None]
     sample = ops.sample_lines_by_status(lines_of(spark, values)).collect()
-    numbering = [(None, n, 2) for n in (1, 2)] + [(404, n, 3) for n in (1, 2, 3)] + [(200, n, 2000) for n in range(1, 16)]
+    sizes = {None: 2, 404: 3, 200: 2000}
+    numbering = [(status, n + 1, size) for status, size in sizes.items() for n in range(min(size, 15))]
     assert Counter(row[:3] for row in sample) == Counter(numbering)
     assert Counter(row.value for row in sample) <= Counter(values)
 

@@ -68,7 +68,7 @@ def test_each_dates_leaders_are_picked_before_the_shuffle(spark, sample_data):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates(spark):
-    facts = spark.range(300_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    facts = spark.range(300_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     lookup = facts.groupBy("key").agg(F.max("id").alias("last"))
 
     def plan(joined):

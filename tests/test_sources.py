@@ -40,7 +40,8 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 def test_a_local_folder_is_used_only_on_a_local_master():
     def session_on(master):
-        return SimpleNamespace(conf={"spark.master": master}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.master": master}, sparkContext=context)
 
     assert Path(scratch_folder(session_on("local[2]"), "x").removeprefix("file://")).parent.is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

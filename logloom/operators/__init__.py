@@ -4,6 +4,17 @@ Arguments are named for the table they expect: ``lines`` has raw text in ``value
 seven fields before any repair, and ``log`` is the clean request table.
 """
 
+from logloom.operators.audits import (
+    blank_counts,
+    log_shapes,
+    missing_value_audit,
+    null_and_blank_counts,
+    null_counts,
+    pattern_coverage,
+    rows_with_nulls,
+    stage_counts,
+    table_shape,
+)
 from logloom.operators.calendar import with_day, with_hour
 from logloom.operators.cleaning import (
     clean_access_log,
@@ -39,6 +50,16 @@ from logloom.operators.hosts import (
     top_hosts,
     weekly_host_retention,
 )
+from logloom.operators.inspection import (
+    blank_host_breakdown,
+    inspect_rejects,
+    line_defects,
+    lines_missing_size,
+    lines_missing_status,
+    null_lines,
+    repeated_lines,
+    sample_lines_by_status,
+)
 from logloom.operators.integrity import IntegrityError, fingerprint, verify_cleaning
 from logloom.operators.navigation import (
     not_found_sources,
@@ -51,27 +72,6 @@ from logloom.operators.navigation import (
 )
 from logloom.operators.parsing import derive_column, parse_access_log, parse_log_time, with_both_clocks
 from logloom.operators.percentiles import exact_percentiles
-from logloom.operators.quality import (
-    blank_counts,
-    blank_host_breakdown,
-    feed_lateness,
-    inspect_rejects,
-    line_defects,
-    lines_missing_size,
-    lines_missing_status,
-    log_shapes,
-    logging_gaps,
-    missing_value_audit,
-    null_and_blank_counts,
-    null_counts,
-    null_lines,
-    pattern_coverage,
-    repeated_lines,
-    rows_with_nulls,
-    sample_lines_by_status,
-    stage_counts,
-    table_shape,
-)
 from logloom.operators.ranking import count_by, first_rows, most_frequent, preview, stack_reports
 from logloom.operators.redirects import not_found_suggestions
 from logloom.operators.scans import not_found_host_groups
@@ -89,6 +89,7 @@ from logloom.operators.sketches import (
     approx_unique_hosts,
     daily_host_sketches,
 )
+from logloom.operators.timeliness import feed_lateness, logging_gaps
 from logloom.operators.traffic import (
     daily_top_endpoints,
     daily_traffic_summary,

@@ -1,19 +1,28 @@
-"""Estimates from summaries of bounded size, for when shuffling every distinct value costs too much."""
+"""Estimates from summaries of bounded size, for when shuffling every distinct value costs too much.
+
+Every input split makes its own sketch of a group. Where groups are few, those sketches are first merged in
+lanes and then across them, so that no task has to merge the sketches of all splits.
+"""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from logloom.functions.requests import has_time, log_date, request_count, sums
 
-_MERGE_LANES = 1024
+_MERGE_LANES = 256
 
 
 def daily_host_sketches(log: DataFrame, precision: int = 14) -> DataFrame:
-    """Per date, its requests and a sketch of its ``hosts``: 8 KB at most, with a standard error of 0.8%."""
-    return log.where(has_time()).groupBy(log_date()).agg(request_count(), _host_sketch(precision).alias("hosts"))
+    """Per date, its requests and a sketch of its ``hosts``: 16 KB at most, with a standard error of 0.8%."""
+    return (
+        _in_lanes(log.where(has_time()), log_date())
+        .agg(request_count(), _host_sketch(precision).alias("hosts"))
+        .groupBy("log_date")
+        .agg(*sums("requests"), F.hll_union_agg("hosts").alias("hosts"))
+    )
 
 
 def approx_unique_hosts(sketches: DataFrame) -> DataFrame:
@@ -39,14 +48,16 @@ def approx_endpoint_audience(log: DataFrame, precision: int = 13) -> DataFrame:
     )
 
 
-def approx_size_percentiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Each date's median and tail sizes, at most ``1 / accuracy`` of its requests from their true place.
-
-    The summary holds doubles, so a size above 2^53 bytes comes back as the nearest one.
-    """
-    fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    sizes = F.percentile_approx("content_size", list(fractions.values()), accuracy)
-    return log.groupBy(log_date()).agg(request_count(), *[sizes[i].alias(name) for i, name in enumerate(fractions)])
+def approx_size_percentiles(log: DataFrame, sketch_size: int = 8192) -> DataFrame:
+    """Each date's median and tail sizes. All are sizes that occur, typically within 0.03% of their true place."""
+    percentiles = [F.kll_sketch_get_quantile_bigint("sizes", F.lit(p / 100)).alias(f"p{p}") for p in (50, 90, 99)]
+    return (
+        _in_lanes(log, log_date())
+        .agg(request_count(), F.kll_sketch_agg_bigint("content_size", sketch_size).alias("sizes"))
+        .groupBy("log_date")
+        .agg(*sums("requests"), F.kll_merge_agg_bigint("sizes", sketch_size).alias("sizes"))
+        .select("log_date", "requests", *percentiles)
+    )
 
 
 def approx_heavy_hitters(
@@ -55,7 +66,7 @@ def approx_heavy_hitters(
     """The values of the text columns in ``kinds`` that take at least ``share`` of all requests, in one pass.
 
     None of them is missed, nothing below ``share - error`` is reported, and counts are off by at most
-    ``error`` of all requests. The tasks' sketches are merged in two steps, so no task merges them all.
+    ``error`` of all requests.
     """
     if not 0 < error < share:
         raise ValueError("error must be positive and smaller than share")
@@ -63,8 +74,7 @@ def approx_heavy_hitters(
     tracked = math.ceil(0.75 * 3.5 / (error / 2))
     most = math.ceil(1 / (share - error))
 
-    lanes = log.select(F.spark_partition_id().alias("split"), *kinds).groupBy(F.col("split") % _MERGE_LANES)
-    partial = lanes.agg(
+    partial = _in_lanes(log).agg(
         request_count(),
         *[F.call_function("approx_top_k_accumulate", F.col(kind), F.lit(tracked)).alias(kind) for kind in kinds],
     )
@@ -79,6 +89,10 @@ def approx_heavy_hitters(
     )
 
 
+def _in_lanes(log: DataFrame, *keys: Column) -> GroupedData:
+    return log.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy(*keys, "lane")
+
+
 def _host_sketch(precision: int) -> Column:
     # The sketch would skip '', so it is given each host's hash instead of its name.
     return F.hll_sketch_agg(F.xxhash64("host"), precision)

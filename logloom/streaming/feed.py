@@ -7,6 +7,7 @@ the feed, and is kept on disk in RocksDB rather than on the heap.
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators.cleaning import clean_access_log, lines_that_mention
@@ -49,7 +50,22 @@ def delivered_requests(feed: DataFrame, zone: str = "local", status: int | None
 
 def once_each(deliveries: DataFrame, *columns: str) -> DataFrame:
     """The ``columns`` of each line, once however often it is delivered. Only they are parsed and shuffled."""
-    return deliveries.select("line_id", *columns).dropDuplicates(["line_id"])
+    return first_copies(deliveries.select("line_id", *columns), ["line_id"])
+
+
+def first_copies(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Each row once, where rows with the same ``key`` are copies.
+
+    On a stream, Spark sends every copy of a key to the same task before it drops any. Copies within one
+    Arrow batch are therefore dropped where they are read, so only one in some thousands is shuffled.
+    """
+
+    def without_copies(batches):
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(key)
 
 
 def _is_session_setting(spark: SparkSession, key: str) -> bool:

@@ -5,14 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import evaluated_once
 from logloom.functions.requests import NOT_FOUND, has_host, has_time, log_date, not_found_count, request_count
 from logloom.functions.times import HOUR, period_number, period_start, seconds_between
 from logloom.operators.ranking import top_counts
 from logloom.operators.sessions import IDLE_LIMIT, join_slices, session_slices
 from logloom.operators.sizes import size_statistics
 from logloom.schemas import schema_of
-from logloom.streaming.feed import delivered_requests, once_each
+from logloom.streaming.feed import delivered_requests, first_copies, once_each
 from logloom.streaming.job import RunningTotals
 
 
@@ -48,27 +47,14 @@ class HourlyNotFound(RunningTotals):
 
 
 class DailyUniqueHosts(RunningTotals):
-    """The exact number of distinct hosts per date.
-
-    A resend cannot add a host, so no line ids are remembered. Spark sends all rows of a key to one task
-    before it drops duplicates; a first, salted pass therefore thins a busy host out to ``salts`` rows.
-    """
+    """The exact number of distinct hosts per date. A resend cannot add a host, so no line ids are remembered."""
 
     schema = schema_of(log_date="date", unique_hosts="long")
     key = ("log_date",)
-    salts = 64
 
     def totals(self, feed: DataFrame) -> DataFrame:
-        salt = F.pmod(F.xxhash64("line_id"), F.lit(self.salts)).alias("salt")
-        return (
-            delivered_requests(feed)
-            .select(evaluated_once(log_date()).alias("log_date"), "host", salt)
-            .where(F.col("log_date").isNotNull())
-            .dropDuplicates(["log_date", "host", "salt"])
-            .dropDuplicates(["log_date", "host"])
-            .groupBy("log_date")
-            .agg(F.count("*").alias("unique_hosts"))
-        )
+        visits = first_copies(delivered_requests(feed).select(log_date(), "host"), ["log_date", "host"])
+        return visits.where(F.col("log_date").isNotNull()).groupBy("log_date").agg(F.count("*").alias("unique_hosts"))
 
 
 class TopNotFoundEndpoints(RunningTotals):

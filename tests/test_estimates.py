@@ -68,6 +68,18 @@ def test_size_percentiles(spark, data):
             assert any(abs(place - fraction * n) <= 0.001 * n + 1 for place in places)
 
 
+def test_size_percentiles_of_one_busy_date_with_huge_sizes(spark):
+    n, base = 2_000_000, 2**62
+    log = spark.range(n, numPartitions=300).select(
+        (F.col("id") * 2 + base + 1).alias("content_size"), F.lit(None).cast("timestamp_ntz").alias("time")
+    )
+    _, requests, *percentiles = ops.approx_size_percentiles(log).first()
+    assert requests == n
+    for fraction, size in zip((0.5, 0.9, 0.99), percentiles, strict=True):
+        assert size % 2 == 1
+        assert abs((size - base) // 2 - fraction * n) <= 0.001 * n
+
+
 def assert_heavy_hitters(found, truth, total):
     reported = {(row.kind, row.item): row.approx_requests for row in found}
     assert all(row.total_requests == total for row in found)

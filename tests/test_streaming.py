@@ -73,6 +73,16 @@ def test_a_batch_that_fails_to_store_is_counted_once_after_the_restart(spark, tm
     assert rows(shipper.run()) == [(200, 2, 1, 3, 2.0)]
 
 
+def test_a_flood_of_resends_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    shipper = Shipper(spark, tmp_path, streaming.CleanIngest)
+    shipper.drop(arrow_table([(1, "web", at(0), line())] * 50_000, LINE_FEED))
+    running = shipper.job().start(shipper.feed(), every="0 seconds")
+    running.processAllAvailable()
+    running.stop()
+    assert running.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 50
+    assert shipper.job().read().count() == 1
+
+
 def test_rejects_reach_the_quarantine_once_each(spark, tmp_path):
     shipper = Shipper(spark, tmp_path, streaming.CleanIngest)
     shipper.ship({1: "junk", 2: None})

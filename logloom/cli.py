@@ -4,11 +4,12 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom import streaming
 from logloom.jobs import CleanTable, DailySummary, HostRegistry, run_log_analysis
-from logloom.operators import clean_access_log
+from logloom.operators import IntegrityError, clean_access_log
 from logloom.plans import named_queries
 from logloom.schemas import NAMED_LINES
 from logloom.session import build_session
@@ -35,7 +36,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("logloom").setLevel(logging.INFO)
-    args.run(spark or build_session(args.master), args)
+    if spark is None:
+        spark = build_session(args.master, {"spark.log.level": args.spark_log_level})
+    try:
+        args.run(spark, args)
+    except FileExistsError as error:
+        raise SystemExit(f"logloom: {error} already exists") from error
+    except (AnalysisException, IntegrityError) as error:
+        raise SystemExit(f"logloom: {error}") from error
 
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,7 +80,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job.start(feed, args.every).awaitTermination()
     else:
         job.catch_up(feed)
-        _show(job.read(), args)
+        table = job.read()
+        _show(table.orderBy(*table.columns), args)
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -89,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="logloom", description="Analyse web server access logs on Spark.")
     parser.add_argument("--master", help="Spark master URL, if spark-submit doesn't set it")
     parser.add_argument("--rows", type=int, default=200, help="rows of a result to print (default: %(default)s)")
+    parser.add_argument("--spark-log-level", default="ERROR", choices=["ERROR", "WARN", "INFO"])
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run, purpose: str) -> argparse.ArgumentParser:

@@ -28,8 +28,8 @@ class CleanTable:
     def publish(self, lines: DataFrame) -> bool:
         """Make ``lines`` the table's whole content. Returns False, having written nothing, if they already are."""
         content = fingerprint(lines.select(*NAMED_LINES.names))
-        entries = self.ledger.entries()
-        if entries and entries[-1].delivery == str(content):
+        latest = next(self.ledger.history(), None)
+        if latest and latest.delivery == str(content):
             return False
         self._store(lines, content.rows, delivery=str(content), replaces=True)
         return True

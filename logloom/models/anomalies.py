@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.requests import has_time, log_date
@@ -64,13 +64,18 @@ def unusual_host_days(
 ) -> DataFrame:
     """Score every date of every known host by its distance from normal behaviour.
 
+    Behaviour is a day's volume, breadth, pace, errors and odd methods, and its surge above the host's own
+    usual volume.
+
     Normal is fitted to all host days and then refitted to the ``normal_share`` of them closest to the last
     fit, so that attackers don't widen the norm that they are measured by. ``reason`` names the feature
     farthest from normal, and ``is_unusual`` marks about the ``flagged_share`` with the highest scores.
     """
     requests = F.col("requests")
+    own_usual = F.avg(magnitude(requests)).over(Window.partitionBy("host"))
     features = {
         "volume": magnitude(requests),
+        "surge": F.greatest(magnitude(requests) - own_usual, F.lit(0)),
         "breadth": magnitude(F.col("endpoints")),
         "pace": pace(),
         # On this scale a video or two stays near zero, and only bulk copying stands out.

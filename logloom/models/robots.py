@@ -14,6 +14,8 @@ from logloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+_SCORE_COLUMNS = ("host", "requests", "robot_score", "predicted_robot")
+
 
 @dataclass(frozen=True)
 class HeldOutQuality:
@@ -38,29 +40,40 @@ def classify_robots(log: DataFrame, labels: DataFrame) -> RobotScores:
     Only decided labels that are not held out are trained on. If they lack one of the two classes there
     is nothing to learn: there is no model, and every host scores the share of robots among them.
     """
-    hosts = behaviour_counts(log, "host").select("host", "requests", _features().alias("features"))
-    hosts = materialize(hosts.join(labels, "host", "left"), "robot-features")
-    hosts = hosts.withColumns({"features": array_to_vector("features"), "label": F.col("is_robot").cast("double")})
+    hosts = materialize(_host_features(log).join(labels, "host", "left"), "robot-features")
+    hosts = hosts.withColumn("label", F.col("is_robot").cast("double"))
 
     training = hosts.where(~F.col("held_out") & F.col("label").isNotNull())
     robot_share = training.agg(F.avg("label")).first()[0] or 0.0
     if 0 < robot_share < 1:
         # The penalty keeps the few wrong labels from pulling the weights far.
         model = LogisticRegression(regParam=0.02, tol=1e-4).fit(training)
-        scored = model.transform(hosts).withColumn("robot_score", vector_to_array("probability")[1])
+        scored = _scored_by(model, hosts)
     else:
-        model, scored = None, hosts.withColumn("robot_score", F.lit(robot_share))
-    scored = scored.withColumn("predicted_robot", F.col("robot_score") >= 0.5)
+        model, scored = None, _with_score(hosts, F.lit(robot_share))
 
     quality = _quality(scored.where(F.col("held_out") & F.col("label").isNotNull()))
     logger.info("robot classifier: %s", quality)
-    return RobotScores(scored.select("host", "requests", "robot_score", "predicted_robot"), quality, model)
+    return RobotScores(scored.select(*_SCORE_COLUMNS), quality, model)
+
+
+def score_robots(log: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Score the hosts of another log with a model from ``classify_robots``, perhaps saved and loaded since."""
+    return _scored_by(model, _host_features(log)).select(*_SCORE_COLUMNS)
+
+
+def _scored_by(model: LogisticRegressionModel, hosts: DataFrame) -> DataFrame:
+    return _with_score(model.transform(hosts), vector_to_array("probability")[1])
+
+
+def _with_score(hosts: DataFrame, score: Column) -> DataFrame:
+    return hosts.withColumn("robot_score", score).withColumn("predicted_robot", F.col("robot_score") >= 0.5)
 
 
-def _features() -> Column:
+def _host_features(log: DataFrame) -> DataFrame:
     requests = F.col("requests")
     variety = F.col("endpoints") / requests
-    return F.array(
+    features = F.array(
         magnitude(requests),
         magnitude(F.col("mean_size")),
         pace(),
@@ -69,6 +82,7 @@ def _features() -> Column:
         variety * (1 - variety),
         *[F.sqrt(F.col(name) / requests) for name in request_traits()],
     )
+    return behaviour_counts(log, "host").select("host", "requests", array_to_vector(features).alias("features"))
 
 
 def _quality(held_out: DataFrame) -> HeldOutQuality:

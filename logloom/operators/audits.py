@@ -107,6 +107,8 @@ def stage_counts(lines: DataFrame, by: str | None = None) -> DataFrame:
     counts = [
         F.count("*").alias("raw_rows"),
         _null_count("value").alias("null_lines"),
+        # Text fields are null only in a null line, which has no status either.
+        F.count_if(F.col("status").isNull() | F.col("content_size").isNull()).alias("rows_with_nulls"),
         _null_count("status").alias("missing_status"),
         _null_count("content_size").alias("missing_size"),
         F.count("status").alias("clean_rows"),

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.requests import NOT_FOUND, OK, not_found_count, path
-from logloom.operators.skew import join_lookup, spread
+from logloom.operators.skew import join_lookup
 from logloom.sources.scratch import materialize
 
+_PATHS_PER_TASK = 20_000
+
 
 def not_found_suggestions(log: DataFrame) -> DataFrame:
     """Every path with 404s and no 200, its ``suggestion`` and their ``distance``; null if nothing is close.
@@ -28,29 +30,39 @@ def not_found_suggestions(log: DataFrame) -> DataFrame:
         log.where(F.col("status").isin(OK, NOT_FOUND) & (path() != ""))
         .groupBy(path())
         .agg(F.count_if(F.col("status") == OK).alias("successes"), not_found_count())
-        .withColumns({"works": F.col("successes") > 0, "path_hash": F.xxhash64("path")})
+        .withColumns({"works": F.col("successes") > 0, "length": F.length("path"), "path_hash": F.xxhash64("path")})
     )
     paths = materialize(paths, "paths")
-    forked = materialize(paths.join(_forks(spread(paths, "path_hash")), "path_hash"), "forks")
-    working = _remainders(spread(forked.where(F.col("works")), "path_hash"))
-    missing = _remainders(spread(forked.where(~F.col("works")), "path_hash"))
+    # Adaptive execution sizes tasks by their input, but each path turns into about a hundred rows.
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, paths.count() // _PATHS_PER_TASK)
+    forked = materialize(paths.join(_forks(paths.repartition(tasks, "path_hash")), "path_hash"), "forks")
+    best = _closest(
+        missing=_remainders(forked.where(~F.col("works")).repartition(tasks, "path_hash")),
+        working=_remainders(forked.where(F.col("works")).repartition(tasks, "path_hash")),
+    )
+    answered = paths.where(~F.col("works")).join(best, "path", "left")
+    return answered.select("path", "not_found", "best.choice.suggestion", "best.distance")
 
-    wanted = join_lookup(working, missing.select("remainder").distinct(), "remainder", how="semi")
+
+def _closest(missing: DataFrame, working: DataFrame) -> DataFrame:
+    """From the remainders of both kinds of path, the ``best`` match of each missing path that has one."""
+    # The planner takes an exploded table to be as small as its input, and might broadcast it. So the
+    # hashes are stored, which reveals their true size, and the last join is told to shuffle.
+    hashed = F.xxhash64("remainder").alias("hash")
+    sought = materialize(missing.select(hashed).distinct(), "remainders")
     choice = F.struct((-F.col("successes")).alias("rarity"), F.col("path").alias("suggestion"))
     offers = (
-        _with_replacements(wanted)
+        _with_replacements(join_lookup(working.select("*", hashed), sought, "hash", how="semi"))
         .groupBy("remainder", "replaced", (F.size("gaps") - F.size("replaced")).alias("insertions"))
         .agg(F.min(choice).alias("choice"))
     )
-    best = (
-        join_lookup(_with_replacements(missing), offers, "remainder", "replaced")
+    return (
+        join_lookup(_with_replacements(missing), offers.hint("merge"), "remainder", "replaced")
         .withColumn("distance", F.size("gaps") + F.col("insertions"))
         .where(F.col("distance") <= 2)
         .groupBy("path")
         .agg(F.min(F.struct("distance", "choice")).alias("best"))
     )
-    answered = paths.where(~F.col("works")).join(best, "path", "left")
-    return answered.select("path", "not_found", "best.choice.suggestion", "best.distance")
 
 
 def _forks(paths: DataFrame) -> DataFrame:
@@ -58,7 +70,7 @@ def _forks(paths: DataFrame) -> DataFrame:
 
     Paths, beginnings and endings travel as hashes. A collision can add a needless fork but not hide one.
     """
-    offset, length, forwards = F.col("offset"), F.length("path"), F.col("forwards")
+    offset, length, forwards = F.col("offset"), F.col("length"), F.col("forwards")
     shared = F.when(forwards, _cut(F.lit(0), offset)).otherwise(_cut(offset, length))
     next_at = F.when(forwards, offset).otherwise(offset - 1)
     next_character = F.when(next_at.between(0, length - 1), F.ascii(_cut(next_at, next_at + 1))).otherwise(-1)
@@ -88,7 +100,7 @@ def _remainders(paths: DataFrame) -> DataFrame:
     ``gaps`` holds the places in ``remainder`` where characters were taken out. The second may also
     directly follow the first, since two inserted characters need not end at a fork: 'abab', 'ababab'.
     """
-    first, second, length = F.col("first"), F.col("second"), F.length("path")
+    first, second, length = F.col("first"), F.col("second"), F.col("length")
     # Deleting just before or just after the path deletes nothing.
     has_first, has_second = first >= 0, second < length
     gaps = (

@@ -21,14 +21,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all shuffle partitions before a step that multiplies them.
-
-    Adaptive execution sizes tasks by their input, and would give such a step far too few.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def with_trailing_sums(
     rows: DataFrame, keys: Sequence[str], position: str, width: int, totals: Mapping[str, Column]
 ) -> DataFrame:

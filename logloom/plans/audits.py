@@ -120,7 +120,7 @@ UNION ALL SELECT 'filled', count(*), count(*) - count(COLUMNS(*)) FROM filled
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from raw to clean, per log and in total."""
-    return ops.stage_counts(raw_lines(spark, data_dir), by="log_name")
+    return ops.stage_counts(raw_lines(spark, data_dir), by="log_name").drop("rows_with_nulls")
 
 
 STAGE_COUNTS_SQL = f"""{PARSED_LINES_SQL}

@@ -1,15 +1,24 @@
 """Queries that fit a model to the archive."""
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom import models
 from logloom.plans.inputs import archive
-from logloom.sources import read_table
+from logloom.sources import read_table, scratch_folder
+from logloom.sources.files import Files
+
 
+def robot_host_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How likely each host is a robot.
 
-def robot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each host is a robot. The quality on the held-out labels is logged."""
-    return models.classify_robots(archive(spark, data_dir), read_table(spark, data_dir, "host_labels")).scores
+    The quality on the held-out labels is logged, and kept as ``evaluation.json`` in ``output`` or a scratch folder.
+    """
+    result = models.classify_robots(archive(spark, data_dir), read_table(spark, data_dir, "host_labels"))
+    _keep_evaluation(spark, asdict(result.quality), output or scratch_folder(spark, "robots"))
+    return result.scores
 
 
 def host_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,9 +26,15 @@ def host_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.host_behaviour_clusters(archive(spark, data_dir))
 
 
-def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's last week, forecast hour by hour. The error is logged beside that of a constant."""
-    return models.forecast_hourly_traffic(archive(spark, data_dir)).hours
+def hourly_traffic_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The archive's last week, forecast hour by hour.
+
+    Its error and that of a constant are logged, and kept as ``evaluation.json`` in ``output`` or a scratch folder.
+    """
+    result = models.forecast_hourly_traffic(archive(spark, data_dir))
+    errors = {"mean_absolute_error": result.error, "constant_mean_absolute_error": result.constant_error}
+    _keep_evaluation(spark, errors, output or scratch_folder(spark, "forecast"))
+    return result.hours
 
 
 def unusual_host_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +45,7 @@ def unusual_host_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def endpoint_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and errors per learned URI template."""
     return models.endpoint_templates(archive(spark, data_dir))
+
+
+def _keep_evaluation(spark: SparkSession, figures: dict, folder: str) -> None:
+    Files(spark).create_text(f"{folder}/evaluation.json", json.dumps(figures))

@@ -41,7 +41,7 @@ class KeyedTable:
         self._write(self._versioned(rows), delivery, replaces=True)
 
     def _versioned(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._columns, F.lit(len(self.ledger.entries())).cast("long").alias("version"))
+        return rows.select(*self._columns, F.lit(self.ledger.version()).cast("long").alias("version"))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in rows.columns if name not in self._key])

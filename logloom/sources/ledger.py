@@ -40,22 +40,38 @@ class Ledger:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark)
-        self._entries: list[Entry] = []
-
-    def entries(self) -> list[Entry]:
-        """The finished writes, oldest first. Only records added since the last call are fetched."""
-        while self._files.exists(record := self._record_path(len(self._entries))):
-            self._entries.append(Entry(**json.loads(self._files.read_text(record))))
-        return list(self._entries)
+        self._entries: dict[int, Entry] = {}
+        self._version = 0
+
+    def version(self) -> int:
+        """The number of finished writes. It is found in growing strides, so a long history costs little."""
+        stride = 1
+        while stride:
+            if self._files.exists(self._record_path(self._version + stride - 1)):
+                self._version += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._version
+
+    def history(self) -> Iterator[Entry]:
+        """The finished writes, newest first. A record is fetched only when it is reached, and only once."""
+        for number in reversed(range(self.version())):
+            if number not in self._entries:
+                self._entries[number] = Entry(**json.loads(self._files.read_text(self._record_path(number))))
+            yield self._entries[number]
 
     def has(self, delivery: str) -> bool:
-        return any(entry.delivery == delivery for entry in self.entries())
+        return any(entry.delivery == delivery for entry in self.history())
 
     def live_folders(self) -> list[str]:
         """The folder of the last write that replaced its predecessors, and those of all later writes."""
-        entries = self.entries()
-        start = max((number for number, entry in enumerate(entries) if entry.replaces), default=0)
-        return [f"{self.root}/{entry.folder}" for entry in entries[start:]]
+        folders = []
+        for entry in self.history():
+            folders.append(f"{self.root}/{entry.folder}")
+            if entry.replaces:
+                break
+        return folders[::-1]
 
     def read(self, table: str, schema: StructType, folders: list[str] | None = None) -> DataFrame:
         """The rows of ``table`` in ``folders``, by default the live ones."""
@@ -71,7 +87,7 @@ class Ledger:
 
         Raises ``FileExistsError`` if another writer finished in the meantime.
         """
-        number = len(self.entries())
+        number = self.version()
         entry = Entry(delivery, f"data/write={number:09d}-{uuid4().hex}", replaces)
         yield f"{self.root}/{entry.folder}"
         self.record(number, entry)

@@ -13,14 +13,17 @@ _FILE_ENDINGS = r"(?:\.(?:log|txt|gz|bz2|deflate|lz4|snappy|zst))+\z"
 def read_log_lines(spark: SparkSession, paths: str | Sequence[str], name_from: str | None = None) -> DataFrame:
     """One ``value`` per line of the given files, folders or globs. Compressed files are unpacked.
 
+    Bytes that are not UTF-8, which clients do send, become U+FFFD, since no export could carry them.
+
     ``name_from`` adds ``log_name``, the log that each line came from: ``'file'`` if a log is one file
     (``web01-2024-03.log.gz``, the usual endings being dropped), ``'folder'`` if it is a folder of parts
     (``web01-2024-03/``, or ``log_name=web01-2024-03/`` as Spark writes it).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     lines = spark.read.schema(schemas.RAW_LINES).text(paths, recursiveFileLookup=True)
+    value = F.make_valid_utf8("value").alias("value")
     if name_from is None:
-        return lines
+        return lines.select(value)
 
     name = F.col("log_name")
     if name_from == "file":
@@ -31,7 +34,7 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str], name_from: s
         tidied = F.when(name.startswith("log_name="), _unescaped(F.substring_index(name, "=", -1))).otherwise(name)
     else:
         raise ValueError(f"name_from must be 'file' or 'folder', not {name_from!r}")
-    return lines.withColumn("log_name", _unescaped(in_uri)).select(tidied.alias("log_name"), "value")
+    return lines.withColumn("log_name", _unescaped(in_uri)).select(tidied.alias("log_name"), value)
 
 
 def _unescaped(text: Column) -> Column:

@@ -5,13 +5,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.session import SHUFFLE_PARTITIONS
 from logloom.sources.files import Files
 from logloom.sources.scratch import scratch_folder
 from logloom.streaming.feed import read_feed
 from logloom.streaming.job import FeedJob
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # Every state partition opens a store and writes files in every batch, so a small feed gets only a few.
 _MIN_LINES_PER_PARTITION = 20_000
 
@@ -27,11 +26,11 @@ def replay(feed: DataFrame, job_type: type[FeedJob], folder: str | None = None,
     dealt = feed.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
 
-    partitions = min(int(spark.conf.get(_PARTITIONS)), math.ceil(feed.count() / _MIN_LINES_PER_PARTITION))
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), math.ceil(feed.count() / _MIN_LINES_PER_PARTITION))
     for number in range(deliveries):
         part = f"{folder}/waiting/delivery={number}"
         if files.exists(part):
             files.rename(part, f"{folder}/inbox/{number}")
-            stream = read_feed(spark, f"{folder}/inbox", settings={_PARTITIONS: str(partitions)})
+            stream = read_feed(spark, f"{folder}/inbox", settings={SHUFFLE_PARTITIONS: str(partitions)})
             job_type(spark, folder).catch_up(stream)
     return job_type(spark, folder)

@@ -27,8 +27,13 @@ def test_list_describes_every_query(run):
     assert [text.split()[0] for text in run("list").splitlines()] == list(named_queries())
 
 
-def test_analyze_prints_the_reports(run, on_logs):
-    assert "/gone" in run("analyze", *on_logs)
+def test_analyze_copes_with_bytes_that_are_not_utf8_and_refuses_to_run_twice(run, on_logs, tmp_path):
+    # A line in Latin-1 and some binary junk, made up for the test.
+    (tmp_path / "latin.log").write_bytes(line(endpoint="/café", status=404).encode("latin-1") + b"\n\xff\xfe \xf0")
+    printed = run("analyze", *on_logs)
+    assert "/gone" in printed and "/caf\ufffd" in printed
+    with pytest.raises(SystemExit, match="out already exists"):
+        run("analyze", *on_logs)
 
 
 @pytest.mark.parametrize(

@@ -1,17 +1,20 @@
 """The models, judged on held-out data and on planted patterns."""
 
+import json
 import random
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from logloom import models
+from logloom.plans import learning
 from logloom.schemas import HOST_LABELS, schema_of
 from logloom.sources import read_table
 from tests.awkward import DAY
-from tests.support import at, duck, log_of, request, rows, table
+from tests.support import assert_same_rows, at, duck, log_of, request, rows, table
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +53,22 @@ def test_held_out_labels_do_not_move_the_scores(spark, sample_data):
     assert tampered == pytest.approx(plain, abs=1e-9)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, sample_data, tmp_path):
+    log, labels = (read_table(spark, sample_data, name) for name in ("request_archive", "host_labels"))
+    result = models.classify_robots(log, labels)
+    result.model.save(str(tmp_path / "model"))
+    rescored = models.score_robots(log, LogisticRegressionModel.load(str(tmp_path / "model")))
+    assert_same_rows(rescored.collect(), result.scores.collect())
+
+
+def test_named_queries_keep_their_evaluations(spark, sample_data, tmp_path):
+    learning.robot_host_classifier(spark, sample_data, str(tmp_path / "a"))
+    learning.hourly_traffic_forecast(spark, sample_data, str(tmp_path / "b"))
+    robots, forecast = (json.loads((tmp_path / name / "evaluation.json").read_text()) for name in "ab")
+    assert robots["area_under_roc"] > 0.85
+    assert forecast["mean_absolute_error"] < forecast["constant_mean_absolute_error"]
+
+
 def test_one_class_of_labels_gives_equal_scores(spark):
     log = log_of(spark, [request("a"), request("b", None, "/robots.txt"), request("c")])
     given = [("a", True, False), ("b", False, True), ("c", None, False), ("absent", False, False)]
@@ -130,6 +149,13 @@ def test_planted_attacks_are_the_most_unusual_days(spark):
     assert reasons == {"scanner": "not_found_share", "guesser": "refusals_share", "leech": "gigabytes"}
 
 
+def test_a_busy_day_is_more_unusual_for_a_host_that_is_normally_quiet(spark):
+    volumes = {f"h{n}": [2 + n % 30] * 4 for n in range(90)} | {"steady": [30] * 4, "woken": [2, 2, 2, 30]}
+    requests = [request(host, day * DAY) for host in volumes for day, n in enumerate(volumes[host]) for _ in range(n)]
+    top = models.unusual_host_days(log_of(spark, requests)).orderBy(F.desc("anomaly_score")).first()
+    assert (top.host, top.requests, top.reason) == ("woken", 30, "surge")
+
+
 def test_unusual_days_belong_mostly_to_robots_although_no_label_is_used(archive, labels):
     days = models.unusual_host_days(archive).join(labels, "host")
     robot_share = dict(days.groupBy("is_unusual").agg(F.avg(F.col("is_robot").cast("int"))).collect())

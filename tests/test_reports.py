@@ -30,7 +30,7 @@ def test_nulls_and_blanks_are_counted_apart(lines):
     parsed = ops.parse_access_log(lines)
     assert listed(ops.null_counts(parsed)) == [(1, 6, 0, 0, 0, 0, 0)]
     assert listed(ops.blank_counts(parsed)) == [(3, 1, 2, 2, 3)]
-    assert listed(ops.stage_counts(lines)) == [(16, 0, 1, 6, 15)]
+    assert listed(ops.stage_counts(lines)) == [(16, 0, 6, 1, 6, 15)]
     assert [ops.rows_with_nulls(parsed, cols).count() for cols in (None, ["status"], ["host"], [])] == [6, 1, 0, 0]
 
 

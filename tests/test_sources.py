@@ -1,6 +1,9 @@
 import gzip
+import json
+from dataclasses import asdict
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark import StorageLevel
@@ -8,8 +11,9 @@ from pyspark import StorageLevel
 from logloom.operators import log_shapes
 from logloom.schemas import schema_of
 from logloom.sources import cached, materialize, read_log_lines, scratch_folder
+from logloom.sources.files import Files
 from logloom.sources.keyed_table import KeyedTable
-from logloom.sources.ledger import Ledger, table_path
+from logloom.sources.ledger import Entry, Ledger, table_path
 from tests.support import rows, table
 
 PAIRS = schema_of(key="string", n="long")
@@ -71,7 +75,17 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     slow, fast = Ledger(spark, str(tmp_path)), Ledger(spark, str(tmp_path))
     with pytest.raises(FileExistsError), slow.writing("slow"), fast.writing("fast"):
         pass
-    assert [entry.delivery for entry in slow.entries()] == ["fast"]
+    assert [entry.delivery for entry in slow.history()] == ["fast"]
+
+
+def test_opening_a_long_ledger_reads_only_its_end(spark, tmp_path):
+    (tmp_path / "ledger").mkdir()
+    for number in range(1003):
+        entry = Entry("batch", str(number), replaces=number % 50 == 0)
+        (tmp_path / "ledger" / f"{number:09d}.json").write_text(json.dumps(asdict(entry)))
+    with patch.object(Files, "_locate", autospec=True, side_effect=Files._locate) as file_access:
+        assert Ledger(spark, str(tmp_path)).live_folders() == [f"{tmp_path}/{number}" for number in (1000, 1001, 1002)]
+    assert file_access.call_count < 50
 
 
 def test_upserts_keep_the_latest_row_per_key_through_compactions(spark, tmp_path):

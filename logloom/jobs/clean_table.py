@@ -57,9 +57,13 @@ class CleanTable:
         return self._lines("quarantine").select(*NAMED_LINES.names)
 
     def logs(self) -> DataFrame:
-        """One row per finished log, with the requests, rejects and bytes that were found stored for it."""
+        """The record of finished logs: each one's requests, rejects and bytes as counted when it was stored."""
         return self.ledger.read("logs", _LOGS)
 
+    def recount_logs(self) -> DataFrame:
+        """The same figures as ``logs``, counted afresh from the stored rows."""
+        return _per_log(self.ledger.read("lines", _LINES))
+
     def dates(self) -> DataFrame:
         """What is stored for each date. Requests without a time are under the null date."""
         return (
@@ -91,11 +95,11 @@ class CleanTable:
             folders = ["kind", "log_date"]
             sorted_out.hint("rebalance", *folders).write.partitionBy(*folders).parquet(table_path(folder, "lines"))
 
-            per_log = (
-                self.ledger.read("lines", _LINES, [folder])
-                .groupBy("log_name")
-                .agg(F.count_if(is_request), F.count_if(~is_request), byte_total())
-            )
-            per_log.toDF(*_LOGS.names).write.parquet(table_path(folder, "logs"))
+            _per_log(self.ledger.read("lines", _LINES, [folder])).write.parquet(table_path(folder, "logs"))
             stored = self.ledger.read("logs", _LOGS, [folder]).agg(F.sum(F.col("n_loaded") + F.col("n_rejected")))
             require_equal("stored plus quarantined rows", n_lines, stored.first()[0] or 0)
+
+
+def _per_log(stored: DataFrame) -> DataFrame:
+    totals = stored.groupBy("log_name").agg(F.count("status"), F.count_if(F.col("status").isNull()), byte_total())
+    return totals.toDF(*_LOGS.names)

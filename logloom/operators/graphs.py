@@ -8,7 +8,7 @@ costs one job at most. Hubs are handled by partial aggregation and by ``join_loo
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.operators.skew import join_lookup
@@ -28,6 +28,8 @@ def pagerank(
     The scores solve ``x = restart + damping * inflow(x)``. If a step changes no score by more than
     ``e * restart``, then no score is off by more than the fraction ``e``, which is the stopping rule.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("the scores settle only for a damping from 0 to below 1 and a positive tolerance")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
@@ -48,7 +50,7 @@ def pagerank(
         total, change, restarting = mass.agg(
             F.sum(F.when(is_real, F.col("mass"))),
             F.max(F.when(is_real, F.abs(F.col("mass") - F.col("before")))),
-            F.sum(F.when(~is_real, F.col("before"))),
+            F.sum(F.when(is_real, 0).otherwise(F.col("before"))),
         ).first()
         # Scaling the scores to a sum of 1 can double their error.
         if change <= tolerance / (2 + tolerance) * restarting * (1 - _RESTART_STAY) / n:
@@ -138,7 +140,7 @@ def connected_components(edges: DataFrame, steps_per_job: int = 3) -> DataFrame:
 
 
 def _lowest_label_nearby(links: DataFrame, seed: int, steps: int) -> DataFrame:
-    def ticket(name: str):
+    def ticket(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("label"))
 
     def lowest(offers: DataFrame) -> DataFrame:

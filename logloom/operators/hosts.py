@@ -81,6 +81,7 @@ def new_and_returning_hosts(log: DataFrame) -> DataFrame:
             F.count_if(~F.col("is_new")).alias("returning_hosts"),
         )
     )
+    # The last window spans one row per calendar date.
     return per_date.withColumn("hosts_so_far", F.sum("new_hosts").over(Window.orderBy("log_date")))
 
 
@@ -91,27 +92,23 @@ def rolling_unique_hosts(log: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> D
     one arrival and one departure per visit, however long the span; their running balance over the
     calendar is the answer.
     """
-    date = F.col("log_date")
-    names = [f"hosts_{span}d" for span in spans]
+    date, count = F.col("log_date"), F.col("count")
+    names = {span: f"hosts_{span}d" for span in spans}
     visits = _host_dates(log).withColumn("next_date", F.lead(date).over(Window.partitionBy("host").orderBy(date)))
     cohorts = visits.groupBy(date, F.least("next_date", F.date_add(date, max(spans))).alias("until")).count()
 
-    def change(on, signs):
-        steps = [(F.col("count") * sign).alias(name) for name, sign in zip(names, signs, strict=True)]
-        return F.struct(on.alias("log_date"), (on == date).alias("has_traffic"), *steps)
-
-    arrival = change(date, [1] * len(spans))
-    departures = [
-        change(F.least("until", F.date_add(date, span)), [-1 if other == span else 0 for other in spans])
-        for span in spans
-    ]
+    arrival = F.struct(date, count.alias("change"))
+    departure = F.struct(F.least("until", F.date_add(date, "span")).alias("log_date"), (-count).alias("change"))
+    changes = [F.sum(F.when(F.col("span") == span, F.col("change"))).alias(name) for span, name in names.items()]
     return (
-        cohorts.select(F.inline(F.array(arrival, *departures)))
+        cohorts.withColumn("span", F.explode(F.lit(list(names))))
+        .select("span", F.inline(F.array(arrival, departure)))
         .groupBy("log_date")
-        .agg(F.bool_or("has_traffic").alias("has_traffic"), *sums(*names))
-        .withColumns({name: F.sum(name).over(Window.orderBy("log_date")) for name in names})
+        .agg(F.bool_or(F.col("change") > 0).alias("has_traffic"), *changes)
+        # This window spans one row per calendar date.
+        .withColumns({name: F.sum(name).over(Window.orderBy("log_date")) for name in names.values()})
         .where("has_traffic")
-        .select("log_date", *names)
+        .select("log_date", *names.values())
     )
 
 

@@ -99,9 +99,13 @@ def settings(spark, changes):
                 spark.conf.unset(key)
 
 
+def explained(df):
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def plan_of(df):
     """Run ``df`` and return the physical plan that adaptive execution settled on."""
     df.collect()
-    with redirect_stdout(StringIO()) as text:
-        df.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return explained(df).split("\n+- == Initial Plan ==")[0]

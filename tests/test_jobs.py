@@ -88,7 +88,7 @@ def test_logs_are_loaded_once_across_offers_and_stops(spark, tmp_path):
     assert stored.requests().count() == 2
     assert stored.load_new_logs(everything, logs_per_write=1) == 2
     assert stored.load_new_logs(everything) == 0
-    assert rows(stored.logs()) == [("a", 2, 1, 20), ("b", 1, 0, 10), ("c", 0, 1, 0)]
+    assert rows(stored.logs()) == rows(stored.recount_logs()) == [("a", 2, 1, 20), ("b", 1, 0, 10), ("c", 0, 1, 0)]
     assert rows(stored.requests().select("log_name")) == [("a",), ("a",), ("b",)]
     assert rows(stored.quarantine()) == [("a", None), ("c", "junk")]
 

@@ -1,9 +1,11 @@
 """Every named query against its plain SQL, on realistic, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from logloom.plans import named_queries
-from tests.support import assert_matches_sql, sql_beside
+from tests.support import assert_matches_sql, explained, sql_beside
 
 QUERIES = named_queries()
 
@@ -11,7 +13,9 @@ QUERIES = named_queries()
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_beside(query)])
 def test_query_matches_its_sql(spark, any_data, name):
     query = QUERIES[name]
-    assert_matches_sql(query(spark, any_data), sql_beside(query), any_data)
+    result = query(spark, any_data)
+    assert_matches_sql(result, sql_beside(query), any_data)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", explained(result))
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not sql_beside(query)])

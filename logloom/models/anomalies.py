@@ -1,9 +1,7 @@
 """Days on which a host did not behave like hosts normally do."""
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations_with_replacement
-from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -34,7 +32,8 @@ class _Norm:
     def fit(cls, rows: DataFrame, names: list[str]) -> "_Norm":
         size = len(names)
         pairs = list(combinations_with_replacement(range(size), 2))
-        found = rows.agg(*map(F.avg, names), *[F.avg(F.col(names[i]) * F.col(names[j])) for i, j in pairs]).first()
+        terms = [*names, *[f"{names[i]} * {names[j]}" for i, j in pairs]]
+        found = rows.selectExpr(*[f"avg({term})" for term in terms]).first()
         moments = np.array([value or 0.0 for value in found])
         mean, products = moments[:size], np.zeros((size, size))
         for (i, j), product in zip(pairs, moments[size:], strict=True):
@@ -44,11 +43,12 @@ class _Norm:
     def distance(self) -> Column:
         """The Mahalanobis distance: how many deviations a row lies from the mean, allowing for correlations."""
         whitening = np.linalg.inv(np.linalg.cholesky(self.covariance))
+        centred = [f"({name} - {mean:.17e})" for name, mean in zip(self.names, self.mean, strict=True)]
         axes = [
-            sum((F.col(self.names[j]) * float(row[j]) for j in range(i + 1)), F.lit(-float(row @ self.mean)))
-            for i, row in enumerate(whitening)
+            " + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights, centred, strict=True) if weight)
+            for weights in np.tril(whitening)
         ]
-        return F.sqrt(reduce(add, [F.pow(axis, 2) for axis in axes]))
+        return F.sqrt(F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes)))
 
     def farthest_feature(self) -> Column:
         deviations = np.sqrt(np.diag(self.covariance))

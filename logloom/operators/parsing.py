@@ -1,8 +1,9 @@
 """From raw lines to typed columns. No operator here adds, drops or shuffles rows."""
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -19,9 +20,20 @@ def parse_access_log(
 
     No text makes it fail. Fields that nothing downstream uses are not computed.
     """
+    available = _line_fields(host_rule)
+    fields = list(available) if fields is None else fields
+    if unknown := [name for name in fields if name not in available]:
+        raise ValueError(f"unknown fields {unknown}; a line has {list(available)}")
+    split = lines.withColumn("_pieces", evaluated_once(quoted_pieces("value")))
+    return split.select(*keep, *[available[name].alias(name) for name in fields])
+
+
+@cache
+def _line_fields(host_rule: str) -> dict[str, Column]:
+    """Built once, because that takes hundreds of calls into the JVM and columns never change."""
     response = response_text("value", "_pieces")
     method, endpoint, protocol = request_words("value", "_pieces")
-    available = {
+    return {
         # Nearly every job filters on the status.
         "status": evaluated_once(extract_status(response)),
         "content_size": extract_content_size(response),
@@ -31,11 +43,6 @@ def parse_access_log(
         "endpoint": endpoint,
         "protocol": protocol,
     }
-    fields = list(available) if fields is None else fields
-    if unknown := [name for name in fields if name not in available]:
-        raise ValueError(f"unknown fields {unknown}; a line has {list(available)}")
-    split = lines.withColumn("_pieces", evaluated_once(quoted_pieces("value")))
-    return split.select(*keep, *[available[name].alias(name) for name in fields])
 
 
 def parse_log_time(parsed: DataFrame, zone: str = "local") -> DataFrame:

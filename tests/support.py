@@ -77,8 +77,7 @@ def sql_beside(query):
 def assert_matches_sql(df, sql, data_dir):
     """Same column names, same types and the same rows as a multiset."""
     spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
-    connection = duck(data_dir)
-    expected = connection.sql(sql)
+    expected = duck(data_dir).sql(sql)
     types = [spark_names.get(name, name) for name in (str(dtype).lower() for dtype in expected.types)]
     assert df.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(df.collect(), expected.fetchall())

@@ -1,6 +1,7 @@
-"""Every named query against its plain SQL, on realistic, awkward and empty tables."""
+"""Every named query on realistic, awkward and empty tables, and against its plain SQL if it has any."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,16 +11,34 @@ from tests.support import assert_matches_sql, explained, sql_beside
 QUERIES = named_queries()
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_beside(query)])
-def test_query_matches_its_sql(spark, any_data, name):
-    query = QUERIES[name]
-    result = query(spark, any_data)
-    assert_matches_sql(result, sql_beside(query), any_data)
+def run_and_compare(spark, query, data_dir):
+    result = query(spark, data_dir)
+    if sql_beside(query):
+        assert_matches_sql(result, sql_beside(query), data_dir)
+    else:
+        result.collect()
+    return result
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """The selected cases, run side by side: each spends most of its time waiting for tiny Spark jobs."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            run_and_compare, spark, QUERIES[case["name"]], request.getfixturevalue(case["data"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_is_right_and_needs_no_cross_join(runs, name, data):
+    result = runs[name, data].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", explained(result))
-
-
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not sql_beside(query)])
-def test_query_without_sql_has_the_same_columns_on_awkward_and_empty_tables(spark, awkward_data, empty_data, name):
-    awkward, empty = QUERIES[name](spark, awkward_data), QUERIES[name](spark, empty_data)
-    assert awkward.dtypes == empty.dtypes
-    assert len(awkward.collect()) > len(empty.collect())
+    if not sql_beside(QUERIES[name]):
+        assert result.isEmpty() == (data == "empty_data")
+        assert all(run.result().dtypes == result.dtypes for (other, _), run in runs.items() if other == name)

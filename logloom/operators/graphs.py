@@ -80,32 +80,37 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, steps_per_job: int = 4)
     new, so a long tail such as a pagination chain is followed on what little is left of the graph.
     """
     no_node = F.lit(None).cast(starts.schema["node"].dataType)
-    rim = starts.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
+    found = starts.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
+    loops = edges.select(F.col("target").alias("source"), "target").distinct()
+    links = edges.select("source", "target").union(loops)
+
     folder = scratch_folder(starts.sparkSession, "depths")
-    reader = starts.sparkSession.read.schema(rim.schema).option("recursiveFileLookup", True)
+    reader = starts.sparkSession.read.schema(found.schema).option("recursiveFileLookup", True)
     for depth in count(0, steps_per_job):
-        found, part = rim, f"{folder}/beyond-{depth}"
+        found.write.parquet(f"{folder}/up-to-{depth}")
+        reached = reader.parquet(f"{folder}/up-to-{depth}")
+        found = reached.where(F.col("depth") == depth)
+        if found.isEmpty():
+            return reader.parquet(folder)
+        links = join_lookup(links, reached.withColumnRenamed("node", "target"), "target", how="anti")
+        links = materialize(links, "links")
         for step in range(steps_per_job):
-            found = _step_outwards(found, edges, depth + step)
-        found.where((F.col("depth") > depth) | (F.col("depth") == 0)).write.parquet(part)
+            found = _step_outwards(found, links, depth + step)
 
-        rim = reader.parquet(part).where(F.col("depth") == depth + steps_per_job)
-        if rim.isEmpty():
-            return reader.parquet(folder)
-        reached = reader.parquet(part).select(F.col("node").alias("target"))
-        edges = materialize(join_lookup(edges.select("source", "target"), reached, "target", how="anti"), "edges")
 
+def _step_outwards(found: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """Add the neighbours of the nodes at ``depth``.
 
-def _step_outwards(found: DataFrame, edges: DataFrame, depth: int) -> DataFrame:
-    on_rim = (F.col("depth") == depth) & F.col("node").eqNullSafe(F.col("source"))
-    stay = F.struct("node", "depth", "via")
-    go = F.struct(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"), F.col("node").alias("via"))
+    Nodes stay in the table by following their link to themselves. An outer join would keep them too,
+    but Spark cannot split a hub's links when they are on its optional side.
+    """
+    stays = F.col("source") == F.col("target")
+    onwards = F.struct((F.col("depth") + 1).alias("depth"), F.col("source").alias("via"))
     return (
-        found.join(edges, on_rim, "left")
-        .select(F.inline(F.array(stay, go)))
-        .where(F.col("node").isNotNull())
-        .groupBy("node")
-        .agg(F.min(F.struct("depth", "via")).alias("best"))
+        join_lookup(links, found.withColumnRenamed("node", "source"), "source")
+        .where(stays | (F.col("depth") == depth))
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.min(F.when(stays, F.struct("depth", "via")).otherwise(onwards)).alias("best"))
         .select("node", "best.*")
     )
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom import operators as ops
+from logloom.operators.graphs import _step_outwards
 from logloom.operators.skew import join_lookup
 from logloom.plans import errors, hosts, named_queries, traffic
 from tests.support import plan_of, settings
@@ -91,3 +92,10 @@ def test_a_broken_endpoint_with_a_third_of_all_requests_is_split(spark):
         broken = ops.broken_endpoints(log)
         assert "skew=true" in plan_of(broken)
     assert max(row.not_found for row in broken.collect()) == 99_000
+
+
+def test_a_hubs_links_are_split_in_a_search_step(spark):
+    links = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS source", "id + 1 AS target")
+    found = spark.range(1000).selectExpr("id AS node", "0 AS depth", "CAST(NULL AS BIGINT) AS via")
+    with settings(spark, AS_IF_HUGE):
+        assert "skew=true" in plan_of(_step_outwards(found, links, 0))

@@ -12,6 +12,8 @@ SETTINGS = {
     # Hot join keys and oversized output partitions are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose partitions all measure this small on one side is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Parsing costs far more per byte than opening a file, so small inputs are split as well.
     "spark.sql.files.openCostInBytes": "256k",
     # Sketch aggregates stay hash-based for this many groups per task before they sort.

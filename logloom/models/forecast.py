@@ -23,12 +23,12 @@ class Backtest:
     constant_error: float | None
 
 
-def forecast_hourly_traffic(log: DataFrame, test_days: int = 7) -> Backtest:
+def forecast_hourly_traffic(log: DataFrame, test_days: int = 7, recent_days: int = 84) -> Backtest:
     """Forecast every hour of the log's last ``test_days`` dates from the dates before them alone.
 
-    A forecast is the median volume of its weekday times its hour's mean share of a day. Every day has
-    the same weight in both, so an outage or a rush does not bend the rhythm. Dates without requests
-    count as zero, and a weekday that history lacks gets the mean daily volume.
+    A forecast is its weekday's median volume over history's ``recent_days``, times its hour's mean share
+    of a day. Every day has the same weight in both, so an outage or a rush does not bend the rhythm.
+    Dates without requests count as zero, and a weekday that history lacks gets the mean daily volume.
     """
     hourly = log.where(has_time()).groupBy(period_number("time", HOUR).alias("id")).agg(F.count("*").alias("actual"))
     hourly = materialize(_with_calendar(hourly), "hourly")
@@ -43,7 +43,7 @@ def forecast_hourly_traffic(log: DataFrame, test_days: int = 7) -> Backtest:
     hours = (
         _with_calendar(log.sparkSession.range(test.start * 24, test.stop * 24, numPartitions=1))
         .join(hourly.select("id", "actual"), "id", "left")
-        .join(_weekday_volumes(daily, past), "weekday", "left")
+        .join(_weekday_volumes(daily, past[-recent_days:]), "weekday", "left")
         .join(_hour_shares(history.join(daily, "day"), active_days), "hour", "left")
         .select(
             period_start("id", HOUR).alias("hour_start"),

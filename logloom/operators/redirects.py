@@ -14,11 +14,13 @@ deleted at forks: places where a beginning or ending that both kinds of path sha
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.columns import evaluated_once
 from logloom.functions.requests import NOT_FOUND, OK, not_found_count, path
 from logloom.operators.skew import join_lookup
 from logloom.sources.scratch import materialize
 
 _PATHS_PER_TASK = 20_000
+_BLOCK_LENGTH = 1024
 
 
 def not_found_suggestions(log: DataFrame) -> DataFrame:
@@ -70,15 +72,7 @@ def _forks(paths: DataFrame) -> DataFrame:
 
     Paths, beginnings and endings travel as hashes. A collision can add a needless fork but not hide one.
     """
-    offset, length, forwards = F.col("offset"), F.col("length"), F.col("forwards")
-    shared = F.when(forwards, _cut(F.lit(0), offset)).otherwise(_cut(offset, length))
-    next_at = F.when(forwards, offset).otherwise(offset - 1)
-    next_character = F.when(next_at.between(0, length - 1), F.ascii(_cut(next_at, next_at + 1))).otherwise(-1)
-    places = (
-        paths.withColumn("offset", F.explode(F.sequence(F.lit(0), length)))
-        .withColumn("forwards", F.explode(F.lit([True, False])))
-        .withColumns({"shared": F.xxhash64(forwards, shared), "next": next_character})
-    )
+    places, offset, forwards = _places(paths), F.col("offset"), F.col("forwards")
 
     def varies(name: str) -> Column:
         return F.min(name) != F.max(name)
@@ -94,6 +88,34 @@ def _forks(paths: DataFrame) -> DataFrame:
     )
 
 
+def _places(paths: DataFrame) -> DataFrame:
+    """For each direction and ``offset`` of a path, the hash of what lies behind and the ``next`` character.
+
+    What precedes a block of characters is hashed once for the whole block, so a huge path stays affordable.
+    """
+    forwards, length, start, step = F.col("forwards"), F.col("length"), F.col("start"), F.col("step")
+    text = F.when(forwards, F.col("path")).otherwise(F.reverse("path"))
+    block = F.struct(
+        F.xxhash64(forwards, F.left("text", start)).alias("behind"),
+        F.substr("text", start + 1, F.lit(_BLOCK_LENGTH)).alias("text"),
+    )
+    walked = start + step
+    return (
+        paths.withColumn("forwards", F.explode(F.lit([True, False])))
+        .withColumn("text", evaluated_once(text))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length, F.lit(_BLOCK_LENGTH))))
+        .withColumn("block", evaluated_once(block))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(F.lit(_BLOCK_LENGTH - 1), length - start))))
+        .withColumns(
+            {
+                "offset": F.when(forwards, walked).otherwise(length - walked),
+                "shared": F.xxhash64("block.behind", F.left("block.text", step)),
+                "next": F.when(walked < length, F.ascii(F.substr("block.text", step + 1, F.lit(1)))).otherwise(-1),
+            }
+        )
+    )
+
+
 def _remainders(paths: DataFrame) -> DataFrame:
     """One row per way to delete at most one character after a start fork and one before an end fork.
 

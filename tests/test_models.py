@@ -126,6 +126,11 @@ def test_forecast_learns_the_rhythm_despite_a_rush_and_without_the_test_week(spa
     assert dict(result.hours["hour_start", "forecast"].collect()) == pytest.approx(expected)
 
 
+def test_one_request_from_long_ago_does_not_flatten_the_forecast(spark):
+    log = log_of(spark, [request(seconds=day * DAY) for day in (-9000, *range(100))])
+    assert models.forecast_hourly_traffic(log).error == pytest.approx(0)
+
+
 def test_forecast_without_history_is_zero(spark):
     hours = rows(models.forecast_hourly_traffic(log_of(spark, [request(), request(seconds=None)])).hours)
     assert hours == [(at(hour * 3600), int(hour == 0), 0.0) for hour in range(-144, 24)]

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from logloom.operators import not_found_suggestions
+from logloom.operators import not_found_suggestions, redirects
 from tests.support import assert_same_rows, log_of, request, rows
 
 
@@ -60,7 +60,15 @@ def test_lone_pairs_that_no_other_path_helps_to_find(spark):
     assert_same_rows(suggested(spark, working, missing).collect(), expected)
 
 
+def test_edits_around_the_borders_of_hashed_blocks(spark, monkeypatch):
+    monkeypatch.setattr(redirects, "_BLOCK_LENGTH", 3)
+    rng = random.Random(9)
+    working = ["".join(rng.choices("abé", k=rng.randint(1, 13))) for _ in range(150)]
+    missing = [mistyped(rng, path, "abé") for path in working * 2]
+    assert_same_rows(suggested(spark, working, missing).collect(), by_all_pairs(working, missing))
+
+
 def test_long_paths_are_compared_whole(spark):
-    path = "/" + "".join(random.Random(6).choices("abcdef", k=6000))
+    path = "/" + "".join(random.Random(6).choices("abcdef", k=150_000))
     near, far = f"/X{path[1:-1]}Y", f"{path[:-3]}XYZ"
     assert rows(suggested(spark, [path], [near, far])) == [(near, 1, path, 2), (far, 1, None, None)]

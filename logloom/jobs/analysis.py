@@ -43,7 +43,9 @@ def run_log_analysis(spark: SparkSession, source: DataFrame | str | Sequence[str
     require_equal("nulls left after cleaning", 0, sum(stages["filled"][name] for name in PARSED_LOG.names))
     n_lines, n_requests = stages["parsed"].n_rows, stages["filled"].n_rows
     logger.info("%d lines: %d requests, %d dropped for lack of a status", n_lines, n_requests, n_lines - n_requests)
-    write_json(parsed.where(is_reject).drop("status", "content_size", "time"), f"{output}/rejects")
+    # Rejects are usually few; rebalancing saves writing a tiny file for every input split.
+    rejects = parsed.where(is_reject).drop("status", "content_size", "time").hint("rebalance")
+    write_json(rejects, f"{output}/rejects")
 
     log = ops.fill_missing_size(ops.drop_missing_status(parsed)).select(*CLEAN_LOG.names)
     reports = _deliver(standard_reports(log), f"{output}/reports")

@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom import operators as ops
 from logloom.plans.inputs import archive, fresh_requests
-from logloom.sources import materialize
+from logloom.sources import scratch_folder
 
 
-def approx_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one host sketch per date, then estimate every day, week and month from the stored sketches."""
-    stored = materialize(ops.daily_host_sketches(archive(spark, data_dir)), "host-sketches")
-    return ops.approx_unique_hosts(stored)
+def approx_unique_hosts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store one host sketch per date, then estimate every day, week and month from the stored sketches.
+
+    The sketches go to the new folder ``output``, or to a scratch folder.
+    """
+    sketches = ops.daily_host_sketches(archive(spark, data_dir))
+    output = output or scratch_folder(spark, "host-sketches")
+    sketches.write.parquet(output)
+    return ops.approx_unique_hosts(spark.read.schema(sketches.schema).parquet(output))
 
 
 def approx_endpoint_audience(spark: SparkSession, data_dir: str) -> DataFrame:

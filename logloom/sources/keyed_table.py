@@ -16,7 +16,7 @@ class KeyedTable:
     ``compact_after`` writes have piled up, the next one folds them into a single copy.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], compact_after: int = 50):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], compact_after: int):
         self.ledger = Ledger(spark, root)
         self._columns = schema.names
         self._stored_schema = StructType(list(schema)).add("version", "long")

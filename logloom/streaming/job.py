@@ -50,10 +50,11 @@ class RunningTotals(FeedJob):
 
     schema: ClassVar[StructType]
     key: ClassVar[tuple[str, ...]]
+    compact_after = 50
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, self.table_path, self.schema, self.key)
+        self.table = KeyedTable(spark, self.table_path, self.schema, self.key, self.compact_after)
 
     @abstractmethod
     def totals(self, feed: DataFrame) -> DataFrame:

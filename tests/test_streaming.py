@@ -73,6 +73,15 @@ def test_a_batch_that_fails_to_store_is_counted_once_after_the_restart(spark, tm
     assert rows(shipper.run()) == [(200, 2, 1, 3, 2.0)]
 
 
+def test_a_stream_compacts_its_table_without_losing_untouched_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming.StatusFrequency, "compact_after", 2)
+    shipper = Shipper(spark, tmp_path, streaming.StatusFrequency)
+    for line_id, status in enumerate([200, 404, 500, 200]):
+        shipper.ship({line_id: line(status=status)})
+    assert rows(shipper.run().select("status", "count")) == [(200, 2), (404, 1), (500, 1)]
+    assert len(shipper.job().table.ledger.live_folders()) == 2
+
+
 def test_a_flood_of_resends_is_thinned_before_it_reaches_the_state(spark, tmp_path):
     shipper = Shipper(spark, tmp_path, streaming.CleanIngest)
     shipper.drop(arrow_table([(1, "web", at(0), line())] * 50_000, LINE_FEED))

@@ -1,6 +1,7 @@
 """A session with the settings that the command line uses. Operators work in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def is_local(spark: SparkSession) -> bool:
     """Whether everything runs in one process, so that this machine's folders are visible to every task."""
     return spark.conf.get("spark.master").partition("[")[0] == "local"
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,37 +5,16 @@ drop such lines or forget that they were seen, so these jobs set none. Their sta
 the feed, and is kept on disk in RocksDB rather than on the heap.
 """
 
-from collections.abc import Mapping
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators.cleaning import clean_access_log, lines_that_mention
 from logloom.schemas import LINE_FEED
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state would cost a lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def read_feed(
-    spark: SparkSession, inbox: str, files_per_batch: int | None = None, settings: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``inbox``, as a stream.
 
-    The stream gets a session of its own, so ``spark`` is not changed. Its settings are ``STATE_SETTINGS``,
-    overridden by those of ``spark`` and then by ``settings``.
-    """
-    inherited = {key: value for key, value in spark.conf.getAll.items() if _is_session_setting(spark, key)}
-    session = spark.newSession()
-    for key, value in {**STATE_SETTINGS, **inherited, **(settings or {})}.items():
-        session.conf.set(key, value)
-    reader = session.readStream.schema(LINE_FEED).option("recursiveFileLookup", True)
+def read_feed(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive anywhere under ``inbox``, as a stream."""
+    reader = spark.readStream.schema(LINE_FEED).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(inbox)
 
 
@@ -66,7 +45,3 @@ def first_copies(stream: DataFrame, key: list[str]) -> DataFrame:
             yield from groups.aggregate([]).to_batches()
 
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(key)
-
-
-def _is_session_setting(spark: SparkSession, key: str) -> bool:
-    return not key.startswith("spark.") or spark.conf.isModifiable(key)

@@ -1,24 +1,40 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from logloom.session import SHUFFLE_PARTITIONS, temporary_settings
 from logloom.sources.keyed_table import KeyedTable
 
+# What a job starts with, unless the session says otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_STARTING = Lock()
+
 
 class FeedJob(ABC):
     """A job that keeps a table up to date from the feed.
 
     The table and the checkpoint both live under ``folder``, so a new instance on the same folder
-    resumes where the last one stopped.
+    resumes where the last one stopped. The first start fixes the number of ``state_partitions``, by
+    default at the session's number of shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         self.spark = spark
+        self.state_partitions = state_partitions
         self.table_path = f"{folder}/table"
         self.checkpoint_path = f"{folder}/checkpoint"
 
@@ -39,7 +55,14 @@ class FeedJob(ABC):
         self._start(feed, availableNow=True).awaitTermination()
 
     def _start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        return self.writer(feed).option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
+        writer = self.writer(feed).option("checkpointLocation", self.checkpoint_path).trigger(**trigger)
+        # A stream copies the session's settings as it starts, so they can be put back right afterwards.
+        with _STARTING:
+            settings = {key: feed.sparkSession.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+            if self.state_partitions:
+                settings[SHUFFLE_PARTITIONS] = str(self.state_partitions)
+            with temporary_settings(feed.sparkSession, settings):
+                return writer.start()
 
 
 class RunningTotals(FeedJob):
@@ -52,8 +75,8 @@ class RunningTotals(FeedJob):
     key: ClassVar[tuple[str, ...]]
     compact_after = 50
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
+        super().__init__(spark, folder, state_partitions)
         self.table = KeyedTable(spark, self.table_path, self.schema, self.key, self.compact_after)
 
     @abstractmethod

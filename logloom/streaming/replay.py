@@ -31,6 +31,5 @@ def replay(feed: DataFrame, job_type: type[FeedJob], folder: str | None = None,
         part = f"{folder}/waiting/delivery={number}"
         if files.exists(part):
             files.rename(part, f"{folder}/inbox/{number}")
-            stream = read_feed(spark, f"{folder}/inbox", settings={SHUFFLE_PARTITIONS: str(partitions)})
-            job_type(spark, folder).catch_up(stream)
+            job_type(spark, folder, partitions).catch_up(read_feed(spark, f"{folder}/inbox"))
     return job_type(spark, folder)

@@ -1,7 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import sys
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 
@@ -83,21 +83,6 @@ def assert_matches_sql(df, sql, data_dir):
     assert_same_rows(df.collect(), expected.fetchall())
 
 
-@contextmanager
-def settings(spark, changes):
-    before = spark.conf.getAll
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in changes:
-            if key in before:
-                spark.conf.set(key, before[key])
-            else:
-                spark.conf.unset(key)
-
-
 def explained(df):
     with redirect_stdout(StringIO()) as text:
         df.explain()

@@ -4,14 +4,14 @@ import time
 from datetime import datetime
 
 import pytest
-from hypothesis import HealthCheck, given
-from hypothesis import settings as hypothesis_settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from logloom import operators as ops
 from logloom.schemas import CLEAN_LOG, PARSED_LOG, schema_of
+from logloom.session import temporary_settings
 from tests.awkward import EDGE_LINES, TRICKY_TEXTS
-from tests.support import assert_same_rows, line, lines_of, rows, settings, table
+from tests.support import assert_same_rows, line, lines_of, rows, table
 
 EDGE_FIELDS = [
     (200, 1000, "a.example.com", "GET", "/index.html", "HTTP/1.0", datetime(1995, 7, 1, 0, 0, 1)),
@@ -32,7 +32,7 @@ EDGE_FIELDS = [
     (200, 10, "c.example.com", "GET", "/q?a=1,2", "HTTP/1.0", datetime(1995, 4, 2, 2, 30)),
 ]
 
-in_batches = hypothesis_settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+in_batches = settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 
 
 def parse_by_plain_search(value):
@@ -55,7 +55,7 @@ def parse_by_plain_search(value):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_edge_lines(spark, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = ops.parse_log_time(ops.parse_access_log(lines_of(spark, EDGE_LINES)))
         assert [tuple(row) for row in parsed.collect()] == EDGE_FIELDS
 

@@ -9,7 +9,8 @@ from logloom import operators as ops
 from logloom.operators.graphs import _step_outwards
 from logloom.operators.skew import join_lookup
 from logloom.plans import errors, hosts, named_queries, traffic
-from tests.support import plan_of, settings
+from logloom.session import temporary_settings
+from tests.support import plan_of
 
 # Thresholds scaled down, so that a few megabytes behave like terabytes.
 AS_IF_HUGE = {
@@ -75,7 +76,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     def plan(joined):
         return plan_of(joined.groupBy("key").agg(F.sum(F.col("last") - F.col("id")).alias("lag")).where("lag > 0"))
 
-    with settings(spark, AS_IF_HUGE):
+    with temporary_settings(spark, AS_IF_HUGE):
         assert "skew=true" in plan(join_lookup(facts, lookup, "key"))
         assert "skew=true" not in plan(facts.join(lookup, "key"))
 
@@ -88,7 +89,7 @@ def test_a_broken_endpoint_with_a_third_of_all_requests_is_split(spark):
         F.format_string("h%d", number).alias("host"),
         F.timestamp_seconds(number).cast("timestamp_ntz").alias("time"),
     )
-    with settings(spark, AS_IF_HUGE):
+    with temporary_settings(spark, AS_IF_HUGE):
         broken = ops.broken_endpoints(log)
         assert "skew=true" in plan_of(broken)
     assert max(row.not_found for row in broken.collect()) == 99_000
@@ -97,5 +98,5 @@ def test_a_broken_endpoint_with_a_third_of_all_requests_is_split(spark):
 def test_a_hubs_links_are_split_in_a_search_step(spark):
     links = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS source", "id + 1 AS target")
     found = spark.range(1000).selectExpr("id AS node", "0 AS depth", "CAST(NULL AS BIGINT) AS via")
-    with settings(spark, AS_IF_HUGE):
+    with temporary_settings(spark, AS_IF_HUGE):
         assert "skew=true" in plan_of(_step_outwards(found, links, 0))

@@ -30,10 +30,10 @@ class Shipper:
         self.inbox.mkdir()
 
     def job(self):
-        return self.job_type(self.spark, str(self.folder))
+        return self.job_type(self.spark, str(self.folder), state_partitions=2)
 
     def feed(self):
-        return streaming.read_feed(self.spark, str(self.inbox), 1, {"spark.sql.shuffle.partitions": "2"})
+        return streaming.read_feed(self.spark, str(self.inbox), files_per_batch=1)
 
     def drop(self, lines):
         pq.write_table(lines, self.folder / "draft")
@@ -124,8 +124,18 @@ def test_an_endpoint_enters_the_leaderboard_with_its_earlier_misses(spark, tmp_p
     assert rows(shipper.run()) == [(1, "/z", 3)] + [(n + 2, f"/{n:02d}", 2) for n in range(19)]
 
 
-def test_reading_the_feed_leaves_the_callers_session_alone(spark, tmp_path):
+def test_a_job_runs_in_the_callers_session_with_its_own_state_settings(spark, tmp_path):
     before = spark.conf.getAll
-    stream_settings = streaming.read_feed(spark, str(tmp_path)).sparkSession.conf
-    assert "RocksDB" in stream_settings.get("spark.sql.streaming.stateStore.providerClass")
-    assert spark.conf.getAll == before
+    shipper = Shipper(spark, tmp_path, streaming.CleanIngest)
+    running = shipper.job().start(shipper.feed(), every="0 seconds")
+    try:
+        assert running.id in [query.id for query in spark.streams.active]
+        assert spark.conf.getAll == before
+        shipper.ship({1: line()})
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    state = next(progress for progress in running.recentProgress if progress.numInputRows).stateOperators[0]
+    assert state.numShufflePartitions == 2
+    assert "rocksdbPutCount" in state.customMetrics
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))

@@ -37,10 +37,15 @@ class CleanTable:
     def load_new_logs(self, lines: DataFrame, logs_per_write: int = 500) -> int:
         """Add the logs in ``lines`` that the table doesn't have yet, and return their number.
 
-        A log is all rows with one ``log_name`` and must be offered whole. Progress is saved after every
-        ``logs_per_write`` logs, so a restart repeats no more than that.
+        A log is all rows with one ``log_name`` and must be offered whole. If a finished log comes back with
+        another number of rows, skipping it would lose lines, so ``IntegrityError`` is raised instead.
+        Progress is saved after every ``logs_per_write`` logs, so a restart repeats no more than that.
         """
         offered = materialize(lines.groupBy("log_name").count(), "offered-logs")
+        again = offered.join(self.logs(), "log_name").withColumn("stored", F.col("n_loaded") + F.col("n_rejected"))
+        if changed := again.where(F.col("count") != F.col("stored")).first():
+            require_equal(f"rows of the finished log {changed.log_name}", changed.stored, changed["count"])
+
         loaded = 0
         while sizes := dict(offered.join(self.logs(), "log_name", "anti").orderBy("log_name").take(logs_per_write)):
             chosen = lines.where(F.col("log_name").isin(list(sizes)))

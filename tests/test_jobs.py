@@ -93,6 +93,13 @@ def test_logs_are_loaded_once_across_offers_and_stops(spark, tmp_path):
     assert rows(stored.quarantine()) == [("a", None), ("c", "junk")]
 
 
+def test_a_finished_log_that_has_grown_is_not_silently_skipped(spark, tmp_path):
+    stored = CleanTable(spark, str(tmp_path))
+    stored.load_new_logs(lines_of(spark, [line()]))
+    with pytest.raises(IntegrityError, match="finished log web: expected 1, found 2"):
+        stored.load_new_logs(lines_of(spark, [line(), line()]))
+
+
 def test_late_requests_correct_a_date_without_counting_its_hosts_twice(spark, tmp_path):
     summary = DailySummary(spark, str(tmp_path))
     summary.merge(log_of(spark, [request("a", 0), request("a", DAY), request("a", None)]), "archive")

@@ -4,15 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.decontamination import find_overlap
-from logloom.llm.documents import KEY, key_columns
+from logloom.llm.documents import KEY, in_fold, key_columns
+from logloom.llm.extraction import count_features, extract_main_text
 from logloom.llm.identifiers import PERSONAL_FORMS, SEED_FORMS
+from logloom.llm.language_model import score_texts, train_language_model
+from logloom.llm.neighbours import nearest_neighbours
 from logloom.llm.pii import find_personal_data
 from logloom.llm.quality import fit_quality_model, score_quality
 from logloom.llm.simhash import near_duplicate_groups
 from logloom.llm.stages import QUALITY_THRESHOLD, pack_sequences
 from logloom.llm.tables import label_is_held_out, read_corpus_table, training_examples
+from logloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from logloom.operators.skew import join_lookup
 
+TOXICITY_THRESHOLD = 0.3
+
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, learned from the labels that are not held out."""
@@ -21,6 +27,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_quality(docs, model), QUALITY_THRESHOLD)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest among all embeddings for each one whose id is divisible by fifty."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_toxicity_model(training_examples(docs, data_dir, "toxic"))
+    return _predictions(score_toxicity(docs, model), TOXICITY_THRESHOLD, "n_clauses", "worst_clause")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, with weights learned from the pages that mark their own article."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, count_features(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from the benchmark, and from which items."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -40,6 +66,35 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_sequences(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
 
 
+WORD_FREQUENCY_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, crc32 % 7 = 2 AS held_out,
+           unnest(list_append(regexp_extract_all(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+'
+           ), ' ')) AS token
+    FROM documents JOIN id_checksums USING (doc_id)
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
+       (SELECT coalesce(sum(c), 0) FROM counts)::BIGINT AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (SELECT coalesce(sum(c), 0) + count(*) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of six sevenths of them, and under word frequencies."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out), order=3)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of identifiers in each standard form, a digest of their spans, and all spans."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -71,6 +126,6 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", label_is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+def _predictions(scored: DataFrame, threshold: float, *details: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", label_is_held_out().alias("held_out"), "score", predicted, *details)

@@ -1,7 +1,9 @@
 """Small corpora for the tests. All of their text is made up."""
 
 import random
+import zlib
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -57,3 +59,13 @@ def stored_rows(data_dir, table, *columns):
 
 def ascii_lower(text):
     return (text or "").encode().lower().decode()
+
+
+def corpus_duck(data_dir):
+    """DuckDB with the documents, and with ``id_checksums`` because it has no CRC-32 of its own."""
+    connection = duckdb.connect()
+    connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+    ids = [doc_id for (doc_id,) in stored_rows(data_dir, "documents", "doc_id")]
+    checksums = [zlib.crc32(str(doc_id).encode()) for doc_id in ids]
+    connection.execute(f"CREATE TABLE id_checksums AS SELECT unnest({ids}) AS doc_id, unnest({checksums}) AS crc32")
+    return connection

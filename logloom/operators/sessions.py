@@ -48,9 +48,9 @@ def session_slices(log: DataFrame, idle: timedelta = IDLE_LIMIT, *aggregates: Co
 
 
 def join_slices(slices: DataFrame, idle: timedelta = IDLE_LIMIT, *aggregates: Column) -> DataFrame:
-    """Join neighbouring slices into visits, numbered per host from 1 in ``session_no``."""
-    in_order = Window.partitionBy("host").orderBy("slice")
-    continues = F.col("start_time") - F.lag("end_time").over(in_order) <= idle
+    """Join slices, or any pieces of visits, that lie close or overlap. ``session_no`` counts from 1 per host."""
+    in_order = Window.partitionBy("host").orderBy("start_time")
+    continues = F.col("start_time") - F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) <= idle
     return (
         slices.withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("session_no", F.sum("opens").over(in_order))

@@ -1,6 +1,8 @@
 """A stored table with one current row per key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +25,20 @@ class KeyedTable:
         self._key = list(key)
         self._compact_after = compact_after
 
-    def read(self) -> DataFrame:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match a row of ``among`` in its columns, which are part of the key."""
         folders = self.ledger.live_folders()
         stored = self.ledger.read("rows", self._stored_schema, folders)
-        return (self._latest(stored) if len(folders) > 1 else stored).select(*self._columns)
+        if among is not None:
+            stored = stored.join(among, among.columns, "semi")
+        return self._present(self._latest(stored) if len(folders) > 1 else stored).select(*self._columns)
 
     def upsert(self, changes: DataFrame, delivery: str) -> None:
-        """Insert or replace the rows of ``changes``, which holds each key at most once."""
+        """Insert or replace the rows of ``changes``, one per key at most. A row with only a key deletes that key."""
         rows = self._versioned(changes)
         compact = len(self.ledger.live_folders()) >= self._compact_after
         if compact:
-            rows = self._latest(rows.unionByName(self.ledger.read("rows", self._stored_schema)))
+            rows = self._present(self._latest(rows.unionByName(self.ledger.read("rows", self._stored_schema))))
         self._write(rows, delivery, replaces=compact)
 
     def replace(self, rows: DataFrame, delivery: str) -> None:
@@ -43,6 +48,9 @@ class KeyedTable:
     def _versioned(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._columns, F.lit(self.ledger.version()).cast("long").alias("version"))
 
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(reduce(or_, [F.col(name).isNotNull() for name in self._columns if name not in self._key]))
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in rows.columns if name not in self._key])
         return rows.groupBy(*self._key).agg(F.max_by(values, "version").alias("row")).select(*self._key, "row.*")

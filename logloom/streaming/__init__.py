@@ -5,13 +5,13 @@ from logloom.streaming.ingest import CleanIngest
 from logloom.streaming.job import FeedJob, RunningTotals
 from logloom.streaming.monitors import (
     DailyUniqueHosts,
-    HostSessions,
     HourlyNotFound,
     NotFoundBursts,
     StatusFrequency,
     TopNotFoundEndpoints,
 )
 from logloom.streaming.replay import replay
+from logloom.streaming.sessions import HostSessions
 
 __all__ = [
     "CleanIngest",

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from logloom.session import SHUFFLE_PARTITIONS, temporary_settings
+from logloom.sources.files import Files
 from logloom.sources.keyed_table import KeyedTable
 
 # What a job starts with, unless the session says otherwise.
@@ -29,7 +30,7 @@ class FeedJob(ABC):
 
     The table and the checkpoint both live under ``folder``, so a new instance on the same folder
     resumes where the last one stopped. The first start fixes the number of ``state_partitions``, by
-    default at the session's number of shuffle partitions.
+    default at the session's number of shuffle partitions. Asking for another number later raises ``ValueError``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
@@ -55,6 +56,7 @@ class FeedJob(ABC):
         self._start(feed, availableNow=True).awaitTermination()
 
     def _start(self, feed: DataFrame, **trigger) -> StreamingQuery:
+        self._check_state_partitions()
         writer = self.writer(feed).option("checkpointLocation", self.checkpoint_path).trigger(**trigger)
         # A stream copies the session's settings as it starts, so they can be put back right afterwards.
         with _STARTING:
@@ -64,6 +66,14 @@ class FeedJob(ABC):
             with temporary_settings(feed.sparkSession, settings):
                 return writer.start()
 
+    def _check_state_partitions(self) -> None:
+        if self.state_partitions and Files(self.spark).exists(f"{self.checkpoint_path}/state"):
+            stored = self.spark.read.format("state-metadata").load(self.checkpoint_path).first()
+            if stored and stored.numPartitions != self.state_partitions:
+                raise ValueError(
+                    f"{self.checkpoint_path} has {stored.numPartitions} state partitions, not {self.state_partitions}"
+                )
+
 
 class RunningTotals(FeedJob):
     """A streaming aggregate whose changed rows are upserted into a stored table after each batch.

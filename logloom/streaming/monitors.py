@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from logloom.functions.requests import NOT_FOUND, has_host, has_time, log_date, not_found_count, request_count
 from logloom.functions.times import HOUR, period_number, period_start, seconds_between
 from logloom.operators.ranking import top_counts
-from logloom.operators.sessions import IDLE_LIMIT, join_slices, session_slices
 from logloom.operators.sizes import size_statistics
 from logloom.schemas import schema_of
 from logloom.streaming.feed import delivered_requests, first_copies, once_each
@@ -77,27 +76,6 @@ class TopNotFoundEndpoints(RunningTotals):
         self.table.replace(top_counts(contenders, "endpoint", self.places), f"batch {batch_id}")
 
 
-class HostSessions(RunningTotals):
-    """Hosts' visits across all servers, in UTC.
-
-    The stream keeps totals per host and slice of time, and reading joins neighbouring slices. A late line
-    that bridges two visits thus updates one slice, and nothing that was stored has to be taken back.
-    """
-
-    schema = schema_of(
-        host="string", slice="long", start_time="timestamp_ntz", end_time="timestamp_ntz", requests="long", bytes="long"
-    )
-    key = ("host", "slice")
-    idle = IDLE_LIMIT
-
-    def totals(self, feed: DataFrame) -> DataFrame:
-        requests = once_each(delivered_requests(feed, zone="utc"), "host", "time", "content_size")
-        return session_slices(requests, self.idle)
-
-    def read(self) -> DataFrame:
-        return join_slices(super().read(), self.idle).drop("session_no")
-
-
 class NotFoundBursts(RunningTotals):
     """One alert per host and sliding UTC window in which it causes at least ``threshold`` 404s."""
 

@@ -1,35 +1,35 @@
 """Run a stored feed through a streaming job, to backfill its table or rebuild it after a change of rules."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.session import SHUFFLE_PARTITIONS
 from logloom.sources.files import Files
 from logloom.sources.scratch import scratch_folder
 from logloom.streaming.feed import read_feed
 from logloom.streaming.job import FeedJob
 
-# Every state partition opens a store and writes files in every batch, so a small feed gets only a few.
-_MIN_LINES_PER_PARTITION = 20_000
-
 
-def replay(feed: DataFrame, job_type: type[FeedJob], folder: str | None = None, deliveries: int = 3) -> FeedJob:
+def replay(
+    feed: DataFrame,
+    job_type: type[FeedJob],
+    folder: str | None = None,
+    deliveries: int = 3,
+    state_partitions: int | None = None,
+) -> FeedJob:
     """Hand all rows of ``feed`` to a new job in ``folder`` (by default a scratch one), and return the job.
 
     The rows are dealt into ``deliveries`` parts regardless of their time, which the jobs don't mind.
     For each part the job is started from its checkpoint, catches up and stops, as a scheduled run would.
+    ``state_partitions`` stays with the job for good, and is by default the session's number of shuffle partitions.
     """
     spark = feed.sparkSession
     folder, files = folder or scratch_folder(spark, "replay"), Files(spark)
     dealt = feed.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
 
-    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), math.ceil(feed.count() / _MIN_LINES_PER_PARTITION))
     for number in range(deliveries):
         part = f"{folder}/waiting/delivery={number}"
         if files.exists(part):
             files.rename(part, f"{folder}/inbox/{number}")
-            job_type(spark, folder, partitions).catch_up(read_feed(spark, f"{folder}/inbox"))
-    return job_type(spark, folder)
+            job_type(spark, folder, state_partitions).catch_up(read_feed(spark, f"{folder}/inbox"))
+    return job_type(spark, folder, state_partitions)

@@ -8,7 +8,7 @@ from logloom import streaming
 from logloom.plans import streams
 from logloom.schemas import LINE_FEED
 from logloom.sources.ledger import Ledger
-from tests.support import arrow_table, assert_matches_sql, at, line, rows
+from tests.support import arrow_table, assert_matches_sql, at, explained, line, rows, table
 
 EXPECTED = {
     streaming.CleanIngest: streams.STREAM_CLEAN_INGEST_SQL,
@@ -139,3 +139,25 @@ def test_a_job_runs_in_the_callers_session_with_its_own_state_settings(spark, tm
     assert state.numShufflePartitions == 2
     assert "rocksdbPutCount" in state.customMetrics
     assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+
+
+def test_a_late_line_replaces_two_stored_visits_and_leaves_the_others(spark, tmp_path):
+    shipper = Shipper(spark, tmp_path, streaming.HostSessions)
+    shipper.ship({1: line(seconds=0), 2: line(seconds=3600), 3: line(seconds=9000), 4: line("b.example")})
+    assert shipper.run().count() == 4
+    shipper.ship({5: line(seconds=1800), 6: line(seconds=-1800)})
+    visits = shipper.run()
+    joined = ("a.example", at(-1800), at(3600), 4, 40)
+    assert rows(visits) == [joined, ("a.example", at(9000), at(9000), 1, 10), ("b.example", at(0), at(0), 1, 10)]
+    assert "Window" not in explained(visits)
+    last_write = spark.read.parquet(shipper.job().table.ledger.live_folders()[-1]).select(visits.columns)
+    assert rows(last_write) == [joined, *[("a.example", at(start), None, None, None) for start in (0, 3600)]]
+
+
+@pytest.mark.parametrize("n_lines, asked, expected", [(3, None, 8), (60_000, None, 8), (3, 3, 3)])
+def test_state_partitions_follow_the_setting_and_cannot_change_silently(spark, tmp_path, n_lines, asked, expected):
+    feed = table(spark, [(n, "web", at(0), "junk") for n in range(n_lines)], LINE_FEED)
+    job = streaming.replay(feed, streaming.CleanIngest, str(tmp_path), deliveries=1, state_partitions=asked)
+    assert spark.read.format("state-metadata").load(job.checkpoint_path).first().numPartitions == expected
+    with pytest.raises(ValueError, match=f"has {expected} state partitions, not 64"):
+        streaming.CleanIngest(spark, str(tmp_path), 64).catch_up(streaming.read_feed(spark, f"{tmp_path}/inbox"))

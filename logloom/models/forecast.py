@@ -23,12 +23,13 @@ class Backtest:
     constant_error: float | None
 
 
-def forecast_hourly_traffic(log: DataFrame, test_days: int = 7, recent_days: int = 84) -> Backtest:
+def forecast_hourly_traffic(log: DataFrame, test_days: int = 7) -> Backtest:
     """Forecast every hour of the log's last ``test_days`` dates from the dates before them alone.
 
-    A forecast is its weekday's median volume over history's ``recent_days``, times its hour's mean share
-    of a day. Every day has the same weight in both, so an outage or a rush does not bend the rhythm.
-    Dates without requests count as zero, and a weekday that history lacks gets the mean daily volume.
+    A forecast is its weekday's median volume over all of history, times its hour's mean share of a day.
+    Every day has the same weight in both, so a rush does not bend the rhythm. A date without requests counts
+    as zero, but a whole week without any is an outage, which says nothing about its weekdays. A weekday that
+    history lacks gets the mean daily volume.
     """
     hourly = log.where(has_time()).groupBy(period_number("time", HOUR).alias("id")).agg(F.count("*").alias("actual"))
     hourly = materialize(_with_calendar(hourly), "hourly")
@@ -43,7 +44,7 @@ def forecast_hourly_traffic(log: DataFrame, test_days: int = 7, recent_days: int
     hours = (
         _with_calendar(log.sparkSession.range(test.start * 24, test.stop * 24, numPartitions=1))
         .join(hourly.select("id", "actual"), "id", "left")
-        .join(_weekday_volumes(daily, past[-recent_days:]), "weekday", "left")
+        .join(_weekday_volumes(daily, past), "weekday", "left")
         .join(_hour_shares(history.join(daily, "day"), active_days), "hour", "left")
         .select(
             period_start("id", HOUR).alias("hour_start"),
@@ -60,8 +61,15 @@ def forecast_hourly_traffic(log: DataFrame, test_days: int = 7, recent_days: int
 
 
 def _weekday_volumes(daily: DataFrame, days: range) -> DataFrame:
-    every_day = daily.sparkSession.range(days.start, days.start + len(days)).toDF("day").join(daily, "day", "left")
-    return every_day.groupBy((F.col("day") % 7).alias("weekday")).agg(F.median(F.zeroifnull("volume")).alias("volume"))
+    day = F.col("day")
+    mondays = daily.select((day - day % 7).alias("day")).distinct()
+    return (
+        mondays.select(F.explode(F.sequence(day, day + 6)).alias("day"))
+        .where(day.between(days.start, days.stop - 1))
+        .join(daily, "day", "left")
+        .groupBy((day % 7).alias("weekday"))
+        .agg(F.median(F.zeroifnull("volume")).alias("volume"))
+    )
 
 
 def _hour_shares(history: DataFrame, active_days: int) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A path segment of digits is a ``{number}``, and one with some digits an ``{id}``. Any other word is judged
 among those that fill the same slot: the same depth of the same section, as a folder or as a file. If
-requests spread over many words there, the slot is a variable ``{name}``. Otherwise its common words are
-part of the site's structure and stay, while rare ones, mostly typos, are folded. Common file endings
-and the names of query parameters stay.
+requests spread over many words there, the slot is a variable ``{name}``, and only words that are busy in
+their own right stay. Otherwise its common words are part of the site's structure and stay, while rare ones,
+mostly typos, are folded. Common file endings and the names of query parameters stay.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,10 +28,20 @@ _FILE_ENDING = r"\.[A-Za-z][A-Za-z0-9]{0,4}\z"
 # A word or ending is common if it has this share of the requests that it competes for, and this many.
 _COMMON_SHARE = 0.0005
 _COMMON_REQUESTS = 5
+# A word is busy if it has this many requests, this share of the whole site's, and either a large share of its
+# slot's or a fair share and many times as many as the slot's average common word.
+_BUSY_REQUESTS, _BUSY_SITE_SHARE = 20, 0.001
+_LARGE_SHARE, _FAIR_SHARE, _MANY_TIMES = 0.05, 0.01, 5
+
+# What a rare template keeps as it moves up: its folder, then its section, then nothing.
+_PARENTS = (r"^[^?]*/", r"^/[^/?]*+/", "^")
 
 
 def endpoint_templates(log: DataFrame, max_sections: float = 50, max_choices: float = 3) -> DataFrame:
-    """Traffic and errors per template, with its number of endpoints and its busiest one as an ``example``."""
+    """Traffic and errors per template, with its number of endpoints and its busiest one as an ``example``.
+
+    Templates with only a few requests are merged into their nearest parent that has enough, as ``/news/{other}``.
+    """
     endpoints = log.groupBy("endpoint").agg(
         request_count(),
         byte_total(),
@@ -39,16 +49,17 @@ def endpoint_templates(log: DataFrame, max_sections: float = 50, max_choices: fl
         F.count_if(is_server_error()).alias("server_errors"),
         F.count_if(is_failure()).alias("failures"),
     )
-    return (
-        with_template(materialize(endpoints, "endpoints"), max_sections, max_choices)
-        .groupBy("template")
-        .agg(
-            F.count("*").alias("endpoints"),
-            *sums("requests", "bytes", "not_found", "server_errors"),
-            (F.sum("failures") / F.sum("requests")).alias("failure_share"),
-            F.min(F.struct(-F.col("requests"), "endpoint"))["endpoint"].alias("example"),
-        )
+    templates = with_template(materialize(endpoints, "endpoints"), max_sections, max_choices).withColumns(
+        {"endpoints": F.lit(1), "example": F.struct(-F.col("requests"), "endpoint")}
     )
+    figures, template = ["endpoints", "requests", "bytes", "not_found", "server_errors"], F.col("template")
+    is_rare = F.col("requests") < _COMMON_REQUESTS
+    parents = [F.concat(F.regexp_extract(template, kept, 0), F.lit("{other}")) for kept in _PARENTS]
+    for name in [template, *(F.when(is_rare, parent).otherwise(template) for parent in parents)]:
+        grouped = templates.groupBy(name.alias("template"))
+        templates = grouped.agg(*sums(*figures, "failures"), F.min("example").alias("example"))
+    failure_share = (F.col("failures") / F.col("requests")).alias("failure_share")
+    return templates.select(template, *figures, failure_share, F.col("example.endpoint").alias("example"))
 
 
 def with_template(endpoints: DataFrame, max_sections: float = 50, max_choices: float = 3) -> DataFrame:
@@ -58,10 +69,11 @@ def with_template(endpoints: DataFrame, max_sections: float = 50, max_choices: f
     words, or ``max_sections`` at the top of the site. Unlike a count of words, that measure doesn't
     creep upwards as a longer log gathers more typos.
     """
-    endings = _common_endings(endpoints)
+    total = endpoints.agg(F.zeroifnull(F.sum("requests"))).first()[0]
+    endings, busy = _common_endings(endpoints, total), max(_BUSY_REQUESTS, _BUSY_SITE_SHARE * total)
     segments = F.split(F.regexp_replace(path(), "^/", ""), "/")
     top = endpoints.withColumns({"segment": segments[0], "rooted": F.col("endpoint").startswith("/")})
-    sections = _fold(top, ["rooted"], max_sections, endings).withColumnRenamed("folded", "section")
+    sections = _fold(top, ["rooted"], max_sections, endings, busy).withColumnRenamed("folded", "section")
     sections = materialize(sections.select(*endpoints.columns, "rooted", "section"), "sections")
 
     below = sections.select("*", F.posexplode(segments).alias("depth", "segment"), F.size(segments).alias("depths"))
@@ -70,7 +82,7 @@ def with_template(endpoints: DataFrame, max_sections: float = 50, max_choices: f
     pieces = F.sort_array(F.collect_list(F.struct("depth", piece)))["piece"]
     root = F.when(F.col("rooted"), "/").otherwise("")
     return (
-        _fold(below, ["section", "depth", "is_file"], max_choices, endings)
+        _fold(below, ["section", "depth", "is_file"], max_choices, endings, busy)
         .groupBy(*endpoints.columns, "rooted")
         .agg(F.concat(root, F.array_join(pieces, "/"), _query_template()).alias("template"))
         .drop("rooted")
@@ -81,14 +93,14 @@ def _is_common(total: Column) -> Column:
     return F.col("requests") >= F.greatest(_COMMON_SHARE * total, F.lit(_COMMON_REQUESTS))
 
 
-def _common_endings(endpoints: DataFrame) -> list[str]:
+def _common_endings(endpoints: DataFrame, total: int) -> list[str]:
     counts = endpoints.groupBy(F.regexp_extract(path(), _FILE_ENDING, 0).alias("ending")).agg(*sums("requests"))
-    common = counts.where(_is_common(endpoints.agg(F.sum("requests")).scalar()))
+    common = counts.where(_is_common(F.lit(total)))
     # No more than this many can each have the common share.
     return [row.ending for row in common.take(int(1 / _COMMON_SHARE))]
 
 
-def _fold(segments: DataFrame, slot: list[str], max_choices: float, endings: list[str]) -> DataFrame:
+def _fold(segments: DataFrame, slot: list[str], max_choices: float, endings: list[str], busy: float) -> DataFrame:
     """Add ``folded``: the ``segment`` itself if it is structure, else a placeholder with its file ending."""
     word, requests = F.col("word"), F.col("requests")
     words = (
@@ -100,10 +112,17 @@ def _fold(segments: DataFrame, slot: list[str], max_choices: float, endings: lis
 
     counts = words.where(~has_digit & (word != "")).groupBy(*slot, "word").agg(*sums("requests"))
     entropy = F.ln(F.sum(requests)) - F.sum(requests * F.ln(requests)) / F.sum(requests)
-    slots = counts.groupBy(*slot).agg(F.sum(requests).alias("total"), F.exp(entropy).alias("choices"))
+    slots = counts.groupBy(*slot).agg(
+        F.sum(requests).alias("total"),
+        F.exp(entropy).alias("choices"),
+        F.avg(F.when(requests >= _COMMON_REQUESTS, requests)).alias("average"),
+    )
+    share = requests / F.col("total")
+    stands_out = (share >= _LARGE_SHARE) | (share >= _FAIR_SHARE) & (requests >= _MANY_TIMES * F.col("average"))
+    is_fixed = (F.col("choices") <= max_choices + 1e-9) & _is_common(F.col("total"))
     structure = (
-        join_lookup(counts, slots.where(F.col("choices") <= max_choices + 1e-9), *slot)
-        .where(_is_common(F.col("total")))
+        join_lookup(counts, slots, *slot)
+        .where(is_fixed | stands_out & (requests >= busy))
         .select(*slot, "word", F.lit(True).alias("stays"))
     )
     placeholder = F.when(word.rlike(r"^\d++\z"), "{number}").when(has_digit, "{id}").otherwise("{name}")

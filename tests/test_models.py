@@ -131,6 +131,20 @@ def test_one_request_from_long_ago_does_not_flatten_the_forecast(spark):
     assert models.forecast_hourly_traffic(log).error == pytest.approx(0)
 
 
+def test_the_oldest_months_of_history_count(spark):
+    def volume(first_day):
+        days = [day for day in range(first_day, 307) for _ in range(3 if day < 200 else 1)]
+        hours = models.forecast_hourly_traffic(log_of(spark, [request(seconds=day * DAY) for day in days])).hours
+        return hours.agg(F.sum("forecast")).first()[0] / 7
+
+    assert (volume(first_day=200), volume(first_day=0)) == pytest.approx((1, 3))
+
+
+def test_a_long_silence_does_not_flatten_the_forecast(spark):
+    log = log_of(spark, [request(seconds=day * DAY) for day in (*range(300), *range(350, 357))])
+    assert models.forecast_hourly_traffic(log).error == pytest.approx(0)
+
+
 def test_forecast_without_history_is_zero(spark):
     hours = rows(models.forecast_hourly_traffic(log_of(spark, [request(), request(seconds=None)])).hours)
     assert hours == [(at(hour * 3600), int(hour == 0), 0.0) for hour in range(-144, 24)]
@@ -183,9 +197,27 @@ def test_templates_fold_what_varies_and_keep_the_structure(spark):
     assert dict(found["endpoint", "template"].collect()) == expected | typos
 
 
+@pytest.mark.parametrize("slug_requests", [1, 60])
+def test_busy_names_stay_among_hundreds_of_slugs(spark, slug_requests):
+    assets = [f"/static/{name}.gif" for name in "logo icons banner arrow dot line star cart user menu".split()]
+    slugs = [f"/static/{''.join(letters)}.gif" for letters in product("bcdfg", repeat=4)]
+    counts = [(endpoint, 1000) for endpoint in assets] + [(endpoint, slug_requests) for endpoint in slugs]
+    found = models.with_template(table(spark, counts, schema_of(endpoint="string", requests="long")))
+    expected = {endpoint: endpoint for endpoint in assets} | dict.fromkeys(slugs, "/static/{name}.gif")
+    assert dict(found["endpoint", "template"].collect()) == expected
+
+
+def test_one_off_templates_merge_into_the_nearest_parent_that_is_not_rare(spark):
+    strays = [f"/docs/1/2?{key}=1" for key in "abcde"] + [f"/docs{'/1' * n}" for n in range(3, 8)] + ["/x", "*"]
+    log = log_of(spark, [request(endpoint=endpoint) for endpoint in ["/docs/7"] * 9 + strays])
+    found = dict(models.endpoint_templates(log)["template", "requests"].collect())
+    assert found == {"/docs/{number}": 9, "/docs/{number}/{other}": 5, "/docs/{other}": 5, "{other}": 2}
+
+
 def test_templates_compress_the_site_and_account_for_every_request(archive):
     templates = models.endpoint_templates(archive).toPandas()
     totals = archive.selectExpr("count(DISTINCT endpoint)", "count(*)", "sum(content_size)", "count_if(status = 404)")
     assert [tuple(templates[["endpoints", "requests", "bytes", "not_found"]].sum())] == rows(totals)
     assert templates.template.is_unique
+    assert (templates.requests < 5).sum() <= 1
     assert 20 < len(templates) < templates.endpoints.sum() / 20

@@ -25,26 +25,25 @@ _TIME_FORM = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{3})?\z"
 _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
 _JSON_ENVELOPE = """
-    record STRUCT<status: INT, content_size: BIGINT, host: VARIANT, method: VARIANT,
-                  endpoint: VARIANT, protocol: VARIANT, time: VARIANT>,
-    seal BIGINT
+    ARRAY<STRUCT<status: INT, content_size: BIGINT, host: VARIANT, method: VARIANT,
+                 endpoint: VARIANT, protocol: VARIANT, time: VARIANT, seal: STRING>>
 """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def recover_json_lines(lines: DataFrame) -> DataFrame:
     """A good line is exactly one JSON object whose fields have the clean schema's types."""
-    # The parser stops after the first object. Reaching the seal proves that nothing followed it,
-    # and a line cannot forge the seal because it would have to contain its own hash.
-    seal = F.xxhash64("value")
-    envelope = F.concat(F.lit('{"record":'), "value", F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    # The parser stops after the first value, so the line goes into an array with a seal behind it. If the seal
+    # is the second element, the line was one value. It cannot forge the seal, which is its own hash.
+    seal = F.xxhash64("value").cast("string")
+    envelope = F.concat(F.lit("["), "value", F.lit(',{"seal":"'), seal, F.lit('"}]'))
     decoded = lines.withColumn("_json", evaluated_once(F.from_json(envelope, _JSON_ENVELOPE, _STRICT_JSON)))
 
-    record = F.col("_json.record")
+    record, is_sealed = F.get("_json", 0), F.get("_json", 1)["seal"] == seal
     fields = {name: record[name] for name in _NUMBERS} | {name: _json_text(record[name]) for name in _TEXTS}
     fields["time"] = _time(_json_text(record["time"]))
     untimed = record["time"].isNull() | F.is_variant_null(record["time"])
-    return _sorted_out(decoded, lines.columns, fields, well_formed=F.col("_json.seal") == seal, untimed=untimed)
+    return _sorted_out(decoded, lines.columns, fields, well_formed=is_sealed, untimed=untimed)
 
 
 def recover_csv_lines(lines: DataFrame) -> DataFrame:

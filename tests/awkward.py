@@ -64,7 +64,7 @@ GOOD_JSON = [
     good_json(time=None),
     good_json(time="2024-03-10T02:30:00.123"),
     good_json(status=-(2**31), content_size=2**63 - 1),
-    good_json(extra=[1, {"a": 10**40}], Status="x"),
+    good_json(extra=[1, {"a": 10**40}], Status="x", seal={"a": 1}),
     good_json(host='"\\\n🙂'),
     good_json().replace(', "time": "2023-10-05T14:03:09"', ""),
     f" {good_json()}\t",
@@ -73,6 +73,9 @@ GOOD_JSON = [
 BAD_JSON = [
     *[None, "", " ", "{}", "null", "7", '"text"', f"[{good_json()}]", good_json()[:-1], good_json()[:30]],
     *[good_json() + tail for tail in (" x", "}", ",", good_json(), ',"seal":1}')],
+    *[good_json() + tail for tail in (',"x":1', f',"x":{good_json()}', ',"protocol":"H","time":"2023-10-05T14:03:09"')],
+    *[good_json() + tail for tail in ("]", f",{good_json()}", ",null", ',{"seal":"1"}]')],
+    *[head + good_json() for head in ('null,"record":', "null,", "{},", "[", ",")],
     good_json().replace('"', "'"),
     good_json().replace('"status"', '"Status"'),
     good_json().replace("200", "0200"),

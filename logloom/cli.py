@@ -55,7 +55,12 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(f"new logs loaded: {CleanTable(spark, args.output).load_new_logs(_lines(spark, args))}")
+    table = CleanTable(spark, args.output)
+    if args.parquet:
+        loaded = table.load_new_logs(_lines(spark, args))
+    else:
+        loaded = table.load_new_files(args.input, args.name_from)
+    print(f"new logs loaded: {loaded}")
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,7 +116,12 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--input", nargs="+", required=True, help="log files, folders or globs")
         added.add_argument("--output", required=True, help="folder for the results")
         added.add_argument("--parquet", action="store_true", help="the input is a table of log_name and value")
-        added.add_argument("--name-from", choices=["file", "folder"], default="file", help="what names a log")
+        added.add_argument(
+            "--name-from",
+            choices=["path", "file", "folder"],
+            default="path",
+            help="what names a log: its file with the folder that holds it (the default), its file, or its folder",
+        )
         return added
 
     command_on_lines("analyze", _analyze, "audit and clean logs, deliver every standard report and export the lines")

@@ -1,9 +1,9 @@
 """Batch jobs that write lasting output."""
 
-from logloom.jobs.analysis import run_log_analysis, standard_reports
+from logloom.jobs.analysis import run_log_analysis
 from logloom.jobs.clean_table import CleanTable
 from logloom.jobs.daily_summary import DailySummary
 from logloom.jobs.export import export_verified
 from logloom.jobs.host_registry import HostRegistry
 
-__all__ = ["CleanTable", "DailySummary", "HostRegistry", "export_verified", "run_log_analysis", "standard_reports"]
+__all__ = ["CleanTable", "DailySummary", "HostRegistry", "export_verified", "run_log_analysis"]

@@ -1,16 +1,17 @@
 """The whole analysis in one call: from raw lines, through audit and cleaning, to the reports and an export."""
 
+import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logloom import operators as ops
-from logloom.functions.requests import not_found_count, request_count
 from logloom.functions.times import wall_clock
 from logloom.jobs.export import export_verified
-from logloom.operators.integrity import require_equal
+from logloom.operators.audits import missing_value_stages
+from logloom.operators.integrity import observe_fingerprint, require_equal
 from logloom.schemas import CLEAN_LOG, PARSED_LOG, RAW_LINES
 from logloom.sources import read_back, read_log_lines, write_json
 from logloom.sources.files import Files
@@ -24,22 +25,24 @@ def run_log_analysis(spark: SparkSession, source: DataFrame | str | Sequence[str
     The lines are parsed once, into the Parquet table ``parsed``, and every report reads that one result.
     The folder also gets four tables of JSON lines: ``audit`` (nulls before and after cleaning), ``rejects``
     (the lines dropped for lack of a status), ``reports`` and ``raw_lines`` (a verified copy of the input).
-    Returns the reports.
+    The input is read twice, to parse and to export it. Returns the reports.
     """
-    if Files(spark).exists(output):
+    files = Files(spark)
+    if files.exists(output):
         raise FileExistsError(output)
     lines = source if isinstance(source, DataFrame) else read_log_lines(spark, source, name_from="file")
     origin = [name for name in ("log_name", "value") if name in lines.columns]
 
-    is_reject = F.col("status").isNull()
-    parsed = ops.parse_access_log(lines, keep=origin).withColumns(
-        {"time": wall_clock("timestamp"), "value": F.when(is_reject, F.col("value"))}
-    )
+    is_reject, audit = F.col("status").isNull(), Observation()
+    watched, input_fingerprint = observe_fingerprint(lines.select(origin), RAW_LINES.names)
+    parsed = ops.parse_access_log(watched, keep=origin)
+    parsed = parsed.observe(audit, F.array(*missing_value_stages(PARSED_LOG.names)).alias("stages"))
+    parsed = parsed.withColumns({"time": wall_clock("timestamp"), "value": F.when(is_reject, F.col("value"))})
     parsed.write.parquet(f"{output}/parsed")
     parsed = spark.read.schema(parsed.schema).parquet(f"{output}/parsed")
 
-    audit = _deliver(ops.missing_value_audit(parsed.select(*PARSED_LOG.names)), f"{output}/audit")
-    stages = {row.stage: row for row in audit.take(3)}
+    stages = {row.stage: row for row in audit.get["stages"]}
+    files.create_text(f"{output}/audit/stages.json", "".join(f"{json.dumps(row.asDict())}\n" for row in stages.values()))
     require_equal("nulls left after cleaning", 0, sum(stages["filled"][name] for name in PARSED_LOG.names))
     n_lines, n_requests = stages["parsed"].n_rows, stages["filled"].n_rows
     logger.info("%d lines: %d requests, %d dropped for lack of a status", n_lines, n_requests, n_lines - n_requests)
@@ -47,33 +50,15 @@ def run_log_analysis(spark: SparkSession, source: DataFrame | str | Sequence[str
     rejects = parsed.where(is_reject).drop("status", "content_size", "time").hint("rebalance")
     write_json(rejects, f"{output}/rejects")
 
-    log = ops.fill_missing_size(ops.drop_missing_status(parsed)).select(*CLEAN_LOG.names)
-    reports = _deliver(standard_reports(log), f"{output}/reports")
+    reports = ops.standard_reports(ops.fill_missing_size(ops.drop_missing_status(parsed)).select(*CLEAN_LOG.names))
+    # The reports have little over a thousand rows at most, so they get one file.
+    write_json(reports.repartition(1), f"{output}/reports")
     export_verified(
-        lines.select("value"), f"{output}/raw_lines", "json", expected_columns=RAW_LINES.names, expected_rows=n_lines
+        lines.select("value"),
+        f"{output}/raw_lines",
+        "json",
+        expected_columns=RAW_LINES.names,
+        expected_rows=n_lines,
+        original=input_fingerprint(),
     )
-    return reports
-
-
-def standard_reports(log: DataFrame) -> DataFrame:
-    """The traffic and error reports of a clean log as one table of ``report``, ``label`` and ``amount``."""
-    totals = log.agg(request_count(), F.count_distinct("status").alias("statuses"), not_found_count())
-    reports = {
-        "totals": totals.unpivot([], totals.columns, "total", "count"),
-        "size": ops.describe_content_size(log),
-        "status": ops.status_frequency(log),
-        "top_hosts": ops.top_hosts(log),
-        "top_endpoints": ops.top_endpoints(log),
-        "top_error_endpoints": ops.top_error_endpoints(log),
-        "top_not_found_endpoints": ops.top_not_found_endpoints(log),
-        "daily_hosts": ops.daily_unique_hosts(log),
-        "not_found_by_day": ops.not_found_by_day(log),
-        "not_found_by_hour": ops.not_found_by_hour(log),
-    }
-    return ops.stack_reports(reports)
-
-
-def _deliver(table: DataFrame, path: str) -> DataFrame:
-    # The audit has three rows and the reports little over a thousand at most, so each gets one file.
-    write_json(table.repartition(1), path)
-    return read_back(table.sparkSession, path, "json", table.schema)
+    return read_back(spark, f"{output}/reports", "json", reports.schema)

@@ -1,18 +1,24 @@
 """The stored clean log: requests divided by date, a quarantine for all other lines, and a record of its logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.functions.requests import byte_total, log_date, request_count, unique_host_count
 from logloom.operators.cleaning import repair_lines
-from logloom.operators.integrity import fingerprint, require_equal
+from logloom.operators.integrity import IntegrityError, fingerprint, require_equal
 from logloom.schemas import CLEAN_LOG, NAMED_LINES, schema_of
 from logloom.sources.ledger import Ledger, table_path
+from logloom.sources.log_files import list_log_files, literally, read_log_lines
 from logloom.sources.scratch import materialize
 
 _LINES = StructType([*NAMED_LINES, *CLEAN_LOG, *schema_of(kind="string", log_date="date")])
 _LOGS = schema_of(log_name="string", n_loaded="long", n_rejected="long", bytes="long")
+# ``source`` is a hash of the paths, sizes and times of the files that a log was loaded from.
+_RECORDS = StructType([*_LOGS, *schema_of(source="long")])
 
 
 class CleanTable:
@@ -34,25 +40,50 @@ class CleanTable:
         self._store(lines, content.rows, delivery=str(content), replaces=True)
         return True
 
-    def load_new_logs(self, lines: DataFrame, logs_per_write: int = 500) -> int:
-        """Add the logs in ``lines`` that the table doesn't have yet, and return their number.
+    def load_new_files(self, paths: str | Sequence[str], name_from: str = "path", logs_per_write: int = 500) -> int:
+        """Add the logs at these paths or globs that the table doesn't have yet, and return their number.
 
-        A log is all rows with one ``log_name`` and must be offered whole. If a finished log comes back with
-        another number of rows, skipping it would lose lines, so ``IntegrityError`` is raised instead.
+        No file of a finished log is opened. If its files differ in path, size or time from those that were loaded,
+        skipping it could lose lines, so ``IntegrityError`` is raised once all new logs are in.
         Progress is saved after every ``logs_per_write`` logs, so a restart repeats no more than that.
         """
-        offered = materialize(lines.groupBy("log_name").count(), "offered-logs")
-        again = offered.join(self.logs(), "log_name").withColumn("stored", F.col("n_loaded") + F.col("n_rejected"))
-        if changed := again.where(F.col("count") != F.col("stored")).first():
-            require_equal(f"rows of the finished log {changed.log_name}", changed.stored, changed["count"])
-
-        loaded = 0
-        while sizes := dict(offered.join(self.logs(), "log_name", "anti").orderBy("log_name").take(logs_per_write)):
-            chosen = lines.where(F.col("log_name").isin(list(sizes)))
-            self._store(chosen, sum(sizes.values()), delivery=f"logs {min(sizes)} to {max(sizes)}", replaces=False)
-            loaded += len(sizes)
+        spark = self.ledger.spark
+        offered = list_log_files(spark, paths, name_from).groupBy("log_name")
+        files = F.bit_xor(F.xxhash64("path", "size", "modified")).alias("files")
+        offered = materialize(offered.agg(F.collect_list("path").alias("paths"), files), "offered-logs")
+        finished = self.ledger.read("logs", _RECORDS)
+
+        new_logs, loaded = offered.join(finished, "log_name", "anti").orderBy("log_name").toLocalIterator(), 0
+        while logs := list(islice(new_logs, logs_per_write)):
+            lines = read_log_lines(spark, [literally(path) for log in logs for path in log.paths], name_from)
+            sources = offered.select("log_name", F.col("files").alias("source"))
+            sources = sources.where(F.col("log_name").isin([log.log_name for log in logs]))
+            self._store(lines, lines.count(), f"logs {logs[0].log_name} to {logs[-1].log_name}", sources=sources)
+            loaded += len(logs)
+        if changed := offered.join(finished, "log_name").where(F.col("files") != F.col("source")).first():
+            raise IntegrityError(f"the finished log {changed.log_name} has other or changed files: {changed.paths[0]}")
         return loaded
 
+    def load_new_logs(self, lines: DataFrame, logs_per_write: int | None = None, recount: bool = True) -> int:
+        """Add the logs in a table of ``lines`` that this one doesn't have yet, and return their number.
+
+        A log is all rows with one ``log_name`` and must be offered whole. New logs are stored in one pass, unless
+        ``logs_per_write`` asks for progress to be saved more often. Finished logs are filtered out at the scan.
+        With ``recount`` their names, and nothing else, are read: if one has another number of rows than before,
+        skipping it would lose lines, so ``IntegrityError`` is raised once all new logs are in.
+        """
+        finished = dict(self.logs().select("log_name", F.col("n_loaded") + F.col("n_rejected")).collect())
+        name = F.col("log_name")
+        counted = lines if recount else lines.where(~name.isin(list(finished)))
+        sizes = dict(counted.groupBy(name).count().collect())
+
+        new_logs = iter(sorted(sizes.keys() - finished.keys()))
+        while logs := list(islice(new_logs, logs_per_write)):
+            self._store(lines.where(name.isin(logs)), sum(map(sizes.get, logs)), f"logs {logs[0]} to {logs[-1]}")
+        for log in sorted(sizes.keys() & finished.keys()):
+            require_equal(f"rows of the finished log {log}", finished[log], sizes[log])
+        return len(sizes.keys() - finished.keys())
+
     def requests(self) -> DataFrame:
         """The clean requests with their ``log_name`` and ``log_date``. A filter on the date skips other folders."""
         return self._lines("requests").select("log_name", *CLEAN_LOG.names, "log_date")
@@ -62,7 +93,10 @@ class CleanTable:
         return self._lines("quarantine").select(*NAMED_LINES.names)
 
     def logs(self) -> DataFrame:
-        """The record of finished logs: each one's requests, rejects and bytes as counted when it was stored."""
+        """The record of finished logs: each one's requests, rejects and bytes as counted when it was stored.
+
+        ``bytes`` is null if it doesn't fit a bigint.
+        """
         return self.ledger.read("logs", _LOGS)
 
     def recount_logs(self) -> DataFrame:
@@ -86,7 +120,9 @@ class CleanTable:
     def _lines(self, kind: str) -> DataFrame:
         return self.ledger.read("lines", _LINES).where(F.col("kind") == kind)
 
-    def _store(self, lines: DataFrame, n_lines: int, delivery: str, replaces: bool) -> None:
+    def _store(
+        self, lines: DataFrame, n_lines: int, delivery: str, replaces: bool = False, sources: DataFrame | None = None
+    ) -> None:
         is_request = F.col("status").isNotNull()
         sorted_out = repair_lines(lines, keep=NAMED_LINES.names).withColumns(
             {
@@ -100,11 +136,18 @@ class CleanTable:
             folders = ["kind", "log_date"]
             sorted_out.hint("rebalance", *folders).write.partitionBy(*folders).parquet(table_path(folder, "lines"))
 
-            _per_log(self.ledger.read("lines", _LINES, [folder])).write.parquet(table_path(folder, "logs"))
+            logs = _per_log(self.ledger.read("lines", _LINES, [folder]))
+            logs = logs if sources is None else logs.join(sources, "log_name", "full").withColumns(_no_lines())
+            logs.write.parquet(table_path(folder, "logs"))
             stored = self.ledger.read("logs", _LOGS, [folder]).agg(F.sum(F.col("n_loaded") + F.col("n_rejected")))
             require_equal("stored plus quarantined rows", n_lines, stored.first()[0] or 0)
 
 
 def _per_log(stored: DataFrame) -> DataFrame:
-    totals = stored.groupBy("log_name").agg(F.count("status"), F.count_if(F.col("status").isNull()), byte_total())
-    return totals.toDF(*_LOGS.names)
+    totals = [F.count("status"), F.count_if(F.col("status").isNull()), F.try_sum("content_size")]
+    return stored.groupBy("log_name").agg(*totals).toDF(*_LOGS.names)
+
+
+def _no_lines() -> dict[str, Column]:
+    """Zeros for a log whose files turned out to hold no line, so that it too is on record."""
+    return {name: F.when(F.col("n_loaded").isNull(), 0).otherwise(F.col(name)) for name in _LOGS.names[1:]}

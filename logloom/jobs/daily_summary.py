@@ -13,6 +13,8 @@ from logloom.functions.requests import (
     sums,
     unique_host_count,
 )
+from logloom.jobs.deliveries import is_repeat
+from logloom.operators.integrity import observe_fingerprint
 from logloom.schemas import schema_of
 from logloom.sources.ledger import Ledger, table_path
 
@@ -36,18 +38,22 @@ class DailySummary:
         return self.ledger.read("summary", _SUMMARY, self.ledger.live_folders()[-1:])
 
     def merge(self, log: DataFrame, delivery: str) -> bool:
-        """Merge in the timed requests of a clean log. Returns False if a delivery of that name is already in."""
-        if self.ledger.has(delivery):
-            return False
+        """Merge in the timed requests of a clean log. Returns False if this delivery is already in.
+
+        Other requests under the name of an earlier delivery raise ``IntegrityError``.
+        """
         host_dates = (
             log.withColumn("time", evaluated_once("time"))
             .where(has_time())
             .groupBy(log_date(), "host")
             .agg(request_count(), byte_total(), not_found_count())
         )
-        with self.ledger.writing(delivery) as folder:
-            # Sorted files let later merges skip the dates that they don't touch.
-            host_dates.sortWithinPartitions("log_date").write.parquet(table_path(folder, "host_dates"))
+        if is_repeat(self.ledger, delivery, host_dates):
+            return False
+        # Sorted files let later merges skip the dates that they don't touch.
+        host_dates, content = observe_fingerprint(host_dates.sortWithinPartitions("log_date"))
+        with self.ledger.writing(delivery, content=content) as folder:
+            host_dates.write.parquet(table_path(folder, "host_dates"))
             self._summary_with(folder).write.parquet(table_path(folder, "summary"))
         return True
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from logloom.operators.integrity import fingerprint, require_equal
+from logloom.operators.integrity import Fingerprint, fingerprint, require_equal
 from logloom.sources.exports import read_back, write_export
 from logloom.sources.files import Files
 
@@ -19,18 +19,19 @@ def export_verified(
     overwrite: bool = False,
     expected_columns: Sequence[str] | None = None,
     expected_rows: int | None = None,
+    original: Fingerprint | None = None,
 ) -> DataFrame:
     """Write ``df`` as ``'json'`` or ``'csv'`` and return what is read back, having checked that it is the same.
 
     An existing folder raises ``FileExistsError`` and is left untouched unless ``overwrite`` is set.
     Unexpected columns or row counts raise ``IntegrityError`` before anything is written. The comparison
-    is by fingerprint, which costs a scan of each side and no shuffle.
+    is by fingerprint, which costs no shuffle and a scan of each side, unless the ``original`` one is given.
     """
     if not overwrite and Files(df.sparkSession).exists(path):
         raise FileExistsError(path)
     if expected_columns is not None:
         require_equal("columns to export", list(expected_columns), df.columns)
-    original = fingerprint(df)
+    original = original or fingerprint(df)
     if expected_rows is not None:
         require_equal("rows to export", expected_rows, original.rows)
 

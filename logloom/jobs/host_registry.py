@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.requests import has_host, sums
+from logloom.functions.requests import byte_total, has_host, request_count
+from logloom.jobs.deliveries import is_repeat
+from logloom.operators.integrity import observe_fingerprint
 from logloom.schemas import schema_of
 from logloom.sources.ledger import Ledger, table_path
 
@@ -31,32 +33,24 @@ class HostRegistry:
         return self.ledger.read("hosts", _REGISTER)
 
     def merge(self, log: DataFrame, delivery: str) -> bool:
-        """Merge in the requests of a clean log. Returns False if a delivery of that name is already in.
+        """Merge in the requests of a clean log. Returns False if this delivery is already in.
 
-        A request is treated as a register row of its own, so the whole merge is one aggregate.
+        Other requests under the name of an earlier delivery raise ``IntegrityError``.
         """
-        if self.ledger.has(delivery):
+        seen = [F.min("time").alias("first_seen"), F.max("time").alias("last_seen")]
+        arrivals = log.where(has_host()).groupBy("host").agg(request_count(), byte_total(), *seen)
+        if is_repeat(self.ledger, delivery, arrivals):
             return False
-        arrivals = log.where(has_host()).select(
+        known = self.read().select("host", F.struct(arrivals.columns[1:]).alias("old"))
+        old, arrived = F.col("old"), F.col("requests").isNotNull()
+        both, content = observe_fingerprint(arrivals.join(known, "host", "full"), arrivals.columns, where=arrived)
+        merged = both.select(
             "host",
-            F.lit(1).cast("long").alias("requests"),
-            F.col("content_size").alias("bytes"),
-            F.col("time").alias("first_seen"),
-            F.col("time").alias("last_seen"),
-            F.lit(True).alias("arrived"),
+            *[(F.zeroifnull(name) + F.zeroifnull(old[name])).alias(name) for name in ("requests", "bytes")],
+            F.least("first_seen", old.first_seen).alias("first_seen"),
+            F.greatest("last_seen", old.last_seen).alias("last_seen"),
+            F.when(old.isNull(), "inserted").when(arrived, "updated").otherwise("kept").alias("outcome"),
         )
-        outcome = F.when(F.bool_and("arrived"), "inserted").when(F.bool_or("arrived"), "updated").otherwise("kept")
-        with self.ledger.writing(delivery, replaces=True) as folder:
-            known = self.read().drop("outcome").withColumn("arrived", F.lit(False))
-            merged = (
-                known.unionByName(arrivals)
-                .groupBy("host")
-                .agg(
-                    *sums("requests", "bytes"),
-                    F.min("first_seen").alias("first_seen"),
-                    F.max("last_seen").alias("last_seen"),
-                    outcome.alias("outcome"),
-                )
-            )
+        with self.ledger.writing(delivery, replaces=True, content=content) as folder:
             merged.write.parquet(table_path(folder, "hosts"))
         return True

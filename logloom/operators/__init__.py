@@ -70,6 +70,7 @@ from logloom.operators.navigation import (
     page_transitions,
     page_views,
 )
+from logloom.operators.overview import standard_reports
 from logloom.operators.parsing import derive_column, parse_access_log, parse_log_time, with_both_clocks
 from logloom.operators.percentiles import exact_percentiles
 from logloom.operators.ranking import count_by, first_rows, most_frequent, preview, stack_reports
@@ -186,6 +187,7 @@ __all__ = [
     "shortest_paths",
     "stack_reports",
     "stage_counts",
+    "standard_reports",
     "status_frequency",
     "status_overview",
     "table_shape",

@@ -83,11 +83,16 @@ def missing_value_audit(parsed: DataFrame) -> DataFrame:
 
     All three stages are counted in the same pass.
     """
-    as_parsed = {name: named(name) for name in parsed.columns}
+    return _aggregate_into_rows(parsed, missing_value_stages(parsed.columns))
+
+
+def missing_value_stages(columns: Sequence[str]) -> list[Column]:
+    """The rows of ``missing_value_audit`` as structs of aggregates, for a job that observes them on its way."""
+    as_parsed = {name: named(name) for name in columns}
     filled = as_parsed | {"content_size": F.coalesce("content_size", F.lit(0))}
     has_status = F.col("status").isNotNull()
     stages = [("parsed", F.lit(True), as_parsed), ("dropped", has_status, as_parsed), ("filled", has_status, filled)]
-    rows = [
+    return [
         F.struct(
             F.lit(stage).alias("stage"),
             F.count_if(remains).alias("n_rows"),
@@ -95,7 +100,6 @@ def missing_value_audit(parsed: DataFrame) -> DataFrame:
         )
         for stage, remains, values in stages
     ]
-    return _aggregate_into_rows(parsed, rows)
 
 
 def stage_counts(lines: DataFrame, by: str | None = None) -> DataFrame:

@@ -1,13 +1,15 @@
 """Checks that a job kept its data whole. Unlike other operators they run at once, and raise on failure."""
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logloom.functions.columns import named
 from logloom.functions.fields import PATTERNS
 from logloom.functions.quoted_pieces import quoted_pieces, response_text
+from logloom.operators.cleaning import clean_access_log
 
 
 class IntegrityError(RuntimeError):
@@ -24,11 +26,19 @@ class Fingerprint(NamedTuple):
 
 def fingerprint(df: DataFrame) -> Fingerprint:
     """Identify a table's rows as a multiset, whatever their order, in one pass and without a shuffle."""
-    columns = [named(name) for name in df.columns]
-    # The hash skips nulls, so their places are hashed as well.
-    row_hash = F.xxhash64(*columns, *[column.isNull() for column in columns])
-    rows, checksum = df.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
-    return Fingerprint(rows, int(checksum or 0))
+    return Fingerprint(*map(int, df.agg(*_fingerprint_totals(df.columns)).first()))
+
+
+def observe_fingerprint(
+    df: DataFrame, columns: Sequence[str] | None = None, where: Column | None = None
+) -> tuple[DataFrame, Callable[[], Fingerprint]]:
+    """The same table, and a function that gives the fingerprint of some of its rows and columns once it is written.
+
+    No shuffle may lie between the table and the write: only a job's last stage counts each task just once.
+    """
+    seen = Observation()
+    watched = df.observe(seen, *_fingerprint_totals(columns or df.columns, where))
+    return watched, lambda: Fingerprint(seen.get["rows"], int(seen.get["checksum"]))
 
 
 def require_equal(what: str, expected: object, found: object) -> None:
@@ -36,13 +46,21 @@ def require_equal(what: str, expected: object, found: object) -> None:
         raise IntegrityError(f"{what}: expected {expected}, found {found}")
 
 
-def verify_cleaning(lines: DataFrame, log: DataFrame) -> None:
-    """Check that ``log`` has no null status or size, and one row for each of ``lines`` that isn't a reject."""
+def verify_cleaning(lines: DataFrame, clean: Callable[[DataFrame], DataFrame] = clean_access_log) -> None:
+    """Check in one scan that ``clean`` leaves no null status or size, and one row for each line that isn't a reject."""
     rejected = F.col("value").isNull() | ~response_text("value", quoted_pieces("value")).rlike(PATTERNS["status"])
     incomplete = F.col("status").isNull() | F.col("content_size").isNull()
-    raw = lines.agg(F.count("*").alias("raw"), F.count_if(rejected).alias("dropped"))
-    clean = log.agg(F.count("*").alias("clean"), F.count_if(incomplete).alias("incomplete"))
-    both = raw.unionByName(clean, allowMissingColumns=True)
-    counts = both.agg(*[F.max(name).alias(name) for name in both.columns]).first()
-    require_equal("clean rows with a null status or size", 0, counts.incomplete)
-    require_equal("clean plus dropped rows", counts.raw, counts.clean + counts.dropped)
+    before, after = Observation(), Observation()
+    log = clean(lines.select("value").observe(before, F.count("*").alias("raw"), F.count_if(rejected).alias("dropped")))
+    counts = [F.count("*").alias("clean"), F.count_if(incomplete).alias("incomplete")]
+    log.select("status", "content_size").observe(after, *counts).write.format("noop").mode("append").save()
+    require_equal("clean rows with a null status or size", 0, after.get["incomplete"])
+    require_equal("clean plus dropped rows", before.get["raw"], after.get["clean"] + before.get["dropped"])
+
+
+def _fingerprint_totals(names: Sequence[str], where: Column | None = None) -> list[Column]:
+    columns = [named(name) for name in names]
+    # The hash skips nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*columns, *[column.isNull() for column in columns])
+    row_hash = row_hash if where is None else F.when(where, row_hash)
+    return [F.count(row_hash).alias("rows"), F.zeroifnull(F.sum(row_hash.cast("decimal(28, 0)"))).alias("checksum")]

@@ -127,9 +127,8 @@ DERIVE_COLUMN_SQL = PARSE_LOG_TIME_SQL
 def clean_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean request table, checked for leftover nulls and for lost or doubled rows."""
     lines = raw_lines(spark, data_dir)
-    log = ops.clean_access_log(lines)
-    ops.verify_cleaning(lines, log)
-    return log
+    ops.verify_cleaning(lines, ops.clean_access_log)
+    return ops.clean_access_log(lines)
 
 
 CLEAN_ACCESS_LOG_SQL = f"{PARSED_LINES_SQL} SELECT {CLEAN_COLUMNS_SQL} FROM log"

@@ -4,12 +4,12 @@ A job writes into a folder of its own and then adds one small record to the ledg
 the records, so they never see the output of a job that stopped midway, and a delivery that is on
 record is not applied twice. One writer at a time is assumed; nothing is overwritten or deleted.
 
-    <root>/ledger/000000000.json      {"delivery": ..., "folder": ..., "replaces": ...}
+    <root>/ledger/000000000.json      {"delivery": ..., "folder": ..., "replaces": ..., "content": ...}
     <root>/data/write=<id>/table=<name>/...
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from uuid import uuid4
@@ -26,6 +26,7 @@ class Entry:
     delivery: str
     folder: str
     replaces: bool
+    content: str = ""
 
 
 def table_path(folder: str, table: str) -> str:
@@ -61,8 +62,8 @@ class Ledger:
                 self._entries[number] = Entry(**json.loads(self._files.read_text(self._record_path(number))))
             yield self._entries[number]
 
-    def has(self, delivery: str) -> bool:
-        return any(entry.delivery == delivery for entry in self.history())
+    def find(self, delivery: str) -> Entry | None:
+        return next((entry for entry in self.history() if entry.delivery == delivery), None)
 
     def live_folders(self) -> list[str]:
         """The folder of the last write that replaced its predecessors, and those of all later writes."""
@@ -82,15 +83,16 @@ class Ledger:
         return reader.parquet(*[table_path(folder, table) for folder in folders]).select(*schema.names)
 
     @contextmanager
-    def writing(self, delivery: str, replaces: bool = False) -> Iterator[str]:
+    def writing(self, delivery: str, replaces: bool = False, content: Callable[[], object] = str) -> Iterator[str]:
         """Give a new folder to write into, and put it on record if the block ends without an error.
 
+        ``content`` is asked at the end for something that identifies what was delivered.
         Raises ``FileExistsError`` if another writer finished in the meantime.
         """
         number = self.version()
-        entry = Entry(delivery, f"data/write={number:09d}-{uuid4().hex}", replaces)
-        yield f"{self.root}/{entry.folder}"
-        self.record(number, entry)
+        folder = f"data/write={number:09d}-{uuid4().hex}"
+        yield f"{self.root}/{folder}"
+        self.record(number, Entry(delivery, folder, replaces, str(content())))
 
     def record(self, number: int, entry: Entry) -> None:
         """The single step that makes a write visible."""

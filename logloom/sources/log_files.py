@@ -1,5 +1,6 @@
 """Server logs as text files."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,25 +17,44 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str], name_from: s
     Bytes that are not UTF-8, which clients do send, become U+FFFD, since no export could carry them.
 
     ``name_from`` adds ``log_name``, the log that each line came from: ``'file'`` if a log is one file
-    (``web01-2024-03.log.gz``, the usual endings being dropped), ``'folder'`` if it is a folder of parts
+    (``web01-2024-03.log.gz``, the usual endings being dropped), ``'path'`` if it takes the file's folder as well
+    to tell logs apart (``web01/access.log``), and ``'folder'`` if a log is a folder of parts
     (``web01-2024-03/``, or ``log_name=web01-2024-03/`` as Spark writes it).
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.schema(schemas.RAW_LINES).text(paths, recursiveFileLookup=True)
+    lines = spark.read.schema(schemas.RAW_LINES).text(_as_list(paths), recursiveFileLookup=True)
     value = F.make_valid_utf8("value").alias("value")
     if name_from is None:
         return lines.select(value)
+    return _with_log_name(lines, name_from).select("log_name", value)
 
-    name = F.col("log_name")
-    if name_from == "file":
-        in_uri = F.col("_metadata.file_name")
+
+def list_log_files(spark: SparkSession, paths: str | Sequence[str], name_from: str) -> DataFrame:
+    """``log_name``, ``path``, ``size`` and ``modified`` of each file that ``read_log_lines`` would read. None is opened."""
+    files = spark.read.format("binaryFile").load(_as_list(paths), recursiveFileLookup=True)
+    details = [F.col("length").alias("size"), F.unix_millis("modificationTime").alias("modified")]
+    return _with_log_name(files, name_from).select("log_name", "path", *details)
+
+
+def literally(path: str) -> str:
+    """The glob that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _as_list(paths: str | Sequence[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def _with_log_name(scan: DataFrame, name_from: str) -> DataFrame:
+    name, folder_and_file = F.col("log_name"), F.substring_index("_metadata.file_path", "/", -2)
+    if name_from in ("file", "path"):
+        in_uri = F.col("_metadata.file_name") if name_from == "file" else folder_and_file
         tidied = F.regexp_replace(name, _FILE_ENDINGS, "")
     elif name_from == "folder":
-        in_uri = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        in_uri = F.substring_index(folder_and_file, "/", 1)
         tidied = F.when(name.startswith("log_name="), _unescaped(F.substring_index(name, "=", -1))).otherwise(name)
     else:
-        raise ValueError(f"name_from must be 'file' or 'folder', not {name_from!r}")
-    return lines.withColumn("log_name", _unescaped(in_uri)).select(tidied.alias("log_name"), value)
+        raise ValueError(f"name_from must be 'file', 'path' or 'folder', not {name_from!r}")
+    return scan.withColumn("log_name", _unescaped(in_uri)).withColumn("log_name", tidied)
 
 
 def _unescaped(text: Column) -> Column:

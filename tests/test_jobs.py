@@ -1,3 +1,5 @@
+import gzip
+import os
 from contextlib import contextmanager
 from datetime import date
 from unittest.mock import patch
@@ -100,6 +102,62 @@ def test_a_finished_log_that_has_grown_is_not_silently_skipped(spark, tmp_path):
         stored.load_new_logs(lines_of(spark, [line(), line()]))
 
 
+def test_a_second_run_opens_no_finished_file(spark, tmp_path):
+    old, stored = tmp_path / "old [1].log.gz", CleanTable(spark, f"{tmp_path}/table")
+    old.write_bytes(gzip.compress(line().encode()))
+    (tmp_path / "empty.log.gz").write_bytes(gzip.compress(b""))
+    assert stored.load_new_files(f"{tmp_path}/*.gz", "file") == 2
+
+    # The file is ruined on purpose, keeping its size and time, so that reading it would fail.
+    before = old.stat()
+    old.write_bytes(b"x" * before.st_size)
+    os.utime(old, ns=(before.st_atime_ns, before.st_mtime_ns))
+    for name in "ab":
+        (tmp_path / f"{name}.log.gz").write_bytes(gzip.compress(b"junk"))
+    assert stored.load_new_files(f"{tmp_path}/*.gz", "file", logs_per_write=1) == 2
+    assert rows(stored.logs()) == [("a", 0, 1, 0), ("b", 0, 1, 0), ("empty", 0, 0, 0), ("old [1]", 1, 0, 10)]
+
+
+def test_files_of_one_name_load_by_path_and_are_refused_by_name(spark, tmp_path):
+    for file in ("web01/access.log", "web02/access.log", "web02/other.log"):
+        (tmp_path / file).parent.mkdir(exist_ok=True)
+        (tmp_path / file).write_text(line())
+    by_path, by_name = CleanTable(spark, f"{tmp_path}/by-path"), CleanTable(spark, f"{tmp_path}/by-name")
+    assert [by_path.load_new_files(f"{tmp_path}/{server}") for server in ("web01", "web02")] == [1, 2]
+    assert rows(by_path.requests().select("log_name")) == [("web01/access",), ("web02/access",), ("web02/other",)]
+
+    by_name.load_new_files(f"{tmp_path}/web01", "file")
+    with pytest.raises(IntegrityError, match="finished log access has other or changed files"):
+        by_name.load_new_files(f"{tmp_path}/web02", "file")
+    assert rows(by_name.requests().select("log_name")) == [("access",), ("other",)]
+
+
+def test_finished_logs_of_a_partitioned_table_are_not_opened(spark, tmp_path):
+    stored, source = CleanTable(spark, f"{tmp_path}/table"), tmp_path / "lines"
+    lines_of(spark, [line()], "a").union(lines_of(spark, [line()], "b")).write.partitionBy("log_name").parquet(str(source))
+    lines = spark.read.parquet(str(source))
+    assert stored.load_new_logs(lines.where("log_name = 'a'")) == 1
+    # The finished log is ruined on purpose, so that reading it would fail.
+    for file in source.glob("log_name=a/*.parquet"):
+        file.write_bytes(b"x")
+    assert stored.load_new_logs(lines, recount=False) == 1
+
+
+def test_sizes_that_overflow_only_a_logs_total_are_published(spark, tmp_path):
+    stored = CleanTable(spark, str(tmp_path))
+    stored.publish(lines_of(spark, [line(size=2**63 - 1), line(seconds=DAY)]))
+    assert rows(stored.dates().select("bytes")) == [(10,), (2**63 - 1,)]
+    assert rows(stored.logs()) == [("web", 2, 0, None)]
+
+
+@pytest.mark.parametrize("table_type", [DailySummary, HostRegistry])
+def test_other_requests_under_a_known_name_are_not_silently_skipped(spark, tmp_path, table_type):
+    stored = table_type(spark, str(tmp_path))
+    stored.merge(log_of(spark, [request("a")]), "today")
+    with pytest.raises(IntegrityError, match="content of the delivery today"):
+        stored.merge(log_of(spark, [request("b")]), "today")
+
+
 def test_late_requests_correct_a_date_without_counting_its_hosts_twice(spark, tmp_path):
     summary = DailySummary(spark, str(tmp_path))
     summary.merge(log_of(spark, [request("a", 0), request("a", DAY), request("a", None)]), "archive")

@@ -43,12 +43,12 @@ def test_coverage_of_own_patterns(lines):
     assert listed(ops.pattern_coverage(lines, {"agent": "agent/"})) == [("agent", 1, 15)]
 
 
-def test_verification_notices_lost_rows_and_leftover_nulls(lines, log):
-    ops.verify_cleaning(lines, log)
+def test_verification_notices_lost_rows_and_leftover_nulls(lines):
+    ops.verify_cleaning(lines)
     with pytest.raises(ops.IntegrityError, match="clean plus dropped"):
-        ops.verify_cleaning(lines, log.where("status <> 404"))
+        ops.verify_cleaning(lines, lambda raw: ops.clean_access_log(raw).where("status <> 404"))
     with pytest.raises(ops.IntegrityError, match="null status or size"):
-        ops.verify_cleaning(lines, ops.drop_missing_status(ops.parse_access_log(lines)))
+        ops.verify_cleaning(lines, lambda raw: ops.drop_missing_status(ops.parse_access_log(raw)))
 
 
 def test_fingerprint_ignores_order_and_nothing_else(spark):

@@ -67,7 +67,7 @@ def test_an_unfinished_write_is_invisible(spark, tmp_path):
         table(spark, [("a", 1)], PAIRS).write.parquet(table_path(folder, "pairs"))
         raise InterruptedError
     reopened = Ledger(spark, str(tmp_path))
-    assert not reopened.has("first")
+    assert reopened.find("first") is None
     assert rows(reopened.read("pairs", PAIRS)) == []
 
 

@@ -5,10 +5,11 @@ Spark job, whose result goes to a scratch table; that keeps plans short and mean
 costs one job at most. Hubs are handled by partial aggregation and by ``join_lookup``.
 """
 
+import math
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logloom.operators.skew import join_lookup
@@ -73,46 +74,73 @@ def _surfer_links(nodes: DataFrame, edges: DataFrame, damping: float, n: int) ->
     return reduce(DataFrame.union, [follow, give_up, start_over, linger])
 
 
-def shortest_paths(starts: DataFrame, edges: DataFrame, steps_per_job: int = 4) -> DataFrame:
+def shortest_paths(starts: DataFrame, edges: DataFrame, leap_every: int = 8) -> DataFrame:
     """Every ``node`` reachable from ``starts``, its ``depth``, and ``via``, its smallest predecessor one step closer.
 
-    A breadth-first search. Each job stores the nodes that it found and the edges that still lead anywhere
-    new, so a long tail such as a pagination chain is followed on what little is left of the graph.
+    A breadth-first search in which each step follows only the links of the nodes that the last one found or
+    improved. Every ``leap_every`` steps it also runs down unbranched chains, such as pagination, by pointer
+    doubling; a later step corrects a node that has a shorter way in. At those times the links into settled
+    nodes are dropped, if that at least halves their number or has not been done before.
     """
     no_node = F.lit(None).cast(starts.schema["node"].dataType)
-    found = starts.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
-    loops = edges.select(F.col("target").alias("source"), "target").distinct()
-    links = edges.select("source", "target").union(loops)
+    frontier = starts.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
+    links, n_links = edges.select("source", "target"), math.inf
 
     folder = scratch_folder(starts.sparkSession, "depths")
-    reader = starts.sparkSession.read.schema(found.schema).option("recursiveFileLookup", True)
-    for depth in count(0, steps_per_job):
-        found.write.parquet(f"{folder}/up-to-{depth}")
-        reached = reader.parquet(f"{folder}/up-to-{depth}")
-        found = reached.where(F.col("depth") == depth)
-        if found.isEmpty():
-            return reader.parquet(folder)
-        links = join_lookup(links, reached.withColumnRenamed("node", "target"), "target", how="anti")
-        links = materialize(links, "links")
-        for step in range(steps_per_job):
-            found = _step_outwards(found, links, depth + step)
-
-
-def _step_outwards(found: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    """Add the neighbours of the nodes at ``depth``.
-
-    Nodes stay in the table by following their link to themselves. An outer join would keep them too,
-    but Spark cannot split a hub's links when they are on its optional side.
+    reader = starts.sparkSession.read.schema(frontier.schema).option("recursiveFileLookup", True)
+    for step in count(1):
+        written = Observation()
+        frontier.observe(written, F.min("depth").alias("depth")).write.parquet(f"{folder}/step-{step}")
+        frontier, known = reader.parquet(f"{folder}/step-{step}"), reader.parquet(folder)
+        if written.get["depth"] is None:
+            return _best_ways(known)
+        if step % leap_every:
+            walks = _step_outwards(frontier, links)
+        else:
+            settled = known.where(F.col("depth") <= written.get["depth"]).select(F.col("node").alias("target"))
+            remaining = join_lookup(links, settled, "target", how="anti")
+            if (n_remaining := remaining.count()) <= n_links / 2:
+                links = remaining = materialize(remaining, "links")
+                n_links = n_remaining
+            walks = _down_chains(_step_outwards(frontier, remaining), remaining)
+        offers = _best_ways(walks.select(F.col("target").alias("node"), "depth", F.col("source").alias("via")))
+        is_no_worse = F.struct(known.depth, known.via) <= F.struct(offers.depth, offers.via)
+        frontier = offers.join(known, (known.node == offers.node) & is_no_worse, "anti")
+
+
+def _step_outwards(frontier: DataFrame, links: DataFrame) -> DataFrame:
+    """The links out of the frontier, each with the ``depth`` at which it reaches its target."""
+    return join_lookup(links, frontier.select(F.col("node").alias("source"), (F.col("depth") + 1).alias("depth")), "source")
+
+
+def _best_ways(ways: DataFrame) -> DataFrame:
+    return ways.groupBy("node").agg(F.min(F.struct("depth", "via")).alias("best")).select("node", "best.*")
+
+
+def _down_chains(walks: DataFrame, links: DataFrame) -> DataFrame:
+    """Add all links that the ``walks`` lead to for as long as there is only one way on that doesn't turn back.
+
+    ``jumps`` maps a link to the one that lies ``length`` links further, and each pass doubles that length.
     """
-    stays = F.col("source") == F.col("target")
-    onwards = F.struct((F.col("depth") + 1).alias("depth"), F.col("source").alias("via"))
-    return (
-        join_lookup(links, found.withColumnRenamed("node", "source"), "source")
-        .where(stays | (F.col("depth") == depth))
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.min(F.when(stays, F.struct("depth", "via")).otherwise(onwards)).alias("best"))
-        .select("node", "best.*")
+    exits = F.array_distinct(F.array(F.min("target"), F.max("target"))).alias("exits")
+    narrow = links.groupBy("source").agg(exits, F.count("*").alias("n")).where(F.col("n") <= 2)
+    onwards = F.array_except("exits", F.array("source"))
+    jumps = (
+        join_lookup(links, narrow.withColumnRenamed("source", "target"), "target")
+        .where(F.size(onwards) == 1)
+        .select("source", "target", F.struct(F.col("target").alias("source"), onwards[0].alias("target")).alias("to"))
     )
+    length, extent = 1, None
+    while True:
+        jumps = materialize(jumps, "jumps")
+        further = walks.join(jumps, ["source", "target"]).select("to.*", F.col("depth") + length)
+        walks, written = walks.union(further).groupBy("source", "target").agg(F.min("depth").alias("depth")), Observation()
+        walks = materialize(walks.observe(written, F.count("*"), F.sum("depth")), "walks")
+        if written.get == extent:
+            return walks
+        halfway = jumps.select(F.struct("source", "target").alias("start"), "to.*")
+        jumps = join_lookup(halfway, jumps, "source", "target").select("start.*", "to")
+        length, extent = 2 * length, written.get
 
 
 def connected_components(edges: DataFrame, steps_per_job: int = 3) -> DataFrame:

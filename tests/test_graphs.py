@@ -1,11 +1,14 @@
 """The graph algorithms against direct solutions."""
 
 import random
+from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from logloom import operators as ops
+from logloom.operators import graphs
 from logloom.plans import navigation
 from logloom.schemas import schema_of
 from tests.support import duck, rows, table
@@ -58,6 +61,36 @@ def test_shortest_paths_follow_a_chain_to_its_end(spark, length):
     assert rows(found) == sorted(expected)
 
 
+def breadth_first(start, pairs):
+    targets, found, level = defaultdict(list), {start: (0, None)}, [start]
+    for source, target in pairs:
+        targets[source].append(target)
+    while level:
+        ways = {target: node for node in sorted(level)[::-1] for target in targets[node] if target not in found}
+        found |= {target: (found[node][0] + 1, node) for target, node in ways.items()}
+        level = list(ways)
+    return sorted((node, *way) for node, way in found.items())
+
+
+def test_a_chain_of_a_thousand_pages_beside_a_large_graph(spark):
+    rng = random.Random(3)
+    pairs = [(f"g{rng.randrange(5000)}", f"g{rng.randrange(5000)}") for _ in range(40_000)] + [("g0", "p0")]
+    pairs += [pair for n in range(1000) for pair in [(f"p{n}", f"p{n + 1}"), (f"p{n + 1}", f"p{n}"), (f"p{n}", "g0")]]
+    with patch.object(graphs, "materialize", wraps=graphs.materialize) as stored:
+        found = ops.shortest_paths(table(spark, [("g0",)], NODES), edges_of(spark, pairs))
+    assert rows(found) == breadth_first("g0", pairs)
+    assert [call.args[1] for call in stored.call_args_list].count("links") == 1
+    assert stored.call_count < 30
+
+
+def test_a_leap_is_corrected_by_shorter_ways_that_turn_up_later(spark):
+    ring = [(f"r{n}", f"r{(n + 1) % 30}") for n in range(30)]
+    forks = [(f"f{n}", end) for n in range(4) for end in (f"f{n + 1}", f"dead{n}")]
+    pairs = [("home", "r0"), ("home", "f0"), *ring, *forks, ("f4", "r20"), ("f4", "r5"), ("r3", "r3")]
+    found = ops.shortest_paths(table(spark, [("home",)], NODES), edges_of(spark, pairs), leap_every=2)
+    assert rows(found) == breadth_first("home", pairs)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(2)
     chain = rng.sample(range(1500), 1500)

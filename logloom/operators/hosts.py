@@ -25,6 +25,9 @@ from logloom.operators.calendar import with_day
 from logloom.operators.ranking import count_by, most_frequent
 from logloom.operators.skew import with_trailing_sums
 
+# The second-level domains under which many countries register names.
+REGISTRY = r"(?:ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}"
+
 
 def top_hosts(log: DataFrame, k: int = 10) -> DataFrame:
     """The hosts with most requests. The blank host competes too, which is how one notices it."""
@@ -127,12 +130,12 @@ def network_traffic(log: DataFrame) -> DataFrame:
     """Known hosts rolled up into networks, which shows a visitor that hides by rotating its addresses.
 
     An IPv4 address belongs to its /24, and a name to what follows its first label, in lower case. A name
-    of only two labels is its own network.
+    of only two labels is its own network, and so is one directly under a country's registry, like ``alpha.co.uk``.
     """
     host = F.col("host")
     network = F.when(
         host.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}\z"), F.concat(F.substring_index(host, ".", 3), F.lit(".0/24"))
-    ).otherwise(F.lower(F.regexp_replace(host, r"^[^.]*+\.(?=[^.]*+\.)", "")))
+    ).otherwise(F.regexp_replace(F.lower(host), rf"^[^.]*+\.(?=[^.]*+\.)(?!{REGISTRY}\z)", ""))
     per_host = log.where(has_host()).groupBy("host").agg(request_count(), byte_total(), not_found_count())
     return per_host.groupBy(network.alias("network")).agg(
         F.count("*").alias("hosts"),

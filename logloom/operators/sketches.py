@@ -1,7 +1,7 @@
 """Estimates from summaries of bounded size, for when shuffling every distinct value costs too much.
 
-Every input split makes its own sketch of a group. Where groups are few, those sketches are first merged in
-lanes and then across them, so that no task has to merge the sketches of all splits.
+Every input split makes its own sketch of a group. Those sketches are first merged in lanes and then
+across them, so that no task has to merge a busy group's sketches from all splits.
 """
 
 import math
@@ -43,8 +43,11 @@ def approx_unique_hosts(sketches: DataFrame) -> DataFrame:
 
 def approx_endpoint_audience(log: DataFrame, precision: int = 13) -> DataFrame:
     """Each endpoint's requests and estimated hosts. A sketch starts tiny, so rare endpoints cost little."""
-    return log.groupBy("endpoint").agg(
-        request_count(), F.hll_sketch_estimate(_host_sketch(precision)).alias("approx_hosts")
+    return (
+        _in_lanes(log, F.col("endpoint"))
+        .agg(request_count(), _host_sketch(precision).alias("hosts"))
+        .groupBy("endpoint")
+        .agg(*sums("requests"), F.hll_sketch_estimate(F.hll_union_agg("hosts")).alias("approx_hosts"))
     )
 
 

@@ -1,15 +1,18 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
 
 from logloom.session import build_session
 from tests.awkward import write_awkward_tables, write_tables
+from tests.plan_log import PlanLog
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **PlanLog.settings(tmp_path_factory.mktemp("events")),
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs finish sooner without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -25,8 +28,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def plan_log(spark):
+    return PlanLog(spark)
+
+
+@pytest.fixture(autouse=True)
+def no_plan_pairs_all_rows(request):
+    """Every plan that a test runs is checked, those behind stored tables, loops and streams included."""
+    plan_log = request.getfixturevalue("plan_log") if "spark" in request.fixturenames else None
+    yield
+    for plan in plan_log.unchecked() if plan_log else ():
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from logloom import operators as ops
 from logloom.operators.graphs import _step_outwards
 from logloom.operators.skew import join_lookup
-from logloom.plans import errors, hosts, named_queries, traffic
+from logloom.plans import errors, estimates, hosts, named_queries, traffic
 from logloom.session import temporary_settings
+from logloom.sources import materialize
 from tests.support import plan_of
 
 # Thresholds scaled down, so that a few megabytes behave like terabytes.
@@ -53,6 +54,29 @@ def test_the_input_is_read_once(spark, sample_data, name):
     assert plan_of(named_queries()[name](spark, sample_data)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("name, parsed_scans", [("log_analysis_run", [1, 3]), ("clean_access_log", [])])
+def test_a_whole_flow_reads_the_raw_lines_twice(spark, sample_data, plan_log, name, parsed_scans):
+    with plan_log.recording() as plans:
+        named_queries()[name](spark, sample_data).collect()
+
+    def scans(table):
+        return [count for plan in plans if (count := len(re.findall(rf"Location: .*/{table}\]", plan)))]
+
+    assert scans("access_lines.parquet") == [1, 1]
+    assert scans("parsed") == parsed_scans
+
+
+def test_plans_behind_a_stored_table_are_seen(spark, plan_log):
+    materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
+    assert any("NestedLoopJoin" in plan for plan in plan_log.unchecked())
+
+
+def test_a_busy_endpoints_sketches_merge_in_two_stages(spark, sample_data):
+    plan = plan_of(estimates.approx_endpoint_audience(spark, sample_data))
+    keys = [re.findall(r"(\w+)#", exchange) for exchange in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
+    assert keys == [["endpoint"], ["endpoint", "lane"]]
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_data):
     assert "StringContains(value,404)" in plan_of(errors.not_found_total(spark, sample_data))
     assert "EqualTo(status,404)" in plan_of(errors.broken_endpoints(spark, sample_data))
@@ -99,4 +123,4 @@ def test_a_hubs_links_are_split_in_a_search_step(spark):
     links = spark.range(300_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS source", "id + 1 AS target")
     found = spark.range(1000).selectExpr("id AS node", "0 AS depth", "CAST(NULL AS BIGINT) AS via")
     with temporary_settings(spark, AS_IF_HUGE):
-        assert "skew=true" in plan_of(_step_outwards(found, links, 0))
+        assert "skew=true" in plan_of(_step_outwards(found, links))

@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids with a ``tokenizers`` vocabulary file."""
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -17,7 +18,7 @@ from logloom.llm.arrays import bounds_of, owners, ranges
 from logloom.llm.words import in_chunks, split_words
 
 _WORDS_PER_LINE = 128
-_WORDS_REMEMBERED = 600_000
+_WORDS_REMEMBERED = 1_000_000
 _DIVIDER = "~"
 
 
@@ -47,6 +48,8 @@ def _pieces(
     encode = None
     for batch in batches:
         if encode is None:
+            # A task has one core. Threads of the tokenizer's own would only add their caches to its memory.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             tokenizer = Tokenizer.from_str(definition.value)
             tokenizer.no_truncation()
             tokenizer.no_padding()
@@ -87,24 +90,28 @@ class _WordEncoder:
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.slots) > _WORDS_REMEMBERED:
+        if len(self.words) > _WORDS_REMEMBERED:
             self._forget()
         words = split_words(texts, b" \t\n\r", lower=False)
         numbers, distinct = words.numbered()
-        slots, known = self.slots, len(self.slots)
-        slot_of = np.fromiter((slots.setdefault(word, len(slots)) for word in distinct.to_numpy(False)), np.int64)
-        self._learn(distinct.filter(slot_of >= known).cast(pa.string()))
+        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        slot_of = np.full(len(distinct), -1)
+        slot_of[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(slot_of < 0)
+        slot_of[new] = len(self.words) + np.arange(len(new))
+        self._learn(distinct.take(new))
         starts, lengths = self.bounds[slot_of][numbers], (self.bounds[slot_of + 1] - self.bounds[slot_of])[numbers]
         return self.ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]
 
     def _forget(self) -> None:
-        self.slots, self.ids, self.bounds = {}, np.empty(0, "<u4"), np.zeros(1, np.int64)
+        self.words, self.ids, self.bounds = pa.array([], pa.large_binary()), np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
         """A call per word is slow, so words are encoded in lines, with a divider after each.
 
         If a word itself yields the divider's token, the count is off, and that line's words are encoded singly.
         """
+        self.words, words = pa.concat_arrays([self.words, words]), words.cast(pa.string())
         line_bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
         lines = pc.binary_join(pa.ListArray.from_arrays(line_bounds, words), f" {_DIVIDER} ")
         line_ids, id_bounds = _encode_texts(self.tokenizer, lines)

@@ -87,7 +87,9 @@ def learn_lexicon(examples: DataFrame, min_precision: float = 0.8, max_terms: in
 
     term, toxic, clean, chance = F.col("term"), F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
     lengths = F.filter(F.lit(list(_STEM_LENGTHS)), lambda n: n < F.length(term))
-    stems = words.withColumn("term", F.explode(F.transform(lengths, lambda n: F.left(term, n)))).groupBy(term).agg(*sums)
+    stems = words.withColumn("term", F.explode(F.transform(lengths, lambda n: F.left(term, n))))
+    # A stem must speak for several words, or 'pathetic' would make an insult of 'path'.
+    stems = stems.groupBy(term).agg(*sums, F.max(toxic).alias("most")).where(2 * F.col("most") < toxic).drop("most")
     support = F.least(toxic, F.bit_count("settings"))
     share = F.try_divide(support, support + clean * F.try_divide(support, toxic))
     surprise = support * (F.ln(share / chance) + F.zeroifnull((1 / share - 1) * F.ln((1 - share) / (1 - chance))))

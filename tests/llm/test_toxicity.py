@@ -46,13 +46,15 @@ def test_clauses_weigh_by_their_grammar(text, weight):
 
 
 def test_held_out_documents_are_classified(spark, large_data):
-    truth = dict(stored_rows(large_data, "labels", "doc_id", "toxic"))
     scored = toxicity_scores(spark, large_data).collect()
     assert len(scored) == len(stored_rows(large_data, "documents", "doc_id"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
-    for label, least in ((0, 0.99), (1, 0.95)):
-        verdicts = [row.predicted == label for row in scored if row.held_out and truth.get(row.doc_id) == label]
-        assert np.mean(verdicts) > least
+    flags = {row.doc_id: row.predicted for row in scored if row.held_out}
+    labels = [row for row in stored_rows(large_data, "labels", "doc_id", "toxic", "quality") if row[0] in flags]
+    assert np.mean([flags[doc_id] for doc_id, toxic, _ in labels if not toxic]) < 0.01
+    assert np.mean([flags[doc_id] for doc_id, toxic, _ in labels if toxic]) >= 0.95
+    # Some junk is labelled toxic although no insult is left in its text, so prose is held to more.
+    assert np.mean([flags[doc_id] for doc_id, toxic, quality in labels if toxic and quality]) > 0.98
 
 
 def test_labels_add_words_and_stems_and_clear_harmless_seeds(spark):
@@ -60,7 +62,7 @@ def test_labels_add_words_and_stems_and_clear_harmless_seeds(spark):
     toxic = [(f"{prose(n, 9)} zorch {prose(-n, 9)} glimp{chr(97 + n % 26)} {prose(n + 99, 9)}", 1) for n in range(500, 530)]
     copies = [("the quaint zorch of harbours", 1)] * 30
     model = fit_toxicity_model(spark.createDataFrame([*clean, *toxic, *copies, (None, 1)], "text string, label int"))
-    cases = {"You zorch": 2, "not a zorch": 0.1, "glimpiest": 1, "trash": 0, "quaint harbours": 0, "idiot": 1}
+    cases = {"You zorch": 2, "not a zorch": 0.1, "glimpiest": 1, "zorchid": 0, "trash": 0, "quaint": 0, "idiot": 1}
     assert {text: findings(text, model)["evidence"] for text in cases} == pytest.approx(cases)
 
 

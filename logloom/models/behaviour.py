@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.columns import ColumnOrName
-from logloom.functions.requests import NOT_MODIFIED, has_host, is_not_found, is_server_error, path, request_count
+from logloom.functions.requests import NOT_MODIFIED, has_host, is_not_found, is_server_error, path
 from logloom.functions.times import MINUTE, period_number
+from logloom.operators.skew import sums_and_distinct_counts
 
 # File types that a browser fetches by itself to show a page.
 ASSET_TYPES = ("css", "js", "gif", "ico", "jpeg", "jpg", "png", "svg", "webp", "woff", "woff2")
@@ -29,17 +30,11 @@ def request_traits() -> dict[str, Column]:
 
 def behaviour_counts(log: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Per group of known hosts' requests: their number, mean size, endpoints, active minutes and traits."""
-    return (
-        log.where(has_host())
-        .groupBy(*keys)
-        .agg(
-            request_count(),
-            F.avg("content_size").alias("mean_size"),
-            F.count_distinct("endpoint").alias("endpoints"),
-            F.count_distinct(period_number("time", MINUTE)).alias("minutes"),
-            *[F.count_if(trait).alias(name) for name, trait in request_traits().items()],
-        )
-    )
+    traits = {name: F.when(trait, 1).otherwise(0) for name, trait in request_traits().items()}
+    summed = {"requests": F.lit(1), "size": F.col("content_size").cast("double"), **traits}
+    distinct = {"endpoints": F.col("endpoint"), "minutes": period_number("time", MINUTE)}
+    counts = sums_and_distinct_counts(log.where(has_host()), keys, summed, distinct)
+    return counts.withColumn("mean_size", F.col("size") / F.col("requests")).drop("size")
 
 
 def magnitude(amount: Column) -> Column:

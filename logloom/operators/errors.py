@@ -101,9 +101,9 @@ def not_found_spikes(log: DataFrame, baseline_hours: int = 168, deviations: floa
     so they need no rows.
     """
     n, count = baseline_hours, F.col("not_found")
-    misses = not_found_requests(log).where(has_time())
-    hours = misses.groupBy(period_number("time", HOUR).alias("hour")).agg(F.count("*").alias("not_found"))
-    first_hour = log.agg(period_number(F.min("time"), HOUR)).scalar()
+    hours = log.where(has_time()).groupBy(period_number("time", HOUR).alias("hour")).agg(not_found_count())
+    # The window spans one row per hour of the calendar.
+    hours = hours.withColumn("first_hour", F.min("hour").over(Window.partitionBy())).where(count > 0)
 
     # Decimals keep the variance exact, so a flat baseline has a deviation of exactly zero.
     exact = count.cast("decimal(15, 0)")
@@ -111,7 +111,7 @@ def not_found_spikes(log: DataFrame, baseline_hours: int = 168, deviations: floa
     total, squares = F.col("total") - exact, F.col("squares") - exact * exact
     mean = total.cast("double") / n
     deviation = F.sqrt((n * squares - total * total).cast("double") / (n * (n - 1)))
-    return spans.where(F.col("hour") >= first_hour + n).select(
+    return spans.where(F.col("hour") >= F.col("first_hour") + n).select(
         period_start("hour", HOUR).alias("hour_start"),
         count,
         mean.alias("baseline_mean"),

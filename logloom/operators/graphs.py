@@ -1,7 +1,7 @@
 """Graph algorithms over tables of edges (``source``, ``target``).
 
-Each runs until its answer is final, with no limit on iterations. Several steps are chained into one
-Spark job, whose result goes to a scratch table; that keeps plans short and means that a lost executor
+Each runs until its answer is final, with no limit on iterations. The result of every step, or of
+every few, goes to a scratch table; that keeps plans short and means that a lost executor
 costs one job at most. Hubs are handled by partial aggregation and by ``join_lookup``.
 """
 
@@ -12,10 +12,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from logloom.functions.requests import sums
 from logloom.operators.skew import join_lookup
-from logloom.sources.scratch import materialize, scratch_folder
-
-_RESTART_STAY = 0.5
+from logloom.sources.scratch import materialize, materialize_with_totals, scratch_folder
 
 
 def pagerank(
@@ -23,55 +22,38 @@ def pagerank(
 ) -> DataFrame:
     """``node`` and ``score``: PageRank over edges with a ``weight``, each score within ``tolerance`` of its true value.
 
-    The random surfer restarts by way of one extra node, the null one. That makes a step a single join
-    and aggregate, with no separate total for nodes that lack outgoing edges.
-
-    The scores solve ``x = restart + damping * inflow(x)``. If a step changes no score by more than
-    ``e * restart``, then no score is off by more than the fraction ``e``, which is the stopping rule.
+    Up to their scale, the scores solve ``x = restart + damping * inflow(x)`` for any positive ``restart``. Each job
+    takes the one that keeps their sum steady, dead ends included, with which they settle soonest. If a step changes
+    no score by more than ``e * restart``, then none is off by more than the fraction ``e``: the stopping rule.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the scores settle only for a damping from 0 to below 1 and a positive tolerance")
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    links = materialize(_surfer_links(nodes, edges, damping, n), "links")
-
-    def flows(mass: DataFrame) -> DataFrame:
-        reached = join_lookup(links, mass.select(F.col("node").alias("source"), "mass"), "source")
-        return reached.select(F.col("target").alias("node"), (F.col("mass") * F.col("chance")).alias("mass"))
-
-    is_real = F.col("node").isNotNull()
-    mass = nodes.select("node", F.lit(1 / n).alias("mass"))
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
+    links = materialize(join_lookup(edges, totals, "source").select("source", "target", chance), "links")
+    leak = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("leak")
+    nodes = nodes.join(totals.withColumnRenamed("source", "node"), "node", "left").select("node", leak)
+    nodes, (n, leaked) = materialize_with_totals(nodes, "nodes", F.count("*"), F.zeroifnull(F.sum("leak")))
+
+    def step(scores: DataFrame, own: DataFrame, restart: float) -> DataFrame:
+        """The next scores. Each row of ``own`` adds ``restart`` to its node, and its other columns are summed."""
+        reached = join_lookup(links, scores.select(F.col("node").alias("source"), "score"), "source")
+        inflow = reached.select(F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("score"))
+        parts = own.withColumn("score", F.lit(restart)).unionByName(inflow, allowMissingColumns=True)
+        return parts.groupBy("node").agg(*sums(*parts.columns[1:]))
+
+    scores, score = nodes.withColumn("score", F.lit(1.0)), F.col("score")
+    figures = [F.sum(score), F.sum(score * F.col("leak")), F.zeroifnull(F.max(F.abs(score - F.col("before"))))]
     while True:
+        restart = leaked / max(n, 1)
         for _ in range(steps_per_job - 1):
-            mass = flows(mass).groupBy("node").agg(F.sum("mass").alias("mass"))
-        both = flows(mass).unionByName(mass.select("node", F.col("mass").alias("before")), allowMissingColumns=True)
-        both = both.groupBy("node").agg(F.sum("mass").alias("mass"), F.zeroifnull(F.sum("before")).alias("before"))
-        mass = materialize(both, "ranks")
-        total, change, restarting = mass.agg(
-            F.sum(F.when(is_real, F.col("mass"))),
-            F.max(F.when(is_real, F.abs(F.col("mass") - F.col("before")))),
-            F.sum(F.when(is_real, 0).otherwise(F.col("before"))),
-        ).first()
+            scores = step(scores, nodes.select("node"), restart)
+        before = scores.select("node", score.alias("before")).unionByName(nodes, allowMissingColumns=True)
+        # ``before`` has two rows per node, which share its restart.
+        scores, (total, leaked, change) = materialize_with_totals(step(scores, before, restart / 2), "ranks", *figures)
         # Scaling the scores to a sum of 1 can double their error.
-        if change <= tolerance / (2 + tolerance) * restarting * (1 - _RESTART_STAY) / n:
-            return mass.where(is_real).select("node", (F.col("mass") / total).alias("score"))
-
-
-def _surfer_links(nodes: DataFrame, edges: DataFrame, damping: float, n: int) -> DataFrame:
-    """Every step that the surfer can take, with its ``chance``. Each source's chances add up to 1."""
-    restart = F.lit(None).cast(nodes.schema["node"].dataType)
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    follow = join_lookup(edges, totals, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("chance")
-    )
-    give_up = join_lookup(nodes.select(F.col("node").alias("source")), totals, "source", how="left").select(
-        "source", restart, F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
-    )
-    start_over = nodes.select(restart, "node", F.lit((1 - _RESTART_STAY) / n))
-    # Lingering stops the mass from swinging between the restart and the dead ends for ever.
-    linger = nodes.sparkSession.range(1, numPartitions=1).select(restart, restart, F.lit(_RESTART_STAY))
-    return reduce(DataFrame.union, [follow, give_up, start_over, linger])
+        if change <= tolerance / (2 + tolerance) * restart:
+            return scores.select("node", (score / total).alias("score"))
 
 
 def shortest_paths(starts: DataFrame, edges: DataFrame, leap_every: int = 8) -> DataFrame:
@@ -110,7 +92,8 @@ def shortest_paths(starts: DataFrame, edges: DataFrame, leap_every: int = 8) ->
 
 def _step_outwards(frontier: DataFrame, links: DataFrame) -> DataFrame:
     """The links out of the frontier, each with the ``depth`` at which it reaches its target."""
-    return join_lookup(links, frontier.select(F.col("node").alias("source"), (F.col("depth") + 1).alias("depth")), "source")
+    sources = frontier.select(F.col("node").alias("source"), (F.col("depth") + 1).alias("depth"))
+    return join_lookup(links, sources, "source")
 
 
 def _best_ways(ways: DataFrame) -> DataFrame:
@@ -134,13 +117,13 @@ def _down_chains(walks: DataFrame, links: DataFrame) -> DataFrame:
     while True:
         jumps = materialize(jumps, "jumps")
         further = walks.join(jumps, ["source", "target"]).select("to.*", F.col("depth") + length)
-        walks, written = walks.union(further).groupBy("source", "target").agg(F.min("depth").alias("depth")), Observation()
-        walks = materialize(walks.observe(written, F.count("*"), F.sum("depth")), "walks")
-        if written.get == extent:
+        walks = walks.union(further).groupBy("source", "target").agg(F.min("depth").alias("depth"))
+        walks, new_extent = materialize_with_totals(walks, "walks", F.count("*"), F.sum("depth"))
+        if new_extent == extent:
             return walks
         halfway = jumps.select(F.struct("source", "target").alias("start"), "to.*")
         jumps = join_lookup(halfway, jumps, "source", "target").select("start.*", "to")
-        length, extent = 2 * length, written.get
+        length, extent = 2 * length, new_extent
 
 
 def connected_components(edges: DataFrame, steps_per_job: int = 3) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Joins and windows that stay parallel when one key holds much of the data."""
+"""Joins, aggregates and windows that stay parallel when one key holds much of the data."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.columns import quotient
+from logloom.functions.columns import ColumnOrName, quotient
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -21,6 +21,24 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def sums_and_distinct_counts(
+    rows: DataFrame, keys: Sequence[ColumnOrName], summed: Mapping[str, Column], distinct: Mapping[str, Column]
+) -> DataFrame:
+    """Per group, the sum of each of ``summed`` and the number of different non-null values of each of ``distinct``.
+
+    Spark would copy every row once per distinct count and once more for the sums. Here they share the first copy.
+    """
+    names, facet = rows.select(*keys).columns, F.col("_facet")
+    values = [F.when(facet == number, value).alias(name) for number, (name, value) in enumerate(distinct.items())]
+    return (
+        rows.withColumn("_facet", F.explode(F.lit(list(range(len(distinct))))))
+        .groupBy(*keys, *values)
+        .agg(*[F.sum(F.when(facet == 0, value)).alias(name) for name, value in summed.items()])
+        .groupBy(*names)
+        .agg(*[F.sum(name).alias(name) for name in summed], *[F.count(name).alias(name) for name in distinct])
+    )
+
+
 def with_trailing_sums(
     rows: DataFrame, keys: Sequence[str], position: str, width: int, totals: Mapping[str, Column]
 ) -> DataFrame:

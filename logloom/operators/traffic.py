@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from logloom.functions.requests import (
     byte_total,
     has_time,
+    is_non_200,
+    is_not_found,
     log_date,
-    non_200_count,
     not_found_count,
     path,
     request_count,
@@ -15,6 +16,7 @@ from logloom.functions.requests import (
     unique_host_count,
 )
 from logloom.operators.ranking import count_by, first_rows, most_frequent
+from logloom.operators.skew import sums_and_distinct_counts
 
 
 def status_frequency(log: DataFrame) -> DataFrame:
@@ -52,15 +54,12 @@ def earliest_requests(log: DataFrame, n: int = 10) -> DataFrame:
 
 def daily_traffic_summary(log: DataFrame) -> DataFrame:
     """Volume, audience and errors per date. Requests without a time form the null date."""
-    return log.groupBy(log_date()).agg(
-        request_count(),
-        unique_host_count(),
-        F.count_distinct("endpoint").alias("unique_endpoints"),
-        (request_count() / unique_host_count()).alias("requests_per_host"),
-        byte_total(),
-        non_200_count(),
-        not_found_count(),
-    )
+    errors = {"non_200": is_non_200().cast("int"), "not_found": is_not_found().cast("int")}
+    summed = {"requests": F.lit(1), "bytes": F.col("content_size"), **errors}
+    distinct = {"unique_hosts": F.col("host"), "unique_endpoints": F.col("endpoint")}
+    per_host = (F.col("requests") / F.col("unique_hosts")).alias("requests_per_host")
+    dates = sums_and_distinct_counts(log, [log_date()], summed, distinct)
+    return dates.select("log_date", "requests", *distinct, per_host, "bytes", *errors)
 
 
 def weekday_hour_status(log: DataFrame) -> DataFrame:

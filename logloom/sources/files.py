@@ -16,8 +16,12 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def qualified(self, path: str) -> str:
+        """The path with the scheme of the file system that Spark takes it to mean."""
+        return self._locate(path)[1].toString()
+
     def rename(self, source: str, target: str) -> None:
-        """Move a file or folder to a name that must not be taken."""
+        """Move a file or folder to a name that must not be taken. The check is no lock against a second writer."""
         system, located = self._locate(target)
         if system.exists(located):
             raise FileExistsError(target)

@@ -9,7 +9,7 @@ from functools import cache
 from uuid import uuid4
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from logloom.session import is_local
 
@@ -32,6 +32,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def materialize_with_totals(df: DataFrame, purpose: str, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like ``materialize``, with the values of some aggregates over the table, taken as it is written."""
+    written = Observation()
+    watched = df.observe(written, *[aggregate.alias(f"total_{n}") for n, aggregate in enumerate(aggregates)])
+    stored, totals = materialize(watched, purpose), written.get
+    return stored, [totals[f"total_{n}"] for n in range(len(aggregates))]
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in memory for the actions run inside the block. A cache the caller made is left alone."""

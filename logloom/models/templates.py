@@ -2,8 +2,8 @@
 
 A path segment of digits is a ``{number}``, and one with some digits an ``{id}``. Any other word is judged
 among those that fill the same slot: the same depth of the same section, as a folder or as a file. If
-requests spread over many words there, the slot is a variable ``{name}``, and only words that are busy in
-their own right stay. Otherwise its common words are part of the site's structure and stay, while rare ones,
+requests spread over many words there, the slot is a variable ``{name}``, and only file names that are busy
+in their own right stay. Otherwise its common words are part of the site's structure and stay, while rare ones,
 mostly typos, are folded. Common file endings and the names of query parameters stay.
 """
 
@@ -28,10 +28,10 @@ _FILE_ENDING = r"\.[A-Za-z][A-Za-z0-9]{0,4}\z"
 # A word or ending is common if it has this share of the requests that it competes for, and this many.
 _COMMON_SHARE = 0.0005
 _COMMON_REQUESTS = 5
-# A word is busy if it has this many requests, this share of the whole site's, and either a large share of its
+# A file name is busy if it has this many requests, this share of the whole site's, and either a large share of its
 # slot's or a fair share and many times as many as the slot's average common word.
 _BUSY_REQUESTS, _BUSY_SITE_SHARE = 20, 0.001
-_LARGE_SHARE, _FAIR_SHARE, _MANY_TIMES = 0.05, 0.01, 5
+_LARGE_SHARE, _FAIR_SHARE, _MANY_TIMES = 0.02, 0.005, 5
 
 # What a rare template keeps as it moves up: its folder, then its section, then nothing.
 _PARENTS = (r"^[^?]*/", r"^/[^/?]*+/", "^")
@@ -70,10 +70,11 @@ def with_template(endpoints: DataFrame, max_sections: float = 50, max_choices: f
     creep upwards as a longer log gathers more typos.
     """
     total = endpoints.agg(F.zeroifnull(F.sum("requests"))).first()[0]
-    endings, busy = _common_endings(endpoints, total), max(_BUSY_REQUESTS, _BUSY_SITE_SHARE * total)
+    endings = _common_endings(endpoints, total)
+    may_be_busy = F.col("is_file") & (F.col("requests") >= max(_BUSY_REQUESTS, _BUSY_SITE_SHARE * total))
     segments = F.split(F.regexp_replace(path(), "^/", ""), "/")
     top = endpoints.withColumns({"segment": segments[0], "rooted": F.col("endpoint").startswith("/")})
-    sections = _fold(top, ["rooted"], max_sections, endings, busy).withColumnRenamed("folded", "section")
+    sections = _fold(top, ["rooted"], max_sections, endings, F.lit(False)).withColumnRenamed("folded", "section")
     sections = materialize(sections.select(*endpoints.columns, "rooted", "section"), "sections")
 
     below = sections.select("*", F.posexplode(segments).alias("depth", "segment"), F.size(segments).alias("depths"))
@@ -82,7 +83,7 @@ def with_template(endpoints: DataFrame, max_sections: float = 50, max_choices: f
     pieces = F.sort_array(F.collect_list(F.struct("depth", piece)))["piece"]
     root = F.when(F.col("rooted"), "/").otherwise("")
     return (
-        _fold(below, ["section", "depth", "is_file"], max_choices, endings, busy)
+        _fold(below, ["section", "depth", "is_file"], max_choices, endings, may_be_busy)
         .groupBy(*endpoints.columns, "rooted")
         .agg(F.concat(root, F.array_join(pieces, "/"), _query_template()).alias("template"))
         .drop("rooted")
@@ -100,7 +101,9 @@ def _common_endings(endpoints: DataFrame, total: int) -> list[str]:
     return [row.ending for row in common.take(int(1 / _COMMON_SHARE))]
 
 
-def _fold(segments: DataFrame, slot: list[str], max_choices: float, endings: list[str], busy: float) -> DataFrame:
+def _fold(
+    segments: DataFrame, slot: list[str], max_choices: float, endings: list[str], may_be_busy: Column
+) -> DataFrame:
     """Add ``folded``: the ``segment`` itself if it is structure, else a placeholder with its file ending."""
     word, requests = F.col("word"), F.col("requests")
     words = (
@@ -122,7 +125,7 @@ def _fold(segments: DataFrame, slot: list[str], max_choices: float, endings: lis
     is_fixed = (F.col("choices") <= max_choices + 1e-9) & _is_common(F.col("total"))
     structure = (
         join_lookup(counts, slots, *slot)
-        .where(is_fixed | stands_out & (requests >= busy))
+        .where(is_fixed | may_be_busy & stands_out)
         .select(*slot, "word", F.lit(True).alias("stays"))
     )
     placeholder = F.when(word.rlike(r"^\d++\z"), "{number}").when(has_digit, "{id}").otherwise("{name}")

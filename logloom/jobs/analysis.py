@@ -42,7 +42,8 @@ def run_log_analysis(spark: SparkSession, source: DataFrame | str | Sequence[str
     parsed = spark.read.schema(parsed.schema).parquet(f"{output}/parsed")
 
     stages = {row.stage: row for row in audit.get["stages"]}
-    files.create_text(f"{output}/audit/stages.json", "".join(f"{json.dumps(row.asDict())}\n" for row in stages.values()))
+    audit_lines = [json.dumps(row.asDict()) + "\n" for row in stages.values()]
+    files.create_text(f"{output}/audit/stages.json", "".join(audit_lines))
     require_equal("nulls left after cleaning", 0, sum(stages["filled"][name] for name in PARSED_LOG.names))
     n_lines, n_requests = stages["parsed"].n_rows, stages["filled"].n_rows
     logger.info("%d lines: %d requests, %d dropped for lack of a status", n_lines, n_requests, n_lines - n_requests)

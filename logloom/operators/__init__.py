@@ -15,6 +15,7 @@ from logloom.operators.audits import (
     stage_counts,
     table_shape,
 )
+from logloom.operators.caching import cache_sizing
 from logloom.operators.calendar import with_day, with_hour
 from logloom.operators.cleaning import (
     clean_access_log,
@@ -61,6 +62,7 @@ from logloom.operators.inspection import (
     sample_lines_by_status,
 )
 from logloom.operators.integrity import IntegrityError, fingerprint, verify_cleaning
+from logloom.operators.journeys import pages_viewed_together, visit_funnel
 from logloom.operators.navigation import (
     not_found_sources,
     page_click_depth,
@@ -73,8 +75,9 @@ from logloom.operators.navigation import (
 from logloom.operators.overview import standard_reports
 from logloom.operators.parsing import derive_column, parse_access_log, parse_log_time, with_both_clocks
 from logloom.operators.percentiles import exact_percentiles
-from logloom.operators.ranking import count_by, first_rows, most_frequent, preview, stack_reports
+from logloom.operators.ranking import count_by, first_rows, most_frequent, numbered, preview, stack_reports
 from logloom.operators.redirects import not_found_suggestions
+from logloom.operators.referrers import referrer_agent_report
 from logloom.operators.scans import not_found_host_groups
 from logloom.operators.sessions import host_sessions, landing_endpoints, peak_concurrent_sessions
 from logloom.operators.sizes import (
@@ -114,6 +117,7 @@ __all__ = [
     "blank_counts",
     "blank_host_breakdown",
     "broken_endpoints",
+    "cache_sizing",
     "clean_access_log",
     "connected_components",
     "content_size_percentiles",
@@ -166,6 +170,7 @@ __all__ = [
     "null_and_blank_counts",
     "null_counts",
     "null_lines",
+    "numbered",
     "page_click_depth",
     "page_graph",
     "page_importance",
@@ -173,11 +178,13 @@ __all__ = [
     "page_transitions",
     "page_views",
     "pagerank",
+    "pages_viewed_together",
     "parse_access_log",
     "parse_log_time",
     "pattern_coverage",
     "peak_concurrent_sessions",
     "preview",
+    "referrer_agent_report",
     "repair_lines",
     "repeated_lines",
     "rolling_unique_hosts",
@@ -197,6 +204,7 @@ __all__ = [
     "top_not_found_endpoints",
     "top_not_found_hosts",
     "verify_cleaning",
+    "visit_funnel",
     "weekday_hour_status",
     "weekly_host_retention",
     "with_both_clocks",

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.columns import ColumnOrName
+from logloom.sources.scratch import materialize
+
+# ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
+_PLACE_BITS = 33
 
 
 def count_by(df: DataFrame, *keys: str) -> DataFrame:
@@ -28,6 +32,18 @@ def first_rows(df: DataFrame, k: int, order_by: Sequence[ColumnOrName], number_a
     return preview(df, k, order_by=order_by).select(number, "*")
 
 
+def numbered(df: DataFrame, order_by: Sequence[ColumnOrName], number_as: str) -> DataFrame:
+    """All rows, numbered from 1 in this order. Each task numbers one range, and only the ranges' sizes are added up."""
+    in_ranges = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    placed = materialize(in_ranges.withColumn(number_as, F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_range", F.shiftright(number_as, _PLACE_BITS))
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    ranges = placed.groupBy("_range").count().select("_range", before.alias("_before"))
+    number = F.col("_before") + F.col(number_as) % (1 << _PLACE_BITS) + 1
+    # The broadcast holds one row per partition.
+    return placed.join(F.broadcast(ranges), "_range").withColumn(number_as, number).drop("_range", "_before")
+
+
 def top_counts(counts: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` rows of a frequency table with the highest ``count``, with their ``rank``."""
     return first_rows(counts, k, [F.desc("count"), key])

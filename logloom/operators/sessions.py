@@ -7,12 +7,13 @@ aggregate, and only those rows, 48 a day at most for thirty minutes, are put in
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logloom.functions.columns import quotient
 from logloom.functions.requests import byte_total, has_host, has_time, not_found_count, request_count, sums
 from logloom.functions.times import MINUTE, period_number, period_start, seconds_between
+from logloom.operators.skew import join_lookup
 
 IDLE_LIMIT = timedelta(minutes=30)
 
@@ -49,11 +50,9 @@ def session_slices(log: DataFrame, idle: timedelta = IDLE_LIMIT, *aggregates: Co
 
 def join_slices(slices: DataFrame, idle: timedelta = IDLE_LIMIT, *aggregates: Column) -> DataFrame:
     """Join slices, or any pieces of visits, that lie close or overlap. ``session_no`` counts from 1 per host."""
-    in_order = Window.partitionBy("host").orderBy("start_time")
-    continues = F.col("start_time") - F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) <= idle
     return (
-        slices.withColumn("opens", F.when(continues, 0).otherwise(1))
-        .withColumn("session_no", F.sum("opens").over(in_order))
+        _with_opens(slices, idle)
+        .withColumn("session_no", F.count_if("opens").over(_in_order()))
         .groupBy("host", "session_no")
         .agg(
             F.min("start_time").alias("start_time"),
@@ -64,6 +63,20 @@ def join_slices(slices: DataFrame, idle: timedelta = IDLE_LIMIT, *aggregates: Co
     )
 
 
+def visit_slices(log: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
+    """Each ``host`` and ``slice`` with the ``visit_start`` of its visit, and whether it ``opens`` that visit."""
+    slices = log.where(has_host() & has_time()).groupBy("host", period_number("time", idle).alias("slice"))
+    slices = _with_opens(slices.agg(F.min("time").alias("start_time"), F.max("time").alias("end_time")), idle)
+    visit_start = F.max(F.when(F.col("opens"), F.col("start_time"))).over(_in_order())
+    return slices.select("host", "slice", "opens", visit_start.alias("visit_start"))
+
+
+def with_visit(requests: DataFrame, slices: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
+    """The requests that belong to a visit, each with its ``visit_start`` from the ``visit_slices`` of their log."""
+    sliced = requests.withColumn("slice", period_number("time", idle))
+    return join_lookup(sliced, slices.drop("opens"), "host", "slice").drop("slice")
+
+
 def landing_endpoints(sessions: DataFrame) -> DataFrame:
     """How the visits that begin at each endpoint go on. A bounce is a visit of a single request."""
     return sessions.groupBy("entry_endpoint").agg(
@@ -96,3 +109,12 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
         .agg(F.max("open").alias("peak_sessions"), peak_minute.alias("peak_minute"))
         .select(F.col("peak_minute").cast("date").alias("log_date"), "peak_sessions", "peak_minute")
     )
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("host").orderBy("start_time")
+
+
+def _with_opens(slices: DataFrame, idle: timedelta) -> DataFrame:
+    pause = F.col("start_time") - F.max("end_time").over(_in_order().rowsBetween(Window.unboundedPreceding, -1))
+    return slices.withColumn("opens", F.coalesce(pause > idle, F.lit(True)))

@@ -22,9 +22,12 @@ from logloom.plans import (
     stores,
     streams,
     traffic,
+    upkeep,
+    visits,
 )
 
-_MODULES = (parsing, audits, sizes, traffic, hosts, errors, navigation, estimates, learning, exports, stores, streams)
+_REPORTS = (parsing, audits, sizes, traffic, hosts, errors, navigation, visits, estimates, learning)
+_MODULES = (*_REPORTS, exports, stores, upkeep, streams)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -107,7 +107,8 @@ def network_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NETWORK_TRAFFIC_SQL = r"""
 SELECT CASE WHEN regexp_full_match(host, '(\d{1,3}\.){3}\d{1,3}') THEN array_to_string(labels[:3], '.') || '.0/24'
-            WHEN regexp_full_match(lower(host), '[^.]*\.(ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}') THEN lower(host)
+            WHEN regexp_full_match(lower(host), '[^.]*\.(ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}')
+            THEN lower(host)
             ELSE lower(if(len(labels) > 2, array_to_string(labels[2:], '.'), host)) END AS network,
        count(DISTINCT host) AS hosts, count(*) AS requests, sum(content_size)::BIGINT AS bytes,
        count(*) FILTER (status = 404) AS not_found, max(own) / count(*) AS top_host_share

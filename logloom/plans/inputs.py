@@ -56,7 +56,8 @@ CLOCKS_SQL = r"""
 """
 
 
-def _line_rules_sql(source: str) -> str:
+def line_rules_sql(source: str) -> str:
+    """The opening of a query that defines ``parsed`` (every line of ``source``) and ``log`` (its requests)."""
     return f"""
 WITH fields AS (
     SELECT *,
@@ -75,9 +76,8 @@ WITH fields AS (
 )"""
 
 
-# Openings for a query that define ``parsed`` (every line) and ``log`` (the requests).
-PARSED_LINES_SQL = _line_rules_sql("access_lines")
-PARSED_FEED_SQL = _line_rules_sql("(SELECT *, count(*) AS copies FROM line_feed GROUP BY ALL)")
+PARSED_LINES_SQL = line_rules_sql("access_lines")
+PARSED_FEED_SQL = line_rules_sql("(SELECT *, count(*) AS copies FROM line_feed GROUP BY ALL)")
 
 CLEAN_COLUMNS_SQL = "status, content_size, host, method, endpoint, protocol, time"
 

@@ -29,7 +29,7 @@ def read_log_lines(spark: SparkSession, paths: str | Sequence[str], name_from: s
 
 
 def list_log_files(spark: SparkSession, paths: str | Sequence[str], name_from: str) -> DataFrame:
-    """``log_name``, ``path``, ``size`` and ``modified`` of each file that ``read_log_lines`` would read. None is opened."""
+    """``log_name``, ``path``, ``size`` and ``modified`` of each file at these paths. No file is opened."""
     files = spark.read.format("binaryFile").load(_as_list(paths), recursiveFileLookup=True)
     details = [F.col("length").alias("size"), F.unix_millis("modificationTime").alias("modified")]
     return _with_log_name(files, name_from).select("log_name", "path", *details)

@@ -47,7 +47,8 @@ class HostSessions(FeedJob):
     def _changes(self, slices: DataFrame) -> DataFrame:
         """The new and grown visits, and a row without figures for each start that no longer opens a visit."""
         start, end = F.col("start_time"), F.col("end_time")
-        reach = slices.groupBy("host").agg(F.min(start - self.idle).alias("since"), F.max(end + self.idle).alias("until"))
+        since, until = F.min(start - self.idle).alias("since"), F.max(end + self.idle).alias("until")
+        reach = slices.groupBy("host").agg(since, until)
         touched = (
             self.table.read(among=reach.select("host"))
             .join(reach, "host")

@@ -7,7 +7,8 @@ from pathlib import Path
 _SQL_EVENTS = "org.apache.spark.sql.execution.ui.SparkListener"
 _UNWANTED = [
     *[f"SparkListener{name}" for name in "TaskStart TaskEnd StageSubmitted StageCompleted JobStart JobEnd".split()],
-    *[_SQL_EVENTS + name for name in "SQLAdaptiveExecutionUpdate SQLAdaptiveSQLMetricUpdates DriverAccumUpdates".split()],
+    *[f"{_SQL_EVENTS}SQLAdaptive{name}" for name in ("ExecutionUpdate", "SQLMetricUpdates")],
+    f"{_SQL_EVENTS}DriverAccumUpdates",
 ]
 
 

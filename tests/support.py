@@ -63,9 +63,9 @@ def assert_same_rows(found, expected):
     assert len(found) == len(expected)
 
 
-def duck(data_dir):
+def duck(data_dir, tables=TABLES):
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in tables:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 
@@ -74,10 +74,10 @@ def sql_beside(query):
     return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
 
 
-def assert_matches_sql(df, sql, data_dir):
+def assert_matches_sql(df, sql, data_dir, tables=TABLES):
     """Same column names, same types and the same rows as a multiset."""
     spark_names = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
-    expected = duck(data_dir).sql(sql)
+    expected = duck(data_dir, tables).sql(sql)
     types = [spark_names.get(name, name) for name in (str(dtype).lower() for dtype in expected.types)]
     assert df.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(df.collect(), expected.fetchall())

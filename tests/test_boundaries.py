@@ -82,7 +82,8 @@ def test_a_burst_is_five_lines_in_a_window_that_excludes_its_end(spark):
     misses = [("a.example", seconds) for seconds in (0, 300, 300, 300, 599, 600)]
     misses += [("b.example", seconds) for seconds in (0, 1, 2, 3, 600)] + [("dotless", 0)] * 5
     feed = [(n, "s", at(0), line(host, seconds, status=404)) for n, (host, seconds) in enumerate(misses)]
-    job = streaming.replay(table(spark, feed * 2, LINE_FEED), streaming.NotFoundBursts, deliveries=2, state_partitions=1)
+    resent = table(spark, feed * 2, LINE_FEED)
+    job = streaming.replay(resent, streaming.NotFoundBursts, deliveries=2, state_partitions=1)
     assert rows(job.read()) == [("a.example", at(0), 5, at(0), at(599)), ("a.example", at(300), 5, at(300), at(600))]
 
 
@@ -102,7 +103,8 @@ def test_each_kind_of_damage_is_named(spark):
     }
     dropped = ("null line", "empty line", "no status")
     lines = lines_of(spark, [*damaged.values(), line(offset="+1800")] * 2)
-    assert rows(ops.line_defects(lines)) == sorted((kind, kind in dropped, 2, 1, text) for kind, text in damaged.items())
+    expected = [(kind, kind in dropped, 2, 1, text) for kind, text in damaged.items()]
+    assert rows(ops.line_defects(lines)) == sorted(expected)
 
 
 def test_retention_weeks_begin_on_monday(spark):

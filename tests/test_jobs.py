@@ -134,7 +134,8 @@ def test_files_of_one_name_load_by_path_and_are_refused_by_name(spark, tmp_path)
 
 def test_finished_logs_of_a_partitioned_table_are_not_opened(spark, tmp_path):
     stored, source = CleanTable(spark, f"{tmp_path}/table"), tmp_path / "lines"
-    lines_of(spark, [line()], "a").union(lines_of(spark, [line()], "b")).write.partitionBy("log_name").parquet(str(source))
+    both = lines_of(spark, [line()], "a").union(lines_of(spark, [line()], "b"))
+    both.write.partitionBy("log_name").parquet(str(source))
     lines = spark.read.parquet(str(source))
     assert stored.load_new_logs(lines.where("log_name = 'a'")) == 1
     # The finished log is ruined on purpose, so that reading it would fail.

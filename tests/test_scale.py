@@ -48,6 +48,9 @@ def test_a_ranking_is_one_scan_one_shuffle_and_no_full_sort(spark, sample_data,
         "rolling_unique_hosts",
         "host_sessions",
         "host_peak_rate",
+        "not_found_spikes",
+        "daily_traffic_summary",
+        "referrer_agent_report",
     ],
 )
 def test_the_input_is_read_once(spark, sample_data, name):

@@ -1,7 +1,8 @@
 """Finding benchmark text in training documents with suffix arrays.
 
 Each task cuts its documents into shards and builds a suffix array of each. Every suffix of every benchmark
-item is then binary-searched in it, word by word, until it matches no longer. The corpus is never shuffled.
+item is then binary-searched in it for its longest match and all places of its window.
+The corpus is never shuffled.
 """
 
 from collections.abc import Iterator
@@ -14,14 +15,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.arrays import owners, ranges
+from logloom.llm.arrays import owners, ranges, run_bounds
 from logloom.llm.documents import KEY, filter_by_key, key_columns
-from logloom.llm.suffix_array import SuffixArray
+from logloom.llm.suffix_array import SuffixArray, SuffixSearch
 from logloom.llm.words import CHUNK_BYTES, split_words, text_function
 from logloom.sources.scratch import materialize
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+_OCCURRENCES_IN_MEMORY = 1 << 20
 _OVERLAP = (
     "struct<n_words long, hit_words array<long>, item_ids array<string>, "
     "longest_match struct<length long, item_id string, item_start long, doc_start long>>"
@@ -29,7 +31,7 @@ _OVERLAP = (
 
 
 def find_overlap(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, block_bytes: int = 16 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, block_bytes: int = 8 << 20
 ) -> DataFrame:
     """What each document (``doc_id``, ``text``) shares verbatim with the ``benchmark`` (``item_id``, ``text``).
 
@@ -94,56 +96,60 @@ def _search(texts: pa.Array, items: Broadcast, window: int) -> pa.Array:
     words = split_words(texts, _SEPARATORS)
     numbers, vocabulary = words.numbered()
     shard = SuffixArray(numbers, words.bounds)
-    # Words that the shard lacks get a number that no range holds.
     wanted = pc.index_in(item_vocabulary, vocabulary).fill_null(-1).to_numpy()[item_numbers]
-    matches = _Matches(shard, item_bounds)
-    item_end = item_bounds[1:][matches.item_of]
-    window_of = np.minimum(np.diff(item_bounds), window)[matches.item_of]
-
-    suffixes, depth = np.flatnonzero(wanted >= 0), 0
-    low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(shard.order))
-    while len(suffixes):
-        goes_on = suffixes + depth < item_end[suffixes]
-        next_words = np.where(goes_on, wanted.take(suffixes + depth, mode="clip"), -1)
-        next_low, next_high = shard.narrow(low, high, depth, next_words)
-        if (whole := window_of[suffixes] == depth).any():
-            matches.add_windows(suffixes[whole], low[whole], high[whole], depth)
-        if (ending := (window_of[suffixes] <= depth) & (next_high - next_low < high - low)).any():
-            matches.add_passages(suffixes[ending], low[ending], high[ending], depth)
-        alive = next_low < next_high
-        suffixes, low, high, depth = suffixes[alive], next_low[alive], next_high[alive], depth + 1
+    search = SuffixSearch(shard, np.append(np.insert(wanted, item_bounds[1:-1], -1), -1))
+    matches = _Matches(search, item_bounds + np.arange(len(item_bounds)))
+    if len(wanted):
+        longest, low, _ = search.longest()
+        window_of = np.minimum(np.diff(item_bounds), window)[matches.item_of]
+        matches.add_windows(window_of * (longest >= window_of))
+        matches.lengthen(np.flatnonzero(longest > window), longest, low, window)
     return matches.by_text(item_ids)
 
 
 class _Matches:
-    """What the searches in one shard have found. A match is a benchmark suffix, a range of ranks and a length."""
+    """For each position of a shard at which a window occurs, the matching benchmark ``suffix`` and ``length``."""
 
-    def __init__(self, shard: SuffixArray, item_bounds: np.ndarray):
-        self.shard, self.item_bounds, self.item_of = shard, item_bounds, owners(item_bounds)
-        self.window_end, self.length, self.suffix = np.zeros((3, len(shard.order)), np.int64)
+    def __init__(self, search: SuffixSearch, item_starts: np.ndarray):
+        self.search, self.shard = search, search.shard
+        self.item_starts, self.item_of = item_starts, owners(item_starts)
+        self.length, self.suffix = np.zeros((2, len(self.shard.order)), np.int64)
         self.text_items = np.empty(0, np.int64)
 
-    def add_windows(self, suffixes: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> None:
-        # Equal windows have equal ranges, so an item that repeats itself is followed up once.
-        _, once = np.unique(self.item_of[suffixes] * len(self.shard.order) + low, return_index=True)
-        positions, sources = self._occurrences(suffixes[once], low[once], high[once])
-        self.window_end[positions] = positions + length
-        self.text_items = np.union1d(self.text_items, self.shard.text_of[positions] << 32 | self.item_of[sources])
-
-    def add_passages(self, suffixes: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> None:
-        """Calls come by rising length, so each position ends up with its longest match."""
-        _, once = np.unique(low, return_index=True)
-        positions, sources = self._occurrences(suffixes[once], low[once], high[once])
-        self.length[positions], self.suffix[positions] = length, sources
+    def add_windows(self, lengths: np.ndarray) -> None:
+        """Note every occurrence of the first so many words of each suffix."""
+        _, low, high = self.search.longest(lengths)
+        for length in np.unique(lengths[lengths > 0]):
+            suffixes = np.flatnonzero(lengths == length)
+            # Equal windows have equal ranges, so an item that repeats itself is followed up once.
+            suffixes = suffixes[np.unique(self.item_of[suffixes] << 32 | low[suffixes], return_index=True)[1]]
+            portions = np.cumsum((high - low)[suffixes]) // _OCCURRENCES_IN_MEMORY
+            for some in np.split(suffixes, run_bounds(portions)[1:-1]):
+                counts = high[some] - low[some]
+                positions, sources = self.shard.order[ranges(low[some], counts)], np.repeat(some, counts)
+                self.length[positions], self.suffix[positions] = length, sources
+                pairs = self.shard.text_of[positions] << 32 | self.item_of[sources]
+                self.text_items = np.union1d(self.text_items, pairs)
+
+    def lengthen(self, suffixes: np.ndarray, longest: np.ndarray, low: np.ndarray, window: int) -> None:
+        """Of the suffixes with longer matches, the best for a position is one of the two nearest to it in rank."""
+        if not len(suffixes):
+            return
+        suffixes = suffixes[np.lexsort((longest[suffixes], low[suffixes]))]
+        positions = np.flatnonzero(self.length == window)
+        after = np.searchsorted(low[suffixes], self.shard.rank[positions], "right")
+        for nearest in suffixes.take([after - 1, after], mode="clip"):
+            shared = self.search.shared_words(nearest, positions)
+            better = shared > self.length[positions]
+            self.length[positions[better]], self.suffix[positions[better]] = shared[better], nearest[better]
 
     def by_text(self, item_ids: pa.Array) -> pa.StructArray:
-        starts, text_of = self.shard.text_starts, self.shard.text_of
-        text_numbers = np.arange(len(starts))
+        starts, text_of, everywhere = self.shard.text_starts, self.shard.text_of, np.arange(len(self.length))
 
         def lists(texts: np.ndarray, values: pa.Array) -> pa.ListArray:
-            return pa.ListArray.from_arrays(np.searchsorted(texts, text_numbers), values)
+            return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(starts))), values)
 
-        hit = np.flatnonzero(np.maximum.accumulate(self.window_end) > np.arange(len(text_of)))
+        hit = np.flatnonzero(np.maximum.accumulate(everywhere + self.length) > everywhere)
         longest = np.maximum.reduceat(self.length, starts[:-1])
         tops = np.flatnonzero(self.length == longest[text_of])
         found = longest > 0
@@ -152,7 +158,7 @@ class _Matches:
         passages = {
             "length": longest[found],
             "item_id": item_ids.take(items),
-            "item_start": self.suffix[places] - self.item_bounds[items],
+            "item_start": self.suffix[places] - self.item_starts[items],
             "doc_start": places - starts[text_of[places]],
         }
         passage_of = pa.array(np.cumsum(found) - 1, mask=~found)
@@ -163,6 +169,3 @@ class _Matches:
             "longest_match": pa.record_batch(passages).to_struct_array().take(passage_of),
         }
         return pa.record_batch(columns).to_struct_array()
-
-    def _occurrences(self, suffixes: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.shard.order[ranges(low, high - low)], np.repeat(suffixes, high - low)

@@ -1,4 +1,4 @@
-"""A suffix array over the words of one shard of documents."""
+"""A suffix array over the words of one shard of documents, and searches for all suffixes of a pattern in it."""
 
 import numpy as np
 
@@ -9,7 +9,7 @@ class SuffixArray:
     """All suffixes of some texts, given as word numbers and bounds, in lexicographic order.
 
     ``symbols`` is the texts end to end, each closed by a symbol of its own, so no match crosses two texts.
-    ``order`` lists the positions in it by rank, and ``text_starts`` says where each text begins.
+    ``order`` lists the positions in it by rank, ``rank`` is its inverse, and ``text_starts`` bounds the texts.
     """
 
     def __init__(self, numbers: np.ndarray, bounds: np.ndarray):
@@ -17,20 +17,57 @@ class SuffixArray:
         self.symbols = np.insert(numbers, bounds[1:], numbers.max(initial=0) + 1 + np.arange(n_texts))
         self.text_starts = bounds + np.arange(n_texts + 1)
         self.text_of = owners(self.text_starts)
-        self.order = _sorted_suffixes(self.symbols)
+        self.order, self.rank = _sorted_suffixes(self.symbols)
 
-    def narrow(
-        self, low: np.ndarray, high: np.ndarray, depth: int, words: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Of each range of ranks whose suffixes share ``depth`` words, the part that goes on with the given word."""
 
-        def next_word(ranks: np.ndarray) -> np.ndarray:
-            return self.symbols[self.order[ranks] + depth]
+class SuffixSearch:
+    """Binary searches for every suffix of ``pattern``. It ends in -1, which matches nothing wherever it stands.
 
-        return bisect(next_word, words, low, high), bisect(next_word, words + 1, low, high)
+    ``levels[k]`` has, for each suffix, the range of ranks that begin with its first ``2 ** k`` words. Two ranges
+    of one level give one of the next, so a match costs steps by the logarithm of its length.
+    """
+
+    def __init__(self, shard: SuffixArray, pattern: np.ndarray):
+        self.shard, first_words = shard, shard.symbols[shard.order]
+        level = np.array([np.searchsorted(first_words, pattern, side) for side in ("left", "right")], np.int32)
+        self.levels = []
+        while not self.levels or (level[0] < level[1]).any():
+            self.levels.append(level)
+            level = self._extended(level, np.full(len(pattern), 1 << (len(self.levels) - 1)), level)
+
+    def longest(self, at_most: np.ndarray | float = np.inf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each suffix, the length of its longest match and the range of ranks at which that occurs."""
+        ranks, length = np.zeros_like(self.levels[0]), np.zeros(self.levels[0].shape[1], np.int64)
+        ranks[1] = len(self.shard.order)
+        for power, level in reversed(list(enumerate(self.levels))):
+            longer = self._extended(ranks * (length + (1 << power) <= at_most), length, level)
+            ranks = np.where(longer[0] < longer[1], longer, ranks)
+            length += (longer[0] < longer[1]) * (1 << power)
+        return length, ranks[0], ranks[1]
+
+    def shared_words(self, suffixes: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """How many words each of these suffixes has in common with the shard from the given position on."""
+        length = np.zeros(len(suffixes), np.int64)
+        for power, (low, high) in reversed(list(enumerate(self.levels))):
+            rank = self.shard.rank[positions + length]
+            length += ((low[suffixes + length] <= rank) & (rank < high[suffixes + length])) * (1 << power)
+        return length
+
+    def _extended(self, ranks: np.ndarray, length: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """Of the ranks that match ``length`` words of each suffix, those that go on with the level's next words."""
+        following = level.take(np.arange(len(length)) + length, axis=1, mode="clip")
+        is_alive = (ranks[0] < ranks[1]) & (following[0] < following[1])
+        extended, searched = following * is_alive, np.flatnonzero(is_alive & (length > 0))
+        skipped = length[searched]
+
+        def rank_after(candidates: np.ndarray) -> np.ndarray:
+            return self.shard.rank[self.shard.order[candidates] + skipped]
+
+        extended[:, searched] = [bisect(rank_after, end, *ranks[:, searched]) for end in following[:, searched]]
+        return extended
 
 
-def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
+def _sorted_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Prefix doubling that only sorts the suffixes still tied (Larsson and Sadakane, "Faster suffix sorting")."""
     n = len(symbols)
     order, tied, rank = np.arange(n), np.arange(n), np.empty(n, np.int64)
@@ -44,4 +81,4 @@ def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
         tied = tied[np.repeat(sizes > 1, sizes)]
         keys = rank[order[tied]] * n + rank[order[tied] + known]
         known *= 2
-    return order
+    return order, rank

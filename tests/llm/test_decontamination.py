@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from difflib import SequenceMatcher
 
 import pytest
 
@@ -65,11 +66,24 @@ def test_repetitive_and_odd_texts_match_brute_force(spark, block_bytes):
     overlap = find_overlap(docs, with_clashing_columns(benchmark_of(spark, items)), 5, block_bytes=block_bytes)
     assert findings(overlap) == in_order(brute_force(documents, items, 5))
 
+    matches = dict(overlap.where("doc_id < 150 and longest_match.length >= 5")["doc_id", "longest_match"].collect())
+    for doc_id, text in documents[:150]:
+        matchers = [SequenceMatcher(None, words_of(text), words_of(item)) for _, item in items]
+        longest = max(matcher.find_longest_match().size for matcher in matchers)
+        assert (matches[doc_id].length if doc_id in matches else None) == (longest if longest >= 5 else None)
+
+
+@pytest.mark.parametrize("item", [prose(1, 100_000), "again " * 100_000], ids=["varied", "repetitive"])
+def test_a_very_long_item_is_matched_to_its_end(spark, item):
+    found = find_overlap(docs_of(spark, [(1, f"before {item} {item}")]), benchmark_of(spark, [(1, item)])).first()
+    assert (found.n_words, found.n_hit, tuple(found.longest_match)) == (200_001, 200_000, (100_000, "1", 0, 1))
+
 
 def test_the_longest_match_and_its_places_are_found_in_a_very_long_text(spark):
     item = words_of(prose(1, 80))
     text = " ".join([*item[:20], prose(2, 400_000), *item[30:75], "then", *item[5:19]])
-    overlap = find_overlap(docs_of(spark, [(1, text), (2, " ".join(item[:12]))]), benchmark_of(spark, [(9, " ".join(item))]))
+    docs = docs_of(spark, [(1, text), (2, " ".join(item[:12]))])
+    overlap = find_overlap(docs, benchmark_of(spark, [(9, " ".join(item))]))
     found = {row.doc_id: row for row in overlap.collect()}
     assert tuple(found[1].longest_match) == (45, "9", 30, 400_020)
     assert (found[1].n_hit, found[1].contaminated) == (79, False)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 
 class Form(NamedTuple):
-    """Leftmost, non-overlapping matches of ``pattern`` that pass ``is_valid``. All of them hold one of the ``clues``."""
+    """Leftmost, non-overlapping matches of ``pattern`` that pass ``is_valid``. Each holds one of the ``clues``."""
 
     kind: str | None
     pattern: str

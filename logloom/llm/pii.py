@@ -2,10 +2,11 @@
 
 Emails, addresses, cards, phones and credentials in their standard forms are the seeds. The words around every
 seed and every identifier-like candidate make lexical patterns. Confidence then flows back and forth through the
-graph of patterns and values, after Agichtein and Gravano, "Snowball" (2000): a pattern is trusted for a kind if
-most of its values are of that kind, and a value if trusted patterns hold it. All of it is plain DataFrame code.
+graph of patterns and values, after Agichtein and Gravano, "Snowball" (2000): a pattern is trusted if most of
+its values are, and a value if a trusted pattern holds it. All of it is plain DataFrame code.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -27,7 +28,7 @@ _WORD_AFTER, _WORDS_AFTER = r"^\PL*+\pL++", r"^\PL*+\pL++\PL++\pL++"
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern needs ``min_support`` known values and ``min_confidence``. Few ``steps`` keep meanings from drifting."""
+    """A pattern needs ``min_support`` known values and ``min_confidence``. Few ``steps`` limit drift."""
 
     seeds: Sequence[Form] = SEED_FORMS
     min_support: int = 3
@@ -36,7 +37,7 @@ class Bootstrap:
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
-    """One row per span: ``doc_id``, ``text_hash``, ``kind``, ``start``, ``end``, ``value``, ``confidence``, ``is_seed``.
+    """Per span: ``doc_id``, ``text_hash``, ``kind``, ``start``, ``end``, ``value``, ``confidence``, ``is_seed``.
 
     Positions count code points from 0, the end excluded; ``byte_start`` is the start in UTF-8. Seeds of different
     kinds may overlap, and all are kept; a discovered span overlaps none. Null and empty texts have no spans. Rows
@@ -112,15 +113,21 @@ def discover_values(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
 
 
 def trusted_patterns(edges: DataFrame, known: DataFrame, n_values: int, settings: Bootstrap) -> DataFrame:
-    """``pattern``, ``kind`` and ``confidence``: the share of the pattern's values that are known to be of that kind.
+    """``pattern``, its commonest ``kind``, and ``confidence``: the share of its values that are known identifiers.
 
-    Among thousands of patterns, some hold one kind by luck. So the kind must also be commoner in the pattern than
-    among all ``n_values``, by a log-likelihood ratio that luck would hardly reach in as many tries.
+    Among thousands of patterns, some hold only identifiers by luck. So the kind must also be commoner in the pattern
+    than among all ``n_values``, by a log-likelihood ratio that luck would hardly reach in as many tries.
     """
     tally = [F.count("*").alias("support"), F.sum("confidence").alias("weight")]
-    by_kind = join_lookup(edges, known, "value", how="left").groupBy("pattern", "kind").agg(*tally)
-    # A pattern has one row per kind here, so the window is small.
-    by_kind = by_kind.withColumn("size", F.sum("support").over(Window.partitionBy("pattern")))
+    commonest = F.max(F.when(F.col("kind").isNotNull(), F.struct("support", "kind"))).alias("commonest")
+    patterns = (
+        join_lookup(edges, known, "value", how="left")
+        .groupBy("pattern", "kind")
+        .agg(*tally)
+        .groupBy("pattern")
+        .agg(commonest, F.sum("support").alias("size"), F.sum("weight").alias("weight"))
+        .select("*", "commonest.*")
+    )
     # Where one kind makes up most values, luck is still judged as if there were four equally common kinds.
     chances = known.groupBy("kind").agg(F.least(F.count("*") / max(n_values, 1), F.lit(0.25)).alias("chance"))
     support, size, chance = F.col("support"), F.col("size"), F.col("chance")
@@ -128,8 +135,9 @@ def trusted_patterns(edges: DataFrame, known: DataFrame, n_values: int, settings
         (size - support) * F.ln((1 - support / size) / (1 - chance))
     )
     return (
-        by_kind.join(F.broadcast(chances), "kind")
-        .where((support >= settings.min_support) & (surprise >= F.log1p(F.lit(n_values))))
+        # The broadcast holds one row per kind.
+        patterns.join(F.broadcast(chances), "kind")
+        .where((support >= settings.min_support) & (support > size * chance) & (surprise >= math.log1p(n_values)))
         .select("pattern", "kind", (F.col("weight") / size).alias("confidence"))
         .where(F.col("confidence") >= settings.min_confidence)
     )
@@ -140,9 +148,8 @@ def _mentions(docs: DataFrame, seeds: Sequence[Form]) -> DataFrame:
     forms, text = [*seeds, CANDIDATE_FORM], F.col("text")
 
     def scan(form: Form) -> Column:
-        cut = F.struct(
-            F.regexp_extract_all(text, F.lit(form.pattern), 0).alias("values"), F.split(text, form.pattern).alias("gaps")
-        )
+        values, gaps = F.regexp_extract_all(text, F.lit(form.pattern), 0), F.split(text, form.pattern)
+        cut = F.struct(values.alias("values"), gaps.alias("gaps"))
         return F.when(reduce(or_, map(text.contains, form.clues)), cut)
 
     before, after = F.col("cut.gaps")[F.col("index")], F.col("cut.gaps")[F.col("index") + 1]

@@ -83,6 +83,12 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_and_on(spark):
     assert discovered(4) == first | {("phone", "0800-FLOWERS")}
 
 
+def test_a_pattern_may_hold_several_kinds(spark):
+    values = [f"u{n}@example.org" for n in range(22)] + [f"+1 202 555 01{n:02d}" for n in range(20)] + ["@ann_lee"]
+    spans = find_personal_data(docs_of(spark, [(n, f"Contact: {value}") for n, value in enumerate(values)]))
+    assert rows(spans.where("not is_seed").select("kind", "value", "confidence")) == [("email", "@ann_lee", 42 / 43)]
+
+
 def test_copies_of_one_seed_make_no_pattern(spark):
     documents = [(n, "mail to ann@example.org today") for n in range(50)] + [(99, "mail to room-1234 today")]
     assert find_personal_data(docs_of(spark, documents)).where("not is_seed").isEmpty()

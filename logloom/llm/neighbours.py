@@ -4,10 +4,11 @@ Vectors and queries meet in cells, which are runs of buckets of one table. A vec
 a query to the cells that it probes. A crowded cell is cut into slices on both sides, so no task outgrows a bound.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from logloom.llm.cross_polytope import CrossPolytopeHash
 from logloom.llm.documents import broadcast_if_small
 from logloom.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _MATCH = "query_id long, vec_id long, score double"
 _NUMBERS_IN_MEMORY = 1 << 20
 # More than a matrix product can differ from the exact score.
@@ -103,18 +106,22 @@ def _brute_force(vectors: DataFrame, sample: pa.Table, k: int, dimension: int) -
 
 
 def _probes_needed(hasher: CrossPolytopeHash, sample: pa.Table, truth: pa.Table, recall: float) -> int:
+    """The fewest probes per table with which the share ``recall`` of the true neighbours is met in some table."""
     if not len(truth):
         return 1
-    query_of = pc.index_in(truth["query_id"], sample["id"]).to_numpy()
-    queries, neighbours = (_directions(_matrix(table, hasher.dimension)) for table in (sample, truth))
-    homes = [hasher.buckets(neighbours, table)[:, None] for table in range(hasher.tables)]
-    count = 1
-    while count < 1 << hasher.bits:
-        met = [(hasher.probes(queries, table, count)[query_of] == home).any(axis=1) for table, home in enumerate(homes)]
-        if np.any(met, axis=0).mean() >= recall:
-            break
-        count += 1 + count // 4
-    return count
+    askers = sample.take(pc.index_in(truth["query_id"], sample["id"]))
+    queries, neighbours = (_directions(_matrix(rows, hasher.dimension)) for rows in (askers, truth))
+    met_at, count = np.full(len(truth), np.inf), 1
+    while np.isinf(needed := np.quantile(met_at, recall, method="higher")):
+        count *= 4
+        unmet = np.flatnonzero(np.isinf(met_at))
+        step = _rows_at_a_time(hasher, count)
+        for pairs, table in product(np.split(unmet, range(step, len(unmet), step)), range(hasher.tables)):
+            is_home = hasher.probes(queries[pairs], table, count) == hasher.buckets(neighbours[pairs], table)[:, None]
+            row, probe = np.nonzero(is_home)
+            met_at[pairs[row]] = np.minimum(met_at[pairs[row]], probe + 1)
+    logger.info("%d probes of %d buckets give a recall of %.3f", needed, 1 << hasher.bits, np.mean(met_at <= needed))
+    return int(needed)
 
 
 def _matches(
@@ -148,7 +155,7 @@ def _place(
     batches: Iterator[pa.RecordBatch], hasher: CrossPolytopeHash, n_probes: int | None, cell_buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Each row once per cell that it lies in or probes, with its ``buckets`` there."""
-    step = max(1, _NUMBERS_IN_MEMORY // (8 * max(hasher.dimension, n_probes or 1)))
+    step = _rows_at_a_time(hasher, n_probes or 1)
     for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
         directions = _directions(_matrix(rows, hasher.dimension))
         for table in range(hasher.tables):
@@ -161,6 +168,10 @@ def _place(
             yield entries.append_column("buckets", pa.ListArray.from_arrays(bounds, buckets))
 
 
+def _rows_at_a_time(hasher: CrossPolytopeHash, n_probes: int) -> int:
+    return max(1, _NUMBERS_IN_MEMORY // (8 * max(hasher.dimension, n_probes)))
+
+
 def _search_tile(tile: pa.Table, k: int, dimension: int) -> pa.Table:
     queries, vectors = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
     vectors = vectors.take(np.argsort(pc.list_flatten(vectors["buckets"]).to_numpy()))

@@ -13,7 +13,6 @@ import os
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from typing import NamedTuple
-from urllib.parse import urlsplit
 from uuid import uuid4
 
 import numpy as np
@@ -86,7 +85,7 @@ def train_language_model(
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark, texts = docs.sparkSession, docs.select("text")
-    folder = (folder or scratch_folder(spark, "model")).rstrip("/")
+    folder = Files(spark).qualified(folder or scratch_folder(spark, "model"))
     files: list[list[str | None]] = []
     figures = np.zeros((order + 1, 6), np.int64)
 
@@ -111,8 +110,9 @@ def train_language_model(
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
-    stored = json.loads(Files(spark).read_text(f"{folder}/{_MANIFEST}"))
-    return LanguageModel(folder, [HashTable(*table) for table in stored["tables"]], stored["figures"])
+    files = Files(spark)
+    stored = json.loads(files.read_text(f"{folder}/{_MANIFEST}"))
+    return LanguageModel(files.qualified(folder), [HashTable(*table) for table in stored["tables"]], stored["figures"])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -128,7 +128,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 class _Shards:
-    """Opens shards in a task: in place if the folder is mounted, else from the copy that Spark brings to the executor."""
+    """Opens shards in a task: in place if the folder is mounted, else from the executor's own copy."""
 
     def __init__(self, spark: SparkSession, folder: str, tables: Sequence[HashTable]):
         self.mount, self.mapped = _mount_of(folder), None
@@ -142,8 +142,7 @@ class _Shards:
 
 
 def _mount_of(folder: str) -> str | None:
-    address = urlsplit(folder)
-    return os.path.abspath(address.path) if address.scheme in ("", "file") else None
+    return folder.removeprefix("file:") if folder.startswith("file:") else None
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -126,4 +126,5 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 if place in (in_blocks if token.text else region) and token.feature != _FURNITURE_WORDS:
                     inside[token.feature] += token.size
     if total:
-        yield pa.record_batch({"feature": list(total), "inside": [inside[f] for f in total], "total": [*total.values()]})
+        counts = [{"feature": feature, "inside": inside[feature], "total": total[feature]} for feature in total]
+        yield pa.RecordBatch.from_pylist(counts)

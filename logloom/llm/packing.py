@@ -48,12 +48,13 @@ def pack_pieces(
 
     places = levels.pop().select("item", "bin", "offset")
     for level in reversed(levels):
-        places = level.join(places.toDF("bin", "outer_bin", "shift"), "bin", "left").select(
-            "item", F.coalesce("outer_bin", "bin").alias("bin"), (F.col("offset") + F.zeroifnull("shift")).alias("offset")
-        )
-    packed = numbered.where(is_partial).join(places, "item").select("row.*", F.col("bin").alias("sequence_id"), "offset")
+        outer = level.join(places.toDF("bin", "outer_bin", "shift"), "bin", "left")
+        offset = F.col("offset") + F.zeroifnull("shift")
+        places = outer.select("item", F.coalesce("outer_bin", "bin").alias("bin"), offset.alias("offset"))
+    shared = numbered.where(is_partial).join(places.toDF("item", "sequence_id", "offset"), "item")
     is_whole = size == capacity
-    return packed.union(numbered.where(~is_partial).select("row.*", F.when(is_whole, F.col("item")), F.when(is_whole, 0)))
+    alone = numbered.where(~is_partial).select("row.*", F.when(is_whole, F.col("item")), F.when(is_whole, 0))
+    return shared.select("row.*", "sequence_id", "offset").union(alone)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -108,4 +109,5 @@ def _pack_node(items: pa.Table, capacity: int, full: float, max_open: int) -> pa
     emptiest = underfull[np.argsort(fills[underfull], kind="stable")[:max_open]]
     open_fill = np.zeros_like(fills)
     open_fill[emptiest] = fills[emptiest]
-    return pa.table({"item": names, "bin": names[bins], "offset": offsets, "node": items["node"], "open_fill": open_fill})
+    placed = {"item": names, "bin": names[bins], "offset": offsets, "node": items["node"], "open_fill": open_fill}
+    return pa.table(placed)

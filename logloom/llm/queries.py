@@ -126,6 +126,22 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        quality_scores,
+        embedding_neighbours,
+        toxicity_scores,
+        page_texts,
+        benchmark_overlap,
+        packed_sequences,
+        language_model_scores,
+        personal_data,
+        simhash_groups,
+    )
+}
+
+
 def _predictions(scored: DataFrame, threshold: float, *details: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", label_is_held_out().alias("held_out"), "score", predicted, *details)

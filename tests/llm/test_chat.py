@@ -12,6 +12,7 @@ from tests.support import plan_of, rows
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 PARTS = [{"type": "text", "text": "Hel"}, {"type": "image"}, {"text": "lo"}]
+SPEAKERS = [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]
 RECORDS = [
     ({"prompt": "Hi", "completion": "Hello", "meta": {"prompt": 1}}, "prompt_completion", EXCHANGE),
     ({"completion": "Hello", "prompt": "Hi", "messages": None, "answer": None}, "prompt_completion", EXCHANGE),
@@ -20,7 +21,7 @@ RECORDS = [
     ({"instruction": "Hi", "input": "", "output": "Hello"}, "instruction", EXCHANGE),
     ({"instruction": "Add", "input": "1 2", "output": 3}, "instruction", [("user", "Add\n\n1 2"), ("assistant", "3")]),
     ({"messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": PARTS}]}, "messages", EXCHANGE),
-    ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]}, "conversations", EXCHANGE),
+    ({"conversations": SPEAKERS}, "conversations", EXCHANGE),
     ({"role": "tool", "content": "42"}, "message", [("tool", "42")]),
     ({"role": None, "text": None}, "turn", [("", "")]),
     ({"data": {"ask": "Hi", "reply": "Hello"}}, "nested", EXCHANGE),
@@ -73,7 +74,8 @@ def test_any_roles_and_texts_come_back_exactly(spark):
         return chance.choice(["user", "assistant", "system", noise()]), noise()
 
     conversations = {n: [turn() for _ in range(1 + n % 6)] for n in range(300)}
-    table = turn_rows(spark, [(n, i, *turn) for n, turns in conversations.items() for i, turn in enumerate(turns)][::-1])
+    numbered = [(n, place, *turn) for n, turns in conversations.items() for place, turn in enumerate(turns)]
+    table = turn_rows(spark, numbered[::-1])
     assert read_back(format_turn_rows(table)) == {
         (n, 0): (turns, "".join(text for role, text in turns if role == "assistant"))
         for n, turns in conversations.items()
@@ -83,7 +85,7 @@ def test_any_roles_and_texts_come_back_exactly(spark):
 
 
 def test_nulls_ties_and_repeats(spark):
-    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     table = with_clashing_columns(turn_rows(spark, [*turns, (None, 0, "assistant", None)]))
     table = table.withColumns({name: F.lit(1) for name in ("turns", "layout", "record", "said")})
     assert read_back(format_turn_rows(table)) == {

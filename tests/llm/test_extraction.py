@@ -63,7 +63,8 @@ def test_other_layouts_and_odd_pages(spark, sample_data):
 
 def test_labels_teach_what_no_tag_or_name_gives_away(spark, sample_data):
     pages = [page for (page,) in stored_rows(sample_data, "pages", "html")]
-    bare = [(re.sub("(?<=[</])(article|nav|footer)>", "div>", page).replace(' class="ad"', ""), article_of(page)) for page in pages]
+    telling = re.compile('(?<=[</])(article|nav|footer|div class="ad")>')
+    bare = [(telling.sub("div>", page), article_of(page)) for page in pages]
     held_out = pages_of(spark, bare[100:])
 
     def exact_share(counts):

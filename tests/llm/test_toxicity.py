@@ -59,7 +59,7 @@ def test_held_out_documents_are_classified(spark, large_data):
 
 def test_labels_add_words_and_stems_and_clear_harmless_seeds(spark):
     clean = [(f"{prose(n, 30)} trash day", 0) for n in range(400)]
-    toxic = [(f"{prose(n, 9)} zorch {prose(-n, 9)} glimp{chr(97 + n % 26)} {prose(n + 99, 9)}", 1) for n in range(500, 530)]
+    toxic = [(f"{prose(n, 9)} zorch {prose(n + 99, 9)} glimp{chr(97 + n % 26)}", 1) for n in range(500, 530)]
     copies = [("the quaint zorch of harbours", 1)] * 30
     model = fit_toxicity_model(spark.createDataFrame([*clean, *toxic, *copies, (None, 1)], "text string, label int"))
     cases = {"You zorch": 2, "not a zorch": 0.1, "glimpiest": 1, "zorchid": 0, "trash": 0, "quaint": 0, "idiot": 1}
@@ -70,7 +70,8 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark):
     docs = with_clashing_columns(docs_of(spark, [*ODD_ROWS, (1, f"{prose(1, 400_000)}. Moron. You total idiot")]))
     scored = score_toxicity(docs, UNTRAINED)
     assert scored.where("score between 0 and 0.1").count() == len(ODD_ROWS)
-    assert rows(scored.where("score > 0.3").select("doc_id", "n_clauses", "worst_clause")) == [(1, 2, "you total idiot")]
+    flagged = scored.where("score > 0.3").select("doc_id", "n_clauses", "worst_clause")
+    assert rows(flagged) == [(1, 2, "you total idiot")]
 
 
 def test_empty_tables(spark):

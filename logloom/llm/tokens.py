@@ -3,7 +3,6 @@
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -72,13 +71,19 @@ def _pieces(
             }
             yield pa.record_batch(columns)
             done += len(texts)
+            # Arrow would hold on to the buffers that the growing list of words leaves behind.
+            pa.default_memory_pool().release_unused()
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and their bounds."""
-    encodings = tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
-    return ids, bounds_of(np.fromiter(map(len, encodings), np.int64))
+    encoded = [_encode(tokenizer, text.as_py() or "") for text in texts]
+    return np.concatenate(encoded), bounds_of(np.fromiter(map(len, encoded), np.int64))
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    """One text at a time, since the tokenizer's own result takes some thirty times the room of its ids."""
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 class _WordEncoder:
@@ -114,10 +119,9 @@ class _WordEncoder:
         self.words, words = pa.concat_arrays([self.words, words]), words.cast(pa.string())
         line_bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
         lines = pc.binary_join(pa.ListArray.from_arrays(line_bounds, words), f" {_DIVIDER} ")
-        line_ids, id_bounds = _encode_texts(self.tokenizer, lines)
         new_ids, new_lengths = [self.ids], [np.diff(self.bounds)]
         for line, size in enumerate(np.diff(line_bounds)):
-            ids = line_ids[id_bounds[line] : id_bounds[line + 1]]
+            ids = _encode(self.tokenizer, lines[line].as_py())
             dividers = np.flatnonzero(ids == self.divider[0]) if len(self.divider) == 1 else ()
             if size > 1 and len(dividers) == size - 1:
                 ids = ids[ids != self.divider[0]]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.models.behaviour import behaviour_counts, magnitude, pace, request_traits
-from logloom.sources.scratch import materialize
+from logloom.sources.scratch import materialize_with_totals
 
 logger = logging.getLogger(__name__)
 
@@ -40,14 +40,13 @@ def classify_robots(log: DataFrame, labels: DataFrame) -> RobotScores:
     Only decided labels that are not held out are trained on. If they lack one of the two classes there
     is nothing to learn: there is no model, and every host scores the share of robots among them.
     """
-    hosts = materialize(_host_features(log).join(labels, "host", "left"), "robot-features")
-    hosts = hosts.withColumn("label", F.col("is_robot").cast("double"))
-
-    training = hosts.where(~F.col("held_out") & F.col("label").isNotNull())
-    robot_share = training.agg(F.avg("label")).first()[0] or 0.0
+    hosts = _host_features(log).join(labels, "host", "left").withColumn("label", F.col("is_robot").cast("double"))
+    is_training = ~F.col("held_out") & F.col("label").isNotNull()
+    share = F.zeroifnull(F.avg(F.when(is_training, F.col("label"))))
+    hosts, (robot_share,) = materialize_with_totals(hosts, "robot-features", share)
     if 0 < robot_share < 1:
         # The penalty keeps the few wrong labels from pulling the weights far.
-        model = LogisticRegression(regParam=0.02, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=0.02, tol=1e-4).fit(hosts.where(is_training))
         scored = _scored_by(model, hosts)
     else:
         model, scored = None, _with_score(hosts, F.lit(robot_share))
@@ -63,7 +62,10 @@ def score_robots(log: DataFrame, model: LogisticRegressionModel) -> DataFrame:
 
 
 def _scored_by(model: LogisticRegressionModel, hosts: DataFrame) -> DataFrame:
-    return _with_score(model.transform(hosts), vector_to_array("probability")[1])
+    """Only the weights go to the tasks. A fitted model holds its session, which an ``Observation`` makes unsendable."""
+    terms = F.zip_with(vector_to_array("features"), F.lit(model.coefficients.toArray().tolist()), lambda x, w: x * w)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return _with_score(hosts, 1 / (1 + F.exp(-log_odds)))
 
 
 def _with_score(hosts: DataFrame, score: Column) -> DataFrame:

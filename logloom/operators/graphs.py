@@ -6,7 +6,6 @@ costs one job at most. Hubs are handled by partial aggregation and by ``join_loo
 """
 
 import math
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -18,7 +17,7 @@ from logloom.sources.scratch import materialize, materialize_with_totals, scratc
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, steps_per_job: int = 6
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, steps_per_job: int = 3
 ) -> DataFrame:
     """``node`` and ``score``: PageRank over edges with a ``weight``, each score within ``tolerance`` of its true value.
 
@@ -28,34 +27,42 @@ def pagerank(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the scores settle only for a damping from 0 to below 1 and a positive tolerance")
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-    links = materialize(join_lookup(edges, totals, "source").select("source", "target", chance), "links")
-    leak = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping).alias("leak")
-    nodes = nodes.join(totals.withColumnRenamed("source", "node"), "node", "left").select("node", leak)
-    nodes, (n, leaked) = materialize_with_totals(nodes, "nodes", F.count("*"), F.zeroifnull(F.sum("leak")))
-
-    def step(scores: DataFrame, own: DataFrame, restart: float) -> DataFrame:
-        """The next scores. Each row of ``own`` adds ``restart`` to its node, and its other columns are summed."""
+    links, is_own = _surfer_links(nodes, edges, damping), F.col("leak").isNotNull()
+    links, (n, leaked) = materialize_with_totals(links, "links", F.count("leak"), F.sum("leak"))
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    def step(scores: DataFrame, restart: float, *others: Column) -> DataFrame:
         reached = join_lookup(links, scores.select(F.col("node").alias("source"), "score"), "source")
-        inflow = reached.select(F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("score"))
-        parts = own.withColumn("score", F.lit(restart)).unionByName(inflow, allowMissingColumns=True)
-        return parts.groupBy("node").agg(*sums(*parts.columns[1:]))
+        inflow = F.sum(score * F.col("chance"))
+        return reached.groupBy(F.col("target").alias("node")).agg((restart + inflow).alias("score"), *others)
 
-    scores, score = nodes.withColumn("score", F.lit(1.0)), F.col("score")
-    figures = [F.sum(score), F.sum(score * F.col("leak")), F.zeroifnull(F.max(F.abs(score - F.col("before"))))]
+    scores, score = links.where(is_own).select(F.col("source").alias("node"), F.lit(1.0).alias("score")), F.col("score")
+    figures = [F.sum(score), F.sum(score * F.col("leak")), F.max(F.abs(score - F.col("before")))]
     while True:
-        restart = leaked / max(n, 1)
+        restart = leaked / n
         for _ in range(steps_per_job - 1):
-            scores = step(scores, nodes.select("node"), restart)
-        before = scores.select("node", score.alias("before")).unionByName(nodes, allowMissingColumns=True)
-        # ``before`` has two rows per node, which share its restart.
-        scores, (total, leaked, change) = materialize_with_totals(step(scores, before, restart / 2), "ranks", *figures)
+            scores = step(scores, restart)
+        last = step(scores, restart, F.sum(F.when(is_own, score)).alias("before"), *sums("leak"))
+        scores, (total, leaked, change) = materialize_with_totals(last, "ranks", *figures)
         # Scaling the scores to a sum of 1 can double their error.
         if change <= tolerance / (2 + tolerance) * restart:
             return scores.select("node", (score / total).alias("score"))
 
 
+def _surfer_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge with its ``chance``, and a link from each node to itself with the share that it lets ``leak`` away."""
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    own = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(None).alias("weight"))
+    leak = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
+    return join_lookup(own.union(edges.select(own.columns)), totals, "source", how="left").select(
+        "source",
+        "target",
+        F.zeroifnull(damping * F.col("weight") / F.col("total")).alias("chance"),
+        F.when(F.col("weight").isNull(), leak).alias("leak"),
+    )
+
+
 def shortest_paths(starts: DataFrame, edges: DataFrame, leap_every: int = 8) -> DataFrame:
     """Every ``node`` reachable from ``starts``, its ``depth``, and ``via``, its smallest predecessor one step closer.
 

@@ -51,11 +51,15 @@ def verify_cleaning(lines: DataFrame, clean: Callable[[DataFrame], DataFrame] =
     rejected = F.col("value").isNull() | ~response_text("value", quoted_pieces("value")).rlike(PATTERNS["status"])
     incomplete = F.col("status").isNull() | F.col("content_size").isNull()
     before, after = Observation(), Observation()
-    log = clean(lines.select("value").observe(before, F.count("*").alias("raw"), F.count_if(rejected).alias("dropped")))
-    counts = [F.count("*").alias("clean"), F.count_if(incomplete).alias("incomplete")]
-    log.select("status", "content_size").observe(after, *counts).write.format("noop").mode("append").save()
-    require_equal("clean rows with a null status or size", 0, after.get["incomplete"])
-    require_equal("clean plus dropped rows", before.get["raw"], after.get["clean"] + before.get["dropped"])
+
+    def counted(rows: DataFrame, seen: Observation, flag: Column) -> DataFrame:
+        counts = [F.count("*").alias("all"), F.count_if("flag").alias("flagged")]
+        return rows.withColumn("flag", flag).observe(seen, *counts)
+
+    log = clean(counted(lines.select("value"), before, rejected).drop("flag"))
+    counted(log.select("status", "content_size"), after, incomplete).write.format("noop").mode("append").save()
+    require_equal("clean rows with a null status or size", 0, after.get["flagged"])
+    require_equal("clean plus dropped rows", before.get["all"], after.get["all"] + before.get["flagged"])
 
 
 def _fingerprint_totals(names: Sequence[str], where: Column | None = None) -> list[Column]:

@@ -54,7 +54,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Replace each span of ``text`` by its kind, as in ``[EMAIL]``. Overlapping spans become one, named by the first.
 
-    All rows and other columns stay as they are, and so do texts without spans, null ones included.
+    All rows and other columns stay as they are, and so do texts without spans, null ones included. In a text
+    with spans, bytes that are not UTF-8 become U+FFFD.
     """
     in_order = Window.partitionBy(*KEY).orderBy("byte_start", "kind")
     end = F.col("byte_start") + F.octet_length("value")
@@ -81,7 +82,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return F.concat(F.array_join(parts, ""), stretch(edits["rest"], F.length(raw)))
 
     # Bytes are cut in constant time, unlike characters. The one-element array converts the text only once.
-    text = F.transform(F.array(docs["text"].cast("binary")), rewritten)[0]
+    text = F.transform(F.array(F.make_valid_utf8(docs["text"]).cast("binary")), rewritten)[0]
     text = F.when(edits["edits"].isNull(), docs["text"]).otherwise(text)
     # An edit takes several times the room of a bare key.
     joined = docs.join(broadcast_if_small(edits, 4 * n_edits), is_about(edits, docs), "left")
@@ -154,7 +155,8 @@ def _mentions(docs: DataFrame, seeds: Sequence[Form]) -> DataFrame:
 
     before, after = F.col("cut.gaps")[F.col("index")], F.col("cut.gaps")[F.col("index") + 1]
     matches = (
-        docs.select(*key_columns(), F.array(*map(scan, forms)).alias("cuts"))
+        docs.select(*key_columns(), F.make_valid_utf8(text).alias("text"))
+        .select(*KEY, F.array(*map(scan, forms)).alias("cuts"))
         .select(*KEY, F.posexplode_outer("cuts").alias("form", "cut"))
         .select("*", F.posexplode("cut.values").alias("index", "value"))
         .select(

@@ -111,6 +111,12 @@ def test_redaction_changes_only_the_spans(spark):
     assert rows(masked.select("doc_id", "text")) == in_order((i, cases.get(text, text)) for i, text in documents)
 
 
+def test_bytes_that_are_not_utf8_do_not_shift_the_redaction(spark):
+    raw = spark.createDataFrame([(1, b"\xff \xe2\x82 ann@example.org end")], "doc_id long, text binary")
+    docs = raw.withColumn("text", raw.text.cast("string"))
+    assert rows(redact(docs, find_personal_data(docs))) == [(1, "\ufffd \ufffd [EMAIL] end")]
+
+
 def test_an_empty_table(spark):
     docs = docs_of(spark, [])
     assert redact(docs, find_personal_data(docs)).collect() == []

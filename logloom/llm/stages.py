@@ -1,7 +1,8 @@
 """The steps from raw documents to training sequences, as functions of ``(spark, docs, data_dir)``.
 
 All but the last return rows of ``docs`` with the same columns. Each takes null ids and texts, repeated rows, extra
-columns and empty tables; the operator that it calls says what becomes of them.
+columns and empty tables; the operator that it calls says what becomes of them. Unlike the operators, the steps
+set one thing in the session, if its owner has not: the size of the batches in which texts go to Python.
 """
 
 import os
@@ -21,20 +22,25 @@ QUALITY_THRESHOLD = 0.7
 SEQUENCE_LENGTH = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn quality from the labels of these documents and drop those that score too low, wordless ones included."""
+    _use_small_batches(spark)
     model = fit_quality_model(training_examples(docs, data_dir, "quality"))
     return drop_low_quality(docs, model, QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of exact and near copies."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more comes from the benchmark."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"), window=13, min_percent=5)
 
 
@@ -51,6 +57,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str, tokenize
 
     The vocabulary is taken from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR`` names.
     """
+    _use_small_batches(spark)
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH, by_word=True)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of a batch outside the heap, and Spark's default batch is 64 MB."""
+    if _BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

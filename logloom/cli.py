@@ -3,12 +3,13 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom import streaming
-from logloom.jobs import CleanTable, DailySummary, HostRegistry, run_log_analysis
+from logloom.jobs import CleanTable, DailySummary, HostRegistry, RetainedLog, run_log_analysis
 from logloom.operators import IntegrityError, clean_access_log
 from logloom.plans import named_queries
 from logloom.schemas import NAMED_LINES
@@ -68,6 +69,20 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     print("merged" if table.merge(clean_access_log(_lines(spark, args)), args.delivery) else "already merged")
 
 
+def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = RetainedLog(spark, args.output)
+    print("stored" if table.add(clean_access_log(_lines(spark, args)), args.delivery) else "already stored")
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = RetainedLog(spark, args.table)
+    if not table.deliveries.version():
+        raise SystemExit(f"logloom: {args.table} holds no retained log")
+    logging.getLogger("logloom").info("requests expired: %d", table.expire(args.before))
+    for row in table.expired_folders().orderBy("folder").toLocalIterator():
+        print(row.folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = named_queries()[args.name](spark, args.data)
     if args.output is None:
@@ -131,6 +146,12 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("table", choices=MERGED_TABLES)
     merge.add_argument("--delivery", required=True, help="a name for these logs; a name is merged only once")
 
+    retain = command_on_lines("retain", _retain, "add logs to a table whose old requests are to expire")
+    retain.add_argument("--delivery", required=True, help="a name for these logs; a name is stored only once")
+    expire = command("expire", _expire, "fold old requests into a monthly roll-up and print the folders to erase")
+    expire.add_argument("--table", required=True, help="the folder that 'retain' wrote")
+    expire.add_argument("--before", required=True, type=date.fromisoformat, help="the first date that stays")
+
     command("list", None, "list the named queries")
     query = command("query", _query, "run a named query on a data folder")
     query.add_argument("name", choices=named_queries(), metavar="name")

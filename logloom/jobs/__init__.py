@@ -7,6 +7,7 @@ from logloom.jobs.export import export_verified
 from logloom.jobs.history import RequestHistory
 from logloom.jobs.host_registry import HostRegistry
 from logloom.jobs.repair import repair_damaged_lines
+from logloom.jobs.retention import RetainedLog
 from logloom.jobs.sharing import publish_pseudonymised
 
 __all__ = [
@@ -14,6 +15,7 @@ __all__ = [
     "DailySummary",
     "HostRegistry",
     "RequestHistory",
+    "RetainedLog",
     "export_verified",
     "publish_pseudonymised",
     "repair_damaged_lines",

@@ -1,5 +1,8 @@
 """Jobs that look after the logs themselves. Each works in ``output``, or in a scratch folder."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom import jobs
@@ -18,6 +21,9 @@ _FORMS = {
     "line_feed": history.from_feed,
 }
 
+# Two monthly runs, of which the second is repeated, as a scheduler would after a lost reply.
+_CUTOFFS = (date(2023, 12, 10), date(2024, 1, 10), date(2024, 1, 10))
+
 
 def backfill_request_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load every kept form of the logs into one history, and account for each row. Running it again adds nothing."""
@@ -88,6 +94,24 @@ SELECT log_name, original AS value, parsed.value AS repaired, status, host, endp
 """
 
 
+def expire_old_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoffs: Sequence[date] = _CUTOFFS
+) -> DataFrame:
+    """Store the archive, fold the requests before each cutoff into a monthly roll-up, and report on both tables."""
+    stored = jobs.RetainedLog(spark, output or scratch_folder(spark, "retained"))
+    stored.add(archive(spark, data_dir), "request_archive")
+    for cutoff in cutoffs:
+        stored.expire(cutoff)
+    return stored.report()
+
+
+EXPIRE_OLD_REQUESTS_SQL = f"""
+SELECT if(time < DATE '{max(_CUTOFFS)}', 'rollup', 'detail') AS tier, date_trunc('month', time)::DATE AS month_start,
+       endpoint, status, count(*) AS requests, TRY_CAST(sum(content_size) AS BIGINT) AS bytes
+FROM request_archive GROUP BY ALL
+"""
+
+
 def pseudonymise_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the archive with numbers for hosts, times to the minute, and no query strings or rare paths."""
     return jobs.publish_pseudonymised(archive(spark, data_dir), output or scratch_folder(spark, "shared"))

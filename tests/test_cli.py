@@ -1,10 +1,12 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from logloom.cli import main
 from logloom.plans import named_queries
 from logloom.schemas import LINE_FEED
-from tests.awkward import EDGE_LINES
+from tests.awkward import DAY, EDGE_LINES
 from tests.support import arrow_table, at, line
 
 
@@ -42,12 +44,23 @@ def test_analyze_copes_with_bytes_that_are_not_utf8_and_refuses_to_run_twice(run
         (["publish"], "published", "already published"),
         (["load"], "new logs loaded: 1", "new logs loaded: 0"),
         (["merge", "registry", "--delivery", "july"], "merged", "already merged"),
+        (["retain", "--delivery", "july"], "stored", "already stored"),
     ],
 )
 def test_storing_commands_can_be_repeated(run, on_logs, command, first, second):
     assert [run(*command, *on_logs).strip() for _ in range(2)] == [first, second]
 
 
+def test_expire_prints_the_folders_to_erase_and_refuses_an_unknown_table(run, tmp_path):
+    expire = ["expire", "--table", tmp_path / "out", "--before", "2024-03-10"]
+    with pytest.raises(SystemExit, match="no retained log"):
+        run(*expire)
+    (tmp_path / "march.log").write_text(f"{line()}\n{line(seconds=DAY)}")
+    run("retain", "--delivery", "march", "--input", tmp_path / "march.log", "--output", tmp_path / "out")
+    (folder,) = map(Path, run(*expire).splitlines())
+    assert folder.is_dir() and folder.name == "log_date=2024-03-09"
+
+
 def test_query_writes_its_whole_result(run, spark, sample_data, tmp_path):
     run("query", "top_hosts", "--data", sample_data, "--output", tmp_path / "out", "--format", "json")
     assert spark.read.json(str(tmp_path / "out")).count() == 10

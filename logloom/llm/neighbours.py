@@ -2,10 +2,13 @@
 
 Vectors and queries meet in cells, which are runs of buckets of one table. A vector goes to one cell per table and
 a query to the cells that it probes. A crowded cell is cut into slices on both sides, so no task outgrows a bound.
+
+What travels to the cells is a code of one byte per number. Its error is known, so it rules out only candidates that
+cannot win. The few others are scored on the original vectors, and the result is as if all had been.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise, product
@@ -16,18 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.llm import cosines
 from logloom.llm.arrays import run_bounds
+from logloom.llm.cosines import CONTENDER, MATCH, NUMBERS_IN_MEMORY, Meeting, directions_of, matrix_of
 from logloom.llm.cross_polytope import CrossPolytopeHash
 from logloom.llm.documents import broadcast_if_small
+from logloom.operators.skew import join_lookup
 from logloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_MATCH = "query_id long, vec_id long, score double"
-_NUMBERS_IN_MEMORY = 1 << 20
-# More than a matrix product can differ from the exact score.
-_ROUNDING = 1e-12
-
 
 @dataclass(frozen=True)
 class Search:
@@ -35,7 +36,8 @@ class Search:
 
     Its number of probes is the least that finds the share ``recall`` of the true neighbours of a sample of at most
     ``sample_size`` queries, which are searched by brute force for that purpose. A task holds up to about
-    ``slice_size`` vectors and as many queries.
+    ``slice_size`` vectors and as many queries. A bucket whose codes leave a query more than ``crowd_factor``
+    contenders per wanted neighbour is searched again on the original vectors; this changes only the cost.
     """
 
     tables: int = 8
@@ -44,6 +46,7 @@ class Search:
     sample_size: int = 200
     slice_size: int = 16384
     seed: int = 0
+    crowd_factor: int = 6
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: Search = Search()) -> DataFrame:
@@ -58,11 +61,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: S
         raise ValueError("k must be at least 1")
     (vectors, n_vectors, dimension), (queries, n_queries, query_dimension) = _usable(vectors), _usable(queries)
     if not n_vectors or not n_queries:
-        return _best(vectors.sparkSession.createDataFrame([], _MATCH), k)
+        return _best(vectors.sparkSession.createDataFrame([], MATCH), k)
     # Of identical vectors, only the smallest ids can win, one of which may be the query's own.
-    copy_number = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
-    vectors = materialize(vectors.withColumn("copy", copy_number).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
-    queries = materialize(queries, "queries")
+    vectors, queries = materialize(_first_copies(vectors, k + 1), "vectors"), materialize(queries, "queries")
 
     bits = max(1, (vectors.count() // search.bucket_size).bit_length())
     hasher = CrossPolytopeHash(max(dimension, query_dimension), search.tables, bits, search.seed)
@@ -88,6 +89,20 @@ def _usable(table: DataFrame) -> tuple[DataFrame, int, int]:
     return rows if n_rows == n_ids else rows.groupBy("id").agg(F.min(vector).alias("vector")), n_ids, dimension
 
 
+def _first_copies(vectors: DataFrame, n_copies: int) -> DataFrame:
+    """Each vector under its smallest ``n_copies`` ids. Only those whose hash occurs more often are sorted for that."""
+    vectors = vectors.withColumn("hash", F.xxhash64("vector"))
+    common = _stored_lookup(vectors.groupBy("hash").count().where(F.col("count") > n_copies), "copies")
+    copy_number = F.row_number().over(Window.partitionBy("hash", "vector").orderBy("id"))
+    first = vectors.join(common, "hash", "semi").withColumn("copy", copy_number).where(F.col("copy") <= n_copies)
+    return vectors.join(common, "hash", "anti").unionByName(first.drop("copy")).drop("hash")
+
+
+def _stored_lookup(table: DataFrame, purpose: str) -> DataFrame:
+    stored = materialize(table, purpose)
+    return broadcast_if_small(stored, stored.count())
+
+
 def _best(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), *matches.columns[1:]).where(F.col("rank") <= k)
@@ -98,11 +113,11 @@ def _brute_force(vectors: DataFrame, sample: pa.Table, k: int, dimension: int) -
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matches = _rerank(sample, batch, [(np.arange(len(sample)), 0, len(batch))], k, dimension)
+            matches = cosines.best_matches(sample, batch, [(np.arange(len(sample)), 0, len(batch))], k, dimension)
             rows = pc.index_in(matches["vec_id"], batch["id"])
             yield matches.append_column("vector", batch["vector"].take(rows).cast(pa.list_(pa.float64())))
 
-    return _best(vectors.mapInArrow(compare, f"{_MATCH}, vector array<double>"), k).toArrow()
+    return _best(vectors.mapInArrow(compare, f"{MATCH}, vector array<double>"), k).toArrow()
 
 
 def _probes_needed(hasher: CrossPolytopeHash, sample: pa.Table, truth: pa.Table, recall: float) -> int:
@@ -110,12 +125,12 @@ def _probes_needed(hasher: CrossPolytopeHash, sample: pa.Table, truth: pa.Table,
     if not len(truth):
         return 1
     askers = sample.take(pc.index_in(truth["query_id"], sample["id"]))
-    queries, neighbours = (_directions(_matrix(rows, hasher.dimension)) for rows in (askers, truth))
+    queries, neighbours = (directions_of(rows, hasher.dimension) for rows in (askers, truth))
     met_at, count = np.full(len(truth), np.inf), 1
     while np.isinf(needed := np.quantile(met_at, recall, method="higher")):
         count *= 4
         unmet = np.flatnonzero(np.isinf(met_at))
-        step = _rows_at_a_time(hasher, count)
+        step = _rows_at_a_time(hasher.dimension, count)
         for pairs, table in product(np.split(unmet, range(step, len(unmet), step)), range(hasher.tables)):
             is_home = hasher.probes(queries[pairs], table, count) == hasher.buckets(neighbours[pairs], table)[:, None]
             row, probe = np.nonzero(is_home)
@@ -127,52 +142,92 @@ def _probes_needed(hasher: CrossPolytopeHash, sample: pa.Table, truth: pa.Table,
 def _matches(
     vectors: DataFrame, queries: DataFrame, k: int, hasher: CrossPolytopeHash, n_probes: int, search: Search
 ) -> DataFrame:
-    """Each query's best ``k`` in every slice of every cell that it probes."""
+    """Exactly scored pairs, among which are each query's best ``k`` of all the buckets that it probes."""
     cell_buckets = max(1, search.slice_size // search.bucket_size // 2)
-    vector_type = vectors.union(queries).schema["vector"].dataType.simpleString()
-
-    def placed(rows: DataFrame, probes: int | None) -> DataFrame:
-        place = partial(_place, hasher=hasher, n_probes=probes, cell_buckets=cell_buckets)
-        rows = rows.withColumn("vector", F.col("vector").cast(vector_type))
-        rows = rows.mapInArrow(place, f"id long, vector {vector_type}, cell long, buckets array<long>")
-        return rows.withColumn("is_query", F.lit(probes is not None))
-
-    entries, is_query = placed(vectors, None).union(placed(queries, n_probes)), F.col("is_query")
-    slices = [F.ceil(F.count_if(side) / search.slice_size) for side in (~is_query, is_query)]
-    crowded = entries.groupBy("cell").agg(slices[0].alias("vector_slices"), slices[1].alias("query_slices"))
-    crowded = materialize(crowded.where(F.greatest("vector_slices", "query_slices") > 1), "cells")
-    entries = entries.join(broadcast_if_small(crowded, crowded.count()), "cell", "left")
+
+    def placed(rows: DataFrame, probes: int | None, as_codes: bool) -> DataFrame:
+        place = partial(_place, hasher=hasher, n_probes=probes, cell_buckets=cell_buckets, as_codes=as_codes)
+        form = "array<byte>, slack float" if as_codes else rows.schema["vector"].dataType.simpleString()
+        return rows.mapInArrow(place, f"id long, vector {form}, cell long, buckets array<long>")
+
+    screen = partial(cosines.contenders, k=k, dimension=hasher.dimension, crowd_size=search.crowd_factor * k)
+    codes = placed(vectors, None, as_codes=True), placed(queries, n_probes, as_codes=True)
+    finalists = materialize(_finalists(_in_tiles(*codes, screen, CONTENDER, search.slice_size), k), "finalists")
+    matches = _scored(finalists.drop("crowds"), vectors, queries, hasher.dimension)
+
+    crowds = finalists.select(F.col("query_id").alias("id"), F.explode("crowds").alias("crowd"))
+    if crowds.isEmpty():
+        return matches
+    buckets = _stored_lookup(crowds.select("crowd").distinct(), "crowds")
+    members = placed(vectors, None, as_codes=False).join(buckets, F.col("buckets")[0] == F.col("crowd"), "semi")
+    askers = placed(queries.join(crowds, "id", "semi"), n_probes, as_codes=False)
+    rerank = partial(cosines.best_matches, k=k, dimension=hasher.dimension)
+    return matches.union(_in_tiles(members, askers, rerank, MATCH, search.slice_size))
+
+
+def _in_tiles(
+    vectors: DataFrame, queries: DataFrame, compare: Callable[..., pa.RecordBatch], schema: str, slice_size: int
+) -> DataFrame:
+    """Apply ``compare`` to every slice of a cell's queries with every slice of its vectors."""
+    entries = vectors.withColumn("is_query", F.lit(False)).unionByName(queries.withColumn("is_query", F.lit(True)))
+    is_query = F.col("is_query")
+    slices = [F.ceil(F.count_if(side) / slice_size) for side in (~is_query, is_query)]
+    large = entries.groupBy("cell").agg(slices[0].alias("vector_slices"), slices[1].alias("query_slices"))
+    large = _stored_lookup(large.where(F.greatest("vector_slices", "query_slices") > 1), "cells")
+    entries = entries.join(large, "cell", "left")
     for side, is_own in (("vector", ~is_query), ("query", is_query)):
         count = F.greatest(f"{side}_slices", F.lit(1))
         wanted = F.when(is_own, F.array(F.pmod(F.xxhash64("id"), count))).otherwise(F.sequence(F.lit(0), count - 1))
         entries = entries.withColumn(f"{side}_slice", F.explode(wanted)).drop(f"{side}_slices")
-    dimension = hasher.dimension
     tiles = entries.groupBy("cell", "vector_slice", "query_slice")
-    return tiles.applyInArrow(lambda tile: _search_tile(tile, k, dimension), _MATCH)
+    return tiles.applyInArrow(lambda tile: pa.table(compare(*_meetings(tile))), schema)
+
+
+def _finalists(contenders: DataFrame, k: int) -> DataFrame:
+    """Each pair once, with the ``crowds`` that it stands for, unless ``k`` others are certain to beat it."""
+    bounds = [F.min("low").alias("low"), F.max("high").alias("high")]
+    pairs = contenders.repartition("query_id").groupBy("query_id", "vec_id")
+    pairs = pairs.agg(*bounds, F.collect_set("crowd").alias("crowds"))
+    bar = F.nth_value("low", k).over(Window.partitionBy("query_id").orderBy(F.desc("low")))
+    may_win = F.col("bar").isNull() | (F.col("high") >= F.col("bar"))
+    return pairs.withColumn("bar", bar).where(may_win).select("query_id", "vec_id", "crowds")
+
+
+def _scored(pairs: DataFrame, vectors: DataFrame, queries: DataFrame, dimension: int) -> DataFrame:
+    """The exact score of each of some stored pairs."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _sliced(batches, _rows_at_a_time(dimension)):
+            scores = cosines.cosines(matrix_of(rows["asked"], dimension), matrix_of(rows["stored"], dimension))
+            yield pa.record_batch({"query_id": rows["query_id"], "vec_id": rows["vec_id"], "score": scores})
+
+    pairs = join_lookup(broadcast_if_small(pairs, pairs.count()), vectors.toDF("vec_id", "stored"), "vec_id")
+    return join_lookup(pairs, queries.toDF("query_id", "asked"), "query_id").mapInArrow(score, MATCH)
 
 
 def _place(
-    batches: Iterator[pa.RecordBatch], hasher: CrossPolytopeHash, n_probes: int | None, cell_buckets: int
+    batches: Iterator[pa.RecordBatch],
+    hasher: CrossPolytopeHash,
+    n_probes: int | None,
+    cell_buckets: int,
+    as_codes: bool,
 ) -> Iterator[pa.RecordBatch]:
-    """Each row once per cell that it lies in or probes, with its ``buckets`` there."""
-    step = _rows_at_a_time(hasher, n_probes or 1)
-    for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        directions = _directions(_matrix(rows, hasher.dimension))
+    """Each row once per cell that it lies in or probes, with its ``buckets`` there, numbered across the tables."""
+    for rows in _sliced(batches, _rows_at_a_time(hasher.dimension, n_probes or 1)):
+        directions = directions_of(rows, hasher.dimension)
+        sent = cosines.coded(rows["id"], directions) if as_codes else rows
         for table in range(hasher.tables):
             chosen = hasher.probes(directions, table, n_probes) if n_probes else hasher.buckets(directions, table)
             buckets = np.sort(chosen.reshape(len(rows), -1)).ravel()
             row_of = np.arange(len(buckets)) // (len(buckets) // len(rows))
             cells = buckets // cell_buckets * hasher.tables + table
             bounds = run_bounds(row_of, cells)
-            entries = rows.take(row_of[bounds[:-1]]).append_column("cell", cells[bounds[:-1]])
-            yield entries.append_column("buckets", pa.ListArray.from_arrays(bounds, buckets))
+            entries = sent.take(row_of[bounds[:-1]]).append_column("cell", cells[bounds[:-1]])
+            yield entries.append_column("buckets", pa.ListArray.from_arrays(bounds, buckets * hasher.tables + table))
 
 
-def _rows_at_a_time(hasher: CrossPolytopeHash, n_probes: int) -> int:
-    return max(1, _NUMBERS_IN_MEMORY // (8 * max(hasher.dimension, n_probes)))
-
-
-def _search_tile(tile: pa.Table, k: int, dimension: int) -> pa.Table:
+def _meetings(tile: pa.Table) -> tuple[pa.Table, pa.Table, Iterator[Meeting]]:
+    """A tile's queries, its vectors in the order of their buckets, and a meeting for each bucket that is probed."""
     queries, vectors = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
     vectors = vectors.take(np.argsort(pc.list_flatten(vectors["buckets"]).to_numpy()))
     homes, probes = (pc.list_flatten(side["buckets"]).to_numpy() for side in (vectors, queries))
@@ -182,43 +237,12 @@ def _search_tile(tile: pa.Table, k: int, dimension: int) -> pa.Table:
         (askers[first:last], *np.searchsorted(homes, [probes[first], probes[first] + 1]))
         for first, last in pairwise(run_bounds(probes))
     )
-    return pa.table(_rerank(queries, vectors, meetings, k, dimension))
-
-
-def _rerank(
-    queries: pa.Table, vectors: pa.Table, meetings: Iterable[tuple[np.ndarray, int, int]], k: int, dimension: int
-) -> pa.RecordBatch:
-    """Each query's best ``k`` among the vectors that it meets. A meeting is some queries and a range of vectors."""
-    query_ids, ids = queries["id"].to_numpy(), vectors["id"].to_numpy()
-    asked, stored = _matrix(queries, dimension), _matrix(vectors, dimension)
-    asked_directions, stored_directions = _directions(asked), _directions(stored)
-    leaders, contenders = np.full((len(queries), k), -2.0), [np.empty((2, 0), np.int64)]
-    for askers, start, end in meetings:
-        for block in np.array_split(askers, 1 + len(askers) * (end - start) // _NUMBERS_IN_MEMORY):
-            scores = asked_directions[block] @ stored_directions[start:end].T
-            scores[query_ids[block, None] == ids[start:end]] = -np.inf
-            leaders[block] = best = np.partition(np.hstack([leaders[block], scores]), -k)[:, -k:]
-            rows, columns = np.nonzero(scores >= best[:, :1] - _ROUNDING)
-            contenders.append([block[rows], start + columns])
-
-    # A matrix product rounds by position, so contenders are scored again in a way that gives equal pairs equal scores.
-    query, row = np.hstack(contenders)
-    scores = np.empty(len(row))
-    for block in np.array_split(np.arange(len(row)), 1 + len(row) * dimension // _NUMBERS_IN_MEMORY):
-        one, other = asked[query[block]], stored[row[block]]
-        scores[block] = (one * other).sum(axis=1) / (np.linalg.norm(one, axis=1) * np.linalg.norm(other, axis=1))
-    order = np.lexsort((ids[row], -scores, query))
-    order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-    return pa.record_batch({"query_id": query_ids[query[order]], "vec_id": ids[row[order]], "score": scores[order]})
-
-
-def _matrix(rows: pa.Table, dimension: int) -> np.ndarray:
-    """The vectors in double precision, each scaled by a power of two, which is exact, so that no square overflows."""
-    matrix = np.zeros((len(rows), dimension))
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix[np.arange(dimension) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _directions(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return queries, vectors, meetings
+
+
+def _rows_at_a_time(dimension: int, n_probes: int = 1) -> int:
+    return max(1, NUMBERS_IN_MEMORY // (8 * max(dimension, n_probes)))
+
+
+def _sliced(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))

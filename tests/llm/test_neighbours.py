@@ -1,7 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from logloom.llm import cosines
 from logloom.llm.cross_polytope import CrossPolytopeHash, hadamard
 from logloom.llm.neighbours import Search, nearest_neighbours
 from logloom.llm.queries import embedding_neighbours
@@ -52,6 +55,38 @@ def test_recall_holds_beyond_the_sample_and_in_a_crowded_cell(spark):
     assert recall(found, brute_force(vectors, range(1000, 1500, 8), 5)) == 1
 
 
+def test_codes_rule_out_no_candidate_that_wins_on_the_original_vectors(spark):
+    """Groups of 3 to 80 near copies, most of which have equal codes. A factor of 0 compares originals throughout."""
+    chance = np.random.default_rng(1)
+    centres = np.repeat(chance.normal(size=(24, 12)), [3, 10, 25, 80] * 6, axis=0)
+    vectors = dict(enumerate(centres + 1e-3 * chance.normal(size=centres.shape)))
+    table = vectors_of(spark, list(vectors.items()))
+    searches = (Search(), Search(crowd_factor=0))
+    coded, plain = (nearest_neighbours(table, table.where("vec_id % 5 = 0"), 5, one).collect() for one in searches)
+    assert sorted(coded) == sorted(plain)
+    assert recall(coded, brute_force(vectors, range(0, len(vectors), 5), 5)) >= 0.9
+
+
+@pytest.mark.parametrize("dimension", [1, 2, 64, 1000])
+def test_the_cosine_of_two_codes_is_within_their_slack(dimension):
+    lopsided = np.random.default_rng(dimension).standard_cauchy((200, dimension))
+    true = lopsided / np.linalg.norm(lopsided, axis=1, keepdims=True)
+    codes = cosines.coded(pa.array(range(200)), true)
+    rough, slack = cosines.directions_of(codes, dimension), codes["slack"].to_numpy()
+    assert (np.abs(rough @ rough.T - true @ true.T) < slack[:, None] + slack).all()
+
+
+def test_a_crowd_that_differs_in_its_last_bits_is_ranked_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(cosines, "NUMBERS_IN_MEMORY", 10_000)
+    vectors = 1 + 1e-8 * np.random.default_rng(0).normal(size=(1000, 4))
+    crowd = pa.table({"id": range(1000), "vector": vectors.tolist()})
+    tracemalloc.start()
+    found = cosines.best_matches(crowd, crowd, [(np.arange(1000), 0, 1000)], 3, 4)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found) == 3000 and peak < 8_000_000
+
+
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     table = vectors_of(spark, [(n, [0.1, 0.7, 0.3] if n % 3 else [0.2, 1.4, 0.6]) for n in range(300)])
     found = nearest_neighbours(table, table.where("vec_id in (1, 250)"), 3)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+CODE = "id long, vector array<byte>, slack float"
 MATCH = "query_id long, vec_id long, score double"
 CONTENDER = "query_id long, vec_id long, low float, high float, crowd long"
 NUMBERS_IN_MEMORY = 1 << 20

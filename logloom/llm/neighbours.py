@@ -19,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.columns import quotient
 from logloom.llm import cosines
 from logloom.llm.arrays import run_bounds
-from logloom.llm.cosines import CONTENDER, MATCH, NUMBERS_IN_MEMORY, Meeting, directions_of, matrix_of
+from logloom.llm.cosines import CODE, CONTENDER, MATCH, NUMBERS_IN_MEMORY, Meeting, directions_of, matrix_of
 from logloom.llm.cross_polytope import CrossPolytopeHash
 from logloom.llm.documents import broadcast_if_small
 from logloom.operators.skew import join_lookup
@@ -69,14 +70,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: S
     hasher = CrossPolytopeHash(max(dimension, query_dimension), search.tables, bits, search.seed)
     sample = queries.orderBy(F.xxhash64("id")).limit(search.sample_size).toArrow()
     n_probes = _probes_needed(hasher, sample, _brute_force(vectors, sample, k, hasher.dimension), search.recall)
-    matches = _matches(vectors, queries, k, hasher, n_probes, search)
+    index = materialize(vectors.mapInArrow(partial(_hashed, hasher=hasher), f"{CODE}, homes array<long>"), "index")
+    matches = _matches(index, vectors, queries, k, hasher, n_probes, search)
     while True:
         found = materialize(_best(matches.distinct(), k), "neighbours")
         queries = queries.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("id")), "id", "anti")
         if n_probes >= 1 << bits or queries.isEmpty():
             return found
         n_probes *= 8
-        matches = found.drop("rank").union(_matches(vectors, queries, k, hasher, n_probes, search))
+        matches = found.drop("rank").union(_matches(index, vectors, queries, k, hasher, n_probes, search))
 
 
 def _usable(table: DataFrame) -> tuple[DataFrame, int, int]:
@@ -140,27 +142,34 @@ def _probes_needed(hasher: CrossPolytopeHash, sample: pa.Table, truth: pa.Table,
 
 
 def _matches(
-    vectors: DataFrame, queries: DataFrame, k: int, hasher: CrossPolytopeHash, n_probes: int, search: Search
+    index: DataFrame,
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    hasher: CrossPolytopeHash,
+    n_probes: int,
+    search: Search,
 ) -> DataFrame:
     """Exactly scored pairs, among which are each query's best ``k`` of all the buckets that it probes."""
-    cell_buckets = max(1, search.slice_size // search.bucket_size // 2)
+    cell_buckets, home = max(1, search.slice_size // search.bucket_size // 2), F.col("home")
+    cell = quotient(home, cell_buckets * hasher.tables) * hasher.tables + home % hasher.tables
+    entries = index.withColumn("home", F.explode("homes")).withColumns({"cell": cell, "buckets": F.array(home)})
 
-    def placed(rows: DataFrame, probes: int | None, as_codes: bool) -> DataFrame:
-        place = partial(_place, hasher=hasher, n_probes=probes, cell_buckets=cell_buckets, as_codes=as_codes)
-        form = "array<byte>, slack float" if as_codes else rows.schema["vector"].dataType.simpleString()
-        return rows.mapInArrow(place, f"id long, vector {form}, cell long, buckets array<long>")
+    def probing(rows: DataFrame, as_codes: bool) -> DataFrame:
+        probe = partial(_probe, hasher=hasher, n_probes=n_probes, cell_buckets=cell_buckets, as_codes=as_codes)
+        return rows.mapInArrow(probe, f"{CODE if as_codes else rows.schema.toDDL()}, cell long, buckets array<long>")
 
     screen = partial(cosines.contenders, k=k, dimension=hasher.dimension, crowd_size=search.crowd_factor * k)
-    codes = placed(vectors, None, as_codes=True), placed(queries, n_probes, as_codes=True)
+    codes = entries.drop("home", "homes"), probing(queries, as_codes=True)
     finalists = materialize(_finalists(_in_tiles(*codes, screen, CONTENDER, search.slice_size), k), "finalists")
-    matches = _scored(finalists.drop("crowds"), vectors, queries, hasher.dimension)
+    matches = _scored(finalists.where(F.col("crowd").isNull()).drop("crowd"), vectors, queries, hasher.dimension)
 
-    crowds = finalists.select(F.col("query_id").alias("id"), F.explode("crowds").alias("crowd"))
+    crowds = finalists.select(F.col("query_id").alias("id"), F.col("crowd").alias("home")).dropna()
     if crowds.isEmpty():
         return matches
-    buckets = _stored_lookup(crowds.select("crowd").distinct(), "crowds")
-    members = placed(vectors, None, as_codes=False).join(buckets, F.col("buckets")[0] == F.col("crowd"), "semi")
-    askers = placed(queries.join(crowds, "id", "semi"), n_probes, as_codes=False)
+    members = entries.join(_stored_lookup(crowds.select(home).distinct(), "crowds"), "home", "semi")
+    members = members.select("id", "cell", "buckets").join(vectors, "id")
+    askers = probing(queries.join(crowds, "id", "semi"), as_codes=False)
     rerank = partial(cosines.best_matches, k=k, dimension=hasher.dimension)
     return matches.union(_in_tiles(members, askers, rerank, MATCH, search.slice_size))
 
@@ -184,13 +193,13 @@ def _in_tiles(
 
 
 def _finalists(contenders: DataFrame, k: int) -> DataFrame:
-    """Each pair once, with the ``crowds`` that it stands for, unless ``k`` others are certain to beat it."""
-    bounds = [F.min("low").alias("low"), F.max("high").alias("high")]
-    pairs = contenders.repartition("query_id").groupBy("query_id", "vec_id")
-    pairs = pairs.agg(*bounds, F.collect_set("crowd").alias("crowds"))
-    bar = F.nth_value("low", k).over(Window.partitionBy("query_id").orderBy(F.desc("low")))
+    """Each pair and each ``crowd`` once, unless ``k`` different pairs are certain to beat it."""
+    # A pair that stands for a crowd in one table may stand alone in another, and must not count twice.
+    bounds = [F.min(F.when(F.col("crowd").isNull(), F.col("low"))).alias("low"), F.max("high").alias("high")]
+    pairs = contenders.repartition("query_id").groupBy("query_id", "vec_id", "crowd").agg(*bounds)
+    bar = F.nth_value("low", k).over(Window.partitionBy("query_id").orderBy(F.desc_nulls_last("low")))
     may_win = F.col("bar").isNull() | (F.col("high") >= F.col("bar"))
-    return pairs.withColumn("bar", bar).where(may_win).select("query_id", "vec_id", "crowds")
+    return pairs.withColumn("bar", bar).where(may_win).select("query_id", "vec_id", "crowd")
 
 
 def _scored(pairs: DataFrame, vectors: DataFrame, queries: DataFrame, dimension: int) -> DataFrame:
@@ -205,20 +214,24 @@ def _scored(pairs: DataFrame, vectors: DataFrame, queries: DataFrame, dimension:
     return join_lookup(pairs, queries.toDF("query_id", "asked"), "query_id").mapInArrow(score, MATCH)
 
 
-def _place(
-    batches: Iterator[pa.RecordBatch],
-    hasher: CrossPolytopeHash,
-    n_probes: int | None,
-    cell_buckets: int,
-    as_codes: bool,
+def _hashed(batches: Iterator[pa.RecordBatch], hasher: CrossPolytopeHash) -> Iterator[pa.RecordBatch]:
+    """Each vector's code with its ``homes``: its bucket in each table, numbered across the tables."""
+    for rows in _sliced(batches, _rows_at_a_time(hasher.dimension)):
+        directions = directions_of(rows, hasher.dimension)
+        homes = [hasher.buckets(directions, table) * hasher.tables + table for table in range(hasher.tables)]
+        lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * hasher.tables, np.column_stack(homes).ravel())
+        yield cosines.coded(rows["id"], directions).append_column("homes", lists)
+
+
+def _probe(
+    batches: Iterator[pa.RecordBatch], hasher: CrossPolytopeHash, n_probes: int, cell_buckets: int, as_codes: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Each row once per cell that it lies in or probes, with its ``buckets`` there, numbered across the tables."""
-    for rows in _sliced(batches, _rows_at_a_time(hasher.dimension, n_probes or 1)):
+    """Each query once per cell that it probes, with its ``buckets`` there, numbered like the homes."""
+    for rows in _sliced(batches, _rows_at_a_time(hasher.dimension, n_probes)):
         directions = directions_of(rows, hasher.dimension)
         sent = cosines.coded(rows["id"], directions) if as_codes else rows
         for table in range(hasher.tables):
-            chosen = hasher.probes(directions, table, n_probes) if n_probes else hasher.buckets(directions, table)
-            buckets = np.sort(chosen.reshape(len(rows), -1)).ravel()
+            buckets = np.sort(hasher.probes(directions, table, n_probes)).ravel()
             row_of = np.arange(len(buckets)) // (len(buckets) // len(rows))
             cells = buckets // cell_buckets * hasher.tables + table
             bounds = run_bounds(row_of, cells)

@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids with a ``tokenizers`` vocabulary file."""
 
 import os
+import string
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logloom.llm.arrays import bounds_of, owners, ranges
-from logloom.llm.words import in_chunks, split_words
+from logloom.llm.arrays import bounds_of, owners
+from logloom.llm.words import in_chunks, split_words, utf8_bytes
 
-_WORDS_PER_LINE = 128
-_WORDS_REMEMBERED = 1_000_000
-_DIVIDER = "~"
+_PARTS_PER_CALL = 512
+_PARTS_REMEMBERED = 1_000_000
+# Latin and Cyrillic letters that stay one letter when they are normalised and lower-cased, unlike the dotted İ.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]"
 
 
 def token_pieces(
@@ -31,7 +33,8 @@ def token_pieces(
     its id, and other columns are ignored. The file is read here and sent to the executors.
 
     Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each task then encodes a
-    word only once, which gives the same ids several times faster.
+    word only once, which gives the same ids several times faster. If the tokenizer also ignores case and marks the
+    ends of words, "Word," and "word" share that work.
     """
     if max_length < 1:
         raise ValueError("a piece needs room for a token")
@@ -87,47 +90,77 @@ def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
 
 
 class _WordEncoder:
-    """Like ``_encode_texts``, but it remembers the ids of a bounded number of words."""
+    """Like ``_encode_texts``, but it cuts each word in two and remembers the ids of a bounded number of parts."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.divider = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        self.ends_word = _word_ends(tokenizer)
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.words) > _WORDS_REMEMBERED:
+        if len(self.parts) > _PARTS_REMEMBERED:
             self._forget()
         words = split_words(texts, b" \t\n\r", lower=False)
-        numbers, distinct = words.numbered()
-        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
-        slot_of = np.full(len(distinct), -1)
-        slot_of[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = np.flatnonzero(slot_of < 0)
-        slot_of[new] = len(self.words) + np.arange(len(new))
-        self._learn(distinct.take(new))
-        starts, lengths = self.bounds[slot_of][numbers], (self.bounds[slot_of + 1] - self.bounds[slot_of])[numbers]
-        return self.ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]
+        numbers, spellings = words.numbered()
+        parts = self._cut(spellings.view(pa.large_string())).dictionary_encode()
+        slots = self._slots(parts.dictionary)[parts.indices.to_numpy()]
+        of_parts = self.ids.take(slots)
+        of_words = pa.LargeListArray.from_arrays(of_parts.offsets[::2], of_parts.values).take(numbers)
+        return of_words.values.to_numpy(), of_words.offsets.to_numpy()[words.bounds]
 
     def _forget(self) -> None:
-        self.words, self.ids, self.bounds = pa.array([], pa.large_binary()), np.empty(0, "<u4"), np.zeros(1, np.int64)
-
-    def _learn(self, words: pa.Array) -> None:
-        """A call per word is slow, so words are encoded in lines, with a divider after each.
-
-        If a word itself yields the divider's token, the count is off, and that line's words are encoded singly.
-        """
-        self.words, words = pa.concat_arrays([self.words, words]), words.cast(pa.string())
-        line_bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
-        lines = pc.binary_join(pa.ListArray.from_arrays(line_bounds, words), f" {_DIVIDER} ")
-        new_ids, new_lengths = [self.ids], [np.diff(self.bounds)]
-        for line, size in enumerate(np.diff(line_bounds)):
-            ids = _encode(self.tokenizer, lines[line].as_py())
-            dividers = np.flatnonzero(ids == self.divider[0]) if len(self.divider) == 1 else ()
-            if size > 1 and len(dividers) == size - 1:
-                ids = ids[ids != self.divider[0]]
-                bounds = np.concatenate([[0], dividers - np.arange(size - 1), [len(ids)]])
-            else:
-                ids, bounds = _encode_texts(self.tokenizer, words.slice(line_bounds[line], size))
-            new_ids.append(ids)
-            new_lengths.append(np.diff(bounds))
-        self.ids, self.bounds = np.concatenate(new_ids), bounds_of(np.concatenate(new_lengths))
+        self.parts, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def _is_plain(self, words: pa.Array, pattern: str) -> np.ndarray:
+        return pc.match_substring_regex(words, pattern).to_numpy(False) & (self.ends_word is not None)
+
+    def _cut(self, words: pa.Array) -> pa.Array:
+        """Each plain word's letters, lower-cased, and then its punctuation. Any other word is itself and then ''."""
+        is_plain = self._is_plain(words, f"^{_LETTER}+[[:punct:]]*$")
+        raw, bounds = utf8_bytes(pc.if_else(is_plain, pc.ascii_lower(words), words))
+        letters_end = bounds[:-1] + pc.binary_length(pc.ascii_rtrim(words, string.punctuation)).to_numpy()
+        cuts = np.repeat(bounds, 2)[1:]
+        cuts[1::2] = np.where(is_plain, letters_end, bounds[1:])
+        return pa.Array.from_buffers(pa.large_string(), 2 * len(words), [None, pa.py_buffer(cuts), pa.py_buffer(raw)])
+
+    def _slots(self, distinct: pa.Array) -> np.ndarray:
+        """Where the ids of each of these parts are remembered. New parts are encoded first."""
+        places = pc.index_in(self.parts, distinct).fill_null(-1).to_numpy()
+        slots = np.full(len(distinct), -1)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(slots < 0)
+        is_plain = self._is_plain(distinct.take(new), f"^{_LETTER}+$")
+        parts, ids = [self.parts], [self.ids]
+        for group, encode in ((new[is_plain], self._encode_plain), (new[~is_plain], self._encode_any)):
+            slots[group] = sum(map(len, parts)) + np.arange(len(group))
+            parts.append(distinct.take(group))
+            for start in range(0, len(group), _PARTS_PER_CALL):
+                ids.append(encode(parts[-1].slice(start, _PARTS_PER_CALL).to_numpy(False).tolist()))
+        self.parts, self.ids = pa.concat_arrays(parts), pa.concat_arrays(ids)
+        return slots
+
+    def _encode_plain(self, parts: list[str]) -> pa.LargeListArray:
+        """A run of letters has exactly one token that ends a word, so many runs can be encoded as one text."""
+        ids = _encode(self.tokenizer, " ".join(parts))
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(parts):
+            return self._encode_any(parts)
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+
+    def _encode_any(self, parts: list[str]) -> pa.LargeListArray:
+        encoding = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(parts) + 1))
+        return pa.LargeListArray.from_arrays(bounds, np.array(encoding.ids, "<u4"))
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Whether each id ends a word. None unless the tokenizer marks that, ignores case and sets punctuation apart."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    joined = " ".join(f"{string.ascii_uppercase}{mark}" for mark in string.punctuation)
+    apart = " ".join(f"{string.ascii_lowercase} {mark}" for mark in string.punctuation)
+    if not suffix or not np.array_equal(_encode(tokenizer, joined), _encode(tokenizer, apart)):
+        return None
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends_word

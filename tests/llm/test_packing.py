@@ -1,5 +1,6 @@
 import os
 import random
+import string
 import zlib
 from collections import defaultdict
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from logloom.llm.packing import assemble_sequences, best_fit, pack_pieces
 from logloom.llm.queries import packed_sequences
@@ -58,6 +59,30 @@ def test_odd_texts_get_the_ids_of_the_tokenizer(spark, name, by_word):
     assert rows(pieces) == in_order(plain_pieces(documents, vocabulary(name), 64))
 
 
+def assert_words_encode_as_texts(spark, texts, file):
+    documents = list(enumerate(texts))
+    pieces = token_pieces(docs_of(spark, documents).coalesce(2), file, 512, by_word=True)
+    assert rows(pieces) == in_order(plain_pieces(documents, file, 512))
+
+
+def test_case_and_punctuation_beside_any_character_change_no_id(spark):
+    characters = [*map(chr, range(0x1200)), *"ΩKÅﬁ　"]
+    texts = [f"A{one} a{one}, {one}Z. J{one}!? {one}" for one in characters]
+    chance, signs = random.Random(0), [*"aAsStTéÉİяЯ1 ̌", *string.punctuation, "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts += [" ".join("".join(chance.choices(signs, k=chance.randint(1, 4))) for _ in range(50)) for _ in range(500)]
+    assert_words_encode_as_texts(spark, texts, vocabulary())
+
+
+@pytest.mark.parametrize(
+    "step, other", [("normalizer", normalizers.NFC()), ("pre_tokenizer", pre_tokenizers.WhitespaceSplit())]
+)
+def test_a_tokenizer_that_heeds_case_or_joins_punctuation_keeps_its_ids(spark, tmp_path, step, other):
+    tokenizer, file = Tokenizer.from_file(vocabulary()), str(tmp_path / "changed.json")
+    setattr(tokenizer, step, other)
+    tokenizer.save(file)
+    assert_words_encode_as_texts(spark, [prose(seed) for seed in range(5)], file)
+
+
 def test_a_very_long_text_is_encoded_to_its_end(spark):
     docs = docs_of(spark, [(1, "few words"), (2, "word " * 600_000), (3, "few more words")]).coalesce(1)
     pieces = token_pieces(docs, vocabulary(), 2048, by_word=True)

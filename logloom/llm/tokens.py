@@ -2,9 +2,10 @@
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -32,31 +33,24 @@ def token_pieces(
     Only documents over ``max_length`` are cut, into full pieces and a rest. Every row is a document, whatever
     its id, and other columns are ignored. The file is read here and sent to the executors.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each task then encodes a
+    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each worker then encodes a
     word only once, which gives the same ids several times faster. If the tokenizer also ignores case and marks the
     ends of words, "Word," and "word" share that work.
     """
     if max_length < 1:
         raise ValueError("a piece needs room for a token")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    cut = partial(_pieces, definition=definition, max_length=max_length, end_id=end_id, by_word=by_word)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast(SimpleNamespace(definition=definition, by_word=by_word))
+    cut = partial(_pieces, shared=shared, max_length=max_length, end_id=end_id)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
     return docs.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(cut, schema)
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, max_length: int, end_id: int, by_word: bool
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encode = None
     for batch in batches:
-        if encode is None:
-            # A task has one core. Threads of the tokenizer's own would only add their caches to its memory.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            tokenizer = Tokenizer.from_str(definition.value)
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            encode = _WordEncoder(tokenizer) if by_word else partial(_encode_texts, tokenizer)
-        done = 0
+        encode, done = _encoder_of(shared.value), 0
         for texts in in_chunks(batch["text"]):
             ids, bounds = encode(texts)
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -78,6 +72,18 @@ def _pieces(
             pa.default_memory_pool().release_unused()
 
 
+def _encoder_of(shared: SimpleNamespace) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Built on first use and kept on the worker's copy of the broadcast, so its later tasks know the same words."""
+    if not hasattr(shared, "encoder"):
+        # A task has one core. Threads of the tokenizer's own would only add their caches to its memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(shared.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        shared.encoder = _WordEncoder(tokenizer) if shared.by_word else partial(_encode_texts, tokenizer)
+    return shared.encoder
+
+
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and their bounds."""
     encoded = [_encode(tokenizer, text.as_py() or "") for text in texts]

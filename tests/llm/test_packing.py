@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from logloom.llm import tokens
 from logloom.llm.packing import assemble_sequences, best_fit, pack_pieces
 from logloom.llm.queries import packed_sequences
 from logloom.llm.stages import TOKENIZER_FILE
@@ -83,6 +84,17 @@ def test_a_tokenizer_that_heeds_case_or_joins_punctuation_keeps_its_ids(spark, t
     assert_words_encode_as_texts(spark, [prose(seed) for seed in range(5)], file)
 
 
+@pytest.mark.parametrize("room", [150, 1_000_000])
+def test_ids_do_not_depend_on_what_was_encoded_or_forgotten_before(monkeypatch, room):
+    monkeypatch.setattr(tokens, "_PARTS_REMEMBERED", room)
+    tokenizer = Tokenizer.from_file(vocabulary())
+    encode = tokens._WordEncoder(tokenizer)
+    for text in [prose(seed % 7) for seed in range(20)] + [text for _, text in ODD_ROWS]:
+        ids, _ = encode(pa.array([text], pa.string()))
+        assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert len(encode.parts) <= room + 150
+
+
 def test_a_very_long_text_is_encoded_to_its_end(spark):
     docs = docs_of(spark, [(1, "few words"), (2, "word " * 600_000), (3, "few more words")]).coalesce(1)
     pieces = token_pieces(docs, vocabulary(), 2048, by_word=True)

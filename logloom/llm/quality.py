@@ -4,6 +4,7 @@ Each class is a Gaussian. Its covariance is shrunk towards the pooled one and th
 Friedman, "Regularized discriminant analysis" (1989), so that few labels or a constant statistic do no harm.
 """
 
+import logging
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from logloom.llm.arrays import owners, sums_between
 from logloom.llm.words import in_chunks, is_among, split_words, text_function, utf8_bytes
 
+logger = logging.getLogger(__name__)
+
 STATISTICS = (
     "words",
     "word_length",
@@ -81,6 +84,7 @@ class ClassDensity:
 class QualityModel:
     junk: ClassDensity
     good: ClassDensity
+    class_sizes: tuple[int, ...]
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is good; 0 for one without words."""
@@ -115,8 +119,16 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    """The rows that score at least ``threshold``, with their columns unchanged."""
-    return docs.where(text_function(model.scores, "double")("text") >= threshold)
+    """The rows that score at least ``threshold``, with their columns unchanged.
+
+    A model that lacks a class gives all texts one score, by which the whole corpus might go. With such a model
+    only the texts without words are dropped, and a warning is logged.
+    """
+    score = text_function(model.scores, "double")("text")
+    if not all(model.class_sizes):
+        logger.warning("the quality model has not seen both good texts and junk, so every text with words stays")
+        return docs.where(score > 0)
+    return docs.where(score >= threshold)
 
 
 def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,4 +157,4 @@ def _discriminant(moments: np.ndarray, pooling: float, shrinkage: float) -> Qual
     for prior, (mean, own) in zip(priors, classes, strict=True):
         covariance = (1 - shrinkage) * ((1 - pooling) * own + pooling * pooled) + shrinkage * diagonal
         densities.append(ClassDensity(np.log(prior), mean, np.linalg.cholesky(covariance)))
-    return QualityModel(*densities)
+    return QualityModel(*densities, class_sizes=tuple(map(int, counts)))

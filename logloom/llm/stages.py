@@ -26,9 +26,15 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_0
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn quality from the labels of these documents and drop those that score too low, wordless ones included."""
+    """Learn quality from the labels of these documents and drop those that score too low, wordless ones included.
+
+    A batch of which no document is labelled, such as a new crawl, is judged by the folder's labelled documents.
+    """
     _use_small_batches(spark)
     model = fit_quality_model(training_examples(docs, data_dir, "quality"))
+    if not any(model.class_sizes):
+        stored = read_corpus_table(spark, data_dir, "documents")
+        model = fit_quality_model(training_examples(stored, data_dir, "quality"))
     return drop_low_quality(docs, model, QUALITY_THRESHOLD)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from logloom.llm import queries
 from logloom.llm.language_model import score_texts, train_language_model
+from logloom.llm.stages import keep_good_quality
 from logloom.llm.tables import read_corpus_table
 from logloom.llm.toxicity import ToxicityModel
 from logloom.sources import materialize
@@ -62,6 +63,11 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, planted, name, stage):
     assert stage(spark, docs.limit(0), planted).collect() == []
 
 
+def test_a_batch_without_labels_is_judged_by_the_labelled_documents_of_the_folder(spark, planted):
+    batch = docs_of(spark, [(500, prose(500)), (501, prose(501).upper().replace(" ", "!! ")), (502, prose(502, 900))])
+    assert rows(keep_good_quality(spark, batch, planted).select("doc_id")) == [(500,), (502,)]
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, sample_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-corpus")

@@ -81,6 +81,14 @@ def test_a_missing_class_gives_the_prior(spark, examples, expected):
     assert score_quality(docs_of(spark, []), model).isEmpty()
 
 
+@pytest.mark.parametrize("examples", [[], EXAMPLES[:1], EXAMPLES[-3:]])
+def test_a_model_that_lacks_a_class_drops_only_texts_without_words(spark, caplog, examples):
+    docs = docs_of(spark, [(1, prose(1)), (2, " "), (3, None)])
+    kept = drop_low_quality(docs, fit_quality_model(examples_of(spark, examples)), 0.7)
+    assert rows(kept.select("doc_id")) == [(1,)]
+    assert "both good texts and junk" in caplog.text
+
+
 def test_labels_are_cleaned_and_bounded(spark):
     docs = docs_of(spark, [(n, f"text {n}") for n in range(6)])
     marks = [(0, 1), (0, 1), (1, None), (None, 1), (2, 7), (3, 0), (4, 1)]

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from logloom.functions.requests import sums
 from logloom.operators.skew import join_lookup
-from logloom.sources.scratch import materialize, materialize_with_totals, scratch_folder
+from logloom.sources.scratch import cached, materialize, materialize_with_totals, scratch_folder
+
+_LINKS_PER_TASK = 1_000_000
+_LINKS_PER_LANE = 1000
 
 
 def pagerank(
@@ -24,42 +27,75 @@ def pagerank(
     Up to their scale, the scores solve ``x = restart + damping * inflow(x)`` for any positive ``restart``. Each job
     takes the one that keeps their sum steady, dead ends included, with which they settle soonest. If a step changes
     no score by more than ``e * restart``, then none is off by more than the fraction ``e``: the stopping rule.
+
+    The links are dealt out to tasks once and stay there. A step shuffles only scores, under the nodes' numbers.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the scores settle only for a damping from 0 to below 1 and a positive tolerance")
-    links, is_own = _surfer_links(nodes, edges, damping), F.col("leak").isNotNull()
-    links, (n, leaked) = materialize_with_totals(links, "links", F.count("leak"), F.sum("leak"))
+    numbers = materialize(_numbered_nodes(nodes, edges), "nodes")
+    links = _surfer_links(numbers, edges, damping)
+    links, (n_links, n, leaked) = materialize_with_totals(links, "links", F.count("*"), F.count("leak"), F.sum("leak"))
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    def step(scores: DataFrame, restart: float, *others: Column) -> DataFrame:
-        reached = join_lookup(links, scores.select(F.col("node").alias("source"), "score"), "source")
-        inflow = F.sum(score * F.col("chance"))
-        return reached.groupBy(F.col("target").alias("node")).agg((restart + inflow).alias("score"), *others)
-
-    scores, score = links.where(is_own).select(F.col("source").alias("node"), F.lit(1.0).alias("score")), F.col("score")
+    score = F.col("score")
+    scores = numbers.select("number", F.lit(1.0).alias("score"), "lanes")
     figures = [F.sum(score), F.sum(score * F.col("leak")), F.max(F.abs(score - F.col("before")))]
-    while True:
-        restart = leaked / n
-        for _ in range(steps_per_job - 1):
-            scores = step(scores, restart)
-        last = step(scores, restart, F.sum(F.when(is_own, score)).alias("before"), *sums("leak"))
-        scores, (total, leaked, change) = materialize_with_totals(last, "ranks", *figures)
-        # Scaling the scores to a sum of 1 can double their error.
-        if change <= tolerance / (2 + tolerance) * restart:
-            return scores.select("node", (score / total).alias("score"))
-
-
-def _surfer_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Each edge with its ``chance``, and a link from each node to itself with the share that it lets ``leak`` away."""
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    own = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(None).alias("weight"))
-    leak = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
-    return join_lookup(own.union(edges.select(own.columns)), totals, "source", how="left").select(
+    tasks = max(nodes.sparkSession.sparkContext.defaultParallelism, math.ceil(n_links / _LINKS_PER_TASK))
+    with cached(links.repartition(tasks, "source", "lane")) as links:
+        # The planner knows how a cache is partitioned only once it is filled.
+        links.count()
+        while True:
+            restart = leaked / n
+            for _ in range(steps_per_job):
+                scores = _surfer_step(scores, links, restart, tasks)
+            scores, (total, leaked, change) = materialize_with_totals(scores, "ranks", *figures)
+            # Scaling the scores to a sum of 1 can double their error.
+            if change <= tolerance / (2 + tolerance) * restart:
+                return numbers.join(scores, "number").select("node", (score / total).alias("score"))
+
+
+def _numbered_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each node with a ``number``, the ``total`` weight of its edges, and how many ``lanes`` these are spread over."""
+    lanes = F.ceil(F.count("*") / _LINKS_PER_LANE).alias("lanes")
+    exits = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"), lanes)
+    every_node = nodes.select("node").union(edges.select("target")).distinct()
+    described = join_lookup(every_node, exits, "node", how="left").fillna({"lanes": 1})
+    return described.withColumn("number", F.monotonically_increasing_id())
+
+
+def _surfer_links(numbers: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge with its ``chance``, and a link from each node to itself with the share that it lets ``leak`` away.
+
+    Both ends are numbers. A hub's links differ in their ``lane``, so that no task has to hold them all.
+    """
+    source, target = (F.col("number").alias(end) for end in ("source", "target"))
+    links = edges.select("source", "target", "weight").toDF("from", "to", "weight")
+    links = join_lookup(links, numbers.select(F.col("node").alias("to"), target), "to")
+    links = join_lookup(links, numbers.select(F.col("node").alias("from"), source, "total", "lanes"), "from").select(
         "source",
+        F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
         "target",
         F.zeroifnull(damping * F.col("weight") / F.col("total")).alias("chance"),
-        F.when(F.col("weight").isNull(), leak).alias("leak"),
+        F.lit(None).alias("leak"),
+        F.lit(None).alias("lanes"),
+    )
+    leak = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
+    return links.union(numbers.select(source, F.lit(0), target, F.lit(0.0), leak, "lanes"))
+
+
+def _surfer_step(scores: DataFrame, links: DataFrame, restart: float, tasks: int) -> DataFrame:
+    """Each node's next ``score`` and the one ``before``. The scores are partitioned to match the ``links``."""
+    lane, score = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), F.col("score")
+    sent = scores.select(F.col("number").alias("source"), lane, score).repartition(tasks, "source", "lane")
+    return (
+        links.join(sent.hint("shuffle_hash"), ["source", "lane"])
+        .groupBy(F.col("target").alias("number"))
+        .agg(
+            (restart + F.sum(score * F.col("chance"))).alias("score"),
+            F.sum(F.when(F.col("leak").isNotNull(), score)).alias("before"),
+            *sums("leak", "lanes"),
+        )
     )
 
 

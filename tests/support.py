@@ -83,6 +83,19 @@ def assert_matches_sql(df, sql, data_dir, tables=TABLES):
     assert_same_rows(df.collect(), expected.fetchall())
 
 
+def shuffled_bytes(spark, action):
+    """How many bytes are written to shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty(60_000)
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def explained(df):
     with redirect_stdout(StringIO()) as text:
         df.explain()

@@ -11,7 +11,8 @@ from logloom import operators as ops
 from logloom.operators import graphs
 from logloom.plans import navigation
 from logloom.schemas import schema_of
-from tests.support import duck, rows, table
+from logloom.session import temporary_settings
+from tests.support import duck, rows, shuffled_bytes, table
 
 NODES = schema_of(node="string")
 EDGES = schema_of(source="string", target="string", weight="long")
@@ -52,6 +53,27 @@ def test_pagerank_on_graphs_that_mix_badly(spark, edges):
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
 
 
+def test_pagerank_with_a_hub_spread_over_lanes(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_LINKS_PER_LANE", 3)
+    names = [f"p{n}" for n in range(30)]
+    edges = [("p0", name, weight) for weight, name in enumerate(names[1:], start=1)] + [("p1", "p0", 1)]
+    found = ops.pagerank(table(spark, [(name,) for name in names], NODES), table(spark, edges, EDGES))
+    assert dict(found.collect()) == pytest.approx(solve_pagerank(names, edges), rel=1e-3)
+
+
+def test_further_pagerank_steps_do_not_shuffle_the_links(spark):
+    nodes = spark.range(400).selectExpr("md5(string(id)) AS node")
+    edges = spark.range(400 * 400).selectExpr(
+        "md5(string(id % 400)) AS source", "md5(string(id div 400)) AS target", "1 AS weight"
+    )
+
+    def cost(steps):
+        return shuffled_bytes(spark, lambda: ops.pagerank(nodes, edges, steps_per_job=steps).collect())
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert (cost(3) - cost(1)) / 2 < edges.count()
+
+
 @pytest.mark.parametrize("length", [0, 4, 41])
 def test_shortest_paths_follow_a_chain_to_its_end(spark, length):
     chain = [(f"p{n}", f"p{n + 1}") for n in range(length)]

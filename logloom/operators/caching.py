@@ -10,12 +10,12 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.columns import quotient
 from logloom.functions.requests import OK, byte_total, has_time, request_count, sums
-from logloom.session import SHUFFLE_PARTITIONS
-from logloom.sources.scratch import materialize
+from logloom.sources.scratch import materialize, materialize_with_totals
 
 _FIGURES = ("requests", "bytes", "hits", "hit_bytes")
 _SCAN_WIDTH = 4
@@ -34,10 +34,11 @@ def cache_sizing(
     cacheable = log.where((F.col("method") == "GET") & (F.col("status") == OK) & has_time() & (F.col("endpoint") != ""))
     # Of the requests for one endpoint at one time, only the first can miss.
     uses = cacheable.groupBy("time", "endpoint").agg(request_count(), byte_total(), F.min("content_size").alias("size"))
-    n_blocks = max(int(log.sparkSession.conf.get(SHUFFLE_PARTITIONS)), math.ceil(cacheable.count() / block_rows))
+    # Each block is sent a whole cache, so there are only as many as the rows need and the cores can use.
+    n_blocks = max(log.sparkSession.sparkContext.defaultParallelism, math.ceil(cacheable.count() / block_rows))
     uses = uses.repartitionByRange(n_blocks, "time", "endpoint").withColumn("block", F.spark_partition_id())
-    uses = materialize(uses, "uses")
-    held = materialize(_held_before(uses, n_blocks, capacities[-1]), "held")
+    uses, (last_block,) = materialize_with_totals(uses, "uses", F.zeroifnull(F.max("block")))
+    held = materialize(_held_before(uses, last_block + 1, capacities[-1]), "held")
 
     blocks = uses.groupBy("block").cogroup(held.groupBy("block"))
     counted = blocks.applyInArrow(_hit_counter(capacities), f"capacity int, {' long, '.join(_FIGURES)} long")
@@ -49,20 +50,28 @@ def cache_sizing(
 def _held_before(uses: DataFrame, n_blocks: int, capacity: int) -> DataFrame:
     """The ``endpoint`` and last ``time`` of what the cache holds as each ``block`` begins.
 
-    Each pass hands what a block knows on to some later ones, which multiplies how far back they see.
+    Neighbouring blocks form a group, and the same question is answered for the groups. A block then needs only
+    its group's answer and the earlier blocks of that group, so the rows sent per block don't grow with their number.
     """
-    recency = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("time"), F.desc("endpoint")))
+    block = F.col("block")
+    group = quotient(block, _SCAN_WIDTH).cast("int")
+    recent = materialize(_most_recent(uses, capacity), "recent")
+
+    def rest_of_group(first: Column) -> Column:
+        return F.explode(F.sequence(first, first - first % _SCAN_WIDTH + _SCAN_WIDTH - 1))
 
-    def handed_on(held: DataFrame, distances: list[int]) -> DataFrame:
-        moved = held.withColumn("block", F.explode(F.array(*[F.col("block") + distance for distance in distances])))
-        latest = moved.where(F.col("block") < n_blocks).groupBy("block", "endpoint").agg(F.max("time").alias("time"))
-        return latest.withColumn("recency", recency).where(F.col("recency") <= capacity).drop("recency")
+    handed_on = recent.where((block + 1) % _SCAN_WIDTH != 0).withColumn("block", rest_of_group(block + 1))
+    if n_blocks > _SCAN_WIDTH:
+        before_group = _held_before(recent.withColumn("block", group), math.ceil(n_blocks / _SCAN_WIDTH), capacity)
+        handed_on = handed_on.union(before_group.withColumn("block", rest_of_group(block * _SCAN_WIDTH)))
+    return _most_recent(handed_on.where(block < n_blocks).repartition("block"), capacity)
 
-    held, reach = handed_on(uses, [1]), 1
-    while reach < n_blocks - 1:
-        held = handed_on(held, [step * reach for step in range(_SCAN_WIDTH)])
-        reach *= _SCAN_WIDTH
-    return held
+
+def _most_recent(uses: DataFrame, capacity: int) -> DataFrame:
+    """Per ``block``, the ``capacity`` endpoints that were used last, each with its last ``time``."""
+    recency = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("time"), F.desc("endpoint")))
+    latest = uses.groupBy("block", "endpoint").agg(F.max("time").alias("time"))
+    return latest.withColumn("recency", recency).where(F.col("recency") <= capacity).drop("recency")
 
 
 def _hit_counter(capacities: list[int]) -> Callable[[pa.Table, pa.Table], pa.Table]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logloom import operators as ops
 from tests.awkward import DAY
-from tests.support import assert_same_rows, line, lines_of, log_of, request, rows
+from tests.support import assert_same_rows, line, lines_of, log_of, request, rows, shuffled_bytes
 
 
 def test_referrers_and_agents_are_labelled(spark):
@@ -63,3 +63,11 @@ def test_cache_hits_over_many_blocks_equal_those_of_one_simulated_cache(spark):
     log = log_of(spark, [request("a", seconds, endpoint, size=size) for seconds, endpoint, size in sequence])
     found = ops.cache_sizing(log, [1, 2, 7, 60], block_rows=100)
     assert rows(found.select("capacity", "hits", "hit_bytes")) == expected
+
+
+def test_cache_sizing_shuffles_in_proportion_to_the_requests(spark):
+    def cost(n):
+        log = log_of(spark, [request("a", second, f"/{random.Random(second).random()}") for second in range(n)])
+        return shuffled_bytes(spark, lambda: ops.cache_sizing(log, [500], block_rows=1000).collect())
+
+    assert cost(80_000) < 1.3 * 5 * cost(16_000)

@@ -1,5 +1,11 @@
-"""Redirects for mistyped paths: the closest working path within two edits, found without comparing pairs.
+"""Redirects for mistyped paths: the closest working path within two edits, found without comparing all pairs.
 
+Two edits touch at most four different characters, so two close paths become equal in any sieve that drops those
+four wherever they stand. There are 31 sieves, each dropping about half of the alphabet, of which at least one
+drops any given four (Pagh, "Locality-sensitive hashing without false negatives", 2016). Every path thus has
+31 keys, however many paths there are, and is compared only with those that share one.
+
+A missing path that is very long, is malformed or shares a key with a crowd of working ones is found by deletions.
 Two texts within two edits leave the same remainder when up to two characters are deleted from each. Every
 deletion costs one edit, except that two at the same place of the remainder are one replacement (Bocek,
 Hunt and Stiller, "Fast similarity search in large dictionaries", 2007). So working paths are reduced to
@@ -21,6 +27,11 @@ from logloom.sources.scratch import materialize
 
 _PATHS_PER_TASK = 20_000
 _BLOCK_LENGTH = 1024
+_LARGEST_COMPARED_GROUP = 100
+_LONGEST_COMPARED_PATH = 256
+# A sieve keeps the characters whose codes meet a 1 in its rotation of this maximum-length sequence.
+_SIEVE_PATTERN = "1000011100110111110100010010101"
+_ASCII_SIZE = 128
 
 
 def not_found_suggestions(log: DataFrame) -> DataFrame:
@@ -34,16 +45,76 @@ def not_found_suggestions(log: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("status") == OK).alias("successes"), not_found_count())
         .withColumns({"works": F.col("successes") > 0, "length": F.length("path"), "path_hash": F.xxhash64("path")})
     )
+    keyed = paths.withColumn("folded", evaluated_once(_folded_path())).select(*paths.columns, _keys())
+    paths = materialize(keyed, "paths")
+    missing, working = paths.where(~F.col("works")), paths.where(F.col("works"))
+
+    crowds = _by_key(working).groupBy("key").count().where(F.col("count") > _LARGEST_COMPARED_GROUP)
+    in_crowds = _having_keys(missing, crowds)
+    unusual = missing.where((F.col("length") > _LONGEST_COMPARED_PATH) | ~F.is_valid_utf8("path"))
+    set_aside = materialize(in_crowds.union(unusual.select("path_hash")), "set-aside")
+
+    best = _by_comparison(missing.join(set_aside, "path_hash", "anti"), working)
+    if not set_aside.isEmpty():
+        rest = missing.join(set_aside, "path_hash", "semi")
+        candidates = working.join(_having_keys(working, _by_key(rest)), "path_hash", "semi")
+        best = best.unionByName(_by_deletions(rest.unionByName(candidates).drop("keys")))
+    return missing.join(best, "path", "left").select("path", "not_found", "best.choice.suggestion", "best.distance")
+
+
+def _folded_path() -> Column:
+    """The path with each wider character mapped to an ASCII one, which can only bring paths closer."""
+    folded = F.transform(F.split("path", ""), lambda character: F.char(F.ascii(character) % _ASCII_SIZE))
+    return F.when(F.col("path").rlike(r"\P{ASCII}"), F.array_join(folded, "")).otherwise(F.col("path"))
+
+
+def _keys() -> Column:
+    """For each sieve, a hash of what it keeps of the ``folded`` path."""
+    keys, period = [], len(_SIEVE_PATTERN)
+    for sieve in range(period):
+        dropped = "".join(chr(code) for code in range(_ASCII_SIZE) if _SIEVE_PATTERN[(code + sieve) % period] == "0")
+        keys.append(F.xxhash64(F.lit(sieve), F.translate("folded", dropped, "")))
+    return F.array(*keys).alias("keys")
+
+
+def _by_key(paths: DataFrame) -> DataFrame:
+    return paths.withColumn("key", F.explode("keys"))
+
+
+def _having_keys(paths: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``path_hash`` of the paths that have any ``key`` of ``wanted``."""
+    keys = materialize(wanted.select("key").distinct(), "keys")
+    return join_lookup(_by_key(paths), keys, "key", how="semi").select("path_hash").distinct()
+
+
+def _by_comparison(missing: DataFrame, working: DataFrame) -> DataFrame:
+    """The ``best`` match of each missing path that has one. Pairs are judged where they meet and never shuffled."""
+    offers = _by_key(working).select("key", _choice().alias("choice"))
+    # Beyond its threshold, the distance is -1.
+    distance = F.levenshtein("path", "choice.suggestion", threshold=2)
+    pairs = join_lookup(_by_key(missing), offers.hint("merge"), "key").withColumn("distance", distance)
+    return _best_matches(pairs)
+
+
+def _by_deletions(paths: DataFrame) -> DataFrame:
+    """The ``best`` match among these paths of each missing one that has one, without forming pairs."""
     paths = materialize(paths, "paths")
     # Adaptive execution sizes tasks by their input, but each path turns into about a hundred rows.
-    tasks = max(log.sparkSession.sparkContext.defaultParallelism, paths.count() // _PATHS_PER_TASK)
+    tasks = max(paths.sparkSession.sparkContext.defaultParallelism, paths.count() // _PATHS_PER_TASK)
     forked = materialize(paths.join(_forks(paths.repartition(tasks, "path_hash")), "path_hash"), "forks")
-    best = _closest(
+    return _closest(
         missing=_remainders(forked.where(~F.col("works")).repartition(tasks, "path_hash")),
         working=_remainders(forked.where(F.col("works")).repartition(tasks, "path_hash")),
     )
-    answered = paths.where(~F.col("works")).join(best, "path", "left")
-    return answered.select("path", "not_found", "best.choice.suggestion", "best.distance")
+
+
+def _choice() -> Column:
+    return F.struct((-F.col("successes")).alias("rarity"), F.col("path").alias("suggestion"))
+
+
+def _best_matches(matches: DataFrame) -> DataFrame:
+    close = matches.where(F.col("distance").between(0, 2))
+    return close.groupBy("path").agg(F.min(F.struct("distance", "choice")).alias("best"))
 
 
 def _closest(missing: DataFrame, working: DataFrame) -> DataFrame:
@@ -52,19 +123,13 @@ def _closest(missing: DataFrame, working: DataFrame) -> DataFrame:
     # hashes are stored, which reveals their true size, and the last join is told to shuffle.
     hashed = F.xxhash64("remainder").alias("hash")
     sought = materialize(missing.select(hashed).distinct(), "remainders")
-    choice = F.struct((-F.col("successes")).alias("rarity"), F.col("path").alias("suggestion"))
     offers = (
         _with_replacements(join_lookup(working.select("*", hashed), sought, "hash", how="semi"))
         .groupBy("remainder", "replaced", (F.size("gaps") - F.size("replaced")).alias("insertions"))
-        .agg(F.min(choice).alias("choice"))
-    )
-    return (
-        join_lookup(_with_replacements(missing), offers.hint("merge"), "remainder", "replaced")
-        .withColumn("distance", F.size("gaps") + F.col("insertions"))
-        .where(F.col("distance") <= 2)
-        .groupBy("path")
-        .agg(F.min(F.struct("distance", "choice")).alias("best"))
+        .agg(F.min(_choice()).alias("choice"))
     )
+    matches = join_lookup(_with_replacements(missing), offers.hint("merge"), "remainder", "replaced")
+    return _best_matches(matches.withColumn("distance", F.size("gaps") + F.col("insertions")))
 
 
 def _forks(paths: DataFrame) -> DataFrame:

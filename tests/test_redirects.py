@@ -2,11 +2,14 @@
 
 import random
 from collections import Counter
+from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.operators import not_found_suggestions, redirects
-from tests.support import assert_same_rows, log_of, request, rows
+from tests.support import assert_same_rows, log_of, request, rows, shuffled_bytes
 
 
 def edit_distance(a, b):
@@ -72,3 +75,36 @@ def test_long_paths_are_compared_whole(spark):
     path = "/" + "".join(random.Random(6).choices("abcdef", k=150_000))
     near, far = f"/X{path[1:-1]}Y", f"{path[:-3]}XYZ"
     assert rows(suggested(spark, [path], [near, far])) == [(near, 1, path, 2), (far, 1, None, None)]
+
+
+def test_some_sieve_drops_any_four_characters():
+    pattern = redirects._SIEVE_PATTERN
+    kept_by = [int(pattern[code:] + pattern[:code], 2) for code in range(len(pattern))]
+    assert all((a | b | c | d).bit_count() < len(pattern) for a, b, c, d in combinations(kept_by, 4))
+
+
+@pytest.mark.parametrize("largest_group", [0, 8, 1000], ids=["deletions", "both", "comparison"])
+def test_comparison_and_deletions_find_the_same(spark, monkeypatch, largest_group):
+    monkeypatch.setattr(redirects, "_LARGEST_COMPARED_GROUP", largest_group)
+    rng, alphabet = random.Random(5), "ai7/\\é🙂\x00\x80\n"
+    working = ["".join(rng.choices(alphabet, k=rng.randint(1, 24))) for _ in range(120)]
+    working += [mistyped(rng, path, alphabet) for path in working[:40]] + working[:20]
+    missing = [mistyped(rng, path, alphabet) for path in working * 2]
+    assert_same_rows(suggested(spark, working, missing).collect(), by_all_pairs(working, missing))
+
+
+def test_typos_all_along_shared_folders_and_endings_do_not_multiply_the_shuffle(spark):
+    # The paths and their typos are made up for the test.
+    rng = random.Random(7)
+    working = [f"/library/archive/{''.join(rng.choices(ascii_lowercase, k=20))}/overview.html" for _ in range(1000)]
+    missing = [mistyped(rng, path, ascii_lowercase) for path in working]
+    cost = shuffled_bytes(spark, lambda: suggested(spark, working, missing).collect())
+    assert cost < 50 * sum(map(len, working + missing))
+
+
+def test_a_stray_byte_is_one_edit(spark):
+    # The paths are made up for the test, with bytes that are deliberately not UTF-8.
+    statuses = {b"/cafe": 200, b"/caf\xe9": 404, b"/price\xa3list": 200, b"/price-list": 404}
+    log = log_of(spark, [request(endpoint=path.hex(), status=status) for path, status in statuses.items()])
+    found = not_found_suggestions(log.withColumn("endpoint", F.unhex("endpoint").cast("string")))
+    assert rows(found.selectExpr("binary(suggestion)", "distance")) == [(b"/cafe", 1), (b"/price\xa3list", 1)]
